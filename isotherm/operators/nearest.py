@@ -1,0 +1,198 @@
+"""An exact nearest-neighbour join in which neither side has to be small.
+
+The sites are sorted along a space-filling curve and packed into a tree of bounding boxes, one
+DataFrame per level. Every node has at most ``fan_out`` children, however the sites cluster. A
+search walks down with one equi-join per level. At each level it keeps only the boxes that are no
+farther from a point than some real site already seen, so a point meets a few dozen sites instead
+of all of them, and the nearest can never be pruned.
+
+Each distinct position is searched once, however many rows share it.
+"""
+
+from __future__ import annotations
+
+import math
+import operator
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from isotherm.functions import geo
+from isotherm.operators.joins import lookup, overall
+from isotherm.operators.ranking import ascending, top_per_group
+from isotherm.sources.scratch import materialize
+
+FAN_OUT = 48
+_NODES_PER_TASK = 500_000
+_CURVE_STEPS = 2**26
+
+# Boxes are kept within this margin of the bound, so that rounding cannot drop a tied site.
+_MARGIN = 1e-9
+
+
+@dataclass(frozen=True)
+class Metric:
+    """A distance, and a mapping to axes on which straight-line distance ranks the same way."""
+
+    distance: Callable[..., Column]
+    axes: Callable[..., list[Column]]
+
+
+BY_LATITUDE = Metric(lambda lat_a, lat_b: F.abs(lat_a - lat_b), lambda lat: [lat])
+PLANAR = Metric(geo.planar_degrees, lambda lat, lon: [lat, lon])
+GREAT_CIRCLE = Metric(geo.great_circle_km, geo.unit_vector)
+
+
+class SiteIndex:
+    """Sites prepared for repeated searches, such as one for each micro-batch of a stream.
+
+    ``coordinates`` names the columns of ``sites`` that the metric takes, in degrees. Sites with
+    a null coordinate never match. Equally distant sites rank by the ``ties`` columns.
+    """
+
+    def __init__(
+        self,
+        sites: DataFrame,
+        coordinates: Sequence[str],
+        metric: Metric,
+        ties: Sequence[str],
+        neighbours: int = 1,
+        fan_out: int = FAN_OUT,
+    ):
+        self._coordinates = list(coordinates)
+        self._metric = metric
+        self._ties = list(ties)
+        self._neighbours = neighbours
+        self._axes = range(len(metric.axes(*map(F.col, coordinates))))
+
+        self._levels: list[DataFrame] = []
+        entries = self._site_entries(sites).repartitionByRange("curve", "entry")
+        while True:
+            nodes = materialize(_packed(entries, fan_out))
+            self._levels.insert(0, nodes.select("node", "children"))
+            self._top = self._node_entries(nodes)
+            count = nodes.count()
+            if count <= fan_out:
+                break
+            entries = self._top.repartitionByRange(math.ceil(count / _NODES_PER_TASK), "curve")
+
+    def attach(self, rows: DataFrame, coordinates: Sequence[str], how: str = "left") -> DataFrame:
+        """Give each row its nearest sites as ``site`` (a struct), ``distance`` and ``site_rank``.
+
+        A left join keeps the rows without a position, or without any site, with nulls. ``rows``
+        is read twice, once for its coordinates only.
+        """
+        points = rows.select(*coordinates).dropna().distinct()
+        return lookup(rows, self._search(points), coordinates, how)
+
+    def _search(self, points: DataFrame) -> DataFrame:
+        key = points.columns
+        position = [F.col(name) for name in key]
+        frontier = self._promising_children(
+            points.withColumns(
+                {
+                    "point": F.array(*self._metric.axes(*position)),
+                    "bound": F.lit(math.inf),
+                    # The constructor counted at most ``fan_out`` of these.
+                    "children": overall(self._top, F.collect_list("entry")),
+                }
+            )
+        )
+        for depth, nodes in enumerate(self._levels):
+            if depth:
+                tightest = F.min("bound").over(Window.partitionBy(*key))
+                frontier = frontier.withColumn("bound", tightest).where(_in_reach(F.col("gap")))
+            visits = frontier.select(*key, "point", "bound", F.col("target").alias("node"))
+            frontier = self._promising_children(visits.join(nodes, "node"))
+
+        site_position = [F.col("target")[name] for name in self._coordinates]
+        distance = self._metric.distance(*position, *site_position)
+        candidates = frontier.select(*key, F.col("target").alias("site"), distance.alias("distance"))
+        order = ascending("distance", *(f"site.{name}" for name in self._ties))
+        nearest = top_per_group(candidates, key, order, self._neighbours)
+        return nearest.withColumnRenamed("row_no", "site_rank")
+
+    def _promising_children(self, visits: DataFrame) -> DataFrame:
+        """Tighten each visit's bound by its children's anchors; emit the children within it."""
+        point = F.col("point")
+
+        def to_anchor(child: Column) -> Column:
+            return _length([child["anchor"][i] - point[i] for i in self._axes])
+
+        def to_box(child: Column) -> Column:
+            overhangs = [
+                F.greatest(child["low"][i] - point[i], point[i] - child["high"][i], F.lit(0.0))
+                for i in self._axes
+            ]
+            return _length(overhangs)
+
+        reach = F.get(F.sort_array(F.transform("children", to_anchor)), self._neighbours - 1)
+        return (
+            visits.withColumn("bound", F.least("bound", reach))
+            .withColumn("child", F.explode("children"))
+            .withColumns({"gap": to_box(F.col("child")), "target": F.col("child.target")})
+            .where(_in_reach(F.col("gap")))
+            .drop("children", "child")
+        )
+
+    def _site_entries(self, sites: DataFrame) -> DataFrame:
+        """A box without extent for each site that can win; at one position only the first can."""
+        located = sites.dropna(subset=self._coordinates)
+        winners = top_per_group(located, self._coordinates, ascending(*self._ties), self._neighbours)
+        position = [F.col(name) for name in self._coordinates]
+        point = F.array(*self._metric.axes(*position))
+        return winners.select(
+            _z_order(position).alias("curve"), _entry(point, point, point, F.struct(*sites.columns))
+        )
+
+    def _node_entries(self, nodes: DataFrame) -> DataFrame:
+        """For each node the box around its children, anchored at its middle child's site."""
+
+        def extreme(corner: str, pick: Callable[[Column], Column]) -> Column:
+            def along(axis: int) -> Column:
+                return pick(F.transform("children", lambda child: child[corner][axis]))
+
+            return F.array(*map(along, self._axes))
+
+        middle = F.get("children", (F.size("children") / 2).cast("int"))
+        low, high = extreme("low", F.array_min), extreme("high", F.array_max)
+        return nodes.select(
+            F.col("node").alias("curve"), _entry(low, high, middle["anchor"], F.col("node"))
+        )
+
+
+def _entry(low: Column, high: Column, anchor: Column, target: Column) -> Column:
+    """A box, the position of a real site inside it, and the node or site that it stands for."""
+    fields = {"low": low, "high": high, "anchor": anchor, "target": target}
+    return F.struct(*(value.alias(name) for name, value in fields.items())).alias("entry")
+
+
+def _packed(entries: DataFrame, fan_out: int) -> DataFrame:
+    """Group neighbours on the curve into nodes. The full sort makes a retried task agree."""
+    return (
+        entries.sortWithinPartitions("curve", "entry")
+        .withColumn("node", F.expr(f"monotonically_increasing_id() div {fan_out}"))
+        .groupBy("node")
+        .agg(F.collect_list("entry").alias("children"))
+    )
+
+
+def _z_order(position: Sequence[Column]) -> Column:
+    """Interleave the coordinates' bits. This only affects how tight the boxes are."""
+
+    def spaced_bits(degrees: Column) -> Column:
+        step = F.width_bucket(degrees, F.lit(-180.0), F.lit(180.0), F.lit(_CURVE_STEPS))
+        return F.conv(F.bin(step), 4, 10).cast("long")
+
+    return reduce(lambda code, degrees: code * 2 + spaced_bits(degrees), position, F.lit(0))
+
+
+def _length(components: Sequence[Column]) -> Column:
+    return F.sqrt(reduce(operator.add, (part * part for part in components)))
+
+
+def _in_reach(gap: Column) -> Column:
+    return gap <= F.col("bound") * (1 + _MARGIN) + _MARGIN
