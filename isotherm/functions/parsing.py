@@ -6,7 +6,7 @@ therefore checks the spelling first, and gives null for anything else.
 
 from __future__ import annotations
 
-import sys
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,7 +30,8 @@ def empty_as_null(text: Column) -> Column:
 
 def finite(number: Column) -> Column:
     """The number itself, or null for NaN and the infinities."""
-    return F.when(F.abs(number) <= sys.float_info.max, number)
+    # The remainder leaves a finite number as it is and evaluates ``number`` only once.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def parse_number(text: Column) -> Column:
