@@ -35,4 +35,4 @@ def seconds_between(earlier: Column, later: Column) -> Column:
 
 def within_last(instant: Column, seconds: int, end: Column) -> Column:
     """Whether ``instant`` lies in the period of that length up to ``end``, both ends included."""
-    return (F.unix_micros(end) - F.unix_micros(instant)).between(0, seconds * MICROS)
+    return instant.between(shifted(end, -seconds), end)

@@ -24,7 +24,9 @@ from isotherm.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
-SMALL_GROUP_ROWS = 10_000
+# Four megabytes of doubles.
+SMALL_GROUP_ROWS = 500_000
+
 _OUTCOME = "passes int, kept long, mean double, stddev double"
 
 
@@ -35,16 +37,15 @@ def sigma_clip(
     threshold: float = ANOMALY_THRESHOLD,
     small_group_rows: int = SMALL_GROUP_ROWS,
 ) -> DataFrame:
-    """Per group: the ``passes`` that removed something, ``kept``, ``removed``, ``mean``, ``stddev``.
+    """Per group: ``passes``, the rows ``kept`` and ``removed``, and ``mean`` and ``stddev``.
 
     A pass removes all values more than ``threshold`` sample deviations from the mean of those
     still kept. Groups counted at ``small_group_rows`` or fewer are clipped in memory in one
     step. Larger ones stay distributed and take one aggregation for each pass.
     """
     values = materialize(rows.select(*keys, F.col(value).alias("value")).dropna(subset="value"))
-    large = materialize(
-        values.groupBy(*keys).agg(F.count("*").alias("size")).where(F.col("size") > small_group_rows)
-    )
+    sizes = values.groupBy(*keys).agg(F.count("*").alias("size"))
+    large = materialize(sizes.where(F.col("size") > small_group_rows))
     if large.isEmpty():
         clipped = _clip_in_memory(values, keys, threshold)
     else:
@@ -81,16 +82,18 @@ def _clip_array(kept: np.ndarray, threshold: float) -> tuple[int, int, float, fl
         kept = kept[~outliers]
 
 
-def _clip_in_passes(kept: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
+def _clip_in_passes(values: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
+    """What a group keeps is always one interval of its values, so a pass stores only its ends."""
+
     def is_outlier(name: str) -> Column:
         return is_anomaly(zscore(F.col(name), F.col("mean"), F.col("stddev")), threshold)
 
     has_outliers = is_outlier("least") | is_outlier("greatest")
-    settled = []
+    survives = F.col("value").between(F.col("least"), F.col("greatest")) & ~is_outlier("value")
+    kept, settled = values, []
     for passes in itertools.count():
         groups = materialize(
             kept.groupBy(*keys).agg(
-                F.lit(passes).alias("passes"),
                 F.count("*").alias("kept"),
                 F.avg("value").alias("mean"),
                 deviation("value").alias("stddev"),
@@ -98,9 +101,8 @@ def _clip_in_passes(kept: DataFrame, keys: Sequence[str], threshold: float) -> D
                 F.max("value").alias("greatest"),
             )
         )
-        settled.append(groups.where(~has_outliers).drop("least", "greatest"))
+        settled.append(groups.where(~has_outliers).withColumn("passes", F.lit(passes)))
         unsettled = groups.where(has_outliers)
         if unsettled.isEmpty():
-            return reduce(DataFrame.unionByName, settled)
-        scored = lookup(kept, unsettled, keys, "inner")
-        kept = materialize(scored.where(~is_outlier("value")).select(*keys, "value"))
+            return reduce(DataFrame.unionByName, settled).drop("least", "greatest")
+        kept = lookup(values, unsettled, keys, "inner").where(survives)

@@ -2,58 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from isotherm.functions.parsing import finite
+from isotherm.operators.columns import with_costly_columns
 
-_PARSED = "_json"
 _PARSER_OPTIONS = {"columnNameOfCorruptRecord": "flaw", "allowSingleQuotes": "false"}
 
 
-class JsonObject:
-    """Reads documents against a declared schema, more strictly than ``from_json`` does.
+def with_json_object(
+    rows: DataFrame, name: str, text: Column, schema: T.StructType, first_elements: bool = False
+) -> DataFrame:
+    """Add the struct ``name``: ``text`` read against ``schema``, more strictly than by Spark.
 
-    Text that is cut off, is not an object or goes on after the object has no fields at all. A
+    The struct is null for text that is cut off, is not an object or goes on after the object. A
     field of the wrong type is null and leaves the other fields intact; a number is never taken
-    for text, nor text for a number.
+    for text, nor text for a number. With ``first_elements``, a list field holds only its first
+    element and the others are not converted.
     """
+    envelope = F.col("_envelope")
 
-    def __init__(self, schema: T.StructType):
-        self._schema = schema
-
-    def parse(self, rows: DataFrame, text: Column, fields: Iterable[str] | None = None) -> DataFrame:
-        """Parse ``text`` once per row, so that the other methods can be used on the result.
-
-        Naming only the ``fields`` that are needed lets the parser skip the rest.
-        """
-        wanted = self._schema.names if fields is None else dict.fromkeys(fields)
-        untyped = T.StructType([T.StructField(name, T.VariantType()) for name in wanted])
-        envelope = T.StructType().add("object", untyped).add("end", "boolean").add("flaw", "string")
-        # Spark stops reading at the first complete value. Inside an envelope, it only arrives at
-        # the closing field without a flaw if nothing follows the object.
-        wrapped = F.concat(F.lit('{"object":'), text, F.lit(',"end":true}'))
-        # Filters cannot be pushed through a generator, where each would parse the text again.
-        parsed = F.explode(F.array(F.from_json(wrapped, envelope, _PARSER_OPTIONS)))
-        result = F.col(_PARSED)
-        whole = F.when(result["end"] & result["flaw"].isNull(), result["object"])
-        return rows.withColumn(_PARSED, parsed).withColumn(_PARSED, whole)
+    def field(declared: T.StructField) -> Column:
+        value, kind = envelope["object"][declared.name], declared.dataType
+        if first_elements and isinstance(kind, T.ArrayType):
+            value, kind = F.try_variant_get(value, "$[0]", "variant"), kind.elementType
+        return _typed(value, kind).alias(declared.name)
 
-    @property
-    def is_whole(self) -> Column:
-        return F.col(_PARSED).isNotNull()
+    is_whole = envelope["end"] & envelope["flaw"].isNull() & envelope["object"].isNotNull()
+    fields = F.when(is_whole, F.struct(*map(field, schema)))
+    parsed = rows.withColumn("_envelope", _parsed_in_envelope(text, schema))
+    return with_costly_columns(parsed, {name: fields}).drop("_envelope")
 
-    def field(self, name: str) -> Column:
-        """The field as its declared type."""
-        return _typed(F.col(_PARSED)[name], self._schema[name].dataType)
 
-    def first(self, name: str) -> Column:
-        """The first element of a list field, without converting the others."""
-        element = F.try_variant_get(F.col(_PARSED)[name], "$[0]", "variant")
-        return _typed(element, self._schema[name].dataType.elementType)
+def _parsed_in_envelope(text: Column, schema: T.StructType) -> Column:
+    """Spark stops at the first complete value; it reaches ``end`` only if nothing follows that."""
+    untyped = T.StructType([T.StructField(name, T.VariantType()) for name in schema.names])
+    envelope = T.StructType().add("object", untyped).add("end", "boolean").add("flaw", "string")
+    wrapped = F.concat(F.lit('{"object":'), text, F.lit(',"end":true}'))
+    return F.from_json(wrapped, envelope, _PARSER_OPTIONS)
 
 
 def _typed(value: Column, declared: T.DataType) -> Column:
@@ -65,5 +53,5 @@ def _typed(value: Column, declared: T.DataType) -> Column:
         return F.when(found == "STRING", value.cast("string"))
     number = F.when(~found.isin("STRING", "BOOLEAN"), value.try_cast("double"))
     if isinstance(declared, T.IntegralType):
-        return F.when(number == F.rint(number), number.try_cast(declared))
+        return F.when((found == "BIGINT") | (number % 1 == 0), value.try_cast(declared))
     return finite(number)

@@ -1,4 +1,4 @@
-"""An exact nearest-neighbour join in which neither side has to be small.
+"""Searching any number of sites with equi-joins.
 
 The sites are sorted along a space-filling curve and packed into a tree of bounding boxes, one
 DataFrame per level. Every node has at most ``fan_out`` children, however the sites cluster. A
@@ -14,14 +14,13 @@ from __future__ import annotations
 import math
 import operator
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from isotherm.functions import geo
 from isotherm.operators.joins import lookup, overall
+from isotherm.operators.nearest.search import Search, with_margin
 from isotherm.operators.ranking import ascending, top_per_group
 from isotherm.sources.scratch import materialize
 
@@ -29,44 +28,13 @@ FAN_OUT = 48
 _NODES_PER_TASK = 500_000
 _CURVE_STEPS = 2**26
 
-# Boxes are kept within this margin of the bound, so that rounding cannot drop a tied site.
-_MARGIN = 1e-9
 
+class SiteTree:
+    """Keeps ``sites`` distributed; each level of the tree is a table on shared storage."""
 
-@dataclass(frozen=True)
-class Metric:
-    """A distance, and a mapping to axes on which straight-line distance ranks the same way."""
-
-    distance: Callable[..., Column]
-    axes: Callable[..., list[Column]]
-
-
-BY_LATITUDE = Metric(lambda lat_a, lat_b: F.abs(lat_a - lat_b), lambda lat: [lat])
-PLANAR = Metric(geo.planar_degrees, lambda lat, lon: [lat, lon])
-GREAT_CIRCLE = Metric(geo.great_circle_km, geo.unit_vector)
-
-
-class SiteIndex:
-    """Sites prepared for repeated searches, such as one for each micro-batch of a stream.
-
-    ``coordinates`` names the columns of ``sites`` that the metric takes, in degrees. Sites with
-    a null coordinate never match. Equally distant sites rank by the ``ties`` columns.
-    """
-
-    def __init__(
-        self,
-        sites: DataFrame,
-        coordinates: Sequence[str],
-        metric: Metric,
-        ties: Sequence[str],
-        neighbours: int = 1,
-        fan_out: int = FAN_OUT,
-    ):
-        self._coordinates = list(coordinates)
-        self._metric = metric
-        self._ties = list(ties)
-        self._neighbours = neighbours
-        self._axes = range(len(metric.axes(*map(F.col, coordinates))))
+    def __init__(self, sites: DataFrame, search: Search, fan_out: int = FAN_OUT):
+        self._search = search
+        self._axes = range(len(search.axes(search.coordinates)))
 
         self._levels: list[DataFrame] = []
         entries = self._site_entries(sites).repartitionByRange("curve", "entry")
@@ -79,22 +47,16 @@ class SiteIndex:
                 break
             entries = self._top.repartitionByRange(math.ceil(count / _NODES_PER_TASK), "curve")
 
-    def attach(self, rows: DataFrame, coordinates: Sequence[str], how: str = "left") -> DataFrame:
-        """Give each row its nearest sites as ``site`` (a struct), ``distance`` and ``site_rank``.
-
-        A left join keeps the rows without a position, or without any site, with nulls. ``rows``
-        is read twice, once for its coordinates only.
-        """
+    def attach(self, rows: DataFrame, coordinates: Sequence[str]) -> DataFrame:
         points = rows.select(*coordinates).dropna().distinct()
-        return lookup(rows, self._search(points), coordinates, how)
+        return lookup(rows, self._nearest(points), coordinates)
 
-    def _search(self, points: DataFrame) -> DataFrame:
-        key = points.columns
-        position = [F.col(name) for name in key]
+    def _nearest(self, points: DataFrame) -> DataFrame:
+        key, search = points.columns, self._search
         frontier = self._promising_children(
             points.withColumns(
                 {
-                    "point": F.array(*self._metric.axes(*position)),
+                    "point": F.array(*search.axes(key)),
                     "bound": F.lit(math.inf),
                     # The constructor counted at most ``fan_out`` of these.
                     "children": overall(self._top, F.collect_list("entry")),
@@ -104,15 +66,15 @@ class SiteIndex:
         for depth, nodes in enumerate(self._levels):
             if depth:
                 tightest = F.min("bound").over(Window.partitionBy(*key))
-                frontier = frontier.withColumn("bound", tightest).where(_in_reach(F.col("gap")))
+                frontier = frontier.withColumn("bound", tightest).where(_is_in_reach())
             visits = frontier.select(*key, "point", "bound", F.col("target").alias("node"))
             frontier = self._promising_children(visits.join(nodes, "node"))
 
-        site_position = [F.col("target")[name] for name in self._coordinates]
-        distance = self._metric.distance(*position, *site_position)
-        candidates = frontier.select(*key, F.col("target").alias("site"), distance.alias("distance"))
-        order = ascending("distance", *(f"site.{name}" for name in self._ties))
-        nearest = top_per_group(candidates, key, order, self._neighbours)
+        site = F.col("target")
+        distance = search.distance(key, site)
+        candidates = frontier.select(*key, site.alias("site"), distance.alias("distance"))
+        order = ascending("distance", *(f"site.{name}" for name in search.ties))
+        nearest = top_per_group(candidates, key, order, search.neighbours)
         return nearest.withColumnRenamed("row_no", "site_rank")
 
     def _promising_children(self, visits: DataFrame) -> DataFrame:
@@ -129,23 +91,23 @@ class SiteIndex:
             ]
             return _length(overhangs)
 
-        reach = F.get(F.sort_array(F.transform("children", to_anchor)), self._neighbours - 1)
+        reach = F.get(F.sort_array(F.transform("children", to_anchor)), self._search.neighbours - 1)
         return (
             visits.withColumn("bound", F.least("bound", reach))
             .withColumn("child", F.explode("children"))
             .withColumns({"gap": to_box(F.col("child")), "target": F.col("child.target")})
-            .where(_in_reach(F.col("gap")))
+            .where(_is_in_reach())
             .drop("children", "child")
         )
 
     def _site_entries(self, sites: DataFrame) -> DataFrame:
         """A box without extent for each site that can win; at one position only the first can."""
-        located = sites.dropna(subset=self._coordinates)
-        winners = top_per_group(located, self._coordinates, ascending(*self._ties), self._neighbours)
-        position = [F.col(name) for name in self._coordinates]
-        point = F.array(*self._metric.axes(*position))
+        search, in_tie_order = self._search, ascending(*self._search.ties)
+        winners = top_per_group(sites, search.coordinates, in_tie_order, search.neighbours)
+        point = F.array(*search.axes(search.coordinates))
         return winners.select(
-            _z_order(position).alias("curve"), _entry(point, point, point, F.struct(*sites.columns))
+            _z_order(search.coordinates).alias("curve"),
+            _entry(point, point, point, F.struct(*sites.columns)),
         )
 
     def _node_entries(self, nodes: DataFrame) -> DataFrame:
@@ -180,19 +142,19 @@ def _packed(entries: DataFrame, fan_out: int) -> DataFrame:
     )
 
 
-def _z_order(position: Sequence[Column]) -> Column:
+def _z_order(coordinates: Sequence[str]) -> Column:
     """Interleave the coordinates' bits. This only affects how tight the boxes are."""
 
-    def spaced_bits(degrees: Column) -> Column:
+    def spaced_bits(degrees: str) -> Column:
         step = F.width_bucket(degrees, F.lit(-180.0), F.lit(180.0), F.lit(_CURVE_STEPS))
         return F.conv(F.bin(step), 4, 10).cast("long")
 
-    return reduce(lambda code, degrees: code * 2 + spaced_bits(degrees), position, F.lit(0))
+    return reduce(lambda code, degrees: code * 2 + spaced_bits(degrees), coordinates, F.lit(0))
 
 
 def _length(components: Sequence[Column]) -> Column:
     return F.sqrt(reduce(operator.add, (part * part for part in components)))
 
 
-def _in_reach(gap: Column) -> Column:
-    return gap <= F.col("bound") * (1 + _MARGIN) + _MARGIN
+def _is_in_reach() -> Column:
+    return F.col("gap") <= with_margin(F.col("bound"))

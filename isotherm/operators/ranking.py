@@ -54,13 +54,12 @@ def top_lists(
 ) -> DataFrame:
     """Several top lists from one pass over ``rows``, led by ``list_name`` and ``row_no``."""
     entries = [
-        F.struct(
-            F.lit(name).alias("list_name"), F.when(F.lit(only), score).alias("_score")
-        )
+        F.struct(F.lit(name).alias("list_name"), F.when(F.lit(only), score).alias("_score"))
         for name, (score, only) in lists.items()
     ]
     in_any_list = reduce(operator.or_, (F.lit(ranking.only) for ranking in lists.values()))
-    listed = rows.where(in_any_list).select("*", F.inline(F.array(*entries))).dropna(subset="_score")
+    scored = rows.where(in_any_list).select("*", F.inline(F.array(*entries)))
+    listed = scored.dropna(subset="_score")
     best = top_per_group(listed, ["list_name"], [F.desc("_score"), *ascending(*ties)], limit)
     return best.select("list_name", "row_no", *rows.columns)
 

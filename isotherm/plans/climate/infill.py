@@ -31,7 +31,7 @@ def evaluate_held_out(monthly: DataFrame, every: int = 7) -> DataFrame:
 
 
 def fill_missing_months(monthly: DataFrame) -> DataFrame:
-    """Estimates for the months without a valid reading in the years that a place has rows for."""
+    """Estimates for the months without a valid reading in the years that have at least one."""
     estimates = _estimates(monthly, lambda month: F.lit(False))
     return estimates.where(F.col("actual_temperature").isNull()).drop("actual_temperature")
 
@@ -60,7 +60,8 @@ def _year_features(monthly: DataFrame, is_hidden: Callable[[int], Column]) -> Da
         return F.sum(name).over(nearby) - F.col(name)
 
     return (
-        monthly.dropna(subset="year")
+        monthly.where(F.col("months_count") > 0)
+        .select(*PLACE, "year", "months")
         .withColumn("visible", per_month(lambda i: F.when(~is_hidden(i + 1), F.col("months")[i])))
         .withColumn("normals", per_month(lambda i: F.avg(F.col("visible")[i]).over(place)))
         .withColumn("departures", F.zip_with("visible", "normals", lambda a, b: a - b))
@@ -83,7 +84,8 @@ def _month_features(years: DataFrame) -> DataFrame:
         F.col("total") - F.coalesce(departure, F.lit(0.0)),
         F.col("count") - departure.isNotNull().cast("int"),
     )
-    return years.select("*", F.posexplode("months").alias("slot", "actual_temperature")).withColumns(
+    months = years.select("*", F.posexplode("months").alias("slot", "actual_temperature"))
+    return months.withColumns(
         {
             "month": slot + 1,
             "normal_temperature": F.col("normals")[slot],

@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from isotherm.functions import stats
 from isotherm.functions.geo import latitude_band
-from isotherm.plans.history.readings import PLACE, typed_readings, valid_temperature
+from isotherm.plans.history.readings import (
+    PLACE,
+    totals_per_place,
+    typed_readings,
+    valid_temperature,
+)
+from isotherm.plans.history.yearly import reading_tallies
 
 MONTHS_PER_YEAR = 12
 
@@ -26,12 +32,18 @@ def per_month(value: Callable[[int], Column]) -> Column:
     return F.array(*map(value, range(MONTHS_PER_YEAR)))
 
 
-def monthly_means(raw: DataFrame, keys: Sequence[str] = (*PLACE, "year")) -> DataFrame:
-    """Per group, ``months``: the mean valid reading of each calendar month, null without one."""
-    readings = typed_readings(raw).withColumn("slot", F.month("reading_date") - 1)
-    temperature = F.col("average_temperature")
-    months = per_month(lambda slot: F.avg(F.when(F.col("slot") == slot, temperature)))
-    return readings.groupBy(*keys).agg(months.alias("months"))
+def monthly_means(raw: DataFrame, periods: Sequence[str] = ("year",)) -> DataFrame:
+    """Per place and period, ``months``: each calendar month's mean valid reading, or null.
+
+    The period's ``reading_tallies`` come along, so that one pass gives the yearly means too.
+    """
+    totals = {}
+    for slot in range(MONTHS_PER_YEAR):
+        in_month = F.when(F.col("month") == slot + 1, F.col("average_temperature"))
+        totals |= {f"sum_{slot}": F.sum(in_month), f"count_{slot}": F.count(in_month)}
+    months = per_month(lambda slot: F.try_divide(f"sum_{slot}", f"count_{slot}"))
+    tallied = totals_per_place(raw, periods, totals | reading_tallies())
+    return tallied.withColumn("months", months).drop(*totals)
 
 
 def monthly_normals(monthly: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ def seasonal_profiles(raw: DataFrame) -> DataFrame:
     # Settled digits make equal readings give equal profiles, in whatever order they were summed.
     profile = F.transform(F.array_compact("months"), lambda mean: F.round(mean, STABLE_DIGITS))
     return (
-        monthly_means(raw, PLACE)
+        monthly_means(raw, periods=())
         .dropna(subset="latitude_numeric")
         .select(*PLACE, profile.alias("profile"))
         .where(F.size("profile") == MONTHS_PER_YEAR)

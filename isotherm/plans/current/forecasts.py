@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +11,8 @@ from isotherm.functions.clock import HOUR, seconds_between
 from isotherm.functions.geo import coordinate_name
 from isotherm.functions.parsing import finite, from_epoch_millis
 from isotherm.functions.weather import kelvin_to_celsius, wind_direction, wind_speed
-from isotherm.operators.json_object import JsonObject
-from isotherm.schemas import FORECAST_BODY, INSTANT, LONG, NUMBER, TEXT, schema_of
+from isotherm.operators.json_object import with_json_object
+from isotherm.schemas import FORECAST_BODY, INSTANT, LONG, NUMBER, TEXT, part_of, schema_of
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +41,6 @@ _MEASURES = {
     "pressure": "pressure-surface",
     "humidity": "rh-surface",
 }
-_BODY = JsonObject(FORECAST_BODY)
 
 
 def located_places(places: DataFrame) -> DataFrame:
@@ -60,14 +58,16 @@ def first_steps(responses: DataFrame, places: DataFrame) -> DataFrame:
 
     ``responses`` may be a stream. Bodies are reduced to their first step before the join.
     """
-    steps = _parsed(responses, FORECAST_BODY.names).select(
+    step = F.col("step")
+    read = with_json_object(responses, "step", _good_body(), FORECAST_BODY, first_elements=True)
+    steps = read.select(
         "response_id",
         "place_id",
         "fetched_at",
         "http_status",
-        _BODY.is_whole.alias("is_readable"),
-        _first_step_time().alias("forecast_time"),
-        *(_BODY.first(field).alias(name) for name, field in _MEASURES.items()),
+        step.isNotNull().alias("is_readable"),
+        from_epoch_millis(step["ts"]).alias("forecast_time"),
+        *(step[field].alias(name) for name, field in _MEASURES.items()),
     )
     skip_reason = (
         F.when(F.col("http_status").isNull(), "no_answer")
@@ -110,16 +110,17 @@ def current_conditions(steps: DataFrame) -> DataFrame:
 
 def temperature_forecasts(responses: DataFrame, places: DataFrame) -> DataFrame:
     """Every step of every usable response that has a time and a temperature, in Celsius."""
+    lists, needed = F.col("lists"), part_of(FORECAST_BODY, ["ts", "temp-surface"])
     series = (
-        _parsed(responses, ["ts", "temp-surface"])
-        .withColumn("first_time", _first_step_time())
+        with_json_object(responses, "lists", _good_body(), needed)
+        .withColumn("first_time", from_epoch_millis(F.get(lists["ts"], 0)))
         .dropna(subset="first_time")
         .select(
             "response_id",
             "place_id",
             "first_time",
-            _BODY.field("ts").alias("times"),
-            _BODY.field("temp-surface").alias("kelvins"),
+            lists["ts"].alias("times"),
+            lists["temp-surface"].alias("kelvins"),
         )
         .join(located_places(places), "place_id")
     )
@@ -139,9 +140,6 @@ def temperature_forecasts(responses: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
-def _parsed(responses: DataFrame, fields: Iterable[str]) -> DataFrame:
-    return _BODY.parse(responses, F.when(F.col("http_status") == HTTP_OK, F.col("body")), fields)
-
-
-def _first_step_time() -> Column:
-    return from_epoch_millis(_BODY.first("ts"))
+def _good_body() -> Column:
+    """The body of a successful call. Whatever comes with another status is not worth parsing."""
+    return F.when(F.col("http_status") == HTTP_OK, F.col("body"))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from isotherm.functions.geo import is_on_globe
 from isotherm.operators.nearest import BY_LATITUDE, GREAT_CIRCLE, PLANAR, Metric, SiteIndex
 from isotherm.plans.current import forecasts, serving, snapshot, verification
-from isotherm.plans.history.queries import city_baselines, yearly_means
+from isotherm.plans.history.queries import city_baselines
 from isotherm.plans.history.readings import COORDINATES, PLACE
+from isotherm.plans.history.yearly import yearly_means
 from isotherm.sources.landed import read_table
 from isotherm.sources.scratch import Scratch, materialize
 
@@ -33,8 +34,8 @@ def current_snapshot_etl(
 ) -> DataFrame:
     """Score each place's current weather against the city nearest in latitude, and store it."""
     path = path or Scratch(spark, "snapshot").path("snapshot")
-    steps, yearly = _first_steps(spark, tables_dir), yearly_means(spark, tables_dir)
-    return snapshot.refresh_snapshot(steps, yearly, path, metric)
+    yearly = yearly_means(read_table(spark, tables_dir, "city_temperatures"))
+    return snapshot.refresh_snapshot(_first_steps(spark, tables_dir), yearly, path, metric)
 
 
 def current_snapshot_planar(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,22 +47,22 @@ def current_by_location(
     spark: SparkSession, tables_dir: str, text: str | None = "Port"
 ) -> DataFrame:
     """The current conditions of the places whose name contains a text."""
-    return serving.by_location(current_snapshot_etl(spark, tables_dir), text)
+    return serving.by_location(_snapshot_to_serve(spark, tables_dir), text)
 
 
 def current_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The places whose current temperature is exceptional, strongest first."""
-    return serving.anomalies(current_snapshot_etl(spark, tables_dir))
+    return serving.anomalies(_snapshot_to_serve(spark, tables_dir))
 
 
 def current_by_hemisphere(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current weather and its anomalies by hemisphere."""
-    return serving.by_hemisphere(current_snapshot_etl(spark, tables_dir))
+    return serving.by_hemisphere(_snapshot_to_serve(spark, tables_dir))
 
 
 def current_by_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current weather and its anomalies by latitude band."""
-    return serving.by_band(current_snapshot_etl(spark, tables_dir))
+    return serving.by_band(_snapshot_to_serve(spark, tables_dir))
 
 
 def current_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,7 +77,7 @@ def nearest_cities_great_circle(spark: SparkSession, tables_dir: str, count: int
     places = read_table(spark, tables_dir, "watched_places")
     places = places.where(is_on_globe(F.col("lat"), F.col("lon")))
     index = SiteIndex(cities, COORDINATES, GREAT_CIRCLE, ties=PLACE, neighbours=count)
-    return index.attach(places, ["lat", "lon"], "inner").select(
+    return index.attach(places, ["lat", "lon"]).dropna(subset="site_rank").select(
         "place_id",
         F.col("site_rank").alias("row_no"),
         *(f"site.{name}" for name in PLACE),
@@ -97,7 +98,15 @@ def forecast_correction_model(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def _first_steps(spark: SparkSession, tables_dir: str, missing_ok: bool = False) -> DataFrame:
     responses = read_table(spark, tables_dir, "forecast_responses", missing_ok)
-    return forecasts.first_steps(responses, read_table(spark, tables_dir, "watched_places"))
+    places = read_table(spark, tables_dir, "watched_places", missing_ok)
+    return forecasts.first_steps(responses, places)
+
+
+def _snapshot_to_serve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The snapshot, stored for one query and read back; empty if no answer has landed."""
+    steps = _first_steps(spark, tables_dir, missing_ok=True)
+    yearly = yearly_means(read_table(spark, tables_dir, "city_temperatures", missing_ok=True))
+    return snapshot.refresh_snapshot(steps, yearly, Scratch(spark, "snapshot").path("snapshot"))
 
 
 def _forecast_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from isotherm.functions.clock import DAY, HOUR, shifted
 from isotherm.operators.joins import lookup, overall
 from isotherm.operators.regression import LinearModel, fit_ridge
-from isotherm.plans.polls.records import typed_polls
+from isotherm.plans.polls.records import timed_polls
 from isotherm.sources.scratch import materialize
 
 _STEP = ["latitude", "longitude", "forecast_time"]
@@ -17,7 +17,7 @@ _STEP = ["latitude", "longitude", "forecast_time"]
 def forecast_pairs(forecasts: DataFrame, raw_polls: DataFrame) -> DataFrame:
     """Each forecast step with the mean polled temperature of its position and time."""
     observed = (
-        typed_polls(raw_polls)
+        timed_polls(raw_polls, "forecast_time")
         .select("poll_id", *_STEP, "temperature_celsius")
         .dropna()
         .distinct()

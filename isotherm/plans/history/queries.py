@@ -41,12 +41,12 @@ def yearly_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stored_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The history, stored for one query and read back.
+    """The history, stored for one query and read back; empty if no readings have landed.
 
     A copy that is read whole gains nothing from a folder per country, so it is written flat.
     """
     path = Scratch(spark, "history").path("history")
-    yearly_history(spark, tables_dir).write.parquet(path)
+    _history_to_serve(spark, tables_dir).write.parquet(path)
     return read_history(spark, path)
 
 
@@ -168,7 +168,7 @@ def history_by_country(
 ) -> DataFrame:
     """One country's rows, newest years first, read from its partition alone."""
     path = Scratch(spark, "history").path("history")
-    history_table(spark, path).replace(yearly_history(spark, tables_dir))
+    history_table(spark, path).replace(_history_to_serve(spark, tables_dir))
     return serving.rows_of_country(read_history(spark, path), country, limit)
 
 
@@ -234,6 +234,11 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "city_temperatures")
 
 
+def _history_to_serve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = read_table(spark, tables_dir, "city_temperatures", missing_ok=True)
+    return yearly.score_years(yearly.yearly_means(raw))
+
+
 def _waiting(
     spark: SparkSession, tables_dir: str, endpoint: requests.Endpoint
 ) -> tuple[DataFrame, DataFrame, DataFrame]:

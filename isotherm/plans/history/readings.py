@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from isotherm.functions.parsing import (
     parse_longitude,
     parse_number,
 )
+from isotherm.operators.columns import with_costly_columns
 from isotherm.schemas import RAW_READINGS
 
 CITY = ["city", "country"]
@@ -23,21 +26,31 @@ REJECT_REASONS = ("missing_temperature", "bad_temperature", "bad_date")
 
 def typed_readings(raw: DataFrame) -> DataFrame:
     """Every raw row with its values read; whatever is malformed becomes null."""
+    return _with_measurement(_without_empty_text(raw)).withColumns(_coordinates())
+
+
+def totals_per_place(
+    raw: DataFrame, periods: Sequence[str], totals: Mapping[str, Column]
+) -> DataFrame:
+    """Sums and counts over the typed readings of each place and period, partitioned by place.
+
+    ``totals`` may use ``average_temperature``, ``reading_date``, ``year`` and ``month``.
+
+    The readings are totalled under the place as it is spelled, so coordinates are parsed once
+    per group instead of once per reading. Only those totals, a row for each period and spelling,
+    are then brought together by place, and later steps per place need no shuffle of their own.
+    """
+    spelled = (
+        _with_measurement(raw)
+        .withColumn("month", F.month("reading_date"))
+        .groupBy(*CITY, "latitude", "longitude", *periods)
+        .agg(*(total.alias(name) for name, total in totals.items()))
+    )
     return (
-        _without_empty_text(raw)
-        .withColumns(
-            {
-                "average_temperature": parse_number(F.col("average_temperature")),
-                "reading_date": parse_date(F.col("dt")),
-            }
-        )
-        .withColumns(
-            {
-                "year": F.year("reading_date"),
-                "latitude_numeric": parse_latitude(F.col("latitude")),
-                "longitude_numeric": parse_longitude(F.col("longitude")),
-            }
-        )
+        with_costly_columns(_without_empty_text(spelled, CITY), _coordinates())
+        .repartition(*PLACE)
+        .groupBy(*PLACE, *periods)
+        .agg(*(F.sum(name).alias(name) for name in totals))
     )
 
 
@@ -84,8 +97,23 @@ def quality_audit(raw: DataFrame) -> DataFrame:
     )
 
 
-def _without_empty_text(raw: DataFrame) -> DataFrame:
-    return raw.withColumns({name: empty_as_null(F.col(name)) for name in RAW_READINGS.names})
+def _without_empty_text(rows: DataFrame, names: Sequence[str] = RAW_READINGS.names) -> DataFrame:
+    return rows.withColumns({name: empty_as_null(F.col(name)) for name in names})
+
+
+def _with_measurement(raw: DataFrame) -> DataFrame:
+    return (
+        raw.withColumn("average_temperature", parse_number(F.col("average_temperature")))
+        .withColumn("reading_date", parse_date(F.col("dt")))
+        .withColumn("year", F.year("reading_date"))
+    )
+
+
+def _coordinates() -> dict[str, Column]:
+    return {
+        "latitude_numeric": parse_latitude(F.col("latitude")),
+        "longitude_numeric": parse_longitude(F.col("longitude")),
+    }
 
 
 def _reject_reason() -> Column:

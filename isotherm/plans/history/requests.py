@@ -56,20 +56,27 @@ def capped(answer: DataFrame, role: str | None, role_limits: DataFrame) -> DataF
     return answer.where(F.col("row_no") <= F.coalesce(cap, F.lit(DEFAULT_ROLE_CAP)))
 
 
-def answer_city_requests(requests: DataFrame, role_limits: DataFrame, history: DataFrame) -> DataFrame:
+def answer_city_requests(
+    requests: DataFrame, role_limits: DataFrame, history: DataFrame
+) -> DataFrame:
     """History rows for every lookup, newest years first; without a city, those of all cities."""
     return _answer_by_city(_accepted(requests, role_limits, DATA), history, newest_first(), DATA)
 
 
-def answer_stats_requests(requests: DataFrame, role_limits: DataFrame, history: DataFrame) -> DataFrame:
+def answer_stats_requests(
+    requests: DataFrame, role_limits: DataFrame, history: DataFrame
+) -> DataFrame:
     """City summaries for every statistics call, in city order."""
     accepted = _accepted(requests, role_limits, STATS)
     return _answer_by_city(accepted, city_summaries(history), ascending(*CITY), STATS)
 
 
-def answer_search_requests(requests: DataFrame, role_limits: DataFrame, history: DataFrame) -> DataFrame:
+def answer_search_requests(
+    requests: DataFrame, role_limits: DataFrame, history: DataFrame
+) -> DataFrame:
     """The cities whose name contains each search text literally, ignoring case."""
-    accepted = _accepted(requests, role_limits, SEARCH).withColumn("question", F.lower("search_text"))
+    accepted = _accepted(requests, role_limits, SEARCH)
+    accepted = accepted.withColumn("question", F.lower("search_text"))
     names = history.select(*CITY).distinct().withColumn("name", F.lower("city"))
     hits = containing(names, "name", accepted, "question").drop("name")
     return _deliver(accepted, top_per_group(hits, ["question"], ascending(*CITY), SEARCH.max_limit))

@@ -9,7 +9,7 @@ from isotherm.operators.joins import lookup
 from isotherm.operators.ranking import first_per_group
 from isotherm.plans.history.readings import PLACE, typed_readings
 from isotherm.plans.history.store import history_table, read_history
-from isotherm.plans.history.yearly import full_years, score_years, yearly_tallies
+from isotherm.plans.history.yearly import full_years, reading_tallies, score_years
 from isotherm.schemas import DAY, INSTANT, LONG, NUMBER, TEXT, schema_of
 from isotherm.sources.scratch import materialize
 from isotherm.sources.table import ParquetTable
@@ -42,7 +42,10 @@ class RevisableHistory:
 
     def load(self, raw: DataFrame) -> None:
         """Start afresh from raw readings, forgetting all earlier readings and revisions."""
-        unrevised = {"received_at": F.lit(None).cast(INSTANT), "revision_id": F.lit(None).cast(LONG)}
+        unrevised = {
+            "received_at": F.lit(None).cast(INSTANT),
+            "revision_id": F.lit(None).cast(LONG),
+        }
         self._readings.replace(typed_readings(raw).withColumns(unrevised))
         self._history.replace(score_years(_yearly(self._readings.read())))
 
@@ -80,4 +83,6 @@ class RevisableHistory:
 
 
 def _yearly(readings: DataFrame) -> DataFrame:
-    return full_years(yearly_tallies(readings.withColumn("year", F.year("reading_date"))))
+    by_year = readings.groupBy(*PLACE, F.year("reading_date").alias("year"))
+    tallies = [tally.alias(name) for name, tally in reading_tallies().items()]
+    return full_years(by_year.agg(*tallies))

@@ -79,7 +79,9 @@ def city_stats(history: DataFrame, city: str | None = None) -> DataFrame:
     return city_summaries(rows).withColumn("total_records", overall(rows, F.count("*")))
 
 
-def strongest_anomalies(history: DataFrame, status: str | None = None, limit: int = 100) -> DataFrame:
+def strongest_anomalies(
+    history: DataFrame, status: str | None = None, limit: int = 100
+) -> DataFrame:
     """The anomalies with the largest z, of one ``anomaly_status`` or of both."""
     rows = history.where(F.col("anomaly_status") == status) if status else history
     return top_rows(rows.where("is_anomaly"), _strongest_first(), checked("limit", limit, 1, 1000))

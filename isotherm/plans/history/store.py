@@ -8,7 +8,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.plans.history.readings import typed_readings
 from isotherm.plans.history.yearly import HISTORY, full_years, score_years, yearly_tallies
 from isotherm.sources.scratch import materialize
 from isotherm.sources.table import ParquetTable
@@ -23,7 +22,8 @@ class HistoryLoad(NamedTuple):
 
 
 def history_table(spark: SparkSession, path: str) -> ParquetTable:
-    return ParquetTable(spark, path, HISTORY, partition_by=("country",))
+    """A folder for each country, ordered for lookups by city."""
+    return ParquetTable(spark, path, HISTORY, partition_by=("country",), sort_by=("city", "year"))
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
@@ -39,7 +39,7 @@ def load_history(raw: DataFrame, path: str) -> HistoryLoad:
 
     Invalid readings are dropped and counted. The result holds the rows as read back.
     """
-    tallies = materialize(yearly_tallies(typed_readings(raw)))
+    tallies = materialize(yearly_tallies(raw))
     rows, valid = (n or 0 for n in tallies.agg(F.sum("row_count"), F.sum("months_count")).first())
     log.info("history: kept %d valid readings, dropped %d invalid ones", valid, rows - valid)
     history_table(raw.sparkSession, path).replace(score_years(full_years(tallies)))

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions import stats
 from isotherm.operators.joins import lookup
-from isotherm.plans.history.readings import CITY, PLACE, typed_readings, valid_temperature
+from isotherm.plans.history.readings import CITY, PLACE, totals_per_place, valid_temperature
 from isotherm.schemas import FLAG, INT, LONG, NUMBER, TEXT, schema_of
 
 MIN_READINGS_PER_YEAR = 6
@@ -30,27 +30,30 @@ HISTORY = schema_of(
 )
 
 
-def yearly_tallies(readings: DataFrame) -> DataFrame:
-    """Per place and year of the typed readings: the mean and number of valid ones, and all rows."""
-    return (
-        readings.withColumn("temperature", valid_temperature())
-        .groupBy(*PLACE, "year")
-        .agg(
-            F.avg("temperature").alias("temperature"),
-            F.count("temperature").alias("months_count"),
-            F.count("*").alias("row_count"),
-        )
-    )
+def reading_tallies() -> dict[str, Column]:
+    """Aggregates over typed readings: the sum and number of the valid ones, and all rows."""
+    return {
+        "temperature_sum": F.sum(valid_temperature()),
+        "months_count": F.count(valid_temperature()),
+        "row_count": F.count("*"),
+    }
+
+
+def yearly_tallies(raw: DataFrame) -> DataFrame:
+    """The ``reading_tallies`` of each place and year; undated rows have a null year."""
+    return totals_per_place(raw, ["year"], reading_tallies())
 
 
 def full_years(tallies: DataFrame, min_readings: int = MIN_READINGS_PER_YEAR) -> DataFrame:
-    """The years with enough valid readings for their mean to stand for the year."""
-    return tallies.where(F.col("months_count") >= min_readings).drop("row_count")
+    """The mean of each year that has enough valid readings for it to stand for the year."""
+    mean = F.try_divide("temperature_sum", "months_count").alias("temperature")
+    enough = tallies.where(F.col("months_count") >= min_readings)
+    return enough.select(*PLACE, "year", mean, "months_count")
 
 
 def yearly_means(raw: DataFrame, min_readings: int = MIN_READINGS_PER_YEAR) -> DataFrame:
     """One mean temperature per place and year, straight from the raw readings."""
-    return full_years(yearly_tallies(typed_readings(raw)), min_readings)
+    return full_years(yearly_tallies(raw), min_readings)
 
 
 def score_years(yearly: DataFrame, threshold: float = stats.ANOMALY_THRESHOLD) -> DataFrame:

@@ -9,21 +9,20 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.clock import utc_date, within_last
 from isotherm.functions.parsing import empty_as_null, parse_zoned_time
+from isotherm.operators.columns import with_costly_columns
 from isotherm.operators.joins import overall
-from isotherm.operators.json_object import JsonObject
-from isotherm.schemas import LOG_LINE, TEXT
+from isotherm.operators.json_object import with_json_object
+from isotherm.schemas import LOG_LINE, TEXT, part_of
 
 QUERY_SERVICE = "query-api"
 
 # Columns that are named differently from the field they are read from.
 _FIELD_OF = {
     "event_time": "timestamp",
-    "log_date": "timestamp",
     "user_name": "user",
     "row_limit": "limit",
     "exception_text": "exception",
 }
-_LINE = JsonObject(LOG_LINE)
 
 
 def mentions_error() -> Column:
@@ -38,14 +37,19 @@ def decoded(lines: DataFrame, *columns: str) -> DataFrame:
     has. Only the missing ones are parsed, so the store's own columns cost no JSON work.
     """
     wanted = list(dict.fromkeys(["entry_id", "event_time", *columns]))
+    derived = {"is_error": mentions_error(), "log_date": utc_date(F.col("event_time"))}
     missing = [name for name in wanted if name not in lines.columns]
-    fields = [_FIELD_OF.get(name, name) for name in missing if name != "is_error"]
-    parsed = _LINE.parse(lines, F.col("raw_line"), fields) if fields else lines
-    return parsed.select(*(_column(name).alias(name) if name in missing else name for name in wanted))
+    fields = {name: _FIELD_OF.get(name, name) for name in missing if name not in derived}
+    if fields:
+        schema = part_of(LOG_LINE, fields.values())
+        parsed = with_json_object(lines, "_fields", F.col("raw_line"), schema)
+        lines = with_costly_columns(parsed, {name: _column(name) for name in fields})
+    derived = {name: value for name, value in derived.items() if name in missing}
+    return lines.withColumns(derived).select(*wanted)
 
 
 def once_each(rows: DataFrame, lines: DataFrame) -> DataFrame:
-    """Drop the re-sent copies from ``rows`` of ``lines``. The store has none and needs no shuffle."""
+    """Drop re-sent copies from ``rows`` of ``lines``. The store has none and needs no shuffle."""
     return rows if "event_time" in lines.columns else rows.distinct()
 
 
@@ -66,12 +70,8 @@ def in_last(seconds: int, lines: DataFrame, until: datetime | None = None) -> Co
 
 
 def _column(name: str) -> Column:
-    if name == "is_error":
-        return mentions_error()
-    if name == "log_date":
-        return utc_date(_column("event_time"))
     field = _FIELD_OF.get(name, name)
-    value = _LINE.field(field)
+    value = F.col("_fields")[field]
     if name == "event_time":
         return parse_zoned_time(value)
     return empty_as_null(value) if LOG_LINE[field].dataType == TEXT else value

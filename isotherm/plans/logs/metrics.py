@@ -145,14 +145,12 @@ def distinct_clients(lines: DataFrame, service: str = QUERY_SERVICE) -> DataFram
     The overall row merges the daily sketches, so the entries are read only once.
     """
     counted = {"num_users": "user_name", "num_client_ips": "client_ip", "num_traces": "trace_id"}
-    daily = (
-        entries(lines, "log_date", *counted.values(), service=service)
-        .groupBy("log_date")
-        .agg(
-            _entry_count(),
-            *(F.hll_sketch_agg(of, _DISTINCT_SKETCH_BITS).alias(name) for name, of in counted.items()),
-        )
-    )
+    sketches = [
+        F.hll_sketch_agg(column, _DISTINCT_SKETCH_BITS).alias(name)
+        for name, column in counted.items()
+    ]
+    rows = entries(lines, "log_date", *counted.values(), service=service)
+    daily = rows.groupBy("log_date").agg(_entry_count(), *sketches)
     return (
         daily.withColumn("log_date", F.explode(F.array("log_date", F.lit(None))))
         .groupBy("log_date")
@@ -239,4 +237,5 @@ def _entry_count() -> Column:
 
 def _error_figures(seconds: int) -> list[Column]:
     errors = F.count_if("is_error")
-    return [_entry_count(), errors.alias("error_count"), (errors / seconds).alias("errors_per_second")]
+    rate = (errors / seconds).alias("errors_per_second")
+    return [_entry_count(), errors.alias("error_count"), rate]

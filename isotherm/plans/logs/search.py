@@ -52,7 +52,8 @@ def slow_requests(
     lines: DataFrame, slow_ms: int = 1000, many_rows: int = 100, service: str = QUERY_SERVICE
 ) -> DataFrame:
     """The entries of calls that took long or asked for many rows."""
-    calls = entries(lines, "trace_id", "path", "user_name", "duration_ms", "row_limit", service=service)
+    shown = ["trace_id", "path", "user_name", "duration_ms", "row_limit"]
+    calls = entries(lines, *shown, service=service)
     flags = {
         "is_slow": (F.col("duration_ms") > slow_ms).eqNullSafe(True),
         "is_large": (F.col("row_limit") > many_rows).eqNullSafe(True),

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from datetime import datetime
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.functions.clock import HOUR, MICROS, utc_date
@@ -49,7 +50,7 @@ class LogStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._table = ParquetTable(spark, path, STORED_ENTRY, _PARTITION)
+        self._table = ParquetTable(spark, path, STORED_ENTRY, _PARTITION, sort_by=("entry_id",))
         self._cutoffs = f"{path}/_retained_from"
 
     def read(self) -> DataFrame:
@@ -59,7 +60,15 @@ class LogStore:
         if not cutoffs:
             return stored
         cutoff = F.timestamp_micros(F.lit(max(map(int, cutoffs))))
-        return stored.where((F.col("log_date") >= utc_date(cutoff)) & (F.col("event_time") >= cutoff))
+        return stored.where(_is_from(cutoff))
+
+    def read_period(self, since: datetime | None, until: datetime | None) -> DataFrame:
+        """The entries between two instants, both included. Only their days' folders are read."""
+        rows = self.read().where(_is_from(F.lit(since))) if since else self.read()
+        if until:
+            rows = rows.where(F.col("log_date") <= utc_date(F.lit(until)))
+            rows = rows.where(F.col("event_time") <= until)
+        return rows
 
     def load(self, lines: DataFrame) -> None:
         """Start afresh from a backlog of shipped lines."""
@@ -95,13 +104,14 @@ class LogStore:
         due = self._table.read_with_folders().where(is_due)
         folders = materialize(
             due.groupBy(*_PARTITION, "folder").agg(
-                F.bool_and(is_expired).alias("all_expired"), F.bool_or(is_expired).alias("any_expired")
+                F.bool_and(is_expired).alias("all_expired"),
+                F.bool_or(is_expired).alias("any_expired"),
             )
         )
         mixed = folders.where(F.col("any_expired") & ~F.col("all_expired"))
         if not mixed.isEmpty():
             survivors = due.where(self._table.partitions_of(mixed) & ~is_expired)
-            self._table.rewrite(survivors, f"retention-{cutoff_micros}")
+            self._table.rewrite(survivors)
 
         spent = sorted(unquote(row.folder) for row in folders.where("all_expired").collect())
         for folder in spent:
@@ -119,5 +129,9 @@ class LogStore:
         return Retention(report, spent)
 
 
+def _is_from(instant: Column) -> Column:
+    return (F.col("log_date") >= utc_date(instant)) & (F.col("event_time") >= instant)
+
+
 def _counts(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy(*_PARTITION).agg(F.count("*").alias(name))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.operators.nearest import SiteIndex
 from isotherm.plans.climate.monthly import monthly_means, monthly_normals
+from isotherm.plans.history.yearly import full_years, yearly_means
 from isotherm.plans.polls import scoring, serving
 from isotherm.plans.polls.records import POSITION, newest_per_location, timed_polls
 from isotherm.sources.landed import read_table
@@ -22,8 +23,9 @@ def poll_history_latest(
     The polls are chosen first, so only those that are served get scored.
     """
     polls = timed_polls(read_table(spark, tables_dir, "weather_polls", missing_ok=True))
-    newest = materialize(serving.newest_polls(polls.distinct(), text, limit))
-    return scoring.score_polls(newest, city_index(spark, tables_dir), ["row_no", "poll_id"])
+    newest = serving.newest_polls(polls.distinct(), text, limit)
+    cities = city_index(spark, tables_dir, missing_ok=True)
+    return scoring.score_polls(newest, cities, ["row_no", "poll_id"])
 
 
 def poll_trends(
@@ -50,18 +52,21 @@ def poll_series(
 
 def poll_match_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each location's newest poll, the matched city and how unusual the temperature is."""
-    newest = materialize(newest_per_location(_polls(spark, tables_dir).dropna(subset=POSITION)))
+    newest = newest_per_location(_polls(spark, tables_dir).dropna(subset=POSITION))
     return scoring.match_report(scoring.score_polls(newest, city_index(spark, tables_dir), []))
 
 
 def poll_seasonal_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each poll against its nearest city's normal for the month, so seasons are no anomalies."""
-    normals = monthly_normals(monthly_means(read_table(spark, tables_dir, "city_temperatures")))
-    return scoring.seasonal_scores(_polls(spark, tables_dir), city_index(spark, tables_dir), normals)
+    monthly = materialize(monthly_means(read_table(spark, tables_dir, "city_temperatures")))
+    cities = scoring.baseline_index(full_years(monthly))
+    return scoring.seasonal_scores(_polls(spark, tables_dir), cities, monthly_normals(monthly))
 
 
-def city_index(spark: SparkSession, tables_dir: str) -> SiteIndex:
-    return scoring.baseline_index(read_table(spark, tables_dir, "city_temperatures"))
+def city_index(spark: SparkSession, tables_dir: str, missing_ok: bool = False) -> SiteIndex:
+    """The baselines that polls are scored against, built from the raw readings."""
+    raw = read_table(spark, tables_dir, "city_temperatures", missing_ok)
+    return scoring.baseline_index(yearly_means(raw))
 
 
 def _polls(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,26 +7,24 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.parsing import finite, parse_utc_time
 from isotherm.functions.weather import wind_speed
-from isotherm.operators.json_object import JsonObject
+from isotherm.operators.columns import with_costly_columns
+from isotherm.operators.json_object import with_json_object
 from isotherm.operators.ranking import first_per_group
 from isotherm.schemas import INSTANT, LONG, NUMBER, POLL_RECORD, POLL_VALUES, schema_of
 
 POLL = schema_of(schema_of(poll_id=LONG, forecast_time=INSTANT, poll_time=INSTANT), POLL_VALUES)
 POSITION = ["latitude", "longitude"]
 
-_RECORD = JsonObject(POLL_RECORD)
 
+def timed_polls(raw: DataFrame, time: str = "poll_time") -> DataFrame:
+    """The landed polls whose ``time`` is valid; other invalid times and numbers become null.
 
-def typed_polls(raw: DataFrame) -> DataFrame:
-    """Every landed poll, with invalid times and numbers as null. Redeliveries remain."""
+    Redeliveries remain, since many results do not depend on them and are spared the shuffle.
+    """
     times = {name: parse_utc_time(F.col(name)) for name in ("forecast_time", "poll_time")}
     numbers = {f.name: finite(F.col(f.name)) for f in POLL_VALUES if f.dataType == NUMBER}
-    return raw.withColumns(times | numbers).select(*POLL.names)
-
-
-def timed_polls(raw: DataFrame) -> DataFrame:
-    """The typed polls that have a valid ``poll_time``. Redeliveries remain."""
-    return typed_polls(raw).dropna(subset="poll_time")
+    timed = with_costly_columns(raw, {time: times.pop(time)}).dropna(subset=time)
+    return timed.withColumns(times | numbers).select(*POLL.names)
 
 
 def message_lines(messages: DataFrame) -> DataFrame:
@@ -34,14 +32,15 @@ def message_lines(messages: DataFrame) -> DataFrame:
     lines = messages.select(
         "message_id", "queued_at", F.posexplode(F.split("payload", "\n")).alias("position", "line")
     ).where(F.col("line").rlike(r"(?U)\S"))
-    return _RECORD.parse(lines, F.col("line")).select(
+    record = F.col("record")
+    return with_json_object(lines, "record", F.col("line"), POLL_RECORD).select(
         "message_id",
         "queued_at",
         (F.col("position") + 1).alias("line_no"),
-        _RECORD.is_whole.alias("is_valid"),
-        parse_utc_time(_RECORD.field("timestamp")).alias("forecast_time"),
-        parse_utc_time(_RECORD.field("poll_time")).alias("poll_time"),
-        *(_RECORD.field(name).alias(name) for name in POLL_VALUES.names),
+        record.isNotNull().alias("is_valid"),
+        parse_utc_time(record["timestamp"]).alias("forecast_time"),
+        parse_utc_time(record["poll_time"]).alias("poll_time"),
+        *(record[name].alias(name) for name in POLL_VALUES.names),
     )
 
 

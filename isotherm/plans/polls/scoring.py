@@ -12,7 +12,7 @@ from isotherm.functions.clock import utc_date
 from isotherm.operators.joins import lookup
 from isotherm.operators.nearest import PLANAR, SiteIndex
 from isotherm.plans.history.readings import CITY, COORDINATES, PLACE
-from isotherm.plans.history.yearly import baselines, with_anomaly_columns, yearly_means
+from isotherm.plans.history.yearly import baselines, with_anomaly_columns
 from isotherm.plans.polls.records import POSITION
 from isotherm.schemas import DAY, FLAG, INSTANT, NUMBER, TEXT, schema_of
 
@@ -38,15 +38,15 @@ SCORED_POLL = schema_of(
 )
 
 
-def baseline_index(raw_readings: DataFrame) -> SiteIndex:
-    """Build the places' baselines from the raw readings, ready for any number of searches."""
-    return SiteIndex(baselines(yearly_means(raw_readings)), COORDINATES, PLANAR, ties=PLACE)
+def baseline_index(yearly: DataFrame) -> SiteIndex:
+    """The places' baselines, from yearly means or the history, ready for any number of searches."""
+    return SiteIndex(baselines(yearly), COORDINATES, PLANAR, ties=PLACE)
 
 
 def score_polls(polls: DataFrame, cities: SiteIndex, ids: Sequence[str]) -> DataFrame:
     """Each poll's ``ids``, its nearest city and how unusual its temperature is there.
 
-    A poll without a position stays, unmatched and normal. ``polls`` is read twice.
+    A poll without a position stays, unmatched and normal.
     """
     city = F.col("site")
     matched = cities.attach(polls, POSITION).withColumns(

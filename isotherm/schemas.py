@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import types as T
 
 TEXT = T.StringType()
@@ -19,6 +21,11 @@ def schema_of(*bases: T.StructType, **columns: T.DataType) -> T.StructType:
     return T.StructType(inherited + [T.StructField(name, kind) for name, kind in columns.items()])
 
 
+def part_of(schema: T.StructType, names: Iterable[str]) -> T.StructType:
+    """The named fields of ``schema``, once each."""
+    return T.StructType([schema[name] for name in dict.fromkeys(names)])
+
+
 RAW_READINGS = schema_of(
     dt=TEXT,
     average_temperature=TEXT,

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-# Settings that can only be chosen before the session exists.
+# Settings of the sessions that this package starts itself.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -17,6 +17,8 @@ STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The default INT96 timestamps carry no statistics, so time filters could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 # Settings that change speed but never results, and that a running session accepts.
@@ -27,8 +29,10 @@ RUNTIME_SETTINGS = {
     "spark.sql.files.openCostInBytes": str(512 * 1024),
     # Keep sketch aggregates with a few hundred groups on the hash path instead of sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
-    # The default INT96 timestamps carry no statistics, so time filters could skip nothing.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Opening a file for each country costs more than its bytes suggest, so share that work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(128 * 1024),
+    # List a partitioned table in a few tasks instead of in one task for each folder.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
 }
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -16,10 +18,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """Bytes in a file, or in all files below a folder."""
+def is_smaller(spark: SparkSession, path: str, limit: int) -> bool:
+    """Whether a file, or the files below a folder, hold fewer than ``limit`` bytes.
+
+    The listing ends as soon as the answer is known, so asking about a large table is cheap.
+    """
     system, located = resolve(spark, path)
-    return system.getContentSummary(located).getLength()
+    if not system.exists(located):
+        return True
+    listing, size = system.listFiles(located, True), 0
+    while size < limit and listing.hasNext():
+        size += listing.next().getLen()
+    return size < limit
 
 
 def names(spark: SparkSession, folder: str) -> list[str]:
@@ -34,3 +44,19 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it is there already."""
     system, located = resolve(spark, path)
     system.createNewFile(located)
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Make a short text the content of a file."""
+    system, located = resolve(spark, path)
+    with closing(system.create(located, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The short text in a file; empty if the file is missing."""
+    system, located = resolve(spark, path)
+    if not system.exists(located):
+        return ""
+    with closing(system.open(located)) as stream:
+        return bytes(stream.readAllBytes()).decode()

@@ -68,7 +68,9 @@ class CallPolicy:
     calls_in_flight: int = 8
 
 
-def fetch_forecasts(calls: DataFrame, service: Service, policy: CallPolicy = CallPolicy()) -> DataFrame:
+def fetch_forecasts(
+    calls: DataFrame, service: Service, policy: CallPolicy = CallPolicy()
+) -> DataFrame:
     """One landed response for each row of ``response_id``, ``place_id`` and both coordinates.
 
     A call that keeps failing is landed too, with its last status or, after a timeout, with none.
@@ -90,7 +92,8 @@ def fetch_forecasts(calls: DataFrame, service: Service, policy: CallPolicy = Cal
         with ThreadPoolExecutor(policy.calls_in_flight) as pool:
             for batch in batches:
                 answers = list(pool.map(call, batch["latitude"], batch["longitude"]))
-                landed = pd.DataFrame(answers, batch.index, ["micros", "http_status", "body"], object)
+                columns = ["micros", "http_status", "body"]
+                landed = pd.DataFrame(answers, batch.index, columns, dtype=object)
                 yield batch[["response_id", "place_id"]].join(landed)
 
     answered = "response_id long, place_id long, micros long, http_status int, body string"

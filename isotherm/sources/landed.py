@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader
 
 from isotherm.schemas import LANDED_TABLES
 from isotherm.session import tune
 from isotherm.sources import files
-from isotherm.sources.table import no_rows
+from isotherm.sources.table import ParquetTable, no_rows
+
+log = logging.getLogger(__name__)
 
 # Tables whose rows cost far more to process than to move, with the id that spreads them evenly.
 _COSTLY_ROWS = {
@@ -29,28 +33,17 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(
     spark: SparkSession, tables_dir: str, name: str, missing_ok: bool = False
 ) -> DataFrame:
-    """A landed table under its declared schema."""
+    """A landed table under its declared schema. With ``missing_ok``, an absent one is empty."""
     path = table_path(tables_dir, name)
     if missing_ok and not files.exists(spark, path):
+        log.warning("nothing has landed at %s", path)
         return no_rows(spark, LANDED_TABLES[name])
     return read_landed(spark, path, name)
 
 
 def read_landed(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Parquet at any ``path``, under the schema of the landed table ``name``.
-
-    A small table of costly rows, which the scan would hand to one or two tasks, is spread over
-    all cores first. Large tables are never shuffled here.
-    """
-    rows = tune(spark).read.schema(LANDED_TABLES[name]).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if (
-        name in _COSTLY_ROWS
-        and len(rows.inputFiles()) < cores
-        and files.size(spark, path) < _SMALL_TABLE_BYTES
-    ):
-        return rows.repartition(cores, _COSTLY_ROWS[name])
-    return rows
+    """Parquet at any ``path``, under the schema of the landed table ``name``."""
+    return _spread_if_small(tune(spark).read.schema(LANDED_TABLES[name]).parquet(path), path, name)
 
 
 def stream_table(
@@ -59,15 +52,30 @@ def stream_table(
     """A landed table as a stream that picks up files as they arrive."""
     # The file source wants a folder or a pattern; the braces make a pattern of a lone file too.
     pattern = table_path(tables_dir, f"{{{name}}}")
-    return stream_parquet(spark, pattern, LANDED_TABLES[name], files_per_batch)
+    rows = stream_reader(spark, files_per_batch).schema(LANDED_TABLES[name]).parquet(pattern)
+    return _spread_if_small(rows, table_path(tables_dir, name), name)
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
-    """Parquet files as a stream of micro-batches of bounded size."""
-    reader = tune(spark).readStream.schema(schema)
+def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of arriving files whose micro-batches have a bounded size."""
+    reader = tune(spark).readStream
     if files_per_batch:
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+        return reader.option("maxFilesPerTrigger", files_per_batch)
     cores = spark.sparkContext.defaultParallelism
-    return reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE).parquet(path)
+    return reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
+
+
+def landing_table(spark: SparkSession, tables_dir: str, name: str) -> ParquetTable:
+    """A landed table, for a job that adds rows to it."""
+    return ParquetTable(spark, table_path(tables_dir, name), LANDED_TABLES[name])
+
+
+def _spread_if_small(rows: DataFrame, path: str, name: str) -> DataFrame:
+    """Share a small table of costly rows, which one or two tasks would scan, among all cores.
+
+    Large tables are never shuffled here.
+    """
+    spark = rows.sparkSession
+    if name in _COSTLY_ROWS and files.is_smaller(spark, path, _SMALL_TABLE_BYTES):
+        return rows.repartition(spark.sparkContext.defaultParallelism, _COSTLY_ROWS[name])
+    return rows

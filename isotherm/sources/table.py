@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -11,26 +12,33 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from isotherm.operators.joins import lookup
+from isotherm.operators.joins import lookup, overall
 from isotherm.sources import files
 
+# These rows compress so well that a row group of the default size would be millions of them,
+# which only one task can read.
+_ROWS_PER_ROW_GROUP = 500_000
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).select(*nulls).limit(0)
 
 
 @dataclass(frozen=True)
 class ParquetTable:
     """An ordinary Parquet folder with a declared schema and partition columns.
 
-    It expects one writer at a time. Any Parquet reader can open it.
+    Each file is ordered by ``sort_by``, so that a filter on those columns skips most row groups.
+    The table expects one writer at a time. Any Parquet reader can open it.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
 
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
@@ -62,11 +70,11 @@ class ParquetTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path, "overwrite")
+        self._overwrite(rows, "static")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the content of the partitions they fall in, and leave all others alone."""
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
+        self._overwrite(rows, "dynamic")
 
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).parquet(self.path, "append")
@@ -79,50 +87,59 @@ class ParquetTable:
         must not be null. ``rows`` is evaluated several times, so it should be cached.
         """
         if self.exists():
-            least, greatest = rows.agg(F.min(key[0]), F.max(key[0])).first()
+            least, greatest = overall(rows, F.min(key[0])), overall(rows, F.max(key[0]))
             nearby = self.read_partitions(rows).where(F.col(key[0]).between(least, greatest))
             # Probing with the batch first keeps the large stored side out of the anti join.
             repeats = lookup(nearby.select(*key), rows, key, "left_semi")
             rows = lookup(rows, repeats, key, "left_anti")
         self.append(rows)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], change: str) -> None:
+    def upsert(self, rows: DataFrame, key: Sequence[str], change: str = "") -> None:
         """Insert ``rows``, replacing stored rows with the same ``key``. See ``rewrite``."""
         others = lookup(self.read_partitions(rows), rows, key, "left_anti")
         self.rewrite(others.unionByName(rows.select(*self.schema.names)), change)
 
-    def rewrite(self, rows: DataFrame, change: str) -> None:
+    def rewrite(self, rows: DataFrame, change: str = "") -> None:
         """Replace partitions by ``rows`` that were derived from those same partitions.
 
         Spark swaps partition folders one at a time, so a stop in between would destroy the very
-        rows that a retry needs. The new content is therefore staged first, under the name
-        ``change``. Call ``recover`` before reading the table to derive a change.
+        rows that a retry needs. The new content is therefore staged first. Call ``recover``
+        before reading the table to derive a change.
+
+        A change that must not be made twice takes a name, by which ``recover`` reports it.
         """
-        rows.select(*self.schema.names).write.parquet(self._staged, "overwrite")
-        files.touch(self.spark, f"{self._staged}/_change_{change}")
-        files.touch(self.spark, f"{self._staged}/_READY")
+        if not change and not self.exists():
+            self.replace_partitions(rows)
+            return
+        rows.select(*self.schema.names).write.parquet(self._staged("rows"), "overwrite")
+        files.write_note(self.spark, self._staged("ready"), f"{uuid.uuid4().hex} {change}")
         self.recover()
 
-    def recover(self) -> str | None:
+    def recover(self) -> str:
         """Finish a staged change if a stop cut it short, and return the last change's name."""
-        if not files.exists(self.spark, f"{self._staged}/_READY"):
-            return None
-        markers = files.names(self.spark, self._staged)
-        if "_APPLIED" not in markers:
-            self.replace_partitions(self.spark.read.schema(self.schema).parquet(self._staged))
-            files.touch(self.spark, f"{self._staged}/_APPLIED")
-        return next(m.removeprefix("_change_") for m in markers if m.startswith("_change_"))
-
-    @property
-    def _staged(self) -> str:
-        return f"{self.path}/_staged/rows"
+        applied = files.read_note(self.spark, self._staged("applied"))
+        ready = files.read_note(self.spark, self._staged("ready")) or applied
+        if ready != applied:
+            staged_rows = self.spark.read.schema(self.schema).parquet(self._staged("rows"))
+            self.replace_partitions(staged_rows)
+            files.write_note(self.spark, self._staged("applied"), ready)
+        return ready.partition(" ")[2]
+
+    def _staged(self, name: str) -> str:
+        return f"{self.path}/_staged/{name}"
+
+    def _overwrite(self, rows: DataFrame, mode: str) -> None:
+        self._writer(rows).option("partitionOverwriteMode", mode).parquet(self.path, "overwrite")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing gives small partitions one file each and splits a hot one between tasks."""
         rows = rows.select(*self.schema.names)
-        if not self.partition_by:
-            return rows.write
-        return rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
+        if self.partition_by:
+            rows = rows.hint("rebalance", *self.partition_by)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        writer = rows.write.option("parquet.block.row.count.limit", _ROWS_PER_ROW_GROUP)
+        return writer.partitionBy(*self.partition_by)
 
 
 def _one_of(name: str, values: set) -> Column:

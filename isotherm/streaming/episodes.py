@@ -80,7 +80,7 @@ def _table(spark: SparkSession, settings: StreamSettings) -> ParquetTable:
 
 
 def _fragments(scored: DataFrame) -> DataFrame:
-    """Pieces of episodes. Anomalies within one clock window are too close to be in different ones."""
+    """Pieces of episodes: anomalies within one clock window always belong to the same one."""
     z, time = F.col("temperature_zscore"), F.col("poll_time")
     single_polls = scored.where("is_anomaly").select(
         "location_name",

@@ -12,11 +12,10 @@ from isotherm.functions.parsing import parse_utc_time
 from isotherm.functions.weather import kelvin_to_celsius
 from isotherm.operators.ranking import ascending, numbered
 from isotherm.plans.current.forecasts import HTTP_OK, first_steps, located_places
-from isotherm.schemas import LANDED_TABLES, LONG, POLL_RECORD, POLL_VALUES, TEXT, schema_of
+from isotherm.schemas import LONG, POLL_RECORD, POLL_VALUES, TEXT, schema_of
 from isotherm.sources.forecast_service import CallPolicy, Service, fetch_forecasts
-from isotherm.sources.landed import table_path
+from isotherm.sources.landed import landing_table, stream_reader
 from isotherm.sources.scratch import materialize
-from isotherm.sources.table import ParquetTable
 from isotherm.streaming import runtime
 from isotherm.streaming.runtime import POLL_INTERVAL_SECONDS, StreamSettings
 
@@ -24,7 +23,6 @@ log = logging.getLogger(__name__)
 
 _USABLE = "usable"
 _ISO_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timeZone": "UTC"}
-_IDS_PER_CYCLE = 2**32
 
 
 def start_forecast_fetch(
@@ -40,21 +38,20 @@ def start_forecast_fetch(
     made of its cycle and its place, so a cycle that is repeated after a stop lands only once.
     """
     spark = places.sparkSession
-    name = "forecast_responses"
-    table = ParquetTable(spark, table_path(settings.output_dir, name), LANDED_TABLES[name])
+    table = landing_table(spark, settings.output_dir, "forecast_responses")
     landing = runtime.Appender(table, ["response_id"])
     cores = spark.sparkContext.defaultParallelism
     targets = numbered(located_places(places), ascending("place_id"))
     targets = materialize(targets.repartition(cores, "place_id"))
 
     def fetch(_: DataFrame, cycle: int) -> None:
-        response_id = F.col("row_no").cast("long") + cycle * _IDS_PER_CYCLE
-        calls = targets.withColumn("response_id", response_id)
+        calls = targets.withColumn("response_id", runtime.id_in_stream(cycle))
         answers = fetch_forecasts(calls, service, policy).persist()
         try:
-            made, good = answers.agg(F.count("*"), F.count_if(F.col("http_status") == HTTP_OK)).first()
+            is_answered = F.col("http_status") == HTTP_OK
+            answered, made = answers.agg(F.count_if(is_answered), F.count("*")).first()
             landing.append(answers)
-            log.info("cycle %d: %d of %d calls were answered", cycle, good, made)
+            log.info("cycle %d: %d of %d calls were answered", cycle, answered, made)
         finally:
             answers.unpersist()
 
@@ -113,7 +110,8 @@ def read_failed_calls(spark: SparkSession, settings: StreamSettings) -> DataFram
 
 def poll_records_as_messages(spark: SparkSession, settings: StreamSettings) -> DataFrame:
     """The emitted records as a stream of one-line messages, to feed the scoring job."""
-    lines = spark.readStream.schema("value string, outcome string").text(settings.output("poll_records"))
+    reader = stream_reader(spark).schema("value string, outcome string")
+    lines = reader.text(settings.output("poll_records"))
     header = F.from_json("value", "response_id long, poll_time string")
     return lines.where(F.col("outcome") == _USABLE).select(
         header["response_id"].alias("message_id"),

@@ -1,4 +1,4 @@
-"""Jobs on the stream of shipped log lines: storing them, counting them and raising alerts."""
+"""Jobs on the stream of log lines: landing, storing and counting them, and raising alerts."""
 
 from __future__ import annotations
 
@@ -8,10 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from isotherm.functions.clock import MINUTE, shifted, utc_date
 from isotherm.operators.joins import lookup
+from isotherm.operators.ranking import ascending, numbered
 from isotherm.plans.logs.entries import decoded
 from isotherm.plans.logs.metrics import ERROR_RATIO_LIMIT, WINDOW
 from isotherm.plans.logs.store import STORED_ENTRY, LogStore
 from isotherm.schemas import DAY, FLAG, INSTANT, LANDED_TABLES, LONG, NUMBER, TEXT, schema_of
+from isotherm.sources.landed import landing_table, stream_reader
 from isotherm.sources.table import ParquetTable
 from isotherm.streaming import runtime
 from isotherm.streaming.runtime import REFRESH_INTERVAL_SECONDS, StreamSettings
@@ -45,6 +47,29 @@ def read_alerts(spark: SparkSession, settings: StreamSettings) -> DataFrame:
     return alerts_table(spark, settings).read().where("is_firing").select(*_ALERT.names)
 
 
+def start_log_landing(
+    spark: SparkSession,
+    log_files: str,
+    settings: StreamSettings,
+    interval_seconds: float = REFRESH_INTERVAL_SECONDS,
+) -> StreamingQuery:
+    """Land every line of the files in a folder or pattern as the table ``service_logs``.
+
+    This stands in for a log shipper: each line gets its ``entry_id`` here. A file is read once,
+    so name the rotated files and not those that are still being written.
+    """
+    table = landing_table(spark, settings.output_dir, "service_logs")
+    landing = runtime.Appender(table, ["entry_id"])
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        in_order = numbered(batch, ascending("source_file", "raw_line"))
+        landing.append(in_order.withColumn("entry_id", runtime.id_in_stream(batch_id)))
+
+    lines = stream_reader(spark).text(log_files)
+    named = lines.select(F.col("_metadata.file_name"), "value").toDF("source_file", "raw_line")
+    return runtime.for_each_batch(named, land, "log_landing", settings, interval_seconds)
+
+
 def start_log_ingest(
     lines: DataFrame, settings: StreamSettings, interval_seconds: float = REFRESH_INTERVAL_SECONDS
 ) -> StreamingQuery:
@@ -75,7 +100,9 @@ def start_log_levels(
     counts = _per_window(rows, ["service", "level"], F.count("*").alias("entry_count"))
     table = level_counts_table(lines.sparkSession, settings)
     upsert = runtime.upserting(table, ["service", "level", "window_start"])
-    return runtime.for_each_batch(counts, upsert, "log_levels", settings, interval_seconds, "update")
+    return runtime.for_each_batch(
+        counts, upsert, "log_levels", settings, interval_seconds, "update"
+    )
 
 
 def start_log_alerts(
@@ -88,12 +115,12 @@ def start_log_alerts(
     """
     table = alerts_table(lines.sparkSession, settings)
 
-    def store(windows: DataFrame, batch_id: int) -> None:
+    def store(windows: DataFrame, _: int) -> None:
         table.recover()
         checks = windows.select("service", "day", F.inline(_rule_checks()))
         raised_before = table.read_partitions(windows)
         undone = lookup(checks.where(~F.col("is_firing")), raised_before, _ALERT_KEY, "left_semi")
-        table.upsert(checks.where("is_firing").unionByName(undone), _ALERT_KEY, f"batch-{batch_id}")
+        table.upsert(checks.where("is_firing").unionByName(undone), _ALERT_KEY)
 
     # One state row per service and window serves all rules: it also counts each of its minutes.
     minute = F.floor(F.pmod(F.unix_seconds("event_time"), F.lit(WINDOW)) / MINUTE)
@@ -104,7 +131,9 @@ def start_log_alerts(
         F.count_if(F.col("level") == "CRITICAL").alias("critical_count"),
         F.array(*(F.count_if(minute == i) for i in range(WINDOW // MINUTE))).alias("per_minute"),
     )
-    return runtime.for_each_batch(windows, store, "log_alerts", settings, interval_seconds, "update")
+    return runtime.for_each_batch(
+        windows, store, "log_alerts", settings, interval_seconds, "update"
+    )
 
 
 def _new_entries(lines: DataFrame, settings: StreamSettings, *columns: str) -> DataFrame:

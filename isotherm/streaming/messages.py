@@ -24,7 +24,9 @@ RECORD_ID = schema_of(message_id=LONG, line_no=INT)
 _MESSAGE_LINE = schema_of(
     RECORD_ID, schema_of(is_valid=FLAG, forecast_time=INSTANT, poll_time=INSTANT), POLL_VALUES
 )
-_MESSAGE_COUNTS = schema_of(message_id=LONG, queued_at=INSTANT, total_count=LONG, anomaly_count=LONG)
+_MESSAGE_COUNTS = schema_of(
+    message_id=LONG, queued_at=INSTANT, total_count=LONG, anomaly_count=LONG
+)
 
 
 class BatchCounts(NamedTuple):

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from isotherm.functions.clock import MINUTE, window_start
 from isotherm.plans.logs.entries import decoded
 from isotherm.schemas import FLAG, INSTANT, INT, LONG, NUMBER, TEXT, schema_of
-from isotherm.sources.landed import stream_parquet
+from isotherm.sources.landed import stream_reader
 from isotherm.sources.table import ParquetTable
 from isotherm.streaming import runtime
 from isotherm.streaming.runtime import REFRESH_INTERVAL_SECONDS, StreamSettings
@@ -45,14 +45,16 @@ def start_call_tracking(
 
 
 def start_request_pairing(
-    spark: SparkSession, settings: StreamSettings, interval_seconds: float = REFRESH_INTERVAL_SECONDS
+    spark: SparkSession,
+    settings: StreamSettings,
+    interval_seconds: float = REFRESH_INTERVAL_SECONDS,
 ) -> StreamingQuery:
     """Join the tracked requests and outcomes, whichever arrives first. Start the tracking first.
 
     The join key includes the clock minute, so that a much reused trace id is spread over time
     and only meets its own neighbourhood.
     """
-    events = stream_parquet(spark, _call_events(spark, settings).path, _CALL_EVENT)
+    events = stream_reader(spark).schema(_CALL_EVENT).parquet(_call_events(spark, settings).path)
     minute = F.unix_seconds(window_start(F.col("event_time"), MAX_WAIT_SECONDS))
 
     def side(is_wanted: Column, time: str, *columns: Column | str) -> DataFrame:

@@ -8,13 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from isotherm.functions.clock import utc_date
 from isotherm.operators.ranking import ascending, first_per_group
-from isotherm.plans.polls.records import (
-    POLL,
-    newest_per_location,
-    timed_polls,
-    typed_polls,
-    weather_figures,
-)
+from isotherm.plans.polls.records import POLL, newest_per_location, timed_polls, weather_figures
 from isotherm.schemas import DAY, INSTANT, INT, LONG, NUMBER, TEXT, schema_of
 from isotherm.sources.table import ParquetTable
 from isotherm.streaming import runtime
@@ -39,7 +33,8 @@ _HOURLY_WEATHER = schema_of(
 
 
 def forecast_steps_table(spark: SparkSession, settings: StreamSettings) -> ParquetTable:
-    return ParquetTable(spark, settings.output("forecast_steps"), schema_of(POLL, day=DAY), ("day",))
+    schema = schema_of(POLL, day=DAY)
+    return ParquetTable(spark, settings.output("forecast_steps"), schema, ("day",))
 
 
 def newest_polls_table(spark: SparkSession, settings: StreamSettings) -> ParquetTable:
@@ -64,7 +59,8 @@ def start_poll_dedupe(
     def store(batch: DataFrame, _: int) -> None:
         table.append_new(first_per_group(batch, _STEP, ascending("poll_id")), _STEP[::-1])
 
-    steps = typed_polls(polls).dropna(subset=_STEP).withColumn("day", utc_date(F.col("forecast_time")))
+    named = timed_polls(polls, "forecast_time").dropna(subset="location_name")
+    steps = named.withColumn("day", utc_date(F.col("forecast_time")))
     return runtime.for_each_batch(steps, store, "poll_dedupe", settings, interval_seconds)
 
 
@@ -74,10 +70,10 @@ def start_current_upsert(
     """Keep each location's newest poll. A late or replayed poll never replaces a newer one."""
     table = newest_polls_table(polls.sparkSession, settings)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def upsert(batch: DataFrame, _: int) -> None:
         table.recover()
         stored = table.read_partitions(batch)
-        table.rewrite(newest_per_location(stored.unionByName(batch)), f"batch-{batch_id}")
+        table.rewrite(newest_per_location(stored.unionByName(batch)))
 
     bucket = F.pmod(F.xxhash64("location_name"), F.lit(_LOCATION_BUCKETS)).cast("int")
     named = timed_polls(polls).dropna(subset="location_name").withColumn("bucket", bucket)
@@ -99,4 +95,6 @@ def start_hourly_weather(
     )
     table = hourly_weather_table(polls.sparkSession, settings)
     upsert = runtime.upserting(table, ["location_name", "hour_start"])
-    return runtime.for_each_batch(hours, upsert, "hourly_weather", settings, interval_seconds, "update")
+    return runtime.for_each_batch(
+        hours, upsert, "hourly_weather", settings, interval_seconds, "update"
+    )

@@ -64,7 +64,8 @@ def stream_hourly_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_anomaly_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Temperature anomalies, condensed into hot and cold episodes per location."""
     settings, feed = single_run(spark), stream_table(spark, tables_dir, "weather_polls")
-    run_until_stopped(episodes.start_anomaly_episodes(feed, city_index(spark, tables_dir), settings))
+    cities = city_index(spark, tables_dir)
+    run_until_stopped(episodes.start_anomaly_episodes(feed, cities, settings))
     return episodes.read_episodes(spark, settings)
 
 

@@ -6,7 +6,8 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from isotherm.session import overridden
@@ -16,6 +17,7 @@ log = logging.getLogger(__name__)
 
 POLL_INTERVAL_SECONDS = 60
 REFRESH_INTERVAL_SECONDS = 10
+_CHECK_SECONDS = 1
 
 # State lives on the executors' disks instead of their heaps; only changes are checkpointed.
 _STATE_SETTINGS = {
@@ -58,13 +60,20 @@ class StreamSettings:
         return f"{self.output_dir}/{name}"
 
 
-def once_per(stream: DataFrame, row_id: str, event_time: str, settings: StreamSettings) -> DataFrame:
-    """Let only the first delivery of each ``row_id`` through. Copies share their ``event_time``."""
+def once_per(
+    stream: DataFrame, row_id: str, event_time: str, settings: StreamSettings
+) -> DataFrame:
+    """Let only the first delivery of each ``row_id`` through. Copies share an ``event_time``."""
     if settings.lateness is None:
         return stream.dropDuplicates([row_id])
     return stream.withWatermark(event_time, settings.lateness).dropDuplicates([row_id, event_time])
 
 
+def id_in_stream(batch_id: int) -> Column:
+    """An id from a batch's ``row_no`` that is unique in the stream and the same on a replay."""
+    return F.col("row_no").cast("long") + batch_id * 2**32
+
+
 def start(
     spark: SparkSession,
     writer: DataStreamWriter,
@@ -116,9 +125,9 @@ def for_each_batch(
 def upserting(table: ParquetTable, key: Sequence[str]) -> Callable[[DataFrame, int], None]:
     """A batch handler that upserts into ``table``. Replaying a batch changes nothing."""
 
-    def upsert(rows: DataFrame, batch_id: int) -> None:
+    def upsert(rows: DataFrame, _: int) -> None:
         table.recover()
-        table.upsert(rows, key, f"batch-{batch_id}")
+        table.upsert(rows, key)
 
     return upsert
 
@@ -143,11 +152,13 @@ class Appender:
         self._may_be_replay = False
 
 
-def run_until_stopped(query: StreamingQuery) -> None:
-    """Wait for a query to end, and stop it cleanly on Ctrl-C. Its failure is raised here."""
+def run_until_stopped(*queries: StreamingQuery) -> None:
+    """Wait for the queries to end. Ctrl-C stops them all cleanly; so does a failure of one."""
     try:
-        query.awaitTermination()
+        while not all([query.awaitTermination(_CHECK_SECONDS) for query in queries]):
+            log.debug("%d streams are running", sum(query.isActive for query in queries))
     except KeyboardInterrupt:
-        log.info("stopping %s", query.name)
+        log.info("stopping %s", ", ".join(query.name for query in queries))
     finally:
-        query.stop()
+        for query in queries:
+            query.stop()

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from isotherm.functions.clock import MICROS
+from isotherm.functions.clock import MICROS, shifted
 from isotherm.plans.logs.entries import decoded
 from isotherm.plans.logs.metrics import SILENCE_LIMIT
-from isotherm.schemas import INSTANT, TEXT, schema_of
+from isotherm.schemas import INSTANT, LONG, TEXT, schema_of
 from isotherm.session import ship_with_tasks
 from isotherm.sources.table import ParquetTable
 from isotherm.streaming import runtime
@@ -25,6 +25,9 @@ RAISED, CLEARED = "raised", "cleared"
 
 _NOTICE = schema_of(service=TEXT, notice=TEXT, noticed_at=INSTANT, silent_from=INSTANT)
 
+# A stretch of activity, in epoch microseconds.
+_SPAN = schema_of(service=TEXT, first=LONG, last=LONG)
+
 
 def silence_notices_table(spark: SparkSession, settings: StreamSettings) -> ParquetTable:
     return ParquetTable(spark, settings.output("silence_notices"), _NOTICE)
@@ -45,27 +48,23 @@ def start_silence_alert(
     spark, limit = lines.sparkSession, limit_seconds * MICROS
 
     def activity_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Thin a busy service's entries, before the shuffle, to spans that hide no silence."""
-        for batch in batches:
-            windows = batch.groupby(["service", (batch["micros"] // limit).rename("window")])
-            yield windows["micros"].agg(first="min", last="max").reset_index("service")
+        yield _thinned(batches, limit)
 
-    def watch(key: tuple, spans: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        seen = sorted((int(a), int(b)) for batch in spans for a, b in zip(batch["first"], batch["last"]))
+    def watch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+        spans = sorted(_thinned(batches, limit)[["first", "last"]].to_numpy().tolist())
         if key[0] is not None:
-            notices = [(key[0], *notice) for notice in _advance(state, seen, limit)]
+            notices = [(key[0], *notice) for notice in _advance(state, spans, limit)]
             yield pd.DataFrame(notices, columns=_NOTICE.names)
 
-    spans = (
-        decoded(lines, "service")
-        .select("service", F.unix_micros("event_time").alias("micros"))
-        .dropna()
-        .mapInPandas(activity_spans, "service string, first long, last long")
-    )
+    seen = decoded(lines, "service").dropna()
+    if not settings.drain:
+        # One line from a clock that runs far ahead would make all others count as late.
+        seen = seen.where(F.col("event_time") <= shifted(F.current_timestamp(), limit_seconds))
+    spans = _as_spans(seen, "event_time").mapInPandas(activity_spans, _SPAN)
     if not settings.drain:
-        now = F.unix_micros("timestamp")
         ticks = spark.readStream.format("rate").options(rowsPerSecond=1, numPartitions=1).load()
-        spans = spans.union(ticks.select(F.lit(None).cast("string"), now, now))
+        unnamed = ticks.withColumn("service", F.lit(None).cast(TEXT))
+        spans = spans.union(_as_spans(unnamed, "timestamp"))
 
     notices = (
         spans.withColumn("event_time", F.timestamp_micros("last"))
@@ -85,7 +84,25 @@ def start_silence_alert(
     return runtime.start(spark, writer, "silence_alert", settings, interval_seconds)
 
 
-def _advance(state: GroupState, spans: list[tuple[int, int]], limit: int) -> list[tuple[str, int, int]]:
+def _as_spans(rows: DataFrame, instant: str) -> DataFrame:
+    return rows.select("service", F.unix_micros(instant), F.unix_micros(instant)).toDF(*_SPAN.names)
+
+
+def _thinned(batches: Iterator[pd.DataFrame], limit: int) -> pd.DataFrame:
+    """One span per service and clock window of length ``limit``, in which no silence can hide.
+
+    Done before the shuffle and again after it, this makes the work on a busy service grow with
+    the time covered instead of with its traffic.
+    """
+    spans = pd.DataFrame(columns=_SPAN.names).astype({"first": "int64", "last": "int64"})
+    for batch in batches:
+        spans = pd.concat([spans, batch[_SPAN.names]], ignore_index=True)
+        windows = spans.groupby(["service", (spans["first"] // limit).rename("window")])
+        spans = windows.agg({"first": "min", "last": "max"}).reset_index("service")
+    return spans
+
+
+def _advance(state: GroupState, spans: list[list[int]], limit: int) -> list[tuple[str, int, int]]:
     """Move one service past its new spans of activity, or past its timeout; return the notices."""
     last_seen, is_raised = state.get if state.exists else (spans[0][0], False)
     notices = []
