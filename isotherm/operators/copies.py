@@ -1,0 +1,27 @@
+"""Thinning repeated rows before a shuffle that has no partial aggregation of its own."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from isotherm.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+
+def thin_copies(rows: DataFrame, row_id: str) -> DataFrame:
+    """Keep one row per ``row_id`` in each Arrow batch, where the rows are. Also takes streams.
+
+    Copies in different batches remain, so this prepares a deduplication and does not replace it.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[row_id].to_numpy(zero_copy_only=False), return_index=True)
+            yield batch.take(firsts)
+
+    return rows.mapInArrow(first_of_each, rows.schema)

@@ -8,8 +8,10 @@ from pyspark.sql import types as T
 
 from isotherm.functions.parsing import finite
 from isotherm.operators.columns import with_costly_columns
+from isotherm.schemas import TEXT, schema_of
 
 _PARSER_OPTIONS = {"columnNameOfCorruptRecord": "flaw", "allowSingleQuotes": "false"}
+_END = "_end_of_text"
 
 
 def with_json_object(
@@ -22,26 +24,28 @@ def with_json_object(
     for text, nor text for a number. With ``first_elements``, a list field holds only its first
     element and the others are not converted.
     """
-    envelope = F.col("_envelope")
+    objects, flaw = F.col("_envelope.objects"), F.col("_envelope.flaw")
 
     def field(declared: T.StructField) -> Column:
-        value, kind = envelope["object"][declared.name], declared.dataType
+        value, kind = F.get(objects, 0)[declared.name], declared.dataType
         if first_elements and isinstance(kind, T.ArrayType):
             value, kind = F.try_variant_get(value, "$[0]", "variant"), kind.elementType
         return _typed(value, kind).alias(declared.name)
 
-    is_whole = envelope["end"] & envelope["flaw"].isNull() & envelope["object"].isNotNull()
+    is_whole = flaw.isNull() & F.get(objects, 0).isNotNull() & F.get(objects, 1)[_END].isNotNull()
     fields = F.when(is_whole, F.struct(*map(field, schema)))
     parsed = rows.withColumn("_envelope", _parsed_in_envelope(text, schema))
     return with_costly_columns(parsed, {name: fields}).drop("_envelope")
 
 
 def _parsed_in_envelope(text: Column, schema: T.StructType) -> Column:
-    """Spark stops at the first complete value; it reaches ``end`` only if nothing follows that."""
-    untyped = T.StructType([T.StructField(name, T.VariantType()) for name in schema.names])
-    envelope = T.StructType().add("object", untyped).add("end", "boolean").add("flaw", "string")
-    wrapped = F.concat(F.lit('{"object":'), text, F.lit(',"end":true}'))
-    return F.from_json(wrapped, envelope, _PARSER_OPTIONS)
+    """Spark ignores whatever follows the first complete value, so the text is put in a list.
+
+    The closing object comes second in that list only if the text is exactly one value.
+    """
+    untyped = schema_of(**dict.fromkeys([*schema.names, _END], T.VariantType()))
+    wrapped = F.concat(F.lit('{"objects":['), text, F.lit(f',{{"{_END}":0}}]}}'))
+    return F.from_json(wrapped, schema_of(objects=T.ArrayType(untyped), flaw=TEXT), _PARSER_OPTIONS)
 
 
 def _typed(value: Column, declared: T.DataType) -> Column:

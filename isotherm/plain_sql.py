@@ -28,6 +28,10 @@ def _prerequisites(name: str) -> list[str]:
     return list(dict.fromkeys(ordered))
 
 
+def is_stated(name: str) -> bool:
+    return name in _texts()
+
+
 def statement(name: str) -> str:
     """One self-contained query over views named like the landed tables."""
     parts = [f"{part} AS (\n{_texts()[part]})" for part in [*_prerequisites(name), name]]

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.operators.regression import fit_ridge
 from isotherm.plans.climate.monthly import MONTHS_PER_YEAR, per_month
-from isotherm.plans.history.readings import PLACE
+from isotherm.plans.history.readings import PLACE, each_place
 from isotherm.sources.scratch import materialize
 
 SURROUNDING_YEARS = 7
@@ -52,16 +52,16 @@ def _estimates(monthly: DataFrame, is_hidden: Callable[[int], Column]) -> DataFr
 
 def _year_features(monthly: DataFrame, is_hidden: Callable[[int], Column]) -> DataFrame:
     """Per place and year: the normals, and the known months' departures from them."""
-    place = Window.partitionBy(*PLACE)
+    place = each_place()
     nearby = place.orderBy("year").rangeBetween(-SURROUNDING_YEARS, SURROUNDING_YEARS)
     known = F.array_compact("departures")
+    features = ["months", "normals", "departures", "total", "count", "surrounding_departure"]
 
     def in_surrounding_years(name: str) -> Column:
         return F.sum(name).over(nearby) - F.col(name)
 
     return (
         monthly.where(F.col("months_count") > 0)
-        .select(*PLACE, "year", "months")
         .withColumn("visible", per_month(lambda i: F.when(~is_hidden(i + 1), F.col("months")[i])))
         .withColumn("normals", per_month(lambda i: F.avg(F.col("visible")[i]).over(place)))
         .withColumn("departures", F.zip_with("visible", "normals", lambda a, b: a - b))
@@ -72,7 +72,7 @@ def _year_features(monthly: DataFrame, is_hidden: Callable[[int], Column]) -> Da
             "surrounding_departure",
             _cautious_mean(in_surrounding_years("total"), in_surrounding_years("count")),
         )
-        .drop("visible")
+        .select(*PLACE, "year", *features)
     )
 
 

@@ -15,6 +15,7 @@ from isotherm.functions import stats
 from isotherm.functions.geo import latitude_band
 from isotherm.plans.history.readings import (
     PLACE,
+    each_place,
     totals_per_place,
     typed_readings,
     valid_temperature,
@@ -42,7 +43,7 @@ def monthly_means(raw: DataFrame, periods: Sequence[str] = ("year",)) -> DataFra
         in_month = F.when(F.col("month") == slot + 1, F.col("average_temperature"))
         totals |= {f"sum_{slot}": F.sum(in_month), f"count_{slot}": F.count(in_month)}
     months = per_month(lambda slot: F.try_divide(f"sum_{slot}", f"count_{slot}"))
-    tallied = totals_per_place(raw, periods, totals | reading_tallies())
+    tallied = totals_per_place(raw, periods, totals | reading_tallies(), for_windows=True)
     return tallied.withColumn("months", months).drop(*totals)
 
 
@@ -63,7 +64,7 @@ def monthly_normals(monthly: DataFrame) -> DataFrame:
 
 def monthly_anomalies(monthly: DataFrame, threshold: float = stats.ANOMALY_THRESHOLD) -> DataFrame:
     """The months that stand out from the same calendar month in the place's other years."""
-    place, months, slot = Window.partitionBy(*PLACE), F.col("months"), F.col("slot")
+    place, months, slot = each_place(), F.col("months"), F.col("slot")
     normal, stddev = F.col("normals")[slot], F.col("stddevs")[slot]
     z = stats.zscore(F.col("temperature"), normal, stddev)
     return (
@@ -94,7 +95,7 @@ def coverage_gaps(monthly: DataFrame) -> DataFrame:
     covered = F.array_compact(
         F.transform("months", lambda value, slot: F.when(value.isNotNull(), first_month + slot))
     )
-    earlier_years = Window.partitionBy(*PLACE).orderBy("year")
+    earlier_years = each_place().orderBy("year")
     last_covered = F.max(F.array_max("covered")).over(
         earlier_years.rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -105,7 +106,7 @@ def coverage_gaps(monthly: DataFrame) -> DataFrame:
         return F.make_date(F.floor(month / MONTHS_PER_YEAR), month % MONTHS_PER_YEAR + 1, F.lit(1))
 
     return (
-        monthly.select(*PLACE, "year", covered.alias("covered"))
+        monthly.withColumn("covered", covered)
         .withColumn("last_covered", last_covered)
         .select("*", F.posexplode("covered").alias("position", "after"))
         .where(after - before > 1)

@@ -87,7 +87,8 @@ def skipped_responses(steps: DataFrame) -> DataFrame:
 
 
 def report_skipped(steps: DataFrame, path: str) -> None:
-    skipped_responses(steps).write.parquet(path, "overwrite")
+    """Write the unusable responses to the new folder ``path``."""
+    skipped_responses(steps).write.parquet(path)
     log.info("skipped forecast responses are listed in %s", path)
 
 

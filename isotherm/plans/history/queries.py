@@ -26,7 +26,7 @@ def readings_quality_audit(
     """Set the unusable readings aside, and count per country what is wrong or doubtful."""
     raw = _raw(spark, tables_dir)
     rejects_path = rejects_path or Scratch(spark, "audit").path("rejected_readings")
-    readings.rejected_readings(raw).write.parquet(rejects_path, "overwrite")
+    readings.rejected_readings(raw).write.parquet(rejects_path)
     return readings.quality_audit(raw)
 
 
@@ -40,16 +40,6 @@ def yearly_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return yearly.score_years(yearly_means(spark, tables_dir))
 
 
-def stored_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The history, stored for one query and read back; empty if no readings have landed.
-
-    A copy that is read whole gains nothing from a folder per country, so it is written flat.
-    """
-    path = Scratch(spark, "history").path("history")
-    _history_to_serve(spark, tables_dir).write.parquet(path)
-    return read_history(spark, path)
-
-
 def history_revision_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored history after the corrected and late readings have been merged in."""
     scratch = Scratch(spark, "revisions")
@@ -121,46 +111,46 @@ def trend_projection(spark: SparkSession, tables_dir: str, to_year: int = 2050)
 
 def warming_cooling_top(spark: SparkSession, tables_dir: str, limit: int = 20) -> DataFrame:
     """The fastest-warming cities and those that really cool fastest."""
-    return trends.warming_and_cooling(stored_history(spark, tables_dir), limit)
+    return trends.warming_and_cooling(_stored(spark, tables_dir), limit)
 
 
 def hemisphere_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The served north-south comparison, with anomaly counts."""
-    return serving.hemisphere_summary(stored_history(spark, tables_dir))
+    return serving.hemisphere_summary(_stored(spark, tables_dir))
 
 
 def band_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The served temperature statistics of each latitude band."""
-    return serving.band_summary(stored_history(spark, tables_dir))
+    return serving.band_summary(_stored(spark, tables_dir))
 
 
 def city_stats(spark: SparkSession, tables_dir: str, city: str | None = None) -> DataFrame:
     """Each city's temperature range, years covered and number of anomalies."""
-    return serving.city_stats(stored_history(spark, tables_dir), city)
+    return serving.city_stats(_stored(spark, tables_dir), city)
 
 
 def history_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sorted lists of cities, countries and years."""
-    return serving.catalog(stored_history(spark, tables_dir))
+    return serving.catalog(_stored(spark, tables_dir))
 
 
 def anomalies_top(spark: SparkSession, tables_dir: str, limit: int = 100) -> DataFrame:
     """The strongest yearly anomalies: overall, hot only and cold only."""
-    return serving.anomaly_lists(stored_history(spark, tables_dir), limit)
+    return serving.anomaly_lists(_stored(spark, tables_dir), limit)
 
 
 def history_by_city(
     spark: SparkSession, tables_dir: str, city: str | None = "Ostrevane", limit: int = 100
 ) -> DataFrame:
     """One city's rows, newest years first."""
-    return serving.rows_of_city(stored_history(spark, tables_dir), city, limit)
+    return serving.rows_of_city(_stored(spark, tables_dir), city, limit)
 
 
 def history_by_year(
     spark: SparkSession, tables_dir: str, year: int = 2000, limit: int = 1000
 ) -> DataFrame:
     """One year's rows in city order."""
-    return serving.rows_of_year(stored_history(spark, tables_dir), year, limit)
+    return serving.rows_of_year(_stored(spark, tables_dir), year, limit)
 
 
 def history_by_country(
@@ -176,31 +166,31 @@ def city_search(
     spark: SparkSession, tables_dir: str, text: str = "OR", limit: int = 50
 ) -> DataFrame:
     """The cities whose name contains a text, ignoring case."""
-    return serving.search_cities(stored_history(spark, tables_dir), text, limit)
+    return serving.search_cities(_stored(spark, tables_dir), text, limit)
 
 
 def latest_year_rows(spark: SparkSession, tables_dir: str, limit: int = 100) -> DataFrame:
     """The rows of the most recent year."""
-    return serving.latest_year(stored_history(spark, tables_dir), limit)
+    return serving.latest_year(_stored(spark, tables_dir), limit)
 
 
 def recent_years_rows(
     spark: SparkSession, tables_dir: str, years: int = 5, limit: int = 500
 ) -> DataFrame:
     """The rows of the last years, newest first."""
-    return serving.recent_years(stored_history(spark, tables_dir), years, limit)
+    return serving.recent_years(_stored(spark, tables_dir), years, limit)
 
 
 def recent_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Temperature and anomaly figures for each of the last ten years."""
-    return serving.recent_summary(stored_history(spark, tables_dir))
+    return serving.recent_summary(_stored(spark, tables_dir))
 
 
 def recent_anomalies(
     spark: SparkSession, tables_dir: str, years: int = 5, limit: int = 50
 ) -> DataFrame:
     """The strongest anomalies of the last years."""
-    return serving.recent_anomalies(stored_history(spark, tables_dir), years, limit)
+    return serving.recent_anomalies(_stored(spark, tables_dir), years, limit)
 
 
 def city_period_comparison(
@@ -239,10 +229,20 @@ def _history_to_serve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return yearly.score_years(yearly.yearly_means(raw))
 
 
+def _stored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history, stored for one query and read back; empty if no readings have landed.
+
+    A copy that is read whole gains nothing from a folder per country, so it is written flat.
+    """
+    path = Scratch(spark, "history").path("history")
+    _history_to_serve(spark, tables_dir).write.parquet(path)
+    return read_history(spark, path)
+
+
 def _waiting(
     spark: SparkSession, tables_dir: str, endpoint: requests.Endpoint
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Report an endpoint's refusals; return the requests, the role limits and the history."""
     waiting = read_table(spark, tables_dir, "query_requests")
     requests.report_refusals(waiting, endpoint, Scratch(spark, "requests").path("refused"))
-    return waiting, read_table(spark, tables_dir, "role_limits"), stored_history(spark, tables_dir)
+    return waiting, read_table(spark, tables_dir, "role_limits"), _stored(spark, tables_dir)

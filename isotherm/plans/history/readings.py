@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from isotherm.functions.parsing import (
@@ -30,7 +30,7 @@ def typed_readings(raw: DataFrame) -> DataFrame:
 
 
 def totals_per_place(
-    raw: DataFrame, periods: Sequence[str], totals: Mapping[str, Column]
+    raw: DataFrame, periods: Sequence[str], totals: Mapping[str, Column], for_windows: bool = False
 ) -> DataFrame:
     """Sums and counts over the typed readings of each place and period, partitioned by place.
 
@@ -38,7 +38,8 @@ def totals_per_place(
 
     The readings are totalled under the place as it is spelled, so coordinates are parsed once
     per group instead of once per reading. Only those totals, a row for each period and spelling,
-    are then brought together by place, and later steps per place need no shuffle of their own.
+    are then brought together by place. Later aggregates per place need no shuffle of their own;
+    with ``for_windows``, that holds for windows over ``each_place`` instead.
     """
     spelled = (
         _with_measurement(raw)
@@ -46,12 +47,18 @@ def totals_per_place(
         .groupBy(*CITY, "latitude", "longitude", *periods)
         .agg(*(total.alias(name) for name, total in totals.items()))
     )
-    return (
-        with_costly_columns(_without_empty_text(spelled, CITY), _coordinates())
-        .repartition(*PLACE)
-        .groupBy(*PLACE, *periods)
-        .agg(*(F.sum(name).alias(name) for name in totals))
-    )
+    placed = with_costly_columns(_without_empty_text(spelled, CITY), _coordinates())
+    if for_windows:
+        hashed = placed.withColumn("place_hash", F.xxhash64(*PLACE)).repartition("place_hash")
+        groups = hashed.groupBy("place_hash", *PLACE, *periods)
+    else:
+        groups = placed.repartition(*PLACE).groupBy(*PLACE, *periods)
+    return groups.agg(*(F.sum(name).alias(name) for name in totals))
+
+
+def each_place() -> WindowSpec:
+    """A window over a place's totals. Spark reuses no partitioning by doubles for a window."""
+    return Window.partitionBy("place_hash", *PLACE)
 
 
 def clean_readings(raw: DataFrame) -> DataFrame:

@@ -44,9 +44,9 @@ def refused_requests(requests: DataFrame) -> DataFrame:
 
 
 def report_refusals(requests: DataFrame, endpoint: Endpoint, path: str) -> None:
-    """Write the refused requests of one endpoint to ``path``."""
+    """Write the refused requests of one endpoint to the new folder ``path``."""
     refused = refused_requests(requests.where(F.col("endpoint") == endpoint.path))
-    refused.write.parquet(path, "overwrite")
+    refused.write.parquet(path)
     log.info("refused %s requests are listed in %s", endpoint.path, path)
 
 

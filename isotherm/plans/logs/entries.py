@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -53,14 +54,24 @@ def once_each(rows: DataFrame, lines: DataFrame) -> DataFrame:
     return rows if "event_time" in lines.columns else rows.distinct()
 
 
-def entries(lines: DataFrame, *columns: str, service: str | None = None) -> DataFrame:
-    """The entries of one service or of all, with the columns that ``decoded`` gives."""
+def entries(
+    lines: DataFrame, *columns: str, service: str | None = None, having: Sequence[str] = ()
+) -> DataFrame:
+    """The entries of one service or of all, with the columns that ``decoded`` gives.
+
+    ``having`` names those of the columns that an entry must have. A line that holds neither such
+    a field's name nor an escape, which could spell it, is dropped without being parsed.
+    """
+    line = F.col("raw_line")
+    for name in having:
+        if name not in lines.columns:
+            lines = lines.where(line.contains(_FIELD_OF.get(name, name)) | line.contains(r"\u"))
     if service is None:
         rows = decoded(lines, *columns)
     else:
         rows = decoded(lines, *columns, "service").where(F.col("service") == service)
         rows = rows if "service" in columns else rows.drop("service")
-    return once_each(rows.dropna(subset="event_time"), lines)
+    return once_each(rows.dropna(subset=["event_time", *having]), lines)
 
 
 def in_last(seconds: int, lines: DataFrame, until: datetime | None = None) -> Column:

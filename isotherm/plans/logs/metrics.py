@@ -9,6 +9,7 @@ from isotherm.functions.clock import HOUR, MINUTE, seconds_between, shifted, win
 from isotherm.operators.joins import overall
 from isotherm.operators.ranking import ascending, exact_quantile, top_per_group
 from isotherm.plans.logs.entries import QUERY_SERVICE, decoded, entries, mentions_error
+from isotherm.sources.scratch import materialize
 
 WINDOW = 5 * MINUTE
 ERROR_RATIO_LIMIT = 0.05
@@ -81,8 +82,7 @@ def sliding_rate(lines: DataFrame, minutes: int = 5) -> DataFrame:
 def user_activity(lines: DataFrame, service: str = QUERY_SERVICE) -> DataFrame:
     """Each user's entries and errors per hour."""
     return (
-        entries(lines, "user_name", "is_error", service=service)
-        .dropna(subset="user_name")
+        entries(lines, "user_name", "is_error", service=service, having=["user_name"])
         .groupBy("user_name", _hour())
         .agg(*_error_figures(HOUR))
     )
@@ -90,8 +90,8 @@ def user_activity(lines: DataFrame, service: str = QUERY_SERVICE) -> DataFrame:
 
 def country_requests(lines: DataFrame, service: str = QUERY_SERVICE) -> DataFrame:
     """How often each country is asked for per hour."""
-    hourly = counts_per_window(lines, "country", seconds=HOUR, service=service)
-    return hourly.dropna(subset="country").withColumnRenamed("window_start", "hour_start")
+    asked = entries(lines, "country", service=service, having=["country"])
+    return asked.groupBy("country", _hour()).agg(_entry_count())
 
 
 def error_ratio(lines: DataFrame, limit: float = ERROR_RATIO_LIMIT) -> DataFrame:
@@ -119,7 +119,7 @@ def top_errors(lines: DataFrame, limit: int = 5) -> DataFrame:
 
 def latency(lines: DataFrame) -> DataFrame:
     """The mean and the exact 95th percentile of call durations per service and window."""
-    calls = entries(lines, "service", "duration_ms").select("*", _window())
+    calls = entries(lines, "service", "duration_ms", having=["duration_ms"]).select("*", _window())
     figures = exact_quantile(calls, ["service", "window_start"], "duration_ms", "entry_id", 0.95)
     return figures.toDF("service", "window_start", "call_count", "avg_ms", "p95_ms")
 
@@ -129,8 +129,7 @@ def latency_estimates(lines: DataFrame, service: str = QUERY_SERVICE) -> DataFra
     fractions = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
     quantiles = F.percentile_approx("duration_ms", list(fractions.values()), _QUANTILE_ACCURACY)
     return (
-        entries(lines, "path", "log_date", "duration_ms", service=service)
-        .dropna(subset="duration_ms")
+        entries(lines, "path", "log_date", "duration_ms", service=service, having=["duration_ms"])
         .groupBy("path", "log_date")
         .agg(
             F.count("*").alias("call_count"),
@@ -163,9 +162,9 @@ def distinct_clients(lines: DataFrame, service: str = QUERY_SERVICE) -> DataFram
 
 def day_over_day(lines: DataFrame) -> DataFrame:
     """At every whole hour, each service's volume of the past 24 hours and of the 24 before."""
-    hourly = counts_per_window(lines, "service", seconds=HOUR)
+    hourly = materialize(counts_per_window(lines, "service", seconds=HOUR))
     hour, age, count = F.col("window_start"), F.col("age"), F.col("entry_count")
-    last_evaluation = shifted(overall(hourly.where(count > 0), F.max(hour)), HOUR)
+    last_evaluation = shifted(overall(hourly, F.max(hour)), HOUR)
     return (
         hourly.withColumn("age", F.explode(F.sequence(F.lit(1), F.lit(48))))
         .withColumn("as_of", shifted(hour, age * HOUR))
@@ -191,6 +190,7 @@ def silences(lines: DataFrame, seconds: int = SILENCE_LIMIT) -> DataFrame:
         .groupBy("service", _window(seconds))
         .agg(F.min("event_time").alias("first_seen"), F.max("event_time").alias("silent_from"))
     )
+    # Using both columns keeps this branch equal to the other, so they share one scan.
     newest = overall(active, F.greatest(F.max("first_seen"), F.max("silent_from")))
     next_seen = F.lead("first_seen").over(Window.partitionBy("service").orderBy("first_seen"))
     length = seconds_between(F.col("silent_from"), F.col("silent_until"))
@@ -210,9 +210,9 @@ def silences(lines: DataFrame, seconds: int = SILENCE_LIMIT) -> DataFrame:
 
 def city_demand(lines: DataFrame, yearly: DataFrame, service: str = QUERY_SERVICE) -> DataFrame:
     """The cities that users look up, and what the history holds for each."""
+    lookup = ["city", "row_limit"]
     asked = (
-        entries(lines, "city", "row_limit", "user_name", service=service)
-        .dropna(subset=["city", "row_limit"])
+        entries(lines, *lookup, "user_name", service=service, having=lookup)
         .groupBy("city")
         .agg(F.count("*").alias("lookups"), F.count_distinct("user_name").alias("num_users"))
     )

@@ -24,6 +24,33 @@ from isotherm.plans.logs.entries import (
 _IN_TIME_ORDER = ("event_time", "entry_id")
 
 
+def find_entries(
+    lines: DataFrame,
+    service: str | None = None,
+    level: str | None = None,
+    user: str | None = None,
+    containing: str | None = None,
+    without: str | None = None,
+    matching: str | None = None,
+) -> DataFrame:
+    """The entries that meet all the given conditions.
+
+    ``containing`` and ``without`` are texts and ``matching`` is a regular expression. They are
+    tried on the raw line first, so only the lines that pass them are parsed.
+    """
+    line = F.col("raw_line")
+    if containing:
+        lines = lines.where(line.contains(containing))
+    if without:
+        lines = lines.where(~line.contains(without))
+    if matching:
+        lines = lines.where(line.rlike(matching))
+    found = entries(lines, "service", "level", "user_name", "message", "raw_line", service=service)
+    if level:
+        found = found.where(F.col("level") == level)
+    return found.where(F.col("user_name") == user) if user else found
+
+
 def field_search(
     lines: DataFrame,
     searches: Mapping[str, Column],
@@ -70,11 +97,10 @@ def user_audit(
 ) -> DataFrame:
     """The readable trail of one user or of each, numbered in time order."""
     name = F.col("user_name")
-    trail = (
-        entries(lines, "user_name", "timestamp", "message", service=service)
-        .where(name == user if user else name.isNotNull())
-        .where(in_last(hours * HOUR, lines, until))
-    )
+    columns = ["user_name", "timestamp", "message"]
+    named = entries(lines, *columns, service=service, having=["user_name"])
+    recent = named.where(in_last(hours * HOUR, lines, until))
+    trail = recent.where(name == user) if user else recent
     line = F.format_string("%s - %s: %s", "timestamp", name, F.coalesce("message", F.lit("")))
     return numbered(trail, ascending(*_IN_TIME_ORDER), ["user_name"]).select(
         "entry_id", name, "row_no", "event_time", line.alias("audit_line")

@@ -80,22 +80,27 @@ class LogStore:
         self._table.append_new(new_entries, ["entry_id"])
 
     def enforce_retention(
-        self, hours: int = RETENTION_HOURS, discard: Callable[[str], None] | None = None
+        self,
+        hours: int = RETENTION_HOURS,
+        as_of: datetime | None = None,
+        discard: Callable[[str], None] | None = None,
     ) -> Retention:
-        """Remove the entries that are more than ``hours`` older than the newest one.
+        """Remove the entries that are over ``hours`` old at ``as_of``, by default the newest.
 
         Recording the cutoff takes them out of ``read`` in one step. The cutoff's own day is then
         rewritten without them, and later days are not touched. Folders in which nothing is left
         to keep are passed to ``discard``, or only listed without it: the store does not delete
         folders on its own. Every step may be repeated, so a rerun completes a stopped one.
         """
+        if hours < 1:
+            raise ValueError(f"retention must be at least one hour, not {hours}")
         self._table.recover()
         before = self.read()
-        newest = before.agg(F.unix_micros(F.max("event_time"))).first()[0]
-        if newest is None:
+        if before.isEmpty():
             return Retention(no_rows(self._spark, RETENTION_REPORT), [])
 
-        cutoff_micros = newest - hours * HOUR * MICROS
+        present = F.lit(as_of) if as_of else F.max("event_time")
+        cutoff_micros = before.select(F.unix_micros(present)).first()[0] - hours * HOUR * MICROS
         cutoff = F.timestamp_micros(F.lit(cutoff_micros))
         is_expired, is_due = F.col("event_time") < cutoff, F.col("log_date") <= utc_date(cutoff)
         expired = materialize(_counts(before.where(is_due & is_expired), "expired_entries"))

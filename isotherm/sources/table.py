@@ -19,6 +19,9 @@ from isotherm.sources import files
 # which only one task can read.
 _ROWS_PER_ROW_GROUP = 500_000
 
+# How the names of data files, markers and their checksums begin.
+_OWN_FILES = ("part-", "_", ".part-", "._", ".spark-staging-")
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
@@ -69,7 +72,11 @@ class ParquetTable:
         return self.read().where(self.partitions_of(rows)) if self.exists() else self.read()
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content."""
+        """Make ``rows`` the table's whole content. A folder with other content is refused."""
+        own = (*_OWN_FILES, *(f"{name}=" for name in self.partition_by[:1]))
+        foreign = [name for name in files.names(self.spark, self.path) if not name.startswith(own)]
+        if foreign:
+            raise ValueError(f"{self.path} holds {foreign[0]!r}, so it is not this table's folder")
         self._overwrite(rows, "static")
 
     def replace_partitions(self, rows: DataFrame) -> None:

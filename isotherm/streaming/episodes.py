@@ -70,7 +70,7 @@ def start_anomaly_episodes(
             fragments.unpersist()
 
     scorable = timed_polls(polls).dropna(subset=["location_name", "temperature_celsius", *POSITION])
-    new_polls = runtime.once_per(scorable, "poll_id", "poll_time", settings)
+    new_polls = runtime.once_per(scorable.drop("forecast_time"), "poll_id", "poll_time", settings)
     return runtime.for_each_batch(new_polls, fold, "anomaly_episodes", settings, interval_seconds)
 
 

@@ -62,7 +62,9 @@ def start_log_landing(
     landing = runtime.Appender(table, ["entry_id"])
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        in_order = numbered(batch, ascending("source_file", "raw_line"))
+        # Equal lines are interchangeable, so any tie-break gives the same result on a replay.
+        distinguished = batch.withColumn("tie", F.monotonically_increasing_id())
+        in_order = numbered(distinguished, ascending("source_file", "raw_line", "tie"))
         landing.append(in_order.withColumn("entry_id", runtime.id_in_stream(batch_id)))
 
     lines = stream_reader(spark).text(log_files)

@@ -12,15 +12,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from isotherm.operators.nearest import SiteIndex
 from isotherm.plans.polls.records import message_lines
-from isotherm.plans.polls.scoring import SCORED_POLL, score_polls
-from isotherm.schemas import FLAG, INSTANT, INT, LONG, POLL_VALUES, schema_of
+from isotherm.plans.polls.scoring import score_polls
+from isotherm.plans.polls.store import RECORD_ID, poll_history
+from isotherm.schemas import FLAG, INSTANT, LONG, POLL_VALUES, schema_of
 from isotherm.sources.table import ParquetTable
 from isotherm.streaming import runtime
 from isotherm.streaming.runtime import POLL_INTERVAL_SECONDS, StreamSettings
 
 log = logging.getLogger(__name__)
 
-RECORD_ID = schema_of(message_id=LONG, line_no=INT)
 _MESSAGE_LINE = schema_of(
     RECORD_ID, schema_of(is_valid=FLAG, forecast_time=INSTANT, poll_time=INSTANT), POLL_VALUES
 )
@@ -40,8 +40,7 @@ def message_lines_table(spark: SparkSession, settings: StreamSettings) -> Parque
 
 
 def poll_history_table(spark: SparkSession, settings: StreamSettings) -> ParquetTable:
-    schema = schema_of(RECORD_ID, SCORED_POLL)
-    return ParquetTable(spark, settings.output("poll_history"), schema, ("country",))
+    return poll_history(spark, settings.output("poll_history"))
 
 
 def round_counts_table(spark: SparkSession, settings: StreamSettings) -> ParquetTable:

@@ -8,7 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from isotherm.functions.clock import utc_date
 from isotherm.operators.ranking import ascending, first_per_group
-from isotherm.plans.polls.records import POLL, newest_per_location, timed_polls, weather_figures
+from isotherm.plans.polls.records import (
+    POLL,
+    POSITION,
+    newest_per_location,
+    timed_polls,
+    weather_figures,
+)
 from isotherm.schemas import DAY, INSTANT, INT, LONG, NUMBER, TEXT, schema_of
 from isotherm.sources.table import ParquetTable
 from isotherm.streaming import runtime
@@ -84,7 +90,7 @@ def start_hourly_weather(
     polls: DataFrame, settings: StreamSettings, interval_seconds: float = POLL_INTERVAL_SECONDS
 ) -> StreamingQuery:
     """Maintain each location's figures per hour. A late poll updates the hour it belongs to."""
-    named = timed_polls(polls).dropna(subset="location_name")
+    named = timed_polls(polls).dropna(subset="location_name").drop("forecast_time", *POSITION)
     figures = [value.alias(name) for name, value in weather_figures().items()]
     hours = (
         runtime.once_per(named, "poll_id", "poll_time", settings)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from isotherm.operators.copies import thin_copies
 from isotherm.session import overridden
 from isotherm.sources.table import ParquetTable, no_rows
 
@@ -63,7 +64,11 @@ class StreamSettings:
 def once_per(
     stream: DataFrame, row_id: str, event_time: str, settings: StreamSettings
 ) -> DataFrame:
-    """Let only the first delivery of each ``row_id`` through. Copies share an ``event_time``."""
+    """Let only the first delivery of each ``row_id`` through. Copies share an ``event_time``.
+
+    A stream's deduplication sends all copies of a row to one task, so a flood is thinned first.
+    """
+    stream = thin_copies(stream, row_id)
     if settings.lateness is None:
         return stream.dropDuplicates([row_id])
     return stream.withWatermark(event_time, settings.lateness).dropDuplicates([row_id, event_time])
