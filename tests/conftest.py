@@ -9,15 +9,21 @@ import pytest
 from pyspark.sql import SparkSession
 
 from isotherm.session import build_session
+from tests import odd_rows
+from tests.support import land
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session in a zone far from UTC, so that any reliance on the session's zone shows."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "3",
         "spark.driver.memory": "4g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.session.timeZone": "Pacific/Chatham",
+        # Tiny jobs end before the optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("isotherm-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -34,3 +40,12 @@ def data_dir() -> str:
 @pytest.fixture(scope="session")
 def tables_dir(data_dir: str) -> str:
     return f"{data_dir}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder of small landed tables that are full of awkward rows."""
+    folder = tmp_path_factory.mktemp("odd")
+    for table, rows in odd_rows.tables().items():
+        land(folder, table, rows)
+    return str(folder)

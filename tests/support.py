@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -45,7 +45,8 @@ def plain_sql(name: str, tables_dir: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
         for table in LANDED_TABLES:
             path = Path(tables_dir, f"{table}.parquet")
-            connection.register(table, pq.read_table(path) if path.exists() else arrow_rows(table, []))
+            rows = pq.read_table(path) if path.exists() else arrow_rows(table, [])
+            connection.register(table, rows)
         return connection.sql(statement(name)).to_arrow_table()
 
 
@@ -67,9 +68,29 @@ def assert_same(actual: Result, expected: Result) -> None:
 
 
 def executed_plan(result: DataFrame) -> str:
-    """The physical plan as it finally ran."""
+    """The physical plan as it finally ran, without the drafts that Spark prints beside it."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("+- == Initial Plan ==\n   ")[0]
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    lines, draft_depth = [], math.inf
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if depth < draft_depth:
+            draft_depth = depth if "== Initial Plan ==" in line else math.inf
+            lines.append(line)
+    return "\n".join(lines)
+
+
+def evaluate(spark: SparkSession, function: Callable, kinds: str, inputs: Iterable) -> list:
+    """A column function's value for each input, which is one argument or a tuple of them."""
+    schema = ", ".join(f"c{i} {kind}" for i, kind in enumerate(kinds.split(",")))
+    rows = spark.createDataFrame([x if isinstance(x, tuple) else (x,) for x in inputs], schema)
+    values = rows.select(function(*(rows[name] for name in rows.columns))).toArrow()
+    return [_in_utc(value) for value in values[0].to_pylist()]
+
+
+def data_files(folder: Path) -> set[Path]:
+    """A stored table's Parquet files. Spark names them anew whenever it writes."""
+    return {file for file in folder.rglob("*.parquet") if "_staged" not in file.parts}
 
 
 def _in_utc(value):
