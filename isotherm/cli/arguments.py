@@ -14,7 +14,14 @@ def instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)
 
 
-_READERS = {"int": int, "float": float, "str": str, "datetime": instant}
+# How an option is read, by the annotation of its parameter.
+_READERS = {
+    "int": {"type": int},
+    "float": {"type": float},
+    "str": {"type": str},
+    "datetime": {"type": instant},
+    "Sequence[str]": {"nargs": "+"},
+}
 
 
 def add_command(commands, name: str, function: Callable) -> ArgumentParser:
@@ -25,24 +32,24 @@ def add_command(commands, name: str, function: Callable) -> ArgumentParser:
 
 def add_options(parser: ArgumentParser, function: Callable) -> None:
     """One option for each plain parameter of ``function``, with the same default."""
-    for name, (reader, default) in _plain_parameters(function).items():
-        option = f"--{name.replace('_', '-')}"
-        if default is inspect.Parameter.empty:
-            parser.add_argument(option, type=reader, required=True)
+    for parameter in _plain_parameters(function):
+        option, reader = f"--{parameter.name.replace('_', '-')}", _READERS[_kind(parameter)]
+        if parameter.default is parameter.empty:
+            parser.add_argument(option, required=True, **reader)
         else:
-            shown = None if default is None else "default: %(default)s"
-            parser.add_argument(option, type=reader, default=default, help=shown)
+            shown = "default: %(default)s" if parameter.default else None
+            parser.add_argument(option, default=parameter.default, help=shown, **reader)
 
 
 def chosen_options(args: Namespace, function: Callable) -> dict:
     """The values of the options that ``add_options`` made, as keyword arguments."""
-    return {name: getattr(args, name) for name in _plain_parameters(function)}
+    return {each.name: getattr(args, each.name) for each in _plain_parameters(function)}
 
 
-def _plain_parameters(function: Callable) -> dict[str, tuple[Callable, object]]:
-    plain = {}
-    for name, parameter in inspect.signature(function).parameters.items():
-        reader = _READERS.get(parameter.annotation.removesuffix(" | None"))
-        if reader and parameter.kind is not parameter.VAR_POSITIONAL:
-            plain[name] = reader, parameter.default
-    return plain
+def _plain_parameters(function: Callable) -> list[inspect.Parameter]:
+    parameters = inspect.signature(function).parameters.values()
+    return [parameter for parameter in parameters if _kind(parameter) in _READERS]
+
+
+def _kind(parameter: inspect.Parameter) -> str:
+    return parameter.annotation.removesuffix(" | None")

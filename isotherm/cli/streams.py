@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import signal
+import threading
 from argparse import Namespace
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack
+from contextlib import ExitStack, contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,14 +67,31 @@ def add_commands(commands) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run one or more streaming jobs. Ctrl-C stops them; the next start resumes there."""
-    with ExitStack() as cleanup:
+    with _stop_on_signal() as stop, ExitStack() as cleanup:
         running = []
         for query in _started(spark, args):
             cleanup.callback(query.stop)
             running.append(query)
             if args.drain:
-                run_until_stopped(query)
-        run_until_stopped(*running)
+                run_until_stopped(query, stop=stop)
+            if stop.is_set():
+                return
+        run_until_stopped(*running, stop=stop)
+
+
+@contextmanager
+def _stop_on_signal() -> Iterator[threading.Event]:
+    """Note Ctrl-C or a termination in an event. Raising there would break the call into Spark."""
+    stop = threading.Event()
+    before = {
+        number: signal.signal(number, lambda *_: stop.set())
+        for number in (signal.SIGINT, signal.SIGTERM)
+    }
+    try:
+        yield stop
+    finally:
+        for number, handler in before.items():
+            signal.signal(number, handler)
 
 
 def _started(spark: SparkSession, args: Namespace) -> Iterator[StreamingQuery]:

@@ -15,6 +15,9 @@ LEAST_DEVIATION = 1e-9
 # Digits beyond these depend on the order in which partitions were summed.
 STABLE_DIGITS = 9
 
+# A score that is exactly on the threshold may be computed this much beyond it.
+SCORE_NOISE = 1e-12
+
 
 class Labels(NamedTuple):
     hot: str
@@ -41,12 +44,12 @@ def zscore(value: Column, mean: Column, stddev: Column) -> Column:
 
 def is_anomaly(z: Column, threshold: float = ANOMALY_THRESHOLD) -> Column:
     """Whether ``z`` lies strictly beyond the threshold; a null ``z`` does not."""
-    return F.coalesce(F.abs(z) > threshold, F.lit(False))
+    return F.coalesce(F.abs(z) > threshold + SCORE_NOISE, F.lit(False))
 
 
 def anomaly_status(z: Column, labels: Labels, threshold: float = ANOMALY_THRESHOLD) -> Column:
-    beyond = F.when(z > threshold, labels.hot).when(z < -threshold, labels.cold)
-    return beyond.otherwise(labels.normal)
+    side = F.when(z > 0, labels.hot).otherwise(labels.cold)
+    return F.when(is_anomaly(z, threshold), side).otherwise(labels.normal)
 
 
 def peak(z: Column | str) -> Column:
@@ -54,6 +57,11 @@ def peak(z: Column | str) -> Column:
     return F.max_by(z, F.abs(z))
 
 
+def rank_key(value: Column) -> Column:
+    """A key that sorts like ``value``, but on which values that differ only by noise tie."""
+    return F.rint(value * 10**STABLE_DIGITS)
+
+
 def rounded(value: Column | str, digits: int = 2) -> Column:
     """Round half away from zero, to the same result however the input was partitioned.
 

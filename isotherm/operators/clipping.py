@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from isotherm.functions.stats import (
     ANOMALY_THRESHOLD,
     LEAST_DEVIATION,
+    SCORE_NOISE,
     deviation,
     is_anomaly,
     zscore,
@@ -50,7 +51,8 @@ def sigma_clip(
         clipped = _clip_in_memory(values, keys, threshold)
     else:
         in_memory = _clip_in_memory(lookup(values, large, keys, "left_anti"), keys, threshold)
-        in_passes = _clip_in_passes(lookup(values, large, keys, "left_semi"), keys, threshold)
+        large_values = materialize(lookup(values, large, keys, "left_semi"))
+        in_passes = _clip_in_passes(large_values, keys, threshold)
         clipped = in_memory.unionByName(lookup(in_passes, large, keys))
     removed = (F.col("size") - F.col("kept")).alias("removed")
     return clipped.select(*keys, "passes", "kept", removed, "mean", "stddev")
@@ -76,7 +78,7 @@ def _clip_array(kept: np.ndarray, threshold: float) -> tuple[int, int, float, fl
         stddev = kept.std(ddof=1)
         if stddev < LEAST_DEVIATION:
             return passes, len(kept), mean, 0.0
-        outliers = np.abs((kept - mean) / stddev) > threshold
+        outliers = np.abs((kept - mean) / stddev) > threshold + SCORE_NOISE
         if not outliers.any():
             return passes, len(kept), mean, stddev
         kept = kept[~outliers]

@@ -39,8 +39,9 @@ class BroadcastSites:
     def __init__(self, sites: DataFrame, search: Search):
         self._search = search
         neighbours, in_tie_order = search.neighbours, ascending(*search.ties)
+        # So few rows are sorted sooner by one task than through a shuffle.
         table = (
-            top_per_group(sites, search.coordinates, in_tie_order, neighbours)
+            top_per_group(sites.coalesce(1), search.coordinates, in_tie_order, neighbours)
             .orderBy(*in_tie_order)
             .select(F.struct(*sites.columns).alias("site"), *search.axes(search.coordinates))
             .toArrow()

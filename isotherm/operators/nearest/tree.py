@@ -1,8 +1,8 @@
 """Searching any number of sites with equi-joins.
 
 The sites are sorted along a space-filling curve and packed into a tree of bounding boxes, one
-DataFrame per level. Every node has at most ``fan_out`` children, however the sites cluster. A
-search walks down with one equi-join per level. At each level it keeps only the boxes that are no
+table per level. Every box has at most ``fan_out`` children, however the sites cluster. A search
+walks down with one equi-join per level. At each level it keeps only the boxes that are no
 farther from a point than some real site already seen, so a point meets a few dozen sites instead
 of all of them, and the nearest can never be pruned.
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,28 +24,30 @@ from isotherm.operators.nearest.search import Search, with_margin
 from isotherm.operators.ranking import ascending, top_per_group
 from isotherm.sources.scratch import materialize
 
-FAN_OUT = 48
-_NODES_PER_TASK = 500_000
+FAN_OUT = 32
+_BOXES_PER_TASK = 500_000
 _CURVE_STEPS = 2**26
 
 
 class SiteTree:
-    """Keeps ``sites`` distributed; each level of the tree is a table on shared storage."""
+    """Keeps ``sites`` distributed; each level of the tree is a table on shared storage.
+
+    On each axis a box has a ``low`` and a ``high`` end, and an ``anchor``: where one of the real
+    sites inside it lies. Every box and site names its ``parent`` on the level above.
+    """
 
     def __init__(self, sites: DataFrame, search: Search, fan_out: int = FAN_OUT):
         self._search = search
         self._axes = range(len(search.axes(search.coordinates)))
 
+        on_curve = self._sites_as_boxes(sites).repartitionByRange("box", "site")
+        self._sites = _with_parents(on_curve.sortWithinPartitions("box", "site"), fan_out)
         self._levels: list[DataFrame] = []
-        entries = self._site_entries(sites).repartitionByRange("curve", "entry")
-        while True:
-            nodes = materialize(_packed(entries, fan_out))
-            self._levels.insert(0, nodes.select("node", "children"))
-            self._top = self._node_entries(nodes)
-            count = nodes.count()
-            if count <= fan_out:
-                break
-            entries = self._top.repartitionByRange(math.ceil(count / _NODES_PER_TASK), "curve")
+        self._top = self._parents(self._sites)
+        while (count := self._top.count()) > fan_out:
+            in_order = self._top.repartitionByRange(math.ceil(count / _BOXES_PER_TASK), "box")
+            self._levels.insert(0, _with_parents(in_order.sortWithinPartitions("box"), fan_out))
+            self._top = self._parents(self._levels[0])
 
     def attach(self, rows: DataFrame, coordinates: Sequence[str]) -> DataFrame:
         points = rows.select(*coordinates).dropna().distinct()
@@ -53,93 +55,66 @@ class SiteTree:
 
     def _nearest(self, points: DataFrame) -> DataFrame:
         key, search = points.columns, self._search
-        frontier = self._promising_children(
-            points.withColumns(
-                {
-                    "point": F.array(*search.axes(key)),
-                    "bound": F.lit(math.inf),
-                    # The constructor counted at most ``fan_out`` of these.
-                    "children": overall(self._top, F.collect_list("entry")),
-                }
-            )
+        at = {f"at{i}": axis for i, axis in enumerate(search.axes(key))}
+        to_anchor = _length(F.col(f"at{i}") - F.col(f"anchor{i}") for i in self._axes)
+        overhangs = (f"greatest(low{i} - at{i}, at{i} - high{i}, 0)" for i in self._axes)
+        to_box = _length(map(F.expr, overhangs))
+        is_in_reach = to_box <= with_margin(F.col("bound"))
+        nearest_anchors = Window.partitionBy(*key).orderBy("to_anchor")
+        reach = F.nth_value("to_anchor", search.neighbours).over(
+            nearest_anchors.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         )
-        for depth, nodes in enumerate(self._levels):
-            if depth:
-                tightest = F.min("bound").over(Window.partitionBy(*key))
-                frontier = frontier.withColumn("bound", tightest).where(_is_in_reach())
-            visits = frontier.select(*key, "point", "bound", F.col("target").alias("node"))
-            frontier = self._promising_children(visits.join(nodes, "node"))
-
-        site = F.col("target")
-        distance = search.distance(key, site)
-        candidates = frontier.select(*key, site.alias("site"), distance.alias("distance"))
+
+        # The constructor counted at most ``fan_out`` boxes on the top level.
+        top = overall(self._top, F.collect_list(F.struct(*self._top.columns)))
+        met = points.withColumns({**at, "bound": F.lit(math.inf), "top": top})
+        met = met.select(*key, *at, "bound", F.inline("top"))
+        for level in [*self._levels, self._sites]:
+            distances = to_anchor.alias("to_anchor"), to_box.alias("to_box")
+            visits = (
+                met.select(*key, *at, "bound", F.col("box").alias("parent"), *distances)
+                .withColumn("bound", F.least("bound", reach))
+                .where(F.col("to_box") <= with_margin(F.col("bound")))
+            )
+            met = visits.join(level, "parent").where(is_in_reach)
+
+        distance = search.distance(key, F.col("site")).alias("distance")
         order = ascending("distance", *(f"site.{name}" for name in search.ties))
-        nearest = top_per_group(candidates, key, order, search.neighbours)
+        nearest = top_per_group(met.select(*key, "site", distance), key, order, search.neighbours)
         return nearest.withColumnRenamed("row_no", "site_rank")
 
-    def _promising_children(self, visits: DataFrame) -> DataFrame:
-        """Tighten each visit's bound by its children's anchors; emit the children within it."""
-        point = F.col("point")
-
-        def to_anchor(child: Column) -> Column:
-            return _length([child["anchor"][i] - point[i] for i in self._axes])
-
-        def to_box(child: Column) -> Column:
-            overhangs = [
-                F.greatest(child["low"][i] - point[i], point[i] - child["high"][i], F.lit(0.0))
-                for i in self._axes
-            ]
-            return _length(overhangs)
-
-        reach = F.get(F.sort_array(F.transform("children", to_anchor)), self._search.neighbours - 1)
-        return (
-            visits.withColumn("bound", F.least("bound", reach))
-            .withColumn("child", F.explode("children"))
-            .withColumns({"gap": to_box(F.col("child")), "target": F.col("child.target")})
-            .where(_is_in_reach())
-            .drop("children", "child")
-        )
-
-    def _site_entries(self, sites: DataFrame) -> DataFrame:
+    def _sites_as_boxes(self, sites: DataFrame) -> DataFrame:
         """A box without extent for each site that can win; at one position only the first can."""
         search, in_tie_order = self._search, ascending(*self._search.ties)
         winners = top_per_group(sites, search.coordinates, in_tie_order, search.neighbours)
-        point = F.array(*search.axes(search.coordinates))
         return winners.select(
-            _z_order(search.coordinates).alias("curve"),
-            _entry(point, point, point, F.struct(*sites.columns)),
+            _z_order(search.coordinates).alias("box"),
+            F.struct(*sites.columns).alias("site"),
+            *(
+                axis.alias(f"{part}{i}")
+                for i, axis in enumerate(search.axes(search.coordinates))
+                for part in ("low", "high", "anchor")
+            ),
         )
 
-    def _node_entries(self, nodes: DataFrame) -> DataFrame:
-        """For each node the box around its children, anchored at its middle child's site."""
-
-        def extreme(corner: str, pick: Callable[[Column], Column]) -> Column:
-            def along(axis: int) -> Column:
-                return pick(F.transform("children", lambda child: child[corner][axis]))
-
-            return F.array(*map(along, self._axes))
-
-        middle = F.get("children", (F.size("children") / 2).cast("int"))
-        low, high = extreme("low", F.array_min), extreme("high", F.array_max)
-        return nodes.select(
-            F.col("node").alias("curve"), _entry(low, high, middle["anchor"], F.col("node"))
+    def _parents(self, children: DataFrame) -> DataFrame:
+        """The box around each family of ``children``, anchored where its middle child is."""
+        around = children.groupBy(F.col("parent").alias("box")).agg(
+            *(F.min(f"low{i}").alias(f"low{i}") for i in self._axes),
+            *(F.max(f"high{i}").alias(f"high{i}") for i in self._axes),
+            *(F.min_by(f"anchor{i}", "from_middle").alias(f"anchor{i}") for i in self._axes),
         )
+        return materialize(around)
 
 
-def _entry(low: Column, high: Column, anchor: Column, target: Column) -> Column:
-    """A box, the position of a real site inside it, and the node or site that it stands for."""
-    fields = {"low": low, "high": high, "anchor": anchor, "target": target}
-    return F.struct(*(value.alias(name) for name, value in fields.items())).alias("entry")
-
-
-def _packed(entries: DataFrame, fan_out: int) -> DataFrame:
-    """Group neighbours on the curve into nodes. The full sort makes a retried task agree."""
-    return (
-        entries.sortWithinPartitions("curve", "entry")
-        .withColumn("node", F.expr(f"monotonically_increasing_id() div {fan_out}"))
-        .groupBy("node")
-        .agg(F.collect_list("entry").alias("children"))
-    )
+def _with_parents(boxes: DataFrame, fan_out: int) -> DataFrame:
+    """Give neighbours one parent. ``boxes`` must be fully sorted, so that a retried task agrees."""
+    family = {
+        "parent": F.expr(f"position div {fan_out}"),
+        "from_middle": F.abs(F.col("position") % fan_out - fan_out / 2 + 0.25),
+    }
+    positioned = boxes.withColumn("position", F.monotonically_increasing_id())
+    return materialize(positioned.withColumns(family).drop("position"))
 
 
 def _z_order(coordinates: Sequence[str]) -> Column:
@@ -152,9 +127,5 @@ def _z_order(coordinates: Sequence[str]) -> Column:
     return reduce(lambda code, degrees: code * 2 + spaced_bits(degrees), coordinates, F.lit(0))
 
 
-def _length(components: Sequence[Column]) -> Column:
+def _length(components: Iterable[Column]) -> Column:
     return F.sqrt(reduce(operator.add, (part * part for part in components)))
-
-
-def _is_in_reach() -> Column:
-    return F.col("gap") <= with_margin(F.col("bound"))

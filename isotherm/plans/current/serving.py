@@ -45,11 +45,12 @@ def anomalies(snapshot: DataFrame) -> DataFrame:
     return ranked.select("place_id", "row_no", *exceptional.columns[1:])
 
 
-def by_hemisphere(snapshot: DataFrame) -> DataFrame:
+def by_hemisphere(snapshot: DataFrame, digits: int = 2) -> DataFrame:
     """Mean conditions and the number of anomalies in each hemisphere."""
     side = hemisphere(F.col("latitude"), CURRENT_HEMISPHERES).alias("hemisphere")
     return snapshot.groupBy(side).agg(
         *_means(
+            digits,
             avg_temp_celsius="temperature_celsius",
             avg_wind_speed="wind_speed",
             avg_pressure="pressure",
@@ -60,10 +61,12 @@ def by_hemisphere(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def by_band(snapshot: DataFrame) -> DataFrame:
+def by_band(snapshot: DataFrame, digits: int = 2) -> DataFrame:
     """Mean conditions and the number of anomalies in each latitude band."""
     return snapshot.groupBy(latitude_band(F.col("latitude")).alias("latitude_band")).agg(
-        *_means(avg_temp="temperature_celsius", avg_wind="wind_speed", avg_pressure="pressure"),
+        *_means(
+            digits, avg_temp="temperature_celsius", avg_wind="wind_speed", avg_pressure="pressure"
+        ),
         F.count("*").alias("num_locations"),
         F.count_if("is_current_anomaly").alias("num_anomalies"),
     )
@@ -74,5 +77,5 @@ def locations(snapshot: DataFrame) -> DataFrame:
     return numbered(snapshot.select("location_name").distinct(), ascending("location_name"))
 
 
-def _means(**columns: str) -> list[Column]:
-    return [rounded(F.avg(column)).alias(name) for name, column in columns.items()]
+def _means(digits: int, **columns: str) -> list[Column]:
+    return [rounded(F.avg(column), digits).alias(name) for name, column in columns.items()]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions.geo import REPORT_HEMISPHERES, hemisphere
-from isotherm.functions.stats import HISTORY_LABELS
+from isotherm.functions.stats import HISTORY_LABELS, rank_key
 from isotherm.operators.ranking import Ranking, ascending, numbered_few, top_lists
 from isotherm.plans.history.readings import CITY, PLACE
 
@@ -28,7 +28,7 @@ def anomaly_distribution(history: DataFrame) -> DataFrame:
 
 def extreme_years(history: DataFrame, limit: int = 10) -> DataFrame:
     """The most exceptionally hot and the most exceptionally cold city years."""
-    z, status = F.col("temperature_zscore"), F.col("anomaly_status")
+    z, status = rank_key(F.col("temperature_zscore")), F.col("anomaly_status")
     lists = {
         "hottest": Ranking(z, only=status == HISTORY_LABELS.hot),
         "coldest": Ranking(-z, only=status == HISTORY_LABELS.cold),

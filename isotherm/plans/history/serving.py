@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.geo import SERVED_HEMISPHERES, latitude_band
-from isotherm.functions.stats import HISTORY_LABELS, rounded
+from isotherm.functions.stats import HISTORY_LABELS, rank_key, rounded
 from isotherm.operators.joins import overall
 from isotherm.operators.ranking import Ranking, ascending, numbered, top_lists, top_rows
 from isotherm.parameters import checked
@@ -89,7 +89,7 @@ def strongest_anomalies(
 
 def anomaly_lists(history: DataFrame, limit: int = 100) -> DataFrame:
     """The strongest anomalies as three lists: all, hot and cold."""
-    strength, status = F.abs("temperature_zscore"), F.col("anomaly_status")
+    strength, status = _strength(), F.col("anomaly_status")
     lists = {
         "all": Ranking(strength),
         "hot": Ranking(strength, only=status == HISTORY_LABELS.hot),
@@ -147,7 +147,7 @@ def recent_summary(history: DataFrame, years: int = 10) -> DataFrame:
     """Temperature and anomaly figures for each of the last ``years`` years."""
     status = F.col("anomaly_status")
     return (
-        _last_years(history, years)
+        _last_years(history, checked("years", years, 1, 20))
         .groupBy("year")
         .agg(
             F.count_distinct("city").alias("num_cities"),
@@ -213,8 +213,12 @@ def _last_years(history: DataFrame, years: int) -> DataFrame:
     )
 
 
+def _strength() -> Column:
+    return rank_key(F.abs("temperature_zscore"))
+
+
 def _strongest_first() -> list[Column]:
-    return [F.abs("temperature_zscore").desc(), *ascending("year", *PLACE)]
+    return [_strength().desc(), *ascending("year", *PLACE)]
 
 
 def _temperature_range(mean: str, least: str, greatest: str) -> list[Column]:

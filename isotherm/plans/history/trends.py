@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions.geo import latitude_band
-from isotherm.functions.stats import LEAST_DEVIATION, rounded
+from isotherm.functions.stats import LEAST_DEVIATION, rank_key, rounded
 from isotherm.operators.ranking import Ranking, ascending, numbered_few, top_lists
 from isotherm.parameters import checked
 from isotherm.plans.history.readings import CITY
@@ -62,7 +62,8 @@ def city_trends(yearly: DataFrame, min_years: int = MIN_TREND_YEARS) -> DataFram
 def warming_by_band(yearly: DataFrame) -> DataFrame:
     """The latitude bands, ranked by the mean warming rate of their cities."""
     bands = city_trends(yearly).groupBy("latitude_band").agg(*_mean_rate())
-    return numbered_few(bands, [F.desc("avg_warming_rate"), *ascending("latitude_band")])
+    fastest_first = rank_key(F.col("avg_warming_rate")).desc()
+    return numbered_few(bands, [fastest_first, *ascending("latitude_band")])
 
 
 def hemisphere_warming(yearly: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def hemisphere_warming(yearly: DataFrame) -> DataFrame:
 
 def trend_extremes(yearly: DataFrame, limit: int = 10) -> DataFrame:
     """The highest and the lowest warming rates, whatever their sign."""
-    rate = F.col(RATE)
+    rate = rank_key(F.col(RATE))
     trends = linear_trends(yearly).select(*SERIES, RATE, "mean_temp", "first_year", "last_year")
     return top_lists(trends, {"warming": Ranking(rate), "cooling": Ranking(-rate)}, SERIES, limit)
 

@@ -59,13 +59,12 @@ def entries(
 ) -> DataFrame:
     """The entries of one service or of all, with the columns that ``decoded`` gives.
 
-    ``having`` names those of the columns that an entry must have. A line that holds neither such
-    a field's name nor an escape, which could spell it, is dropped without being parsed.
+    ``having`` names those of the columns that an entry must have. Most lines without them are
+    dropped before they are parsed.
     """
-    line = F.col("raw_line")
     for name in having:
         if name not in lines.columns:
-            lines = lines.where(line.contains(_FIELD_OF.get(name, name)) | line.contains(r"\u"))
+            lines = lines.where(_may_have(_FIELD_OF.get(name, name)))
     if service is None:
         rows = decoded(lines, *columns)
     else:
@@ -80,6 +79,11 @@ def in_last(seconds: int, lines: DataFrame, until: datetime | None = None) -> Co
     return within_last(F.col("event_time"), seconds, end)
 
 
+def _may_have(field: str) -> Column:
+    """Whether the line holds the field's name, or an escape that could spell it."""
+    return F.col("raw_line").contains(f'"{field}"') | F.col("raw_line").contains(r"\u")
+
+
 def _column(name: str) -> Column:
     field = _FIELD_OF.get(name, name)
     value = F.col("_fields")[field]

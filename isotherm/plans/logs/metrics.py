@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ def label_values(lines: DataFrame, user_service: str = QUERY_SERVICE) -> DataFra
 
 
 def counts_per_window(
-    lines: DataFrame, *labels: str, seconds: int = WINDOW, service: str | None = None
+    lines: DataFrame, labels: Sequence[str] = (), seconds: int = WINDOW, service: str | None = None
 ) -> DataFrame:
     """The number of entries in each clock window, by any of their fields."""
     rows = entries(lines, *labels, service=service)
@@ -62,7 +64,7 @@ def sliding_rate(lines: DataFrame, minutes: int = 5) -> DataFrame:
 
     Entries are counted per minute first; only those counts are copied into the windows.
     """
-    per_minute = counts_per_window(lines, "service", "level", seconds=MINUTE)
+    per_minute = counts_per_window(lines, ["service", "level"], MINUTE)
     start = shifted(F.col("window_start"), -F.col("minutes_back") * MINUTE).alias("window_start")
     count = F.col("entry_count")
     return (
@@ -162,7 +164,7 @@ def distinct_clients(lines: DataFrame, service: str = QUERY_SERVICE) -> DataFram
 
 def day_over_day(lines: DataFrame) -> DataFrame:
     """At every whole hour, each service's volume of the past 24 hours and of the 24 before."""
-    hourly = materialize(counts_per_window(lines, "service", seconds=HOUR))
+    hourly = materialize(counts_per_window(lines, ["service"], HOUR))
     hour, age, count = F.col("window_start"), F.col("age"), F.col("entry_count")
     last_evaluation = shifted(overall(hourly, F.max(hour)), HOUR)
     return (

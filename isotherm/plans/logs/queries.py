@@ -85,7 +85,7 @@ def log_label_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def log_service_volume(spark: SparkSession, tables_dir: str, seconds: int = 60) -> DataFrame:
     """Each service's number of entries per minute, to compare the services."""
-    return metrics.counts_per_window(_lines(spark, tables_dir), "service", seconds=seconds)
+    return metrics.counts_per_window(_lines(spark, tables_dir), ["service"], seconds)
 
 
 def log_series_count(spark: SparkSession, tables_dir: str) -> DataFrame:

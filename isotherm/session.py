@@ -32,8 +32,6 @@ RUNTIME_SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Opening a file for each country costs more than its bytes suggest, so share that work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(128 * 1024),
-    # List a partitioned table in a few tasks instead of in one task for each folder.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
 }
 
 _OVERRIDING = threading.RLock()
@@ -53,7 +51,10 @@ def build_session(
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply ``RUNTIME_SETTINGS`` wherever the session's owner has not made a choice."""
-    for name, value in RUNTIME_SETTINGS.items():
+    # List a partitioned table in one task for each core instead of one for each folder.
+    cores = str(spark.sparkContext.defaultParallelism)
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    for name, value in (RUNTIME_SETTINGS | listing).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -18,18 +19,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
-def is_smaller(spark: SparkSession, path: str, limit: int) -> bool:
-    """Whether a file, or the files below a folder, hold fewer than ``limit`` bytes.
-
-    The listing ends as soon as the answer is known, so asking about a large table is cheap.
-    """
+def sizes(spark: SparkSession, path: str) -> Iterator[int]:
+    """The bytes in a file, or in each file below a folder. Only what is asked for is listed."""
     system, located = resolve(spark, path)
-    if not system.exists(located):
-        return True
-    listing, size = system.listFiles(located, True), 0
-    while size < limit and listing.hasNext():
-        size += listing.next().getLen()
-    return size < limit
+    if system.exists(located):
+        listing = system.listFiles(located, True)
+        while listing.hasNext():
+            yield listing.next().getLen()
 
 
 def names(spark: SparkSession, folder: str) -> list[str]:

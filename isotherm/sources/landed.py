@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -20,6 +21,7 @@ _COSTLY_ROWS = {
     "forecast_responses": "response_id",
     "query_requests": "request_id",
 }
+_SMALL_TABLE_FILES = 8
 _SMALL_TABLE_BYTES = 64 * 1024 * 1024
 
 # A backlog is worked off in micro-batches of at most this many input bytes for each core.
@@ -73,9 +75,15 @@ def landing_table(spark: SparkSession, tables_dir: str, name: str) -> ParquetTab
 def _spread_if_small(rows: DataFrame, path: str, name: str) -> DataFrame:
     """Share a small table of costly rows, which one or two tasks would scan, among all cores.
 
-    Large tables are never shuffled here.
+    Spreading by id also serves a later deduplication. A stream may grow, so it is dealt out
+    evenly instead. Large tables are never shuffled here.
     """
-    spark = rows.sparkSession
-    if name in _COSTLY_ROWS and files.is_smaller(spark, path, _SMALL_TABLE_BYTES):
-        return rows.repartition(spark.sparkContext.defaultParallelism, _COSTLY_ROWS[name])
-    return rows
+    if name not in _COSTLY_ROWS:
+        return rows
+    sizes = list(islice(files.sizes(rows.sparkSession, path), _SMALL_TABLE_FILES))
+    if len(sizes) == _SMALL_TABLE_FILES or sum(sizes) >= _SMALL_TABLE_BYTES:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming:
+        return rows.repartition(cores)
+    return rows.repartition(cores, _COSTLY_ROWS[name])

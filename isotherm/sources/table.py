@@ -84,7 +84,9 @@ class ParquetTable:
         self._overwrite(rows, "dynamic")
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).parquet(self.path, "append")
+        """Add ``rows`` in as few files as their size allows, since streams append often."""
+        gathered = rows if self.partition_by else rows.hint("rebalance")
+        self._writer(gathered).parquet(self.path, "append")
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose ``key`` is not stored yet, so that a repeat adds nothing.
@@ -97,7 +99,7 @@ class ParquetTable:
             least, greatest = overall(rows, F.min(key[0])), overall(rows, F.max(key[0]))
             nearby = self.read_partitions(rows).where(F.col(key[0]).between(least, greatest))
             # Probing with the batch first keeps the large stored side out of the anti join.
-            repeats = lookup(nearby.select(*key), rows, key, "left_semi")
+            repeats = lookup(nearby.select(*key), rows.select(*key).distinct(), key, "left_semi")
             rows = lookup(rows, repeats, key, "left_anti")
         self.append(rows)
 

@@ -84,14 +84,11 @@ def start_log_ingest(
     set_aside = unreadable_lines_table(lines.sparkSession, settings)
 
     def ship(batch: DataFrame, _: int) -> None:
-        rows = decoded(batch.distinct(), *STORED_ENTRY.names).persist()
-        try:
-            store.add(rows.dropna(subset="event_time"))
-            set_aside.append_new(rows.where(F.col("event_time").isNull()), ["entry_id"])
-        finally:
-            rows.unpersist()
-
-    return runtime.for_each_batch(lines, ship, "log_ingest", settings, interval_seconds)
+        store.add(batch.dropna(subset="event_time").distinct())
+        set_aside.append_new(batch.where(F.col("event_time").isNull()).distinct(), ["entry_id"])
+
+    rows = decoded(lines, *STORED_ENTRY.names)
+    return runtime.for_each_batch(rows, ship, "log_ingest", settings, interval_seconds)
 
 
 def start_log_levels(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -157,13 +158,13 @@ class Appender:
         self._may_be_replay = False
 
 
-def run_until_stopped(*queries: StreamingQuery) -> None:
-    """Wait for the queries to end. Ctrl-C stops them all cleanly; so does a failure of one."""
+def run_until_stopped(*queries: StreamingQuery, stop: threading.Event | None = None) -> None:
+    """Wait until all queries have ended, one fails or ``stop`` is set. None is left running."""
     try:
         while not all([query.awaitTermination(_CHECK_SECONDS) for query in queries]):
-            log.debug("%d streams are running", sum(query.isActive for query in queries))
-    except KeyboardInterrupt:
-        log.info("stopping %s", ", ".join(query.name for query in queries))
+            if stop and stop.is_set():
+                log.info("stopping %s", ", ".join(query.name for query in queries))
+                return
     finally:
         for query in queries:
             query.stop()

@@ -15,7 +15,7 @@ from tests.support import land
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session in a zone far from UTC, so that any reliance on the session's zone shows."""
+    """A session that retries tasks, in a zone far from UTC so that any reliance on it shows."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "3",
@@ -25,7 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # Tiny jobs end before the optimising compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = build_session("isotherm-tests", "local[*]", settings)
+    session = build_session("isotherm-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

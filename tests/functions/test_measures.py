@@ -29,7 +29,7 @@ def test_wind_speed_needs_both_components(spark):
 
 
 def test_exactly_two_deviations_is_normal(spark):
-    scores = [2.0, -2.0, None, 2.0000001, -2.0000001]
+    scores = [2.0, -2.0000000000000004, None, 2.0000001, -2.0000001]
     status = partial(stats.anomaly_status, labels=stats.Labels("hot", "cold", "-"))
     assert evaluate(spark, status, "double", scores) == ["-", "-", "-", "hot", "cold"]
     assert evaluate(spark, stats.is_anomaly, "double", scores) == [False, False, False, True, True]

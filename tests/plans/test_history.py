@@ -4,7 +4,7 @@ from functools import partial
 
 import pytest
 
-from isotherm.plans.history import queries, requests, serving, trends
+from isotherm.plans.history import queries, requests, serving, trends, yearly
 from isotherm.plans.history.revisions import RevisableHistory
 from isotherm.plans.history.store import load_history, read_history
 from isotherm.sources.defaults import default_role_limits
@@ -79,6 +79,18 @@ def test_only_a_varying_series_has_a_trend(load):
     assert trend.correlation == pytest.approx((3 / 8) ** 0.5)
 
 
+def test_equal_scores_rank_by_name_whatever_the_rounding_noise(spark):
+    cities = [f"City {letter}" for letter in "ABCDEFGHIJ"]
+    readings = [
+        reading((city, "Aland", "1N", "1E"), f"{year}-0{month}-01", 0.1 * i + (year == 2006) * 3.7)
+        for i, city in enumerate(cities)
+        for year in range(2000, 2007)
+        for month in range(1, 7)
+    ]
+    history = yearly.score_years(yearly.yearly_means(frame(spark, "city_temperatures", readings)))
+    assert_same(serving.strongest_anomalies(history).select("row_no", "city"), enumerate(cities, 1))
+
+
 def test_parameters_narrow_the_answers(load):
     history = load.history
     assert serving.city_stats(history, "Beta").select("total_records").collect() == [(3,)]

@@ -37,7 +37,7 @@ def test_the_store_answers_like_the_raw_lines(store, odd_dir, question, name):
 
 def test_stored_labels_need_no_parsing_and_a_period_prunes_days(store):
     first_minute = store.read_period(START, START + timedelta(minutes=1))
-    counts = metrics.counts_per_window(first_minute, "level", service="query-api")
+    counts = metrics.counts_per_window(first_minute, ["level"], service="query-api")
     assert_same(counts, [("INFO", START, 5)])
     plan = executed_plan(counts)
     assert "from_json" not in plan and "PartitionFilters: [isnotnull(log_date" in plan

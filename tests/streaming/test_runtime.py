@@ -32,10 +32,10 @@ def test_one_failure_stops_all_streams():
     running.stop.assert_called_once()
 
 
-def test_interrupt_stops_a_stream_quietly():
+def test_an_interrupted_run_is_not_taken_for_a_finished_one():
     query = Mock(**{"awaitTermination.side_effect": KeyboardInterrupt})
-    query.name = "job"
-    run_until_stopped(query)
+    with pytest.raises(KeyboardInterrupt):
+        run_until_stopped(query)
     query.stop.assert_called_once()
 
 

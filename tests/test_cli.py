@@ -2,6 +2,9 @@
 
 import csv
 import json
+import signal
+import threading
+import time
 
 import pytest
 
@@ -63,6 +66,8 @@ def test_log_files_to_store_to_retention(run, tmp_path):
 
     store = f"--store {tmp_path}/out/log_entries"
     assert [row["raw_line"] for row in run(f"logs find {store}")] == [old, new, new]
+    volume = run(f"logs volume {store} --labels service level --start 2025-05-01")
+    assert [(row["level"], row["entry_count"]) for row in volume] == [("INFO", 2)]
     report = run(f"retention {store}")
     assert [(row["kept_entries"], row["expired_entries"]) for row in report] == [(0, 1), (2, 0)]
     assert run(f"logs find {store} --end 2025-05-01") == []
@@ -73,6 +78,19 @@ def test_compute_writes_a_result(spark, run, odd_dir, tmp_path):
     assert_same(spark.read.parquet(f"{tmp_path}/top"), plain_sql("log_top_errors", odd_dir))
 
 
+@pytest.mark.parametrize("number", [signal.SIGINT, signal.SIGTERM])
+def test_a_signal_stops_live_streams_cleanly(spark, run, odd_dir, tmp_path, number):
+    def signal_once_running():
+        while len(spark.streams.active) < 2:
+            time.sleep(0.2)
+        signal.raise_signal(number)
+
+    threading.Thread(target=signal_once_running, daemon=True).start()
+    folders = f"--output {tmp_path}/out --checkpoints {tmp_path}/checkpoints"
+    run(f"stream poll-dedupe log-levels --tables-dir {odd_dir} {folders}")
+    assert not spark.streams.active
+
+
 def test_fetch_without_a_key_starts_nothing(spark, run, tmp_path, monkeypatch):
     monkeypatch.delenv("FORECAST_API_KEY", raising=False)
     folders = f"--output {tmp_path}/out --checkpoints {tmp_path}/checkpoints"
