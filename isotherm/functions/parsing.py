@@ -1,12 +1,14 @@
 """Strict readers for numbers, dates, times and coordinates written as text.
 
 Spark's casts are generous: they take ``1d`` for a number and ``1990-7`` for a date. Each reader
-therefore checks the spelling first, and gives null for anything else.
+therefore checks the spelling first, and gives null for anything else. Numbers and dates are read
+for every raw reading, so their usual spellings, which the cast judges rightly, skip that check.
 """
 
 from __future__ import annotations
 
 import math
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 _DECIMAL = r"(?:\d++(?:\.\d*+)?|\.\d++)"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = _DATE + r"T\d\d:\d\d:\d\d(?:\.\d++)?"
+_FIRSTS_OF_MONTHS = [f"-{month:02}-01" for month in range(1, 13)]
 
 # Epoch milliseconds of 0001-01-01 and of the end of 9999-12-31.
 _CALENDAR_MILLIS = (-62_135_596_800_000, 253_402_300_799_999)
@@ -37,12 +40,16 @@ def finite(number: Column) -> Column:
 def parse_number(text: Column) -> Column:
     """A finite decimal; sign, exponent and outer spaces are allowed."""
     is_decimal = matches_whole(text, rf" *+[+-]?{_DECIMAL}(?:[eE][+-]?\d++)? *+")
-    return F.when(is_decimal, finite(text.try_cast("double")))
+    # Beyond decimals, the cast takes only padding, a final letter and hexadecimals with a "p".
+    ends_in_digit = F.lit(string.digits).contains(F.substring(text, -1, 1))
+    is_usual = (text >= "+") & ends_in_digit & ~text.contains("p") & ~text.contains("P")
+    return F.when(is_usual | is_decimal, finite(text.try_cast("double")))
 
 
 def parse_date(text: Column) -> Column:
     """A real day written yyyy-MM-dd."""
-    return F.when(matches_whole(text, _DATE), text.try_cast("date"))
+    is_usual = (text >= "0001") & F.substring(text, 5, 7).isin(_FIRSTS_OF_MONTHS)
+    return F.when(is_usual | matches_whole(text, _DATE), text.try_cast("date"))
 
 
 def parse_utc_time(text: Column) -> Column:

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from isotherm.session import ship_with_tasks
@@ -21,7 +21,7 @@ def thin_copies(rows: DataFrame, row_id: str) -> DataFrame:
 
     def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, firsts = np.unique(batch[row_id].to_numpy(zero_copy_only=False), return_index=True)
-            yield batch.take(firsts)
+            ids = batch[row_id]
+            yield batch.take(pc.index_in(ids.unique(), ids))
 
     return rows.mapInArrow(first_of_each, rows.schema)

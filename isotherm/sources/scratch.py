@@ -21,7 +21,7 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_DIR_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise ValueError(f"set {SHARED_DIR_SETTING} to a folder that every executor can reach")
     folder = tempfile.mkdtemp(prefix="isotherm-")
     spark.conf.set(SHARED_DIR_SETTING, folder)

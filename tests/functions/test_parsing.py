@@ -1,5 +1,7 @@
 import math
+import re
 from datetime import date
+from itertools import product
 
 import pytest
 
@@ -42,6 +44,19 @@ def test_reader_takes_only_its_own_spelling(spark, reader):
     assert found == [*valid.values(), *[None] * len(invalid)]
 
 
+def test_every_short_text_is_a_number_exactly_if_it_is_a_decimal(spark):
+    texts = ["".join(parts) for parts in product(["", *"1.-+ \teEdp", "0x1", "P1"], repeat=4)]
+    decimal = re.compile(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *")
+    expected = [float(text) if decimal.fullmatch(text) else None for text in texts]
+    assert evaluate(spark, parsing.parse_number, "string", texts) == expected
+
+
+def test_only_four_digits_make_the_year_of_a_date(spark):
+    years = ["".join(letters) for letters in product("019 -+T*é", repeat=4)]
+    expected = [date(int(year), 3, 1) if year.isdigit() and int(year) else None for year in years]
+    assert evaluate(spark, parsing.parse_date, "string", [f"{y}-03-01" for y in years]) == expected
+
+
 def test_zero_south_is_not_negative_zero(spark):
     [zero] = evaluate(spark, parsing.parse_latitude, "string", ["0.00S"])
     assert math.copysign(1, zero) == 1
