@@ -6,6 +6,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from isotherm.cli import jobs, questions, streams
@@ -28,6 +29,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         return args.run(SparkSession.getActiveSession() or build_session(), args) or 0
-    except (ValueError, FileNotFoundError) as mistake:
+    except (ValueError, FileNotFoundError, AnalysisException) as mistake:
         log.error("%s", mistake)
         return BAD_USAGE

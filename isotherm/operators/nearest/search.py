@@ -15,7 +15,7 @@ from isotherm.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_MARGIN = 1e-9
+_MARGIN = 1e-12
 _Distances = TypeVar("_Distances", Column, np.ndarray)
 
 

@@ -80,29 +80,26 @@ def run_batch(
     if with_current and not (responses_path and places_path):
         raise ValueError("the current-weather part needs the forecast responses and the places")
 
-    result = BatchResult()
     history_path, snapshot_path = f"{output_dir}/history", f"{output_dir}/snapshot"
-    history = load_history(read_readings(spark, readings_path), history_path).history.persist()
-    try:
-        result.deliveries.append(Delivery("history_etl", "history", history.count(), history_path))
-        result.deliveries += _deliver(history, HISTORY_REPORTS, "history", output_dir)
-        if not with_current:
-            return result
-        try:
-            steps = forecasts.first_steps(
-                read_landed(spark, responses_path, "forecast_responses"),
-                read_landed(spark, places_path, "watched_places"),
-            )
-            snapshot = refresh_snapshot(steps, history, snapshot_path)
-            stored = Delivery("current_snapshot_etl", "current", snapshot.count(), snapshot_path)
-            result.deliveries.append(stored)
-            result.deliveries += _deliver(snapshot, SNAPSHOT_REPORTS, "current", output_dir)
-        except Exception as failure:
-            log.exception("the current-weather part failed; the history is complete")
-            result.current_failure = failure
+    history = load_history(read_readings(spark, readings_path), history_path).history
+    result = BatchResult([Delivery("history_etl", "history", history.count(), history_path)])
+    result.deliveries += _deliver(history, HISTORY_REPORTS, "history", output_dir)
+    if not with_current:
         return result
-    finally:
-        history.unpersist()
+
+    try:
+        steps = forecasts.first_steps(
+            read_landed(spark, responses_path, "forecast_responses"),
+            read_landed(spark, places_path, "watched_places"),
+        )
+        snapshot = refresh_snapshot(steps, history, snapshot_path)
+        stored = Delivery("current_snapshot_etl", "current", snapshot.count(), snapshot_path)
+        result.deliveries.append(stored)
+        result.deliveries += _deliver(snapshot, SNAPSHOT_REPORTS, "current", output_dir)
+    except Exception as failure:
+        log.exception("the current-weather part failed; the history is complete")
+        result.current_failure = failure
+    return result
 
 
 def _deliver(

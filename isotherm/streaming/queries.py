@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from isotherm.plans.polls import store
 from isotherm.plans.polls.queries import city_index
 from isotherm.sources.landed import read_table, stream_table
 from isotherm.sources.scratch import Scratch
@@ -33,6 +34,20 @@ def stream_poll_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     return messages.poll_history_table(spark, settings).read()
 
 
+def stream_history_latest(
+    spark: SparkSession, tables_dir: str, text: str | None = None, limit: int = 100
+) -> DataFrame:
+    """The newest records, served from the poll history that the scoring stream has stored."""
+    return store.newest_records(stream_poll_etl(spark, tables_dir), text, limit)
+
+
+def stream_history_trends(
+    spark: SparkSession, tables_dir: str, location: str | None = None, hours: int = 24
+) -> DataFrame:
+    """Each location's last hours, served from the poll history that the stream has stored."""
+    return store.trends(stream_poll_etl(spark, tables_dir), location, hours)
+
+
 def stream_round_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every poll round, how many of its records were anomalies."""
     settings, queue = single_run(spark), stream_table(spark, tables_dir, "poll_messages")

@@ -25,7 +25,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # Tiny jobs end before the optimising compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = build_session("isotherm-tests", "local[*,2]", settings)
+    with pytest.MonkeyPatch.context() as patch:
+        # Started elsewhere, the workers cannot import the package, just as on a cluster.
+        patch.chdir(tmp_path_factory.mktemp("work"))
+        session = build_session("isotherm-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -30,6 +30,7 @@ def test_batch_from_csv_then_questions(spark, run, odd_dir, tmp_path):
         writer.writerows(readings)
     outputs = run(f"batch --readings {tmp_path}/in.csv --output {tmp_path}/out --no-current")
     assert len(outputs) == 9
+    run(f"batch --readings {tmp_path}/mistyped.csv --output {tmp_path}/out --no-current", status=2)
 
     store = f"--store {tmp_path}/out/history"
     rows = run(f"history city {store} --city Ostrevane --limit 70 --role BASIC")
