@@ -13,13 +13,14 @@ from isotherm.operators.nearest.tree import SiteTree
 from isotherm.sources.scratch import materialize
 
 # Sites are measured as JSON text, which overstates what is sent.
-BROADCAST_BYTES = 64 * 1024 * 1024
+BROADCAST_SETTING = "spark.isotherm.nearest.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 class SiteIndex:
     """Sites prepared for repeated searches, such as one for each micro-batch of a stream.
 
-    Sites that measure at most ``broadcast_bytes`` go to every executor, and a search shuffles
+    Sites that fit in ``BROADCAST_SETTING`` go to every executor, and a search shuffles
     nothing. More of them stay distributed and are searched by joins. The results are the same.
 
     ``coordinates`` names the columns of ``sites`` that the metric takes, in degrees. Sites with
@@ -33,12 +34,12 @@ class SiteIndex:
         metric: Metric,
         ties: Sequence[str],
         neighbours: int = 1,
-        broadcast_bytes: int = BROADCAST_BYTES,
     ):
         search = Search(coordinates, metric, ties, neighbours)
         located = materialize(sites.dropna(subset=list(coordinates)))
         size = located.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-        can_broadcast = size is not None and size <= broadcast_bytes
+        limit = int(sites.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        can_broadcast = size is not None and size <= limit
         self._sites = (BroadcastSites if can_broadcast else SiteTree)(located, search)
 
     def attach(self, rows: DataFrame, coordinates: Sequence[str]) -> DataFrame:

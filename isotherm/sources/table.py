@@ -67,10 +67,6 @@ class ParquetTable:
         tests = (_one_of(name, {row[name] for row in touched}) for name in self.partition_by)
         return reduce(operator.and_, tests, F.lit(True))
 
-    def read_partitions(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions in which ``rows`` belong."""
-        return self.read().where(self.partitions_of(rows)) if self.exists() else self.read()
-
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content. A folder with other content is refused."""
         own = (*_OWN_FILES, *(f"{name}=" for name in self.partition_by[:1]))
@@ -97,42 +93,31 @@ class ParquetTable:
         """
         if self.exists():
             least, greatest = overall(rows, F.min(key[0])), overall(rows, F.max(key[0]))
-            nearby = self.read_partitions(rows).where(F.col(key[0]).between(least, greatest))
+            in_range = F.col(key[0]).between(least, greatest)
+            nearby = self.read().where(self.partitions_of(rows) & in_range)
             # Probing with the batch first keeps the large stored side out of the anti join.
             repeats = lookup(nearby.select(*key), rows.select(*key).distinct(), key, "left_semi")
             rows = lookup(rows, repeats, key, "left_anti")
         self.append(rows)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], change: str = "") -> None:
-        """Insert ``rows``, replacing stored rows with the same ``key``. See ``rewrite``."""
-        others = lookup(self.read_partitions(rows), rows, key, "left_anti")
-        self.rewrite(others.unionByName(rows.select(*self.schema.names)), change)
-
-    def rewrite(self, rows: DataFrame, change: str = "") -> None:
+    def rewrite(self, rows: DataFrame) -> None:
         """Replace partitions by ``rows`` that were derived from those same partitions.
 
         Spark swaps partition folders one at a time, so a stop in between would destroy the very
         rows that a retry needs. The new content is therefore staged first. Call ``recover``
-        before reading the table to derive a change.
-
-        A change that must not be made twice takes a name, by which ``recover`` reports it.
+        before any further write to a table that gets rewritten.
         """
-        if not change and not self.exists():
-            self.replace_partitions(rows)
-            return
         rows.select(*self.schema.names).write.parquet(self._staged("rows"), "overwrite")
-        files.write_note(self.spark, self._staged("ready"), f"{uuid.uuid4().hex} {change}")
+        files.write_note(self.spark, self._staged("ready"), uuid.uuid4().hex)
         self.recover()
 
-    def recover(self) -> str:
-        """Finish a staged change if a stop cut it short, and return the last change's name."""
-        applied = files.read_note(self.spark, self._staged("applied"))
-        ready = files.read_note(self.spark, self._staged("ready")) or applied
-        if ready != applied:
+    def recover(self) -> None:
+        """Finish a staged rewrite if a stop cut it short."""
+        ready = files.read_note(self.spark, self._staged("ready"))
+        if ready and ready != files.read_note(self.spark, self._staged("applied")):
             staged_rows = self.spark.read.schema(self.schema).parquet(self._staged("rows"))
             self.replace_partitions(staged_rows)
             files.write_note(self.spark, self._staged("applied"), ready)
-        return ready.partition(" ")[2]
 
     def _staged(self, name: str) -> str:
         return f"{self.path}/_staged/{name}"

@@ -13,8 +13,8 @@ from isotherm.operators.nearest import SiteIndex
 from isotherm.operators.spans import group_runs
 from isotherm.plans.polls.records import POSITION, timed_polls
 from isotherm.plans.polls.scoring import score_polls
-from isotherm.schemas import DAY, FLAG, INSTANT, LONG, NUMBER, TEXT, schema_of
-from isotherm.sources.table import ParquetTable
+from isotherm.schemas import FLAG, INSTANT, LONG, NUMBER, TEXT, schema_of
+from isotherm.sources.keyed import KeyedTable
 from isotherm.streaming import runtime
 from isotherm.streaming.runtime import POLL_INTERVAL_SECONDS, StreamSettings
 
@@ -34,7 +34,7 @@ _KEY = [*_SPELL, "started_at"]
 
 def read_episodes(spark: SparkSession, settings: StreamSettings) -> DataFrame:
     """All episodes so far, unfinished ones included."""
-    return _table(spark, settings).read().where(~F.col("is_absorbed")).select(*EPISODE.names)
+    return _standing(_table(spark, settings).read())
 
 
 def start_anomaly_episodes(
@@ -51,21 +51,11 @@ def start_anomaly_episodes(
     table = _table(polls.sparkSession, settings)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        change = f"batch-{batch_id}"
-        # Counts add up, so a batch that was applied before a stop must not be applied again.
-        if table.recover() == change:
-            return
+        runtime.compact_if_due(table, batch_id, settings)
         fragments = _fragments(score_polls(batch, cities, [])).persist()
-        earliest_end = shifted(overall(fragments, F.min("started_at")), -MAX_PAUSE_SECONDS)
-        recent = read_episodes(table.spark, settings).where(F.col("ended_at") >= earliest_end)
-        reachable = lookup(recent, fragments.select(*_SPELL).distinct(), _SPELL, "left_semi")
-        merged = _merged(reachable.unionByName(fragments))
-        absorbed = lookup(reachable, merged, _KEY, "left_anti")
-        changes = merged.withColumn("is_absorbed", F.lit(False)).unionByName(
-            absorbed.withColumn("is_absorbed", F.lit(True))
-        )
         try:
-            table.upsert(changes.withColumn("day", utc_date(F.col("started_at"))), _KEY, change)
+            # Counts add up, so a replayed batch must not see what it stored before the stop.
+            table.upsert(_changes(fragments, _reachable(table, batch_id, fragments)), batch_id)
         finally:
             fragments.unpersist()
 
@@ -74,9 +64,31 @@ def start_anomaly_episodes(
     return runtime.for_each_batch(new_polls, fold, "anomaly_episodes", settings, interval_seconds)
 
 
-def _table(spark: SparkSession, settings: StreamSettings) -> ParquetTable:
-    schema = schema_of(EPISODE, is_absorbed=FLAG, day=DAY)
-    return ParquetTable(spark, settings.output("anomaly_episodes"), schema, ("day",))
+def _table(spark: SparkSession, settings: StreamSettings) -> KeyedTable:
+    schema, day = schema_of(EPISODE, is_absorbed=FLAG), utc_date(F.col("started_at")).alias("day")
+    return KeyedTable(spark, settings.output("anomaly_episodes"), schema, _KEY, day)
+
+
+def _standing(stored: DataFrame) -> DataFrame:
+    return stored.where(~F.col("is_absorbed")).select(*EPISODE.names)
+
+
+def _reachable(table: KeyedTable, batch_id: int, fragments: DataFrame) -> DataFrame:
+    """The episodes of earlier batches that the fragments could continue.
+
+    An episode's end only moves forward, so filtering on it never hides its newest version alone.
+    """
+    earliest_end = shifted(overall(fragments, F.min("started_at")), -MAX_PAUSE_SECONDS)
+    recent = table.versions_before(batch_id).where(F.col("ended_at") >= earliest_end)
+    touched = lookup(recent, fragments.select(*_SPELL).distinct(), _SPELL, "left_semi")
+    return _standing(table.newest(touched))
+
+
+def _changes(fragments: DataFrame, stored: DataFrame) -> DataFrame:
+    """The episodes that result, and those of the ``stored`` ones that are now part of another."""
+    merged = _merged(stored.unionByName(fragments)).withColumn("is_absorbed", F.lit(False))
+    absorbed = lookup(stored, merged, _KEY, "left_anti").withColumn("is_absorbed", F.lit(True))
+    return merged.unionByName(absorbed)
 
 
 def _fragments(scored: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from isotherm.operators.ranking import ascending, numbered
 from isotherm.plans.logs.entries import decoded
 from isotherm.plans.logs.metrics import ERROR_RATIO_LIMIT, WINDOW
 from isotherm.plans.logs.store import STORED_ENTRY, LogStore
-from isotherm.schemas import DAY, FLAG, INSTANT, LANDED_TABLES, LONG, NUMBER, TEXT, schema_of
+from isotherm.schemas import FLAG, INSTANT, LANDED_TABLES, LONG, NUMBER, TEXT, schema_of
+from isotherm.sources.keyed import KeyedTable
 from isotherm.sources.landed import landing_table, stream_reader
 from isotherm.sources.table import ParquetTable
 from isotherm.streaming import runtime
@@ -20,7 +21,7 @@ from isotherm.streaming.runtime import REFRESH_INTERVAL_SECONDS, StreamSettings
 
 ENTRIES_PER_MINUTE_LIMIT = 100
 
-_LEVEL_COUNT = schema_of(service=TEXT, level=TEXT, window_start=INSTANT, entry_count=LONG, day=DAY)
+_LEVEL_COUNT = schema_of(service=TEXT, level=TEXT, window_start=INSTANT, entry_count=LONG)
 _ALERT = schema_of(alert_rule=TEXT, service=TEXT, window_start=INSTANT, observed=NUMBER)
 _ALERT_KEY = ["alert_rule", "service", "window_start"]
 
@@ -33,13 +34,14 @@ def unreadable_lines_table(spark: SparkSession, settings: StreamSettings) -> Par
     return ParquetTable(spark, settings.output("unreadable_lines"), LANDED_TABLES["service_logs"])
 
 
-def level_counts_table(spark: SparkSession, settings: StreamSettings) -> ParquetTable:
-    return ParquetTable(spark, settings.output("level_counts"), _LEVEL_COUNT, ("day",))
+def level_counts_table(spark: SparkSession, settings: StreamSettings) -> KeyedTable:
+    key = ["service", "level", "window_start"]
+    return KeyedTable(spark, settings.output("level_counts"), _LEVEL_COUNT, key, _day())
 
 
-def alerts_table(spark: SparkSession, settings: StreamSettings) -> ParquetTable:
-    schema = schema_of(_ALERT, is_firing=FLAG, day=DAY)
-    return ParquetTable(spark, settings.output("log_alerts"), schema, ("day",))
+def alerts_table(spark: SparkSession, settings: StreamSettings) -> KeyedTable:
+    schema = schema_of(_ALERT, is_firing=FLAG)
+    return KeyedTable(spark, settings.output("log_alerts"), schema, _ALERT_KEY, _day())
 
 
 def read_alerts(spark: SparkSession, settings: StreamSettings) -> DataFrame:
@@ -97,8 +99,7 @@ def start_log_levels(
     """Maintain the number of entries per service, level and five-minute window."""
     rows = _new_entries(lines, settings, "service", "level")
     counts = _per_window(rows, ["service", "level"], F.count("*").alias("entry_count"))
-    table = level_counts_table(lines.sparkSession, settings)
-    upsert = runtime.upserting(table, ["service", "level", "window_start"])
+    upsert = runtime.upserting(level_counts_table(lines.sparkSession, settings), settings)
     return runtime.for_each_batch(
         counts, upsert, "log_levels", settings, interval_seconds, "update"
     )
@@ -114,12 +115,12 @@ def start_log_alerts(
     """
     table = alerts_table(lines.sparkSession, settings)
 
-    def store(windows: DataFrame, _: int) -> None:
-        table.recover()
-        checks = windows.select("service", "day", F.inline(_rule_checks()))
-        raised_before = table.read_partitions(windows)
+    def store(windows: DataFrame, batch_id: int) -> None:
+        runtime.compact_if_due(table, batch_id, settings)
+        checks = windows.select("service", F.inline(_rule_checks()))
+        raised_before = table.versions_before(batch_id)
         undone = lookup(checks.where(~F.col("is_firing")), raised_before, _ALERT_KEY, "left_semi")
-        table.upsert(checks.where("is_firing").unionByName(undone), _ALERT_KEY)
+        table.upsert(checks.where("is_firing").unionByName(undone), batch_id)
 
     # One state row per service and window serves all rules: it also counts each of its minutes.
     minute = F.floor(F.pmod(F.unix_seconds("event_time"), F.lit(WINDOW)) / MINUTE)
@@ -141,13 +142,12 @@ def _new_entries(lines: DataFrame, settings: StreamSettings, *columns: str) -> D
 
 
 def _per_window(rows: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
-    start = F.col("window.start")
-    return (
-        rows.groupBy(*keys, F.window("event_time", f"{WINDOW} seconds"))
-        .agg(*aggregates)
-        .withColumns({"window_start": start, "day": utc_date(start)})
-        .drop("window")
-    )
+    windows = rows.groupBy(*keys, F.window("event_time", f"{WINDOW} seconds")).agg(*aggregates)
+    return windows.withColumn("window_start", F.col("window.start")).drop("window")
+
+
+def _day() -> Column:
+    return utc_date(F.col("window_start")).alias("day")
 
 
 def _rule_checks() -> Column:

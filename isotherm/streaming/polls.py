@@ -15,13 +15,14 @@ from isotherm.plans.polls.records import (
     timed_polls,
     weather_figures,
 )
-from isotherm.schemas import DAY, INSTANT, INT, LONG, NUMBER, TEXT, schema_of
+from isotherm.schemas import DAY, INSTANT, LONG, NUMBER, TEXT, schema_of
+from isotherm.sources.keyed import KeyedTable
 from isotherm.sources.table import ParquetTable
 from isotherm.streaming import runtime
 from isotherm.streaming.runtime import POLL_INTERVAL_SECONDS, StreamSettings
 
-# Part of the stored layout: changing it needs a new table.
-_LOCATION_BUCKETS = 16
+# Part of the stored layout: changing it needs a new table. Many tasks can share one bucket.
+_LOCATION_BUCKETS = 4
 
 _STEP = ["location_name", "forecast_time"]
 _HOURLY_WEATHER = schema_of(
@@ -34,7 +35,6 @@ _HOURLY_WEATHER = schema_of(
     avg_wind=NUMBER,
     max_wind=NUMBER,
     avg_pressure=NUMBER,
-    day=DAY,
 )
 
 
@@ -43,13 +43,15 @@ def forecast_steps_table(spark: SparkSession, settings: StreamSettings) -> Parqu
     return ParquetTable(spark, settings.output("forecast_steps"), schema, ("day",))
 
 
-def newest_polls_table(spark: SparkSession, settings: StreamSettings) -> ParquetTable:
-    schema = schema_of(POLL, bucket=INT)
-    return ParquetTable(spark, settings.output("newest_polls"), schema, ("bucket",))
+def newest_polls_table(spark: SparkSession, settings: StreamSettings) -> KeyedTable:
+    bucket = F.pmod(F.xxhash64("location_name"), F.lit(_LOCATION_BUCKETS)).alias("bucket")
+    path, newest_by = settings.output("newest_polls"), ["poll_time", "poll_id"]
+    return KeyedTable(spark, path, POLL, ["location_name"], bucket, newest_by)
 
 
-def hourly_weather_table(spark: SparkSession, settings: StreamSettings) -> ParquetTable:
-    return ParquetTable(spark, settings.output("hourly_weather"), _HOURLY_WEATHER, ("day",))
+def hourly_weather_table(spark: SparkSession, settings: StreamSettings) -> KeyedTable:
+    key, day = ["location_name", "hour_start"], utc_date(F.col("hour_start")).alias("day")
+    return KeyedTable(spark, settings.output("hourly_weather"), _HOURLY_WEATHER, key, day)
 
 
 def start_poll_dedupe(
@@ -74,16 +76,13 @@ def start_current_upsert(
     polls: DataFrame, settings: StreamSettings, interval_seconds: float = POLL_INTERVAL_SECONDS
 ) -> StreamingQuery:
     """Keep each location's newest poll. A late or replayed poll never replaces a newer one."""
-    table = newest_polls_table(polls.sparkSession, settings)
+    upsert = runtime.upserting(newest_polls_table(polls.sparkSession, settings), settings)
 
-    def upsert(batch: DataFrame, _: int) -> None:
-        table.recover()
-        stored = table.read_partitions(batch)
-        table.rewrite(newest_per_location(stored.unionByName(batch)))
+    def store(batch: DataFrame, batch_id: int) -> None:
+        upsert(newest_per_location(batch), batch_id)
 
-    bucket = F.pmod(F.xxhash64("location_name"), F.lit(_LOCATION_BUCKETS)).cast("int")
-    named = timed_polls(polls).dropna(subset="location_name").withColumn("bucket", bucket)
-    return runtime.for_each_batch(named, upsert, "current_upsert", settings, interval_seconds)
+    timed = timed_polls(polls)
+    return runtime.for_each_batch(timed, store, "current_upsert", settings, interval_seconds)
 
 
 def start_hourly_weather(
@@ -96,11 +95,10 @@ def start_hourly_weather(
         runtime.once_per(named, "poll_id", "poll_time", settings)
         .groupBy("location_name", F.window("poll_time", "1 hour"))
         .agg(F.count("*").alias("num_measurements"), *figures)
-        .withColumns({"hour_start": F.col("window.start"), "day": utc_date(F.col("window.start"))})
+        .withColumn("hour_start", F.col("window.start"))
         .drop("window")
     )
-    table = hourly_weather_table(polls.sparkSession, settings)
-    upsert = runtime.upserting(table, ["location_name", "hour_start"])
+    upsert = runtime.upserting(hourly_weather_table(polls.sparkSession, settings), settings)
     return runtime.for_each_batch(
         hours, upsert, "hourly_weather", settings, interval_seconds, "update"
     )

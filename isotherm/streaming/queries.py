@@ -66,14 +66,14 @@ def stream_current_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every location's newest conditions."""
     settings, feed = single_run(spark), stream_table(spark, tables_dir, "weather_polls")
     run_until_stopped(polls.start_current_upsert(feed, settings))
-    return polls.newest_polls_table(spark, settings).read().drop("bucket")
+    return polls.newest_polls_table(spark, settings).read()
 
 
 def stream_hourly_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly temperature, wind and pressure figures for each location."""
     settings, feed = single_run(spark), stream_table(spark, tables_dir, "weather_polls")
     run_until_stopped(polls.start_hourly_weather(feed, settings))
-    return polls.hourly_weather_table(spark, settings).read().drop("day")
+    return polls.hourly_weather_table(spark, settings).read()
 
 
 def stream_anomaly_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def stream_log_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log counts per service and level in five-minute windows."""
     settings, lines = single_run(spark), stream_table(spark, tables_dir, "service_logs")
     run_until_stopped(logs.start_log_levels(lines, settings))
-    return logs.level_counts_table(spark, settings).read().drop("day")
+    return logs.level_counts_table(spark, settings).read()
 
 
 def stream_log_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

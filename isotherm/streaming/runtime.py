@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from isotherm.operators.copies import thin_copies
 from isotherm.session import overridden
+from isotherm.sources.keyed import KeyedTable
 from isotherm.sources.table import ParquetTable, no_rows
 
 log = logging.getLogger(__name__)
@@ -42,6 +43,8 @@ class StreamSettings:
     state grows by one key for each row; set it once the feed's worst delay is known.
 
     ``state_partitions`` is fixed at a job's first start, by default to the number of cores.
+
+    ``compact_every`` is the number of batches after which superseded rows are cleared out.
     """
 
     output_dir: str
@@ -49,6 +52,7 @@ class StreamSettings:
     drain: bool = False
     lateness: str | None = None
     state_partitions: int | None = None
+    compact_every: int = 100
 
     def __post_init__(self) -> None:
         if not self.output_dir or not self.checkpoint_dir:
@@ -57,6 +61,8 @@ class StreamSettings:
             raise ValueError("the output folder and the checkpoint folder must differ")
         if self.state_partitions is not None and self.state_partitions < 1:
             raise ValueError("state_partitions must be at least 1")
+        if self.compact_every < 1:
+            raise ValueError("compact_every must be at least 1")
 
     def output(self, name: str) -> str:
         return f"{self.output_dir}/{name}"
@@ -128,16 +134,22 @@ def for_each_batch(
     return start(spark, writer, job, settings, interval_seconds)
 
 
-def upserting(table: ParquetTable, key: Sequence[str]) -> Callable[[DataFrame, int], None]:
+def upserting(table: KeyedTable, settings: StreamSettings) -> Callable[[DataFrame, int], None]:
     """A batch handler that upserts into ``table``. Replaying a batch changes nothing."""
 
-    def upsert(rows: DataFrame, _: int) -> None:
-        table.recover()
-        table.upsert(rows, key)
+    def upsert(rows: DataFrame, batch_id: int) -> None:
+        compact_if_due(table, batch_id, settings)
+        table.upsert(rows, batch_id)
 
     return upsert
 
 
+def compact_if_due(table: KeyedTable, batch_id: int, settings: StreamSettings) -> None:
+    """Call this at the start of a batch, before anything is read from ``table``."""
+    if batch_id and batch_id % settings.compact_every == 0:
+        table.compact(batch_id)
+
+
 class Appender:
     """Appends a stream's batches to a table exactly once.
 

@@ -6,8 +6,10 @@ import random
 import pytest
 
 from isotherm.operators.nearest import BY_LATITUDE, GREAT_CIRCLE, PLANAR, SiteIndex
+from isotherm.operators.nearest.index import BROADCAST_SETTING
 from isotherm.operators.nearest.search import Search
 from isotherm.operators.nearest.tree import SiteTree
+from isotherm.session import overridden
 from tests.support import assert_same, executed_plan
 
 COLUMNS = "name string, lat double, lon double"
@@ -81,7 +83,8 @@ def test_search_is_exact(spark, name, neighbours, way):
 @pytest.mark.parametrize("broadcast_bytes", [10_000, 0])
 def test_fewer_sites_than_neighbours_and_unlocated_sites(spark, broadcast_bytes):
     sites = spark.createDataFrame([("a", 3.0, 4.0), ("b", 0.0, 1.0), ("c", None, 0.0)], COLUMNS)
-    index = SiteIndex(sites, ["lat", "lon"], PLANAR, ["name"], 3, broadcast_bytes)
+    with overridden(spark, {BROADCAST_SETTING: str(broadcast_bytes)}):
+        index = SiteIndex(sites, ["lat", "lon"], PLANAR, ["name"], neighbours=3)
     found = matches(index, spark, [("p", 0.0, 0.0)], ["lat", "lon"])
     assert_same(found, [("p", 1, "b", 1.0), ("p", 2, "a", 5.0)])
 

@@ -46,14 +46,7 @@ def test_append_new_adds_each_key_once(table):
     assert_same(table.read(), [*FIRST_ROWS, (5, None, "new")])
 
 
-def test_upsert_leaves_other_partitions_untouched(table, tmp_path):
-    untouched = data_files(tmp_path / "part=b")
-    table.upsert(rows(table, (1, "a", "new"), (9, "c", "new")), ["id"])
-    assert_same(table.read(), [(1, "a", "new"), *FIRST_ROWS[1:], (9, "c", "new")])
-    assert untouched and untouched <= data_files(tmp_path)
-
-
-def test_recover_finishes_an_upsert_that_stopped_with_its_partition_gone(table, tmp_path):
+def test_recover_finishes_a_rewrite_that_stopped_with_its_partition_gone(table, tmp_path):
     def stop_half_way(*_):
         for file in data_files(tmp_path / "part=a"):
             file.unlink()
@@ -61,9 +54,10 @@ def test_recover_finishes_an_upsert_that_stopped_with_its_partition_gone(table,
 
     with patch.object(ParquetTable, "replace_partitions", stop_half_way):
         with pytest.raises(InterruptedError):
-            table.upsert(rows(table, (1, "a", "new")), ["id"], change="first")
+            table.rewrite(table.read().where("id = 2"))
 
-    assert table.recover() == "first"
-    assert_same(table.read(), [(1, "a", "new"), *FIRST_ROWS[1:]])
+    table.recover()
+    assert_same(table.read(), FIRST_ROWS[1:])
     recovered = data_files(tmp_path)
-    assert table.recover() == "first" and data_files(tmp_path) == recovered
+    table.recover()
+    assert data_files(tmp_path) == recovered

@@ -1,4 +1,7 @@
-"""Each job gets the odd rows shuffled, in several batches, with a restart and a replayed batch."""
+"""Each job gets the odd rows shuffled and in several batches, and is restarted in between.
+
+The batch that is replayed after the restart is one that also compacts the job's table.
+"""
 
 import random
 from concurrent.futures import ThreadPoolExecutor
@@ -20,7 +23,7 @@ def start_both_pairing_jobs(lines, settings):
 
 
 def reading(table):
-    return lambda spark, settings: table(spark, settings).read().drop("day", "bucket")
+    return lambda spark, settings: table(spark, settings).read().drop("day")
 
 
 # By the name of the job's result: its input, its starter, what else that takes, and its reader.
@@ -100,7 +103,8 @@ def runs(spark, odd_dir, tmp_path_factory):
 
     def run(name, folder):
         table, start, needs, _ = JOBS[name]
-        settings, rows = draining(folder, state_partitions=2), odd_rows.tables()[table]
+        settings = draining(folder, state_partitions=2, compact_every=2)
+        rows = odd_rows.tables()[table]
         random.Random(11).shuffle(rows)
 
         def deliver(*files):

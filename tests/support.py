@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import os
+import time
 from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime, timezone
 from pathlib import Path
@@ -37,7 +39,11 @@ def land(folder: Path, table: str, rows: Iterable[Mapping] | pa.Table) -> None:
     files = folder / f"{table}.parquet"
     files.mkdir(parents=True, exist_ok=True)
     content = rows if isinstance(rows, pa.Table) else arrow_rows(table, rows)
-    pq.write_table(content, files / f"part-{len(list(files.iterdir())):03}.parquet")
+    number = len(list(files.iterdir()))
+    file = files / f"part-{number:03}.parquet"
+    pq.write_table(content, file)
+    # Streams take files in the order of their times, which must therefore differ.
+    os.utime(file, (time.time() + number,) * 2)
 
 
 def plain_sql(name: str, tables_dir: str | Path) -> pa.Table:

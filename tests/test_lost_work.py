@@ -5,7 +5,9 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from isotherm.operators.nearest import PLANAR, SiteIndex
+from isotherm.operators.nearest.index import BROADCAST_SETTING
 from isotherm.operators.ranking import ascending, numbered
+from isotherm.session import overridden
 from isotherm.sources.table import ParquetTable
 from tests.support import assert_same
 
@@ -39,6 +41,7 @@ def test_row_numbers_stay_the_same(spark):
 @pytest.mark.parametrize("broadcast_bytes", [100_000, 0])
 def test_a_prepared_index_keeps_answering(spark, broadcast_bytes):
     sites = spark.range(100).selectExpr("id", "id / 2 AS lat", "0d AS lon")
-    index = SiteIndex(sites, ["lat", "lon"], PLANAR, ["id"], broadcast_bytes=broadcast_bytes)
+    with overridden(spark, {BROADCAST_SETTING: str(broadcast_bytes)}):
+        index = SiteIndex(sites, ["lat", "lon"], PLANAR, ["id"])
     lose_executor_storage(spark)
     assert index.attach(sites, ["lat", "lon"]).where("id = site.id").count() == 100

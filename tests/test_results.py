@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import pytest
 
+from isotherm.operators.nearest.index import BROADCAST_SETTING
 from isotherm.plain_sql import is_stated
 from isotherm.results import standalone_results
 from isotherm.schemas import LANDED_TABLES
@@ -14,21 +16,41 @@ from tests.support import assert_same, land, plain_sql
 RESULTS = standalone_results()
 STATED = [name for name in RESULTS if is_stated(name)]
 
+# These take another path once their tables are too large to broadcast.
+WITH_JOINS = [
+    "yearly_history",
+    "history_revision_merge",
+    "serve_city_requests",
+    "serve_search_requests",
+    "current_snapshot_etl",
+    "nearest_cities_great_circle",
+    "forecast_verification",
+    "poll_seasonal_anomalies",
+    "stream_poll_etl",
+    "stream_anomaly_episodes",
+    "log_latency",
+]
+CASES = [*product(STATED, ["sample", "odd", "empty"]), *product(WITH_JOINS, ["as if large"])]
+
 
 @pytest.fixture(scope="module")
 def folders(tables_dir, odd_dir, tmp_path_factory):
     empty = tmp_path_factory.mktemp("empty")
     for table in LANDED_TABLES:
         land(empty, table, [])
-    return {"sample": tables_dir, "odd": odd_dir, "empty": str(empty)}
+    return {"sample": tables_dir, "odd": odd_dir, "as if large": odd_dir, "empty": str(empty)}
 
 
 @pytest.fixture(scope="module")
 def computing(request, spark, folders):
     """The selected results, computed side by side since each is too small to fill the machine."""
+    without_broadcasts = spark.newSession()
+    without_broadcasts.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    without_broadcasts.conf.set(BROADCAST_SETTING, "0")
 
     def compute(name, tables):
-        return RESULTS[name](spark, folders[tables]).toArrow()
+        session = without_broadcasts if tables == "as if large" else spark
+        return RESULTS[name](session, folders[tables]).toArrow()
 
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [item.callspec.params for item in selected]
@@ -37,8 +59,7 @@ def computing(request, spark, folders):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
-@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("name, tables", CASES)
 def test_result_equals_its_plain_sql(computing, folders, name, tables):
     expected = plain_sql(name, folders[tables])
     actual = computing[name, tables].result()
