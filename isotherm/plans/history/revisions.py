@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.operators.joins import lookup
 from isotherm.operators.ranking import first_per_group
 from isotherm.plans.history.readings import PLACE, typed_readings
 from isotherm.plans.history.store import history_table, read_history
-from isotherm.plans.history.yearly import full_years, reading_tallies, score_years
+from isotherm.plans.history.yearly import full_years, score_years, yearly_means
 from isotherm.schemas import DAY, INSTANT, LONG, NUMBER, TEXT, schema_of
 from isotherm.sources.scratch import materialize
 from isotherm.sources.table import ParquetTable
@@ -25,14 +26,13 @@ STORED_READINGS = schema_of(
     received_at=INSTANT,
     revision_id=LONG,
 )
-_MONTH = [*PLACE, "month"]
 
 
 class RevisableHistory:
     """The stored readings and the history derived from them, both partitioned by country.
 
-    A revision is upserted by storing it as a newer version of its month, and reads see only the
-    newest version. The readings, by far the larger table, are thus never rewritten, and
+    A revision is upserted by storing it as a newer version of its month, and only the newest
+    version counts. The readings, by far the larger table, are thus never rewritten, and
     deliveries give the same result in any order.
     """
 
@@ -47,7 +47,7 @@ class RevisableHistory:
             "revision_id": F.lit(None).cast(LONG),
         }
         self._readings.replace(typed_readings(raw).withColumns(unrevised))
-        self._history.replace(score_years(_yearly(self._readings.read())))
+        self._history.replace(score_years(yearly_means(raw)))
 
     def merge(self, raw_revisions: DataFrame) -> None:
         """Upsert a delivery of revisions and rewrite the history of the countries it touches.
@@ -61,28 +61,42 @@ class RevisableHistory:
         revisions = materialize(dated.select(*STORED_READINGS.names))
         self._readings.append_new(revisions, ["revision_id"])
 
-        yearly = materialize(_yearly(self.readings(self._readings.partitions_of(revisions))))
+        touched = self._readings.read().where(self._readings.partitions_of(revisions))
+        yearly = materialize(_revised_yearly_means(touched))
         # Spark replaces only partitions that receive a row, so an emptied one gets a blank row.
         emptied = revisions.select("country").subtract(yearly.select("country").distinct())
         refreshed = score_years(yearly).unionByName(emptied, allowMissingColumns=True)
         self._history.replace_partitions(refreshed)
 
-    def readings(self, countries: Column) -> DataFrame:
-        """The readings in force in the countries that pass the given filter."""
-        stored = self._readings.read().where(countries)
-        stored = stored.withColumn("month", F.trunc("reading_date", "month"))
-        is_revision = F.col("revision_id").isNotNull()
-        latest = first_per_group(
-            stored.where(is_revision), _MONTH, [F.desc("received_at"), F.desc("revision_id")]
-        )
-        unrevised = lookup(stored.where(~is_revision), latest, _MONTH, "left_anti")
-        return unrevised.unionByName(latest).drop("month")
-
     def history(self) -> DataFrame:
         return read_history(self._history.spark, self._history.path)
 
 
-def _yearly(readings: DataFrame) -> DataFrame:
-    by_year = readings.groupBy(*PLACE, F.year("reading_date").alias("year"))
-    tallies = [tally.alias(name) for name, tally in reading_tallies().items()]
-    return full_years(by_year.agg(*tallies))
+def _revised_yearly_means(stored: DataFrame) -> DataFrame:
+    """Yearly means in which a month's newest revision stands for all its original readings.
+
+    The originals are totalled month by month, and the totals of revised months are left out
+    afterwards. Joining the revisions to the readings would shuffle every reading instead.
+    """
+    is_revision, month = F.col("revision_id").isNotNull(), F.col("month")
+    dated = stored.withColumns({"year": F.year("reading_date"), "month": F.month("reading_date")})
+    newest_first = [F.desc("received_at"), F.desc("revision_id")]
+    newest = first_per_group(dated.where(is_revision), [*PLACE, "year", "month"], newest_first)
+    revised_months = F.bit_or(F.when(is_revision, F.expr("shiftleft(1, month)")).otherwise(0))
+
+    def in_force(total: Callable[[Column], Column]) -> Column:
+        def of(rows: Column) -> Column:
+            return F.coalesce(total(F.when(rows, F.col("average_temperature"))), F.lit(0))
+
+        def of_originals(number: int) -> Column:
+            is_revised = F.getbit(revised_months, F.lit(number)) == 1
+            return F.when(is_revised, 0).otherwise(of(~is_revision & (month == number)))
+
+        return sum(map(of_originals, range(1, 13)), of(is_revision))
+
+    return full_years(
+        dated.where(~is_revision)
+        .unionByName(newest)
+        .groupBy(*PLACE, "year")
+        .agg(in_force(F.sum).alias("temperature_sum"), in_force(F.count).alias("months_count"))
+    )

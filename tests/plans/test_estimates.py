@@ -65,7 +65,9 @@ def test_distinct_clients(spark, data_dir):
 def test_zones_are_settled_ordered_and_tighter_than_the_bands(spark, data_dir, scale):
     raw = read_table(spark, f"{data_dir}/{scale}", "city_temperatures")
     profiles = zones.seasonal_profiles(raw)
-    zone_of = {row[: len(PLACE)]: row.zone for row in zones.climate_zones(profiles).collect()}
+    zoned = zones.climate_zones(profiles)
+    assert_same(zoned.drop("zone"), plain_sql("annual_means", f"{data_dir}/{scale}"))
+    zone_of = {row[: len(PLACE)]: row.zone for row in zoned.collect()}
     places = profiles.withColumn("band", latitude_band(F.col("latitude_numeric"))).collect()
     vectors = np.array([place.profile for place in places])
     zone = np.array([zone_of[place[: len(PLACE)]] for place in places])
@@ -113,6 +115,8 @@ def forecast_pairs(spark, tables_dir):
 def test_corrected_forecasts_beat_the_raw_ones_without_seeing_the_polls(spark, data_dir, scale):
     pairs = forecast_pairs(spark, f"{data_dir}/{scale}")
     corrected = verification.correct_newest(pairs)
+    held_out = plain_sql("held_out_forecasts", f"{data_dir}/{scale}")
+    assert_same(corrected.drop("corrected_temp"), held_out)
     rows, actual = corrected.toArrow().to_pandas(), "observed_temp"
     assert rmse(rows, "corrected_temp", actual) <= 0.8 * rmse(rows, "forecast_temp", actual)
 

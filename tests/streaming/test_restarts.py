@@ -93,8 +93,8 @@ JOBS = {
 }
 
 
-@pytest.fixture(scope="module")
-def runs(spark, odd_dir, tmp_path_factory):
+@pytest.fixture(scope="module", params=[None, "30 days"], ids=["any lateness", "watermarked"])
+def runs(request, spark, odd_dir, tmp_path_factory):
     """For each job, the future settings under which it has worked off everything."""
     inputs = {
         "places": read_table(spark, odd_dir, "watched_places"),
@@ -103,7 +103,7 @@ def runs(spark, odd_dir, tmp_path_factory):
 
     def run(name, folder):
         table, start, needs, _ = JOBS[name]
-        settings = draining(folder, state_partitions=2, compact_every=2)
+        settings = draining(folder, lateness=request.param, state_partitions=2, compact_every=2)
         rows = odd_rows.tables()[table]
         random.Random(11).shuffle(rows)
 
