@@ -54,14 +54,28 @@ def build_session(
 def tune(spark: SparkSession) -> SparkSession:
     """Apply ``RUNTIME_SETTINGS`` wherever the session's owner has not made a choice."""
     # List a partitioned table in one task for each core instead of one for each folder.
-    cores = str(spark.sparkContext.defaultParallelism)
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark))}
     for name, value in (RUNTIME_SETTINGS | listing).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks to plan for: the cores, but on a cluster at least its shuffle partitions.
+
+    A cluster that adds executors on demand has hardly any cores when a job starts.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if is_single_machine(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a ``with`` block, one thread at a time."""

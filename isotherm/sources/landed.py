@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from isotherm.schemas import LANDED_TABLES
-from isotherm.session import tune
+from isotherm.session import parallelism, tune
 from isotherm.sources import files
 from isotherm.sources.table import ParquetTable, no_rows
 
@@ -24,8 +24,8 @@ _COSTLY_ROWS = {
 _SMALL_TABLE_FILES = 8
 _SMALL_TABLE_BYTES = 64 * 1024 * 1024
 
-# A backlog is worked off in micro-batches of at most this many input bytes for each core.
-_BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
+# A backlog is worked off in micro-batches of at most this many input bytes for each task.
+_BATCH_BYTES_PER_TASK = 128 * 1024 * 1024
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -63,8 +63,7 @@ def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> Da
     reader = tune(spark).readStream
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch)
-    cores = spark.sparkContext.defaultParallelism
-    return reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
+    return reader.option("maxBytesPerTrigger", parallelism(spark) * _BATCH_BYTES_PER_TASK)
 
 
 def landing_table(spark: SparkSession, tables_dir: str, name: str) -> ParquetTable:
@@ -83,7 +82,7 @@ def _spread_if_small(rows: DataFrame, path: str, name: str) -> DataFrame:
     sizes = list(islice(files.sizes(rows.sparkSession, path), _SMALL_TABLE_FILES))
     if len(sizes) == _SMALL_TABLE_FILES or sum(sizes) >= _SMALL_TABLE_BYTES:
         return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = parallelism(rows.sparkSession)
     if rows.isStreaming:
-        return rows.repartition(cores)
-    return rows.repartition(cores, _COSTLY_ROWS[name])
+        return rows.repartition(tasks)
+    return rows.repartition(tasks, _COSTLY_ROWS[name])

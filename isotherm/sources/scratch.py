@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from isotherm.session import is_single_machine
 from isotherm.sources import files
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
@@ -17,11 +18,10 @@ def shared_dir(spark: SparkSession) -> str:
 
     Only a single-machine session may leave it unset, and is then given a temporary folder.
     """
-    context = spark.sparkContext
-    configured = spark.conf.get(SHARED_DIR_SETTING, None) or context.getCheckpointDir()
+    configured = spark.conf.get(SHARED_DIR_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_single_machine(spark):
         raise ValueError(f"set {SHARED_DIR_SETTING} to a folder that every executor can reach")
     folder = tempfile.mkdtemp(prefix="isotherm-")
     spark.conf.set(SHARED_DIR_SETTING, folder)

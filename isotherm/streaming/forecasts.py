@@ -13,6 +13,7 @@ from isotherm.functions.weather import kelvin_to_celsius
 from isotherm.operators.ranking import ascending, numbered
 from isotherm.plans.current.forecasts import HTTP_OK, first_steps, located_places
 from isotherm.schemas import LONG, POLL_RECORD, POLL_VALUES, TEXT, schema_of
+from isotherm.session import parallelism
 from isotherm.sources.forecast_service import CallPolicy, Service, fetch_forecasts
 from isotherm.sources.landed import landing_table, stream_reader
 from isotherm.sources.scratch import materialize
@@ -40,9 +41,8 @@ def start_forecast_fetch(
     spark = places.sparkSession
     table = landing_table(spark, settings.output_dir, "forecast_responses")
     landing = runtime.Appender(table, ["response_id"])
-    cores = spark.sparkContext.defaultParallelism
     targets = numbered(located_places(places), ascending("place_id"))
-    targets = materialize(targets.repartition(cores, "place_id"))
+    targets = materialize(targets.repartition(parallelism(spark), "place_id"))
 
     def fetch(_: DataFrame, cycle: int) -> None:
         calls = targets.withColumn("response_id", runtime.id_in_stream(cycle))

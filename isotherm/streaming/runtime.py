@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from isotherm.operators.copies import thin_copies
-from isotherm.session import overridden
+from isotherm.session import overridden, parallelism
 from isotherm.sources.keyed import KeyedTable
 from isotherm.sources.table import ParquetTable, no_rows
 
@@ -42,7 +42,7 @@ class StreamSettings:
     state is then forgotten and later rows are ignored. Without it no row is ever lost, and the
     state grows by one key for each row; set it once the feed's worst delay is known.
 
-    ``state_partitions`` is fixed at a job's first start, by default to the number of cores.
+    ``state_partitions`` is fixed at a job's first start, by default to ``session.parallelism``.
 
     ``compact_every`` is the number of batches after which superseded rows are cleared out.
     """
@@ -101,7 +101,7 @@ def start(
     else:
         writer = writer.trigger(processingTime=f"{interval_seconds} seconds")
     writer = writer.option("checkpointLocation", f"{settings.checkpoint_dir}/{job}")
-    partitions = settings.state_partitions or spark.sparkContext.defaultParallelism
+    partitions = settings.state_partitions or parallelism(spark)
     # A query copies the session's settings when it starts, so they can be put back at once.
     with overridden(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}):
         return writer.queryName(f"{job} into {settings.output_dir}").start()
