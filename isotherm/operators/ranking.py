@@ -74,13 +74,15 @@ def numbered(
     order: Sequence[Column],
     keys: Sequence[str] = (),
     size_column: str | None = None,
+    kind: str = "int",
 ) -> DataFrame:
     """Add ``row_no``, counted from 1 in each group, for groups of any size.
 
     A window would sort each group in a single task. Here the rows are range-partitioned
     instead, which slices a large group over many tasks, and a row's number is its position in
     its slice plus the rows of its group in earlier slices. ``order`` should end in a unique
-    column. ``size_column``, if given, receives the number of rows in the group.
+    column. ``size_column``, if given, receives the number of rows in the group. ``kind`` is the
+    type of ``row_no``; ask for ``"long"`` where a group may have billions of rows.
     """
     sliced = materialize(
         rows.repartitionByRange(*keys, *order)
@@ -97,7 +99,7 @@ def numbered(
     )
     return (
         lookup(sliced, slices, [*keys, "_slice"])
-        .withColumn("row_no", (F.col("_at") + F.col("_shift")).cast("int"))
+        .withColumn("row_no", (F.col("_at") + F.col("_shift")).cast(kind))
         .drop("_slice", "_at", "_shift")
     )
 

@@ -6,6 +6,7 @@ import sys
 import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
@@ -36,7 +37,7 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(128 * 1024),
 }
 
-_OVERRIDING = threading.RLock()
+_OVERRIDING: WeakKeyDictionary[SparkSession, threading.RLock] = WeakKeyDictionary()
 
 
 def build_session(
@@ -62,7 +63,7 @@ def tune(spark: SparkSession) -> SparkSession:
 
 
 def is_single_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -79,7 +80,7 @@ def parallelism(spark: SparkSession) -> int:
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a ``with`` block, one thread at a time."""
-    with _OVERRIDING:
+    with _OVERRIDING.setdefault(spark, threading.RLock()):
         before = {name: spark.conf.get(name, None) for name in settings}
         for name, value in settings.items():
             spark.conf.set(name, value)

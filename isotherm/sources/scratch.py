@@ -7,11 +7,17 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isotherm.session import is_single_machine
+from isotherm.session import is_single_machine, overridden
 from isotherm.sources import files
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
+_WHILE_STAGING = {
+    # Nothing reads a query's shuffle files again once its result is written.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -46,6 +52,23 @@ class Scratch:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def stage(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` as the table ``name`` and read them back, which cuts their lineage.
+
+        Unlike a checkpoint, the table has a known size, and a scan reads only the columns it needs.
+        """
+        with overridden(rows.sparkSession, _WHILE_STAGING):
+            rows.write.parquet(self.path(name), compression="zstd")
+        return self._spark.read.schema(rows.schema).parquet(self.path(name))
+
+    def conclude(self, rows: DataFrame) -> DataFrame:
+        """Stage the run's result, and free the space of all that it staged on the way."""
+        spent = files.names(self._spark, self.root)
+        result = self.stage("result", rows)
+        for name in spent:
+            self.discard(self.path(name))
+        return result
+
     def discard(self, path: str) -> None:
         """Delete something that this run wrote. Any path outside its own folder is refused."""
         system, root = files.resolve(self._spark, self.root)

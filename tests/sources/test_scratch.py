@@ -29,3 +29,10 @@ def test_a_run_cannot_discard_what_it_did_not_make(spark, tmp_path):
         with pytest.raises(ValueError):
             scratch.discard(path)
     assert tmp_path.exists()
+
+
+def test_a_concluded_run_leaves_only_its_result(spark):
+    scratch = Scratch(spark, "test")
+    result = scratch.conclude(scratch.stage("numbers", spark.range(5)).where("id > 2"))
+    assert [path.name for path in Path(scratch.root).iterdir()] == ["result"]
+    assert sorted(row.id for row in result.collect()) == [3, 4]

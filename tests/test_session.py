@@ -5,7 +5,9 @@ import pytest
 from isotherm.session import RUNTIME_SETTINGS, parallelism, tune
 
 
-@pytest.mark.parametrize("master, tasks", [("local[2]", 2), ("yarn", 4000)])
+@pytest.mark.parametrize(
+    "master, tasks", [("local[2]", 2), ("local-cluster[2,1,1024]", 4000), ("yarn", 4000)]
+)
 def test_a_cluster_that_is_still_small_is_planned_at_full_size(master, tasks):
     session = Mock(**{"sparkContext.master": master, "sparkContext.defaultParallelism": 2})
     session.conf.get.return_value = "4000"
