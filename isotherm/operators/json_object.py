@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,7 +13,9 @@ from isotherm.operators.columns import with_costly_columns
 from isotherm.schemas import TEXT, schema_of
 
 _PARSER_OPTIONS = {"columnNameOfCorruptRecord": "flaw", "allowSingleQuotes": "false"}
-_END = "_end_of_text"
+
+# No input can know this name, so none can pass part of itself off as its own end.
+_END = f"_end_{uuid.uuid4().hex}"
 
 
 def with_json_object(
@@ -32,7 +36,9 @@ def with_json_object(
             value, kind = F.try_variant_get(value, "$[0]", "variant"), kind.elementType
         return _typed(value, kind).alias(declared.name)
 
-    is_whole = flaw.isNull() & F.get(objects, 0).isNotNull() & F.get(objects, 1)[_END].isNotNull()
+    # A key that is repeated inside a field's value is a flaw to Spark, though the text is valid.
+    is_valid = flaw.isNull() | F.json_object_keys(text).isNotNull()
+    is_whole = is_valid & F.get(objects, 0).isNotNull() & F.get(objects, 1)[_END].isNotNull()
     fields = F.when(is_whole, F.struct(*map(field, schema)))
     parsed = rows.withColumn("_envelope", _parsed_in_envelope(text, schema))
     return with_costly_columns(parsed, {name: fields}).drop("_envelope")

@@ -42,3 +42,9 @@ def test_lists_can_be_reduced_to_their_first_element(spark):
 def test_filters_do_not_parse_the_text_again(spark):
     rows = parsed(spark, ["{}"]).where("fields.size > 1 OR fields.name = 'x'").select("fields.*")
     assert executed_plan(rows).count("from_json") == 1
+
+
+def test_an_imitated_end_fools_nobody_and_a_repeated_inner_key_costs_one_field(spark):
+    # Corrupted on purpose for this test.
+    texts = ['{"size": 1},{"_end_of_text":0}]} junk', '{"name": {"a": 1, "a": 2}, "size": 1}']
+    assert [row.fields for row in parsed(spark, texts).collect()] == [None, (None, 1, None, None)]
