@@ -27,14 +27,16 @@ DEFAULT_ROLE_CAP = 50
 
 
 class Endpoint(NamedTuple):
+    """An endpoint without a ``max_limit`` takes no limit, and ignores one that is sent."""
+
     path: str
-    default_limit: int
-    max_limit: int
+    default_limit: int | None = None
+    max_limit: int | None = None
 
 
 DATA = Endpoint("/data", default_limit=100, max_limit=1000)
 SEARCH = Endpoint("/search", default_limit=50, max_limit=200)
-STATS = Endpoint("/stats", default_limit=1000, max_limit=1000)
+STATS = Endpoint("/stats")
 
 
 def refused_requests(requests: DataFrame) -> DataFrame:
@@ -60,15 +62,17 @@ def answer_city_requests(
     requests: DataFrame, role_limits: DataFrame, history: DataFrame
 ) -> DataFrame:
     """History rows for every lookup, newest years first; without a city, those of all cities."""
-    return _answer_by_city(_accepted(requests, role_limits, DATA), history, newest_first(), DATA)
+    accepted = _accepted(requests, role_limits, DATA)
+    return _answer_by_city(accepted, history, newest_first(), DATA.max_limit)
 
 
 def answer_stats_requests(
     requests: DataFrame, role_limits: DataFrame, history: DataFrame
 ) -> DataFrame:
-    """City summaries for every statistics call, in city order."""
+    """City summaries for every statistics call, in city order, up to the caller's role cap."""
     accepted = _accepted(requests, role_limits, STATS)
-    return _answer_by_city(accepted, city_summaries(history), ascending(*CITY), STATS)
+    most = max(role_limits.agg(F.max("max_results")).first()[0] or 0, DEFAULT_ROLE_CAP)
+    return _answer_by_city(accepted, city_summaries(history), ascending(*CITY), most)
 
 
 def answer_search_requests(
@@ -84,34 +88,33 @@ def answer_search_requests(
 
 def _refusal() -> Column:
     path, limit = F.col("endpoint"), F.col("row_limit")
-    max_limit = F.coalesce(*(F.when(path == e.path, e.max_limit) for e in (DATA, SEARCH, STATS)))
+    max_limit = F.coalesce(*(F.when(path == e.path, e.max_limit) for e in (DATA, SEARCH)))
     text_length = F.coalesce(F.length("search_text"), F.lit(0))
     return (
-        F.when(max_limit.isNull(), "unknown_endpoint")
-        .when(~limit.between(1, max_limit), "limit_out_of_range")
+        F.when(max_limit.isNull() & ~path.eqNullSafe(STATS.path), "unknown_endpoint")
+        .when(max_limit.isNotNull() & ~limit.between(1, max_limit), "limit_out_of_range")
         .when((path == SEARCH.path) & (text_length < MIN_SEARCH_LENGTH), "search_text_too_short")
     )
 
 
 def _accepted(requests: DataFrame, role_limits: DataFrame, endpoint: Endpoint) -> DataFrame:
     """The endpoint's valid requests, with the number of rows each is ``allowed``."""
-    allowed = F.least(
-        F.coalesce("row_limit", F.lit(endpoint.default_limit)),
-        F.coalesce("max_results", F.lit(DEFAULT_ROLE_CAP)),
-    )
+    allowed = F.coalesce("max_results", F.lit(DEFAULT_ROLE_CAP))
+    if endpoint.max_limit:
+        allowed = F.least(allowed, F.coalesce("row_limit", F.lit(endpoint.default_limit)))
     valid = requests.where((F.col("endpoint") == endpoint.path) & _refusal().isNull())
     return valid.join(role_limits, "client_role", "left").withColumn("allowed", allowed)
 
 
 def _answer_by_city(
-    accepted: DataFrame, rows: DataFrame, order: list[Column], endpoint: Endpoint
+    accepted: DataFrame, rows: DataFrame, order: list[Column], most: int
 ) -> DataFrame:
     """The question is a city name; the null question asks for all cities."""
     accepted = accepted.withColumn("question", empty_as_null(F.col("city")))
     named = rows.dropna(subset="city").withColumn("question", F.col("city"))
     asked_for = lookup(named, accepted.select("question").distinct(), ["question"], "left_semi")
-    answers = top_per_group(asked_for, ["question"], order, endpoint.max_limit).unionByName(
-        top_rows(rows, order, endpoint.max_limit), allowMissingColumns=True
+    answers = top_per_group(asked_for, ["question"], order, most).unionByName(
+        top_rows(rows, order, most), allowMissingColumns=True
     )
     return _deliver(accepted, answers)
 

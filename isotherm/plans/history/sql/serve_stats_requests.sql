@@ -4,5 +4,5 @@ SELECT request_id,
     stats.* EXCLUDE (total_records)
 FROM capped_requests AS request
 JOIN city_stats AS stats ON coalesce(request.city, '') = '' OR request.city = stats.city
-WHERE endpoint = '/stats' AND coalesce(row_limit, 1000) BETWEEN 1 AND 1000
-QUALIFY row_no <= least(coalesce(row_limit, 1000), cap)
+WHERE endpoint = '/stats'
+QUALIFY row_no <= cap
