@@ -70,6 +70,7 @@ def run_batch(
     responses_path: str | None = None,
     places_path: str | None = None,
     with_current: bool = True,
+    multi_line: bool = False,
 ) -> BatchResult:
     """Write ``history``, ``snapshot`` and ``reports/<name>`` below ``output_dir``.
 
@@ -81,7 +82,7 @@ def run_batch(
         raise ValueError("the current-weather part needs the forecast responses and the places")
 
     history_path, snapshot_path = f"{output_dir}/history", f"{output_dir}/snapshot"
-    history = load_history(read_readings(spark, readings_path), history_path).history
+    history = load_history(read_readings(spark, readings_path, multi_line), history_path).history
     result = BatchResult([Delivery("history_etl", "history", history.count(), history_path)])
     result.deliveries += _deliver(history, HISTORY_REPORTS, "history", output_dir)
     if not with_current:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.schemas import RAW_READINGS
-from isotherm.session import tune
+from isotherm.schemas import RAW_READINGS, TEXT, schema_of
 from isotherm.sources.landed import read_landed
 
 _OPTIONAL_COLUMNS = {"average_temperature_uncertainty"}
+_MALFORMED = "_malformed_row"
 
 
 def read_readings(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
@@ -25,15 +25,22 @@ def read_readings_csv(spark: SparkSession, path: str, multi_line: bool = False)
     Headers are matched without regard to case or underscores, so ``AverageTemperature`` is
     ``average_temperature``. Further columns pass through. Set ``multi_line`` only if quoted
     cells may hold line breaks: such files cannot be split between tasks.
+
+    In a row with too few or too many cells no value can be trusted to be in its column. Such a row
+    gets no temperature, and so counts as invalid.
     """
-    rows = tune(spark).read.csv(
-        path, header=True, escape='"', multiLine=multi_line, enforceSchema=False
-    )
+    options = {"header": True, "escape": '"', "multiLine": multi_line, "enforceSchema": False}
+    schema = schema_of(spark.read.options(**options).csv(path).schema, **{_MALFORMED: TEXT})
+    # Spark counts a row's cells only if it reads them all.
+    checking = {"columnNameOfCorruptRecord": _MALFORMED, "columnPruning": False}
+    rows = spark.read.options(**options, **checking).csv(path, schema)
     known = {_folded(name): name for name in RAW_READINGS.names}
     rows = rows.toDF(*(known.get(_folded(header), header) for header in rows.columns))
     absent = set(RAW_READINGS.names) - set(rows.columns)
     if absent - _OPTIONAL_COLUMNS:
         raise ValueError(f"{path} lacks the columns {sorted(absent - _OPTIONAL_COLUMNS)}")
+    trusted = F.when(F.col(_MALFORMED).isNull(), F.col("average_temperature"))
+    rows = rows.withColumn("average_temperature", trusted).drop(_MALFORMED)
     return rows.select("*", *(F.lit(None).cast("string").alias(name) for name in absent))
 
 

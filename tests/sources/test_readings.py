@@ -24,3 +24,16 @@ def test_csv_without_a_needed_column_is_refused(spark, tmp_path):
     file.write_text("dt,city,country,latitude,longitude\n")
     with pytest.raises(ValueError, match="average_temperature"):
         read_readings(spark, str(file))
+
+
+@pytest.mark.parametrize("multi_line, valid", [(False, ["Whole"]), (True, ["Two\nLines", "Whole"])])
+def test_a_row_with_the_wrong_number_of_cells_is_no_valid_reading(spark, tmp_path, multi_line, valid):
+    file = tmp_path / "readings.csv"
+    file.write_text(
+        "dt,AverageTemperature,City,Country,Latitude,Longitude\n"
+        '2000-01-01,1,"Two\nLines",Aland,1N,1E\n'
+        "2000-01-01,2,One,Too,Many,1N,1E\n"
+        "2000-01-01,3,Whole,Aland,1N,1E\n"
+    )
+    readings = read_readings(spark, str(file), multi_line).dropna(subset="average_temperature")
+    assert [row.city for row in readings.select("city").collect()] == valid
