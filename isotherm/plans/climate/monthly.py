@@ -89,6 +89,34 @@ def monthly_anomalies(monthly: DataFrame, threshold: float = stats.ANOMALY_THRES
     )
 
 
+def temperature_records(monthly: DataFrame) -> DataFrame:
+    """Per country and year, the months that beat all earlier ones of their place and calendar month.
+
+    In a stable climate the n-th value is the highest so far once in n times, which gives
+    ``expected_records``.
+    """
+    earlier = each_place().orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    months, slot, value = F.col("months"), F.col("slot"), F.col("temperature")
+    noise = 10.0**-stats.STABLE_DIGITS
+
+    def so_far(aggregate: Callable[[Column], Column]) -> Column:
+        return per_month(lambda i: aggregate(months[i]).over(earlier))
+
+    before = {"seen": so_far(F.count), "highest": so_far(F.max), "lowest": so_far(F.min)}
+    return (
+        monthly.withColumns(before)
+        .select("*", F.posexplode(months).alias("slot", "temperature"))
+        .where(value.isNotNull() & (F.col("seen")[slot] > 0))
+        .groupBy("country", "year")
+        .agg(
+            F.count("*").alias("tested_months"),
+            F.count_if(value > F.col("highest")[slot] + noise).alias("record_highs"),
+            F.count_if(value < F.col("lowest")[slot] - noise).alias("record_lows"),
+            F.sum(1 / (F.col("seen")[slot] + 1)).alias("expected_records"),
+        )
+    )
+
+
 def coverage_gaps(monthly: DataFrame) -> DataFrame:
     """The runs of months without a valid reading between two covered months of a place."""
     first_month = F.col("year") * MONTHS_PER_YEAR

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isotherm.plans.climate import infill, monthly, patterns, zones
+from isotherm.plans.climate import infill, monthly, neighbours, patterns, zones
 from isotherm.plans.history.queries import yearly_history, yearly_means
 from isotherm.sources.landed import read_table
 
@@ -60,5 +60,20 @@ def baseline_clipped(spark: SparkSession, tables_dir: str) -> DataFrame:
     return patterns.clipped_baselines(yearly_means(spark, tables_dir))
 
 
+def warming_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cities' yearly departures, interpolated onto a world grid."""
+    return neighbours.warming_map(yearly_history(spark, tables_dir))
+
+
+def series_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The year in which each place's record most likely jumps against its neighbours."""
+    return neighbours.series_breaks(yearly_means(spark, tables_dir))
+
+
+def temperature_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each country's record warm and cold months per year, against those of a stable climate."""
+    return monthly.temperature_records(_monthly_means(spark, tables_dir))
+
+
 def _monthly_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly.monthly_means(read_table(spark, tables_dir, "city_temperatures"))
