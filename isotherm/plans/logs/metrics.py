@@ -42,10 +42,21 @@ def label_values(lines: DataFrame, user_service: str = QUERY_SERVICE) -> DataFra
 
 
 def counts_per_window(
-    lines: DataFrame, labels: Sequence[str] = (), seconds: int = WINDOW, service: str | None = None
+    lines: DataFrame,
+    labels: Sequence[str] = (),
+    seconds: int = WINDOW,
+    service: str | None = None,
+    matching: str | None = None,
 ) -> DataFrame:
-    """The number of entries in each clock window, by any of their fields."""
-    rows = entries(lines, *labels, service=service)
+    """The number of entries in each clock window, by any of their fields.
+
+    With ``matching``, only entries count whose message holds that regular expression.
+    """
+    if matching is None:
+        rows = entries(lines, *labels, service=service)
+    else:
+        rows = entries(lines, *labels, "message", service=service)
+        rows = rows.where(F.col("message").rlike(matching))
     return rows.groupBy(*labels, _window(seconds)).agg(_entry_count())
 
 
@@ -59,12 +70,12 @@ def series_count(lines: DataFrame, service: str = QUERY_SERVICE) -> DataFrame:
     )
 
 
-def sliding_rate(lines: DataFrame, minutes: int = 5) -> DataFrame:
+def sliding_rate(lines: DataFrame, minutes: int = 5, matching: str | None = None) -> DataFrame:
     """Volume and rate per service and level over a window that moves every minute.
 
     Entries are counted per minute first; only those counts are copied into the windows.
     """
-    per_minute = counts_per_window(lines, ["service", "level"], MINUTE)
+    per_minute = counts_per_window(lines, ["service", "level"], MINUTE, matching=matching)
     start = shifted(F.col("window_start"), -F.col("minutes_back") * MINUTE).alias("window_start")
     count = F.col("entry_count")
     return (

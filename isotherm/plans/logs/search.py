@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.functions.clock import HOUR
+from isotherm.functions.clock import HOUR, MINUTE, window_start
 from isotherm.operators.ranking import ascending, numbered
 from isotherm.plans.logs.entries import (
     QUERY_SERVICE,
@@ -121,27 +121,39 @@ def recent_errors(
 def traces(lines: DataFrame) -> DataFrame:
     """One row for each traced call, with its messages in order.
 
-    A row holds all messages of its trace. For an id that is reused so often that they would not
-    fit in one, ``trace_lines`` gives the same order as separate rows.
+    Each minute of a trace is ordered on its own, so a much reused id is sorted by many tasks, and
+    only the finished pieces are joined. For an id whose messages would not fit in one row,
+    ``trace_lines`` gives the same order as separate rows.
     """
 
     def in_order(name: str) -> Column:
         return F.when(F.col(name).isNotNull(), F.struct(*_IN_TIME_ORDER, name))
 
+    # How each figure is aggregated, from the entries and then again from the minutes.
+    figures = {
+        "started_at": (F.min, F.col("event_time")),
+        "ended_at": (F.max, F.col("event_time")),
+        "entry_count": (F.sum, F.lit(1)),
+        "path": (F.min, in_order("path")),
+        "user_name": (F.min, in_order("user_name")),
+        "status_code": (F.max, in_order("status_code")),
+        "has_error": (F.bool_or, F.col("is_error")),
+    }
+    pieces = F.sort_array(F.collect_list(F.struct("minute", "messages")))["messages"]
     return (
         entries(lines, "trace_id", "path", "user_name", "status_code", "is_error", "message")
         .dropna(subset="trace_id")
-        .groupBy("trace_id")
+        .groupBy("trace_id", window_start(F.col("event_time"), MINUTE).alias("minute"))
         .agg(
-            F.min("event_time").alias("started_at"),
-            F.max("event_time").alias("ended_at"),
-            F.count("*").alias("entry_count"),
-            F.min(in_order("path"))["path"].alias("path"),
-            F.min(in_order("user_name"))["user_name"].alias("user_name"),
-            F.max(in_order("status_code"))["status_code"].alias("status_code"),
-            F.bool_or("is_error").alias("has_error"),
+            *(combine(value).alias(name) for name, (combine, value) in figures.items()),
             F.sort_array(F.collect_list(in_order("message")))["message"].alias("messages"),
         )
+        .groupBy("trace_id")
+        .agg(
+            *(combine(name).alias(name) for name, (combine, _) in figures.items()),
+            F.flatten(pieces).alias("messages"),
+        )
+        .withColumns({name: F.col(name)[name] for name in ("path", "user_name", "status_code")})
     )
 
 
