@@ -30,6 +30,11 @@ def add_command(commands, name: str, function: Callable) -> ArgumentParser:
     return commands.add_parser(name, help=description.splitlines()[0], description=description)
 
 
+def add_multi_line(parser: ArgumentParser) -> None:
+    hint = "quoted CSV cells may hold line breaks; each file is then read by a single task"
+    parser.add_argument("--multi-line", action="store_true", help=hint)
+
+
 def add_options(parser: ArgumentParser, function: Callable) -> None:
     """One option for each plain parameter of ``function``, with the same default."""
     for parameter in _plain_parameters(function):

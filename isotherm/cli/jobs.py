@@ -6,15 +6,18 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from isotherm.cli.arguments import add_command, instant
+from isotherm.cli.arguments import add_command, add_multi_line, instant
 from isotherm.cli.questions import print_rows
 from isotherm.plans.batch.run import run_batch
 from isotherm.plans.history import requests
 from isotherm.plans.history.revisions import RevisableHistory
 from isotherm.plans.history.store import read_history
 from isotherm.plans.logs.store import RETENTION_HOURS, LogStore
+from isotherm.plans.polls.store import compact_and_report, poll_history
 from isotherm.sources.landed import read_landed, read_table
 from isotherm.sources.readings import read_readings
+from isotherm.streaming.runtime import StreamSettings
+from isotherm.streaming.shipping import ship_logs
 
 PARTLY_FAILED = 1
 _READINGS_HELP = "monthly readings: CSV with a header line, or a path that ends in .parquet"
@@ -27,12 +30,14 @@ def add_commands(commands) -> None:
     batch.add_argument("--places", help="the watched places")
     batch.add_argument("--no-current", action="store_true", help="leave out the current weather")
     batch.add_argument("--output", required=True, help="folder for history, snapshot and reports")
+    add_multi_line(batch)
     batch.set_defaults(run=_batch)
 
     revise = add_command(commands, "revise", _revise)
     revise.add_argument("--start-from", metavar="READINGS", help=_READINGS_HELP)
     revise.add_argument("--revisions", help="a delivery of corrected and late readings")
     revise.add_argument("--output", required=True, help="folder for the readings and the history")
+    add_multi_line(revise)
     revise.set_defaults(run=_revise)
 
     serve = add_command(commands, "serve", _serve)
@@ -47,12 +52,22 @@ def add_commands(commands) -> None:
     retention.add_argument("--as-of", type=instant, help="by default the newest entry's time")
     retention.set_defaults(run=_retention)
 
+    compact = add_command(commands, "compact", _compact)
+    compact.add_argument("--store", required=True, help="the poll history")
+    compact.set_defaults(run=_compact)
+
+    ship = add_command(commands, "ship", _ship)
+    ship.add_argument("--log-files", required=True, help="folder or pattern of the files to follow")
+    ship.add_argument("--pattern", required=True, help="count the messages that match this")
+    ship.add_argument("--output", required=True, help="folder for the log store and the counts")
+    ship.add_argument("--checkpoints", required=True, help="shared folder for the progress")
+    ship.set_defaults(run=_ship)
+
 
 def _batch(spark: SparkSession, args: Namespace) -> int:
     """Rebuild the history, the current-weather snapshot and their reports."""
-    result = run_batch(
-        spark, args.readings, args.output, args.responses, args.places, not args.no_current
-    )
+    paths = args.readings, args.output, args.responses, args.places
+    result = run_batch(spark, *paths, not args.no_current, args.multi_line)
     print_rows(result.summary(spark))
     return PARTLY_FAILED if result.current_failure else 0
 
@@ -63,7 +78,7 @@ def _revise(spark: SparkSession, args: Namespace) -> None:
         raise ValueError("give --start-from, --revisions or both")
     store = RevisableHistory(spark, f"{args.output}/readings", f"{args.output}/history")
     if args.start_from:
-        store.load(read_readings(spark, args.start_from))
+        store.load(read_readings(spark, args.start_from, args.multi_line))
     if args.revisions:
         store.merge(read_landed(spark, args.revisions, "temperature_revisions"))
 
@@ -84,5 +99,15 @@ def _serve(spark: SparkSession, args: Namespace) -> None:
 
 
 def _retention(spark: SparkSession, args: Namespace) -> None:
-    """Remove the expired entries from the log store, and report them by day and service."""
+    """Expire old log entries, and report which were removed and which are only hidden."""
     print_rows(LogStore(spark, args.store).enforce_retention(args.hours, args.as_of).report)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of the poll history's closed days, while no stream writes to it."""
+    print_rows(compact_and_report(poll_history(spark, args.store)))
+
+
+def _ship(spark: SparkSession, args: Namespace) -> None:
+    """Store the new lines of growing log files, expire old ones and count matching messages."""
+    ship_logs(spark, args.log_files, StreamSettings(args.output, args.checkpoints), args.pattern)

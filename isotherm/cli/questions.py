@@ -6,10 +6,11 @@ from argparse import Namespace
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.cli.arguments import add_command, add_options, chosen_options, instant
+from isotherm.operators.ranking import numbered
 from isotherm.plans.current import serving as current
 from isotherm.plans.current.snapshot import read_snapshot
 from isotherm.plans.history import requests, trends
@@ -102,7 +103,7 @@ def add_commands(commands) -> None:
             if subject == "logs":
                 command.add_argument("--start", type=instant, help="read no earlier entry")
                 command.add_argument("--end", type=instant, help="read no later entry")
-            command.add_argument("--role", help="cut a ranked answer to the rows this role may get")
+            command.add_argument("--role", help="cut the answer to the rows this role may get")
             command.set_defaults(run=_ask, read=store.read)
 
     parser = commands.add_parser("compute", help="Compute a result from the landed tables.")
@@ -113,12 +114,16 @@ def add_commands(commands) -> None:
 
 def print_rows(rows: DataFrame) -> None:
     """Print a JSON line for each row, fetching one partition at a time."""
-    order = [name for name in _ORDERING_COLUMNS if name in rows.columns] + rows.columns
     as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false", "timeZone": "UTC"})
-    for (line,) in rows.orderBy(*order).select(as_json).toLocalIterator():
+    for (line,) in rows.orderBy(*_order(rows)).select(as_json).toLocalIterator():
         print(line)
 
 
+def _order(rows: DataFrame) -> list[Column]:
+    leading = [name for name in _ORDERING_COLUMNS if name in rows.columns]
+    return [F.col(name) for name in dict.fromkeys(leading + rows.columns)]
+
+
 def _add_question(commands, name: str, question: Callable[..., DataFrame]):
     command = add_command(commands, name, question)
     add_options(command, question)
@@ -129,8 +134,10 @@ def _add_question(commands, name: str, question: Callable[..., DataFrame]):
 
 def _ask(spark: SparkSession, args: Namespace) -> None:
     answer = args.question(args.read(spark, args), **chosen_options(args, args.question))
-    if args.role and "row_no" in answer.columns:
-        answer = requests.capped(answer, args.role, default_role_limits(spark))
+    if args.role:
+        ranked = answer if "row_no" in answer.columns else numbered(answer, _order(answer))
+        allowed = requests.capped(ranked, args.role, default_role_limits(spark))
+        answer = allowed.select(*answer.columns)
     _deliver(answer, args)
 
 

@@ -13,7 +13,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from isotherm.cli.arguments import add_command
+from isotherm.cli.arguments import add_command, add_multi_line
 from isotherm.operators.nearest import SiteIndex
 from isotherm.plans.history.yearly import yearly_means
 from isotherm.plans.polls.scoring import baseline_index
@@ -22,7 +22,7 @@ from isotherm.sources.defaults import default_places
 from isotherm.sources.forecast_service import HttpForecastService
 from isotherm.sources.landed import read_table, stream_table, table_path
 from isotherm.sources.readings import read_readings
-from isotherm.streaming import episodes, forecasts, logs, messages, pairing, polls, silence
+from isotherm.streaming import episodes, forecasts, logs, messages, outlook, pairing, polls, silence
 from isotherm.streaming.runtime import StreamSettings, run_until_stopped
 
 API_KEY_VARIABLE = "FORECAST_API_KEY"
@@ -32,20 +32,20 @@ API_KEY_VARIABLE = "FORECAST_API_KEY"
 JOBS: dict[str, tuple[Callable[..., StreamingQuery], list[str]]] = {
     "forecast-fetch": (forecasts.start_forecast_fetch, ["places", "service"]),
     "poll-source": (forecasts.start_poll_source, ["forecast_responses", "places"]),
+    "outlook": (outlook.start_forecast_outlook, ["forecast_responses", "places"]),
     "poll-etl": (messages.start_poll_etl, ["messages", "cities"]),
     "message-parse": (messages.start_message_parse, ["messages"]),
     "round-counts": (messages.start_round_counts, ["messages", "cities"]),
-    "poll-dedupe": (polls.start_poll_dedupe, ["weather_polls"]),
-    "current-upsert": (polls.start_current_upsert, ["weather_polls"]),
-    "hourly-weather": (polls.start_hourly_weather, ["weather_polls"]),
-    "anomaly-episodes": (episodes.start_anomaly_episodes, ["weather_polls", "cities"]),
+    "poll-dedupe": (polls.start_poll_dedupe, ["polls"]),
+    "current-upsert": (polls.start_current_upsert, ["polls"]),
+    "hourly-weather": (polls.start_hourly_weather, ["polls"]),
+    "anomaly-episodes": (episodes.start_anomaly_episodes, ["polls", "cities"]),
     "log-landing": (logs.start_log_landing, ["session", "log_files"]),
     "log-ingest": (logs.start_log_ingest, ["service_logs"]),
     "log-levels": (logs.start_log_levels, ["service_logs"]),
     "log-alerts": (logs.start_log_alerts, ["service_logs"]),
     "silence-alert": (silence.start_silence_alert, ["service_logs"]),
-    "call-tracking": (pairing.start_call_tracking, ["service_logs"]),
-    "request-pairing": (pairing.start_request_pairing, ["session"]),
+    "request-pairing": (pairing.start_request_pairing, ["service_logs"]),
 }
 
 
@@ -57,11 +57,10 @@ def add_commands(commands) -> None:
     stream.add_argument("--checkpoints", required=True, help="shared folder for their progress")
     stream.add_argument("--drain", action="store_true", help="stop when all input is worked off")
     stream.add_argument("--interval", type=float, help="seconds between micro-batches")
-    stream.add_argument("--lateness", help="forget state older than this, such as '3 days'")
-    stream.add_argument("--state-partitions", type=int)
     stream.add_argument("--readings", help="CSV or Parquet for the baselines, if not landed")
     stream.add_argument("--log-files", help="folder or pattern of the files to land")
     stream.add_argument("--url", help=f"the forecast service; its key is in ${API_KEY_VARIABLE}")
+    add_multi_line(stream)
     stream.set_defaults(run=_stream)
 
 
@@ -95,9 +94,7 @@ def _stop_on_signal() -> Iterator[threading.Event]:
 
 
 def _started(spark: SparkSession, args: Namespace) -> Iterator[StreamingQuery]:
-    settings = StreamSettings(
-        args.output, args.checkpoints, args.drain, args.lateness, args.state_partitions
-    )
+    settings = StreamSettings(args.output, args.checkpoints, args.drain)
     tables_dir = args.tables_dir or args.output
     interval = {} if args.interval is None else {"interval_seconds": args.interval}
 
@@ -111,17 +108,23 @@ def _started(spark: SparkSession, args: Namespace) -> Iterator[StreamingQuery]:
             return forecasts.poll_records_as_messages(spark, settings)
         return stream_table(spark, tables_dir, "poll_messages")
 
+    def feed() -> DataFrame:
+        if "poll-source" in args.jobs:
+            return forecasts.poll_records_as_polls(spark, settings)
+        return stream_table(spark, tables_dir, "weather_polls")
+
     @cache
     def cities() -> SiteIndex:
         path = args.readings or table_path(tables_dir, "city_temperatures")
-        return baseline_index(yearly_means(read_readings(spark, path)))
+        return baseline_index(yearly_means(read_readings(spark, path, args.multi_line)))
 
     def service() -> HttpForecastService:
         return HttpForecastService(_given(args.url, "--url"), os.environ.get(API_KEY_VARIABLE, ""))
 
     makers = {
         "session": lambda: spark,
-        "places": places,
+        "places": lambda: places,
+        "polls": feed,
         "messages": queue,
         "cities": cities,
         "service": service,

@@ -6,84 +6,29 @@ import itertools
 from collections.abc import Sequence
 from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.functions.stats import (
-    ANOMALY_THRESHOLD,
-    LEAST_DEVIATION,
-    SCORE_NOISE,
-    deviation,
-    is_anomaly,
-    zscore,
-)
+from isotherm.functions.stats import ANOMALY_THRESHOLD, deviation, is_anomaly, zscore
 from isotherm.operators.joins import lookup
-from isotherm.session import ship_with_tasks
 from isotherm.sources.scratch import materialize
 
-ship_with_tasks(__name__)
-
-# Four megabytes of doubles.
-SMALL_GROUP_ROWS = 500_000
-
-_OUTCOME = "passes int, kept long, mean double, stddev double"
-
 
 def sigma_clip(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    threshold: float = ANOMALY_THRESHOLD,
-    small_group_rows: int = SMALL_GROUP_ROWS,
+    rows: DataFrame, keys: Sequence[str], value: str, threshold: float = ANOMALY_THRESHOLD
 ) -> DataFrame:
     """Per group: ``passes``, the rows ``kept`` and ``removed``, and ``mean`` and ``stddev``.
 
     A pass removes all values more than ``threshold`` sample deviations from the mean of those
-    still kept. Groups counted at ``small_group_rows`` or fewer are clipped in memory in one
-    step. Larger ones stay distributed and take one aggregation for each pass.
+    still kept. It is one aggregation over the unsettled groups, so a group may have any size.
     """
     values = materialize(rows.select(*keys, F.col(value).alias("value")).dropna(subset="value"))
     sizes = values.groupBy(*keys).agg(F.count("*").alias("size"))
-    large = materialize(sizes.where(F.col("size") > small_group_rows))
-    if large.isEmpty():
-        clipped = _clip_in_memory(values, keys, threshold)
-    else:
-        in_memory = _clip_in_memory(lookup(values, large, keys, "left_anti"), keys, threshold)
-        large_values = materialize(lookup(values, large, keys, "left_semi"))
-        in_passes = _clip_in_passes(large_values, keys, threshold)
-        clipped = in_memory.unionByName(lookup(in_passes, large, keys))
+    clipped = lookup(_clip_in_passes(values, keys, threshold), sizes, keys)
     removed = (F.col("size") - F.col("kept")).alias("removed")
     return clipped.select(*keys, "passes", "kept", removed, "mean", "stddev")
 
 
-def _clip_in_memory(values: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
-    @F.pandas_udf(_OUTCOME)
-    def clip(groups: pd.Series) -> pd.DataFrame:
-        outcomes = [_clip_array(group, threshold) for group in groups]
-        return pd.DataFrame(outcomes, columns=["passes", "kept", "mean", "stddev"])
-
-    groups = values.groupBy(*keys).agg(
-        F.count("*").alias("size"), F.collect_list("value").alias("values")
-    )
-    return groups.withColumn("outcome", clip("values")).select(*keys, "size", "outcome.*")
-
-
-def _clip_array(kept: np.ndarray, threshold: float) -> tuple[int, int, float, float | None]:
-    for passes in itertools.count():
-        mean = kept.mean()
-        if len(kept) == 1:
-            return passes, 1, mean, None
-        stddev = kept.std(ddof=1)
-        if stddev < LEAST_DEVIATION:
-            return passes, len(kept), mean, 0.0
-        outliers = np.abs((kept - mean) / stddev) > threshold + SCORE_NOISE
-        if not outliers.any():
-            return passes, len(kept), mean, stddev
-        kept = kept[~outliers]
-
-
 def _clip_in_passes(values: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
     """What a group keeps is always one interval of its values, so a pass stores only its ends."""
 

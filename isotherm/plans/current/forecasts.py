@@ -12,7 +12,7 @@ from isotherm.functions.geo import coordinate_name
 from isotherm.functions.parsing import finite, from_epoch_millis
 from isotherm.functions.weather import kelvin_to_celsius, wind_direction, wind_speed
 from isotherm.operators.json_object import with_json_object
-from isotherm.schemas import FORECAST_BODY, INSTANT, LONG, NUMBER, TEXT, part_of, schema_of
+from isotherm.schemas import FORECAST_BODY, INSTANT, INT, LONG, NUMBER, TEXT, part_of, schema_of
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +42,15 @@ _MEASURES = {
     "humidity": "rh-surface",
 }
 
+FORECAST_STEP = schema_of(
+    response_id=LONG,
+    place_id=LONG,
+    fetched_at=INSTANT,
+    position=INT,
+    forecast_time=INSTANT,
+    **dict.fromkeys(_MEASURES, NUMBER),
+)
+
 
 def located_places(places: DataFrame) -> DataFrame:
     """The watched places that have both coordinates."""
@@ -109,6 +118,21 @@ def current_conditions(steps: DataFrame) -> DataFrame:
     return usable(steps).withColumns(derived).select(*CONDITIONS.names)
 
 
+def all_steps(responses: DataFrame, places: DataFrame) -> DataFrame:
+    """Every step of every usable response that has a time, with all its measures."""
+    lists = F.col("lists")
+    read = with_json_object(responses, "lists", _good_body(), FORECAST_BODY)
+    timed = read.where(from_epoch_millis(F.get(lists["ts"], 0)).isNotNull())
+    measures = {name: F.get(lists[field], "position") for name, field in _MEASURES.items()}
+    return (
+        timed.join(located_places(places), "place_id", "left_semi")
+        .select("*", F.posexplode(lists["ts"]).alias("position", "millis"))
+        .withColumns({"forecast_time": from_epoch_millis(F.col("millis")), **measures})
+        .dropna(subset="forecast_time")
+        .select(*FORECAST_STEP.names)
+    )
+
+
 def temperature_forecasts(responses: DataFrame, places: DataFrame) -> DataFrame:
     """Every step of every usable response that has a time and a temperature, in Celsius."""
     lists, needed = F.col("lists"), part_of(FORECAST_BODY, ["ts", "temp-surface"])

@@ -1,6 +1,6 @@
 -- Every response with its place, its lists of numbers and the reason, if any, to skip it.
 SELECT response_id, place_id, fetched_at, http_status, place_name,
-    lat AS latitude, lon AS longitude,
+    lat AS latitude, lon AS longitude, lists,
     lists[1] AS millis, lists[2] AS kelvins, lists[3][1] AS wind_u, lists[4][1] AS wind_v,
     lists[5][1] AS pressure, lists[6][1] AS humidity,
     epoch_ms(millis[1]::BIGINT) AS forecast_time,

@@ -7,10 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isotherm.operators.joins import lookup
 from isotherm.operators.ranking import first_per_group
-from isotherm.plans.history.readings import PLACE, typed_readings
+from isotherm.plans.history.readings import CITY, PLACE, typed_readings
 from isotherm.plans.history.store import history_table, read_history
-from isotherm.plans.history.yearly import full_years, score_years, yearly_means
+from isotherm.plans.history.yearly import full_years, reading_tallies, score_years
 from isotherm.schemas import DAY, INSTANT, LONG, NUMBER, TEXT, schema_of
 from isotherm.sources.scratch import materialize
 from isotherm.sources.table import ParquetTable
@@ -47,13 +48,15 @@ class RevisableHistory:
             "revision_id": F.lit(None).cast(LONG),
         }
         self._readings.replace(typed_readings(raw).withColumns(unrevised))
-        self._history.replace(score_years(yearly_means(raw)))
+        years = self._readings.read().groupBy(*PLACE, F.year("reading_date").alias("year"))
+        tallies = years.agg(*(total.alias(name) for name, total in reading_tallies().items()))
+        self._history.replace(score_years(full_years(tallies)))
 
     def merge(self, raw_revisions: DataFrame) -> None:
         """Upsert a delivery of revisions and rewrite the history of the countries it touches.
 
-        Those countries are derived anew from their readings, so after a stop at any point it is
-        enough to merge the same delivery again.
+        The touched cities are derived anew from their readings, and the other rows of their
+        countries are copied. After a stop at any point it is enough to merge the delivery again.
         """
         if not self._readings.exists():
             raise FileNotFoundError(f"no readings at {self._readings.path}; load them first")
@@ -61,12 +64,14 @@ class RevisableHistory:
         revisions = materialize(dated.select(*STORED_READINGS.names))
         self._readings.append_new(revisions, ["revision_id"])
 
-        touched = self._readings.read().where(self._readings.partitions_of(revisions))
-        yearly = materialize(_revised_yearly_means(touched))
+        cities = revisions.select(*CITY).distinct()
+        nearby = self._readings.read().where(self._readings.partitions_of(cities))
+        yearly = _revised_yearly_means(lookup(nearby, cities, CITY, "left_semi"))
+        others = lookup(self._history.rows_beside(cities), cities, CITY, "left_anti")
+        refreshed = materialize(score_years(yearly).unionByName(others.dropna(subset="year")))
         # Spark replaces only partitions that receive a row, so an emptied one gets a blank row.
-        emptied = revisions.select("country").subtract(yearly.select("country").distinct())
-        refreshed = score_years(yearly).unionByName(emptied, allowMissingColumns=True)
-        self._history.replace_partitions(refreshed)
+        emptied = cities.select("country").subtract(refreshed.select("country").distinct())
+        self._history.rewrite(refreshed.unionByName(emptied, allowMissingColumns=True))
 
     def history(self) -> DataFrame:
         return read_history(self._history.spark, self._history.path)

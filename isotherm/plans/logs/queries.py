@@ -18,7 +18,8 @@ def log_retention(spark: SparkSession, tables_dir: str, hours: int = RETENTION_H
     scratch = Scratch(spark, "logs")
     store = LogStore(spark, scratch.path("entries"))
     store.load(_lines(spark, tables_dir))
-    return store.enforce_retention(hours, discard=scratch.discard).report
+    report = store.enforce_retention(hours, discard=scratch.discard).report
+    return report.drop("removed_entries", "hidden_entries")
 
 
 def log_field_search(

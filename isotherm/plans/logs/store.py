@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.functions.clock import HOUR, MICROS, utc_date
+from isotherm.operators.joins import lookup
 from isotherm.plans.logs.entries import entries
 from isotherm.schemas import DAY, INSTANT, LONG, TEXT, schema_of
 from isotherm.sources import files
@@ -34,12 +35,23 @@ STORED_ENTRY = schema_of(
     source_file=TEXT,
     raw_line=TEXT,
 )
-RETENTION_REPORT = schema_of(log_date=DAY, service=TEXT, kept_entries=LONG, expired_entries=LONG)
+RETENTION_REPORT = schema_of(
+    log_date=DAY,
+    service=TEXT,
+    kept_entries=LONG,
+    expired_entries=LONG,
+    removed_entries=LONG,
+    hidden_entries=LONG,
+)
 _PARTITION = ("log_date", "service")
 
 
 class Retention(NamedTuple):
-    """The counts per day and service, and the folders that hold nothing but expired entries."""
+    """The counts per day and service, and the folders that hold nothing but expired entries.
+
+    ``expired_entries`` could be read until this run. ``removed_entries`` are those whose space it
+    has freed, and ``hidden_entries`` those that have expired, now or earlier, but are still on disk.
+    """
 
     report: DataFrame
     expired_folders: list[str]
@@ -76,9 +88,12 @@ class LogStore:
 
     def add(self, new_entries: DataFrame) -> None:
         """Append those of the distinct ``new_entries`` that are not stored yet."""
-        self._table.recover()
         self._table.append_new(new_entries, ["entry_id"])
 
+    def compact(self) -> None:
+        """Merge the small files that appending leaves behind."""
+        self._table.compact()
+
     def enforce_retention(
         self,
         hours: int = RETENTION_HOURS,
@@ -106,32 +121,38 @@ class LogStore:
         expired = materialize(_counts(before.where(is_due & is_expired), "expired_entries"))
         files.touch(self._spark, f"{self._cutoffs}/{cutoff_micros}")
 
-        due = self._table.read_with_folders().where(is_due)
+        folder = F.regexp_replace("file", "/[^/]*$", "").alias("folder")
+        due = self._table.read_with_files().where(is_due)
         folders = materialize(
-            due.groupBy(*_PARTITION, "folder").agg(
-                F.bool_and(is_expired).alias("all_expired"),
-                F.bool_or(is_expired).alias("any_expired"),
+            due.groupBy(*_PARTITION, folder).agg(
+                F.bool_and(is_expired).alias("is_spent"), F.count_if(is_expired).alias("on_disk")
             )
         )
-        mixed = folders.where(F.col("any_expired") & ~F.col("all_expired"))
+        mixed = folders.where("on_disk > 0 AND NOT is_spent")
         if not mixed.isEmpty():
-            survivors = due.where(self._table.partitions_of(mixed) & ~is_expired)
-            self._table.rewrite(survivors)
+            self._table.rewrite(lookup(due.where(~is_expired), mixed, _PARTITION, "left_semi"))
 
-        spent = sorted(unquote(row.folder) for row in folders.where("all_expired").collect())
-        for folder in spent:
+        spent = [unquote(row.folder) for row in folders.where("is_spent").toLocalIterator()]
+        for path in spent:
             if discard:
-                discard(folder)
+                discard(path)
             else:
-                log.info("only expired entries are left in %s", folder)
+                log.warning("only expired entries are left in %s; delete it to free its space", path)
 
+        is_hidden = F.col("is_spent") & F.lit(discard is None)
+        fates = folders.select(
+            *_PARTITION,
+            F.when(~is_hidden, F.col("on_disk")).alias("removed_entries"),
+            F.when(is_hidden, F.col("on_disk")).alias("hidden_entries"),
+        )
         report = (
             _counts(self.read(), "kept_entries")
             .unionByName(expired, allowMissingColumns=True)
+            .unionByName(fates, allowMissingColumns=True)
             .groupBy(*_PARTITION)
             .agg(*(F.sum(F.coalesce(n, F.lit(0))).alias(n) for n in RETENTION_REPORT.names[2:]))
         )
-        return Retention(report, spent)
+        return Retention(report, sorted(spent))
 
 
 def _is_from(instant: Column) -> Column:

@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import re
+from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from isotherm.operators.joins import lookup
 from isotherm.plans.polls import serving
 from isotherm.plans.polls.scoring import SCORED_POLL
 from isotherm.schemas import INT, LONG, schema_of
+from isotherm.sources.scratch import materialize
 from isotherm.sources.table import ParquetTable
 
 RECORD_ID = schema_of(message_id=LONG, line_no=INT)
 
+_PARTITION = ("country", "poll_date")
+_DAY_FOLDER = re.compile(r"/poll_date=(\d{4}-\d\d-\d\d)/")
+
 
 def poll_history(spark: SparkSession, path: str) -> ParquetTable:
-    return ParquetTable(spark, path, schema_of(RECORD_ID, SCORED_POLL), partition_by=("country",))
+    return ParquetTable(spark, path, schema_of(RECORD_ID, SCORED_POLL), _PARTITION)
 
 
 def read_poll_history(spark: SparkSession, path: str) -> DataFrame:
@@ -23,8 +30,40 @@ def read_poll_history(spark: SparkSession, path: str) -> DataFrame:
     return poll_history(spark, path).read()
 
 
+def compact_closed_days(history: ParquetTable) -> None:
+    """Merge the small files of all days but the newest. Late records can still be appended."""
+    history.compact(_is_closed(history.read_with_files()))
+
+
+def compact_and_report(history: ParquetTable) -> DataFrame:
+    """Compact the closed days, and describe each country and day as it is stored afterwards."""
+    files = F.count_distinct("file")
+    before = history.read_with_files().groupBy(*_PARTITION).agg(files.alias("files_before"))
+    before = materialize(before)
+    compact_closed_days(history)
+    stored = history.read_with_files()
+    after = stored.groupBy(*_PARTITION, _is_closed(stored).alias("is_closed")).agg(
+        F.count("*").alias("num_rows"),
+        F.count_distinct("message_id").alias("num_messages"),
+        F.count_if("is_anomaly").alias("num_anomalies"),
+        F.avg("temperature").alias("avg_temperature"),
+        files.alias("files_after"),
+    )
+    return lookup(after, before, _PARTITION).select(*after.columns[:-1], "files_before", "files_after")
+
+
 def newest_records(stored: DataFrame, text: str | None = None, limit: int = 100) -> DataFrame:
-    """The newest records of the places whose name contains ``text``, or of all."""
+    """The newest records of the places whose name contains ``text``, or of all.
+
+    The search starts in the newest day, and goes further back only while it finds too few.
+    """
+    days, searched = _stored_days(stored), 1
+    while searched < len(days):
+        recent = stored.where(F.col("poll_date") >= days[-searched])
+        found = serving.newest_polls(recent, text, limit, RECORD_ID.names)
+        if found.count() == limit:
+            return found
+        searched *= 4
     return serving.newest_polls(stored, text, limit, RECORD_ID.names)
 
 
@@ -32,15 +71,30 @@ def trends(
     stored: DataFrame, location: str | None = None, hours: int = 24, until: datetime | None = None
 ) -> DataFrame:
     """Temperature, wind and pressure of one location or of each over the last ``hours``."""
-    return serving.trends(_as_polls(stored), location, hours, until, RECORD_ID.names)
+    return serving.trends(_polls(stored, hours, until), location, hours, until, RECORD_ID.names)
 
 
 def series(
     stored: DataFrame, location: str | None = None, hours: int = 24, until: datetime | None = None
 ) -> DataFrame:
     """The records of one location or of each over the last ``hours``, in time order."""
-    return serving.series(_as_polls(stored), location, hours, until, RECORD_ID.names)
+    return serving.series(_polls(stored, hours, until), location, hours, until, RECORD_ID.names)
 
 
-def _as_polls(stored: DataFrame) -> DataFrame:
+def _polls(stored: DataFrame, hours: int, until: datetime | None) -> DataFrame:
+    """The records of the days that the period can touch."""
+    last_days = [until.astimezone(timezone.utc).date()] if until else _stored_days(stored)
+    if last_days:
+        first_day = last_days[-1] - timedelta(days=(hours + 23) // 24)
+        stored = stored.where(F.col("poll_date").between(first_day, last_days[-1]))
     return stored.withColumnRenamed("temperature", "temperature_celsius")
+
+
+def _stored_days(stored: DataFrame) -> list[date]:
+    """In ascending order, from the names of the folders, so that no file needs opening."""
+    days = {day for file in stored.inputFiles() for day in _DAY_FOLDER.findall(file)}
+    return sorted(map(date.fromisoformat, days))
+
+
+def _is_closed(stored: DataFrame) -> Column:
+    return ~F.col("poll_date").isin(_stored_days(stored)[-1:]).eqNullSafe(True)

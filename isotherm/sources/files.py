@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
 from contextlib import closing
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+from isotherm.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in Hadoop's form."""
@@ -19,13 +24,27 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
-def sizes(spark: SparkSession, path: str) -> Iterator[int]:
-    """The bytes in a file, or in each file below a folder. Only what is asked for is listed."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, so that Arrow and Spark mean the same place by it."""
     system, located = resolve(spark, path)
-    if system.exists(located):
-        listing = system.listFiles(located, True)
-        while listing.hasNext():
-            yield listing.next().getLen()
+    return system.makeQualified(located).toString()
+
+
+def in_arrow(location: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a ``qualified`` or local path. This also works in tasks."""
+    if "://" in location and not location.startswith("file:"):
+        return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
+    return fs.LocalFileSystem(), os.path.abspath(location.removeprefix("file:"))
+
+
+def sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The bytes of each visible file that matches ``pattern`` or lies in a folder that does."""
+    system, located = resolve(spark, pattern)
+    found = []
+    for match in system.globStatus(located) or []:
+        found += system.listStatus(match.getPath()) if match.isDirectory() else [match]
+    by_path = {each.getPath().toString(): each.getLen() for each in found if each.isFile()}
+    return {path: size for path, size in by_path.items() if os.path.basename(path)[0] not in "._"}
 
 
 def names(spark: SparkSession, folder: str) -> list[str]:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from isotherm.operators.joins import lookup
 from isotherm.operators.ranking import first_per_group
 from isotherm.sources.table import ParquetTable, no_rows
 
@@ -50,6 +51,24 @@ class KeyedTable:
         self._table.recover()
         return self._table.read().where(F.col("version") < version)
 
+    def before(self, version: int, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+        """What counted before ``version`` for the keys of ``rows``, or for the part ``on`` of them.
+
+        Only their partitions are read.
+        """
+        if not self._table.exists():
+            return self.read()
+        on = on or self._key
+        touched = self._table.partitions_of(rows.select(self._partition))
+        nearby = self.versions_before(version).where(touched)
+        return self.newest(lookup(nearby, rows.select(*on).distinct(), on, "left_semi"))
+
+    def totals_with(self, rows: DataFrame, version: int, **combine: Callable) -> DataFrame:
+        """``rows`` added to what was stored for their keys. Columns not in ``combine`` are summed."""
+        both = self.before(version, rows).unionByName(rows).groupBy(*self._key)
+        values = [name for name in self._columns if name not in self._key]
+        return both.agg(*(combine.get(name, F.sum)(name).alias(name) for name in values))
+
     def newest(self, versions: DataFrame) -> DataFrame:
         """The row of each key that counts among ``versions``."""
         order = [F.desc(name) for name in self._newest_by]
@@ -65,8 +84,9 @@ class KeyedTable:
         settled = self.versions_before(next_version)
         is_mixed = (F.min("version") < F.max("version")).alias("is_mixed")
         mixed = settled.groupBy(*self._table.partition_by).agg(is_mixed).where("is_mixed")
-        current = self.newest(settled.where(self._table.partitions_of(mixed)))
-        self._table.rewrite(self._stamped(current, next_version - 1))
+        if not mixed.isEmpty():
+            versions = self._table.rows_beside(mixed).where(F.col("version") < next_version)
+            self._table.rewrite(self._stamped(self.newest(versions), next_version - 1))
 
     def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
         stamp = F.lit(version).cast("long").alias("version")

@@ -3,27 +3,17 @@
 from __future__ import annotations
 
 import logging
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from isotherm.schemas import LANDED_TABLES
-from isotherm.session import parallelism, tune
+from isotherm.session import parallelism
 from isotherm.sources import files
 from isotherm.sources.table import ParquetTable, no_rows
 
 log = logging.getLogger(__name__)
 
-# Tables whose rows cost far more to process than to move, with the id that spreads them evenly.
-_COSTLY_ROWS = {
-    "service_logs": "entry_id",
-    "forecast_responses": "response_id",
-    "query_requests": "request_id",
-}
-_SMALL_TABLE_FILES = 8
-_SMALL_TABLE_BYTES = 64 * 1024 * 1024
-
 # A backlog is worked off in micro-batches of at most this many input bytes for each task.
 _BATCH_BYTES_PER_TASK = 128 * 1024 * 1024
 
@@ -45,7 +35,7 @@ def read_table(
 
 def read_landed(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Parquet at any ``path``, under the schema of the landed table ``name``."""
-    return _spread_if_small(tune(spark).read.schema(LANDED_TABLES[name]).parquet(path), path, name)
+    return spark.read.schema(LANDED_TABLES[name]).parquet(path)
 
 
 def stream_table(
@@ -54,13 +44,12 @@ def stream_table(
     """A landed table as a stream that picks up files as they arrive."""
     # The file source wants a folder or a pattern; the braces make a pattern of a lone file too.
     pattern = table_path(tables_dir, f"{{{name}}}")
-    rows = stream_reader(spark, files_per_batch).schema(LANDED_TABLES[name]).parquet(pattern)
-    return _spread_if_small(rows, table_path(tables_dir, name), name)
+    return stream_reader(spark, files_per_batch).schema(LANDED_TABLES[name]).parquet(pattern)
 
 
 def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader of arriving files whose micro-batches have a bounded size."""
-    reader = tune(spark).readStream
+    reader = spark.readStream
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.option("maxBytesPerTrigger", parallelism(spark) * _BATCH_BYTES_PER_TASK)
@@ -69,20 +58,3 @@ def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> Da
 def landing_table(spark: SparkSession, tables_dir: str, name: str) -> ParquetTable:
     """A landed table, for a job that adds rows to it."""
     return ParquetTable(spark, table_path(tables_dir, name), LANDED_TABLES[name])
-
-
-def _spread_if_small(rows: DataFrame, path: str, name: str) -> DataFrame:
-    """Share a small table of costly rows, which one or two tasks would scan, among all cores.
-
-    Spreading by id also serves a later deduplication. A stream may grow, so it is dealt out
-    evenly instead. Large tables are never shuffled here.
-    """
-    if name not in _COSTLY_ROWS:
-        return rows
-    sizes = list(islice(files.sizes(rows.sparkSession, path), _SMALL_TABLE_FILES))
-    if len(sizes) == _SMALL_TABLE_FILES or sum(sizes) >= _SMALL_TABLE_BYTES:
-        return rows
-    tasks = parallelism(rows.sparkSession)
-    if rows.isStreaming:
-        return rows.repartition(tasks)
-    return rows.repartition(tasks, _COSTLY_ROWS[name])

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,12 +44,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for a ``with`` block. What one loses is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 class Scratch:
-    """A new folder below the shared one, owned by a single run."""
+    """A new folder, by default below the shared one, that is owned by a single run."""
 
-    def __init__(self, spark: SparkSession, purpose: str):
+    def __init__(self, spark: SparkSession, purpose: str, below: str | None = None):
         self._spark = spark
-        self.root = f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
+        self.root = f"{below or shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -73,6 +84,6 @@ class Scratch:
         """Delete something that this run wrote. Any path outside its own folder is refused."""
         system, root = files.resolve(self._spark, self.root)
         target = system.makeQualified(files.resolve(self._spark, path)[1])
-        if not target.toString().startswith(system.makeQualified(root).toString() + "/"):
+        if not f"{target.toString()}/".startswith(system.makeQualified(root).toString() + "/"):
             raise ValueError(f"{path} was not made by this run")
         system.delete(target, True)

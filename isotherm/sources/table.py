@@ -3,25 +3,38 @@
 from __future__ import annotations
 
 import operator
-import uuid
+import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from isotherm.operators.joins import lookup, overall
+from isotherm.operators.joins import lookup
+from isotherm.schemas import TEXT, schema_of
 from isotherm.sources import files
+from isotherm.sources.scratch import Scratch, materialize
 
 # These rows compress so well that a row group of the default size would be millions of them,
 # which only one task can read.
 _ROWS_PER_ROW_GROUP = 500_000
+_ROWS_PER_MERGED_FILE = 2_000_000
+
+# Rows that fall in more partitions than this are searched for in the whole table.
+_MAX_PRUNED_PARTITIONS = 2000
 
 # How the names of data files, markers and their checksums begin.
 _OWN_FILES = ("part-", "_", ".part-", "._", ".spark-staging-")
 
+# Text that cannot name a folder is filed under this sign and its digest.
+_STAND_IN = "~"
+_MAX_FOLDER_BYTES = 64
+_UNFIT_FOR_FOLDERS = rf"^$|^{_STAND_IN}|\p{{Cntrl}}|^__HIVE_DEFAULT_PARTITION__$"
+
+_WHOLE_TABLE, _SOME_PARTITIONS = "static", "dynamic"
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
@@ -34,7 +47,8 @@ class ParquetTable:
     """An ordinary Parquet folder with a declared schema and partition columns.
 
     Each file is ordered by ``sort_by``, so that a filter on those columns skips most row groups.
-    The table expects one writer at a time. Any Parquet reader can open it.
+    The table expects one writer at a time. Any Parquet reader can open it. A partition's text that
+    is too long or odd for a folder name gets a stand-in, and is kept in ``<column>_exact``.
     """
 
     spark: SparkSession
@@ -44,98 +58,177 @@ class ParquetTable:
     sort_by: tuple[str, ...] = ()
 
     def exists(self) -> bool:
-        return files.exists(self.spark, self.path)
+        return files.exists(self.spark, self.path) or self._pending() is not None
 
     def read(self) -> DataFrame:
-        """All rows. A table that was never written is empty."""
-        if not self.exists():
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
-
-    def read_with_folders(self) -> DataFrame:
-        """All rows of an existing table, each with the URI of the ``folder`` that holds it."""
-        folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")
-        stored = self.spark.read.schema(self.schema).parquet(self.path)
-        return stored.select(*self.schema.names, folder)
+        """All rows, also while a replacement is unfinished. A table never written is empty."""
+        mode, staged = self._pending() or (None, None)
+        if mode == _WHOLE_TABLE:
+            return staged
+        if mode == _SOME_PARTITIONS:
+            replaced = staged.select(*self.partition_by).distinct()
+            return lookup(self._stored(), replaced, self.partition_by, "left_anti").union(staged)
+        return self._stored()
+
+    def read_with_files(self) -> DataFrame:
+        """All rows, each with the URI of the ``file`` that holds it."""
+        self.recover()
+        return self._stored(with_files=True)
 
     def partitions_of(self, rows: DataFrame) -> Column:
-        """A filter that prunes a scan to the partitions in which ``rows`` belong.
-
-        Only the distinct partition values are collected, one for each folder.
-        """
-        touched = rows.select(*self.partition_by).distinct().collect()
-        tests = (_one_of(name, {row[name] for row in touched}) for name in self.partition_by)
-        return reduce(operator.and_, tests, F.lit(True))
+        """A filter that keeps at least the partitions in which ``rows`` belong."""
+        touched = rows.select(*self.partition_by).distinct()
+        return self._among(touched.limit(_MAX_PRUNED_PARTITIONS).collect())
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content. A folder with other content is refused."""
+        """Make ``rows`` the table's whole content. A folder with other content is refused.
+
+        The earlier content stays until the new one has been written in full.
+        """
         own = (*_OWN_FILES, *(f"{name}=" for name in self.partition_by[:1]))
-        foreign = [name for name in files.names(self.spark, self.path) if not name.startswith(own)]
-        if foreign:
+        present = files.names(self.spark, self.path)
+        if foreign := [name for name in present if not name.startswith(own)]:
             raise ValueError(f"{self.path} holds {foreign[0]!r}, so it is not this table's folder")
-        self._overwrite(rows, "static")
+        if present or self._pending():
+            self._swap_in(rows, _WHOLE_TABLE)
+        else:
+            self._overwrite(rows, _WHOLE_TABLE)
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the content of the partitions they fall in, and leave all others alone.
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the content of the partitions they fall in, and leave all others alone."""
-        self._overwrite(rows, "dynamic")
+        They may be derived from those same partitions.
+        """
+        self.recover()
+        self._swap_in(rows, _SOME_PARTITIONS)
+
+    def recover(self) -> None:
+        """Finish a replacement if a stop cut it short."""
+        if pending := self._pending():
+            mode, staged = pending
+            self._overwrite(staged, mode)
+            files.write_note(self.spark, self._beside("pending"), "")
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` in as few files as their size allows, since streams append often."""
-        gathered = rows if self.partition_by else rows.hint("rebalance")
+        self.recover()
+        gathered = rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
         self._writer(gathered).parquet(self.path, "append")
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Append the rows whose ``key`` is not stored yet, so that a repeat adds nothing.
+        """Append the ``unstored`` rows, so that a repeat adds nothing."""
+        self.append(self.unstored(rows, key))
+
+    def unstored(self, rows: DataFrame, key: Sequence[str], among: Column | bool = True) -> DataFrame:
+        """The rows whose ``key`` does not occur ``among`` the stored rows.
 
         Rows with equal keys must fall in the same partition. Only those partitions are searched,
         and in them only the row groups that overlap the range of the first key column, which
         must not be null. ``rows`` is evaluated several times, so it should be cached.
         """
-        if self.exists():
-            least, greatest = overall(rows, F.min(key[0])), overall(rows, F.max(key[0]))
-            in_range = F.col(key[0]).between(least, greatest)
-            nearby = self.read().where(self.partitions_of(rows) & in_range)
-            # Probing with the batch first keeps the large stored side out of the anti join.
-            repeats = lookup(nearby.select(*key), rows.select(*key).distinct(), key, "left_semi")
-            rows = lookup(rows, repeats, key, "left_anti")
-        self.append(rows)
-
-    def rewrite(self, rows: DataFrame) -> None:
-        """Replace partitions by ``rows`` that were derived from those same partitions.
+        if not self.exists():
+            return rows
+        self.recover()
+        first = F.col(key[0])
+        # Python would read a timestamp in its own time zone, in which an hour can occur twice.
+        is_instant = self.schema[key[0]].dataType.typeName() == "timestamp"
+        plain = F.unix_micros(first) if is_instant else first
+        extents = rows.groupBy(*self.partition_by).agg(F.min(plain), F.max(plain))
+        touched = extents.limit(_MAX_PRUNED_PARTITIONS).collect()
+        nearby = self._stored().where(F.lit(among) & self._among(touched))
+        if 0 < len(touched) < _MAX_PRUNED_PARTITIONS:
+            ends = F.lit(min(row[-2] for row in touched)), F.lit(max(row[-1] for row in touched))
+            nearby = nearby.where(first.between(*(map(F.timestamp_micros, ends) if is_instant else ends)))
+        # Probing with the batch first keeps the large stored side out of the anti join.
+        repeats = lookup(nearby.select(*key), rows.select(*key).distinct(), key, "left_semi")
+        return lookup(rows, repeats, key, "left_anti")
+
+    def compact(self, only: Column | bool = True) -> None:
+        """Merge the small files of the partitions that pass ``only``. A rerun rewrites nothing."""
+        sizes = self.read_with_files().where(F.lit(only)).groupBy(*self.partition_by)
+        is_scattered = (F.count_distinct("file") > _merged_files()).alias("is_scattered")
+        scattered = materialize(sizes.agg(is_scattered).where("is_scattered"))
+        if not scattered.isEmpty():
+            self.rewrite(self.rows_beside(scattered))
+
+    def rows_beside(self, rows: DataFrame) -> DataFrame:
+        """The content of exactly those partitions in which ``rows`` belong."""
+        touched = rows.select(*self.partition_by).distinct()
+        nearby = self.read().where(self.partitions_of(rows))
+        return lookup(nearby, touched, self.partition_by, "left_semi")
+
+    def _among(self, touched: list[Row]) -> Column:
+        names = self.partition_by if len(touched) < _MAX_PRUNED_PARTITIONS else ()
+        tests = (_one_of(name, {row[name] for row in touched}) for name in names)
+        return reduce(operator.and_, tests, F.lit(True))
 
-        Spark swaps partition folders one at a time, so a stop in between would destroy the very
-        rows that a retry needs. The new content is therefore staged first. Call ``recover``
-        before any further write to a table that gets rewritten.
-        """
-        rows.select(*self.schema.names).write.parquet(self._staged("rows"), "overwrite")
-        files.write_note(self.spark, self._staged("ready"), uuid.uuid4().hex)
+    def _stored(self, with_files: bool = False) -> DataFrame:
+        wanted = schema_of(self.schema, file=TEXT) if with_files else self.schema
+        if not files.exists(self.spark, self.path):
+            return no_rows(self.spark, wanted)
+        exact = self._exact_columns()
+        schema = schema_of(self.schema, **dict.fromkeys(exact.values(), TEXT))
+        rows = self.spark.read.schema(schema).parquet(self.path)
+        if with_files:
+            rows = rows.withColumn("file", F.col("_metadata.file_path"))
+        for name, exact_name in exact.items():
+            # In two branches, a filter on the column still prunes the folders with plain names.
+            stands_in = F.col(name).startswith(_STAND_IN)
+            restored = rows.where(stands_in).withColumn(name, F.col(exact_name))
+            rows = rows.where(F.col(name).isNull() | ~stands_in).union(restored)
+        return rows.select(*wanted.names)
+
+    def _exact_columns(self) -> dict[str, str]:
+        texts = [name for name in self.partition_by if self.schema[name].dataType == TEXT]
+        return {name: f"{name}_exact" for name in texts}
+
+    def _swap_in(self, rows: DataFrame, mode: str) -> None:
+        """Spark clears a folder before it fills it, so the rows are first made safe beside it."""
+        staging = Scratch(self.spark, "rows", self._beside("staged"))
+        staging.stage("new", rows.select(*self.schema.names))
+        run = posixpath.basename(staging.root)
+        files.write_note(self.spark, self._beside("pending"), f"{mode} {run}")
         self.recover()
+        staging.discard(staging.root)
 
-    def recover(self) -> None:
-        """Finish a staged rewrite if a stop cut it short."""
-        ready = files.read_note(self.spark, self._staged("ready"))
-        if ready and ready != files.read_note(self.spark, self._staged("applied")):
-            staged_rows = self.spark.read.schema(self.schema).parquet(self._staged("rows"))
-            self.replace_partitions(staged_rows)
-            files.write_note(self.spark, self._staged("applied"), ready)
+    def _pending(self) -> tuple[str, DataFrame] | None:
+        mode, _, run = files.read_note(self.spark, self._beside("pending")).partition(" ")
+        if not run:
+            return None
+        return mode, self.spark.read.schema(self.schema).parquet(self._beside(f"staged/{run}/new"))
 
-    def _staged(self, name: str) -> str:
-        return f"{self.path}/_staged/{name}"
+    def _beside(self, name: str) -> str:
+        parent, table = posixpath.split(self.path.rstrip("/"))
+        return posixpath.join(parent, f"_{table}.replacing", name)
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
+        rows = rows.select(*self.schema.names)
+        if mode == _SOME_PARTITIONS:
+            wanted = rows.groupBy(*self.partition_by).agg(_merged_files().alias("_files"))
+            file = F.pmod(F.xxhash64(*self.schema.names), F.col("_files"))
+            rows = lookup(rows, wanted, self.partition_by).repartition(*self.partition_by, file)
+        elif self.partition_by:
+            # This gives small partitions one file each and splits a hot one between tasks.
+            rows = rows.hint("rebalance", *self.partition_by)
         self._writer(rows).option("partitionOverwriteMode", mode).parquet(self.path, "overwrite")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Rebalancing gives small partitions one file each and splits a hot one between tasks."""
         rows = rows.select(*self.schema.names)
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
+        for name, exact_name in self._exact_columns().items():
+            text = F.col(name)
+            is_unfit = (F.octet_length(text) > _MAX_FOLDER_BYTES) | text.rlike(_UNFIT_FOR_FOLDERS)
+            folder = F.when(is_unfit, F.concat(F.lit(_STAND_IN), F.sha2(text, 224))).otherwise(text)
+            rows = rows.withColumns({name: folder, exact_name: F.when(is_unfit, text)})
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = rows.write.option("parquet.block.row.count.limit", _ROWS_PER_ROW_GROUP)
         return writer.partitionBy(*self.partition_by)
 
 
+def _merged_files() -> Column:
+    return F.ceil(F.count("*") / _ROWS_PER_MERGED_FILE)
+
+
 def _one_of(name: str, values: set) -> Column:
     listed = F.col(name).isin([value for value in values if value is not None])
     return listed | F.col(name).isNull() if None in values else listed

@@ -8,13 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from isotherm.functions.clock import HOUR, MICROS, shifted, utc_date, window_start
 from isotherm.functions.stats import peak
-from isotherm.operators.joins import lookup, overall
+from isotherm.operators.joins import lookup
 from isotherm.operators.nearest import SiteIndex
 from isotherm.operators.spans import group_runs
 from isotherm.plans.polls.records import POSITION, timed_polls
 from isotherm.plans.polls.scoring import score_polls
 from isotherm.schemas import FLAG, INSTANT, LONG, NUMBER, TEXT, schema_of
 from isotherm.sources.keyed import KeyedTable
+from isotherm.sources.scratch import cached
 from isotherm.streaming import runtime
 from isotherm.streaming.runtime import POLL_INTERVAL_SECONDS, StreamSettings
 
@@ -48,38 +49,44 @@ def start_anomaly_episodes(
     A late poll may extend an episode backwards or join two. The episodes that end up inside
     another stay in the table, marked ``is_absorbed``, so that their alerts can be withdrawn.
     """
-    table = _table(polls.sparkSession, settings)
+    spark, job = polls.sparkSession, "anomaly_episodes"
+    table = _table(spark, settings)
 
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        runtime.compact_if_due(table, batch_id, settings)
-        fragments = _fragments(score_polls(batch, cities, [])).persist()
-        try:
-            # Counts add up, so a replayed batch must not see what it stored before the stop.
-            table.upsert(_changes(fragments, _reachable(table, batch_id, fragments)), batch_id)
-        finally:
-            fragments.unpersist()
+    def fold(new: DataFrame, batch_id: int) -> None:
+        with cached(_fragments(score_polls(new, cities, []))) as fragments:
+            earliest = fragments.agg(F.unix_micros(F.min("started_at"))).first()[0]
+            if earliest is not None:
+                # Counts add up, so a replayed batch must not see what it stored before the stop.
+                stored = _reachable(table, batch_id, fragments, F.timestamp_micros(F.lit(earliest)))
+                table.upsert(_changes(fragments, stored), batch_id)
 
     scorable = timed_polls(polls).dropna(subset=["location_name", "temperature_celsius", *POSITION])
-    new_polls = runtime.once_per(scorable.drop("forecast_time"), "poll_id", "poll_time", settings)
-    return runtime.for_each_batch(new_polls, fold, "anomaly_episodes", settings, interval_seconds)
+    scorable = scorable.drop("forecast_time")
+    ledger = runtime.Ledger(spark, settings.memory(job), "poll_id", "poll_time")
+    return runtime.for_first_deliveries(
+        scorable, ledger, fold, job, settings, interval_seconds, [table.compact]
+    )
 
 
 def _table(spark: SparkSession, settings: StreamSettings) -> KeyedTable:
-    schema, day = schema_of(EPISODE, is_absorbed=FLAG), utc_date(F.col("started_at")).alias("day")
-    return KeyedTable(spark, settings.output("anomaly_episodes"), schema, _KEY, day)
+    """Filed by the day of their end, the episodes that can still go on lie in the newest days."""
+    schema, day = schema_of(EPISODE, is_absorbed=FLAG), utc_date(F.col("ended_at")).alias("day")
+    path = settings.output("anomaly_episodes")
+    return KeyedTable(spark, path, schema, _KEY, day, newest_by=["ended_at", "version"])
 
 
 def _standing(stored: DataFrame) -> DataFrame:
     return stored.where(~F.col("is_absorbed")).select(*EPISODE.names)
 
 
-def _reachable(table: KeyedTable, batch_id: int, fragments: DataFrame) -> DataFrame:
-    """The episodes of earlier batches that the fragments could continue.
+def _reachable(table: KeyedTable, batch_id: int, fragments: DataFrame, start: Column) -> DataFrame:
+    """The episodes of earlier batches that the fragments from ``start`` on could continue.
 
     An episode's end only moves forward, so filtering on it never hides its newest version alone.
     """
-    earliest_end = shifted(overall(fragments, F.min("started_at")), -MAX_PAUSE_SECONDS)
-    recent = table.versions_before(batch_id).where(F.col("ended_at") >= earliest_end)
+    earliest_end = shifted(start, -MAX_PAUSE_SECONDS)
+    is_recent = (F.col("day") >= utc_date(earliest_end)) & (F.col("ended_at") >= earliest_end)
+    recent = table.versions_before(batch_id).where(is_recent)
     touched = lookup(recent, fragments.select(*_SPELL).distinct(), _SPELL, "left_semi")
     return _standing(table.newest(touched))
 

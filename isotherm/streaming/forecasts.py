@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,11 @@ from isotherm.operators.ranking import ascending, numbered
 from isotherm.plans.current.forecasts import HTTP_OK, first_steps, located_places
 from isotherm.schemas import LONG, POLL_RECORD, POLL_VALUES, TEXT, schema_of
 from isotherm.session import parallelism
+from isotherm.sources import files
 from isotherm.sources.forecast_service import CallPolicy, Service, fetch_forecasts
 from isotherm.sources.landed import landing_table, stream_reader
-from isotherm.sources.scratch import materialize
+from isotherm.sources.scratch import cached
+from isotherm.sources.table import no_rows
 from isotherm.streaming import runtime
 from isotherm.streaming.runtime import POLL_INTERVAL_SECONDS, StreamSettings
 
@@ -24,10 +27,18 @@ log = logging.getLogger(__name__)
 
 _USABLE = "usable"
 _ISO_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timeZone": "UTC"}
+_EMITTED = schema_of(POLL_RECORD, response_id=LONG, place_id=LONG, outcome=TEXT)
+
+# The watched places: a fixed table, or a function that reads them anew for every batch.
+Places = DataFrame | Callable[[], DataFrame]
+
+
+def as_they_are_now(places: Places) -> DataFrame:
+    return places() if callable(places) else places
 
 
 def start_forecast_fetch(
-    places: DataFrame,
+    places: Places,
     service: Service,
     settings: StreamSettings,
     interval_seconds: float = POLL_INTERVAL_SECONDS,
@@ -38,60 +49,58 @@ def start_forecast_fetch(
     They go to the landed table ``forecast_responses`` in the output folder. A response's id is
     made of its cycle and its place, so a cycle that is repeated after a stop lands only once.
     """
-    spark = places.sparkSession
+    spark = as_they_are_now(places).sparkSession
     table = landing_table(spark, settings.output_dir, "forecast_responses")
     landing = runtime.Appender(table, ["response_id"])
-    targets = numbered(located_places(places), ascending("place_id"))
-    targets = materialize(targets.repartition(parallelism(spark), "place_id"))
 
     def fetch(_: DataFrame, cycle: int) -> None:
+        targets = numbered(located_places(as_they_are_now(places)), ascending("place_id"))
         calls = targets.withColumn("response_id", runtime.id_in_stream(cycle))
-        answers = fetch_forecasts(calls, service, policy).persist()
-        try:
+        calls = calls.repartition(parallelism(spark), "place_id")
+        with cached(fetch_forecasts(calls, service, policy)) as answers:
             is_answered = F.col("http_status") == HTTP_OK
             answered, made = answers.agg(F.count_if(is_answered), F.count("*")).first()
             landing.append(answers)
             log.info("cycle %d: %d of %d calls were answered", cycle, answered, made)
-        finally:
-            answers.unpersist()
 
-    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
-    return runtime.for_each_batch(ticks.load(), fetch, "forecast_fetch", settings, interval_seconds)
+    ticks = runtime.ticks(spark)
+    return runtime.for_each_batch(ticks, fetch, "forecast_fetch", settings, interval_seconds)
 
 
 def start_poll_source(
     responses: DataFrame,
-    places: DataFrame,
+    places: Places,
     settings: StreamSettings,
     interval_seconds: float = POLL_INTERVAL_SECONDS,
 ) -> StreamingQuery:
-    """Write a JSON line with ISO times for every answer, into a folder for its ``outcome``.
+    """Write a JSON line with ISO times for every answer, into folders by batch and ``outcome``.
 
     ``outcome=usable`` holds the poll records. Every failed call is reported under its reason in
     the same commit, and holds up no other.
     """
-    records = first_steps(responses, places).withColumns(
-        {
-            "timestamp": F.col("forecast_time"),
-            "poll_time": F.col("fetched_at"),
-            "location_name": F.col("place_name"),
-            "temperature_celsius": kelvin_to_celsius(F.col("temperature")),
-            "outcome": F.coalesce("skip_reason", F.lit(_USABLE)),
-        }
-    )
-    writer = (
-        records.select("response_id", "place_id", "http_status", *POLL_RECORD.names, "outcome")
-        .writeStream.format("json")
-        .options(path=settings.output("poll_records"), **_ISO_TIMES)
-        .partitionBy("outcome")
-    )
-    return runtime.start(places.sparkSession, writer, "poll_source", settings, interval_seconds)
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        folder = settings.output(f"poll_records/batch={batch_id}")
+        unwritten = batch.join(_emitted(batch.sparkSession, folder), "response_id", "left_anti")
+        records = first_steps(unwritten, as_they_are_now(places)).withColumns(
+            {
+                "timestamp": F.col("forecast_time"),
+                "poll_time": F.col("fetched_at"),
+                "location_name": F.col("place_name"),
+                "temperature_celsius": kelvin_to_celsius(F.col("temperature")),
+                "outcome": F.coalesce("skip_reason", F.lit(_USABLE)),
+            }
+        )
+        lines = records.select("http_status", *_EMITTED.names)
+        lines.write.options(**_ISO_TIMES).partitionBy("outcome").json(folder, "append")
+
+    return runtime.for_each_batch(responses, emit, "poll_source", settings, interval_seconds)
 
 
 def read_poll_records(spark: SparkSession, settings: StreamSettings) -> DataFrame:
     """The poll records emitted so far, typed."""
     return (
-        _emitted(spark, settings)
+        _emitted(spark, settings.output("poll_records"))
         .where(F.col("outcome") == _USABLE)
         .select(
             "response_id",
@@ -104,22 +113,33 @@ def read_poll_records(spark: SparkSession, settings: StreamSettings) -> DataFram
 
 def read_failed_calls(spark: SparkSession, settings: StreamSettings) -> DataFrame:
     """The calls that gave no poll record, each with its reason as ``outcome``."""
-    failed = _emitted(spark, settings).where(F.col("outcome") != _USABLE)
+    failed = _emitted(spark, settings.output("poll_records")).where(F.col("outcome") != _USABLE)
     return failed.select("response_id", "place_id", "outcome")
 
 
 def poll_records_as_messages(spark: SparkSession, settings: StreamSettings) -> DataFrame:
     """The emitted records as a stream of one-line messages, to feed the scoring job."""
-    reader = stream_reader(spark).schema("value string, outcome string")
-    lines = reader.text(settings.output("poll_records"))
     header = F.from_json("value", "response_id long, poll_time string")
-    return lines.where(F.col("outcome") == _USABLE).select(
+    return _record_lines(spark, settings).select(
         header["response_id"].alias("message_id"),
         parse_utc_time(header["poll_time"]).alias("queued_at"),
         F.col("value").alias("payload"),
     )
 
 
-def _emitted(spark: SparkSession, settings: StreamSettings) -> DataFrame:
-    schema = schema_of(POLL_RECORD, response_id=LONG, place_id=LONG, outcome=TEXT)
-    return spark.read.schema(schema).json(settings.output("poll_records"))
+def poll_records_as_polls(spark: SparkSession, settings: StreamSettings) -> DataFrame:
+    """The emitted records as a stream in the form of ``weather_polls``, to feed the jobs on polls."""
+    records = _record_lines(spark, settings).select(F.inline(F.array(F.from_json("value", _EMITTED))))
+    return records.selectExpr(
+        "response_id AS poll_id", "timestamp AS forecast_time", "poll_time", *POLL_VALUES.names
+    )
+
+
+def _record_lines(spark: SparkSession, settings: StreamSettings) -> DataFrame:
+    return stream_reader(spark).text(settings.output(f"poll_records/*/outcome={_USABLE}/*.json"))
+
+
+def _emitted(spark: SparkSession, folder: str) -> DataFrame:
+    if not files.exists(spark, folder):
+        return no_rows(spark, _EMITTED)
+    return spark.read.schema(_EMITTED).json(folder)

@@ -6,15 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from isotherm.functions.clock import MINUTE, shifted, utc_date
+from isotherm.functions.clock import MINUTE, shifted, utc_date, window_start
 from isotherm.operators.joins import lookup
-from isotherm.operators.ranking import ascending, numbered
 from isotherm.plans.logs.entries import decoded
 from isotherm.plans.logs.metrics import ERROR_RATIO_LIMIT, WINDOW
 from isotherm.plans.logs.store import STORED_ENTRY, LogStore
 from isotherm.schemas import FLAG, INSTANT, LANDED_TABLES, LONG, NUMBER, TEXT, schema_of
 from isotherm.sources.keyed import KeyedTable
-from isotherm.sources.landed import landing_table, stream_reader
+from isotherm.sources.landed import landing_table
+from isotherm.sources.log_files import LogFiles
+from isotherm.sources.scratch import cached
 from isotherm.sources.table import ParquetTable
 from isotherm.streaming import runtime
 from isotherm.streaming.runtime import REFRESH_INTERVAL_SECONDS, StreamSettings
@@ -25,6 +26,15 @@ _LEVEL_COUNT = schema_of(service=TEXT, level=TEXT, window_start=INSTANT, entry_c
 _ALERT = schema_of(alert_rule=TEXT, service=TEXT, window_start=INSTANT, observed=NUMBER)
 _ALERT_KEY = ["alert_rule", "service", "window_start"]
 
+# One row per service and window serves all alert rules: it also counts each of its minutes.
+_MINUTES = [f"minute_{number}" for number in range(WINDOW // MINUTE)]
+_WINDOW_KEY = ["service", "window_start"]
+_WINDOW_COUNTS = schema_of(
+    service=TEXT,
+    window_start=INSTANT,
+    **dict.fromkeys(["entry_count", "error_count", "critical_count", *_MINUTES], LONG),
+)
+
 
 def log_store(spark: SparkSession, settings: StreamSettings) -> LogStore:
     return LogStore(spark, settings.output("log_entries"))
@@ -57,21 +67,20 @@ def start_log_landing(
 ) -> StreamingQuery:
     """Land every line of the files in a folder or pattern as the table ``service_logs``.
 
-    This stands in for a log shipper: each line gets its ``entry_id`` here. A file is read once,
-    so name the rotated files and not those that are still being written.
+    This stands in for a log shipper: each line gets its ``entry_id`` here. The files may still be
+    written to. Each is read on from where the last look at it ended, also after a restart.
     """
     table = landing_table(spark, settings.output_dir, "service_logs")
     landing = runtime.Appender(table, ["entry_id"])
+    followed = LogFiles(spark, log_files, settings.memory("log_files"))
 
-    def land(batch: DataFrame, batch_id: int) -> None:
-        # Equal lines are interchangeable, so any tie-break gives the same result on a replay.
-        distinguished = batch.withColumn("tie", F.monotonically_increasing_id())
-        in_order = numbered(distinguished, ascending("source_file", "raw_line", "tie"))
-        landing.append(in_order.withColumn("entry_id", runtime.id_in_stream(batch_id)))
+    def land(_: DataFrame, batch_id: int) -> None:
+        followed.read_on(landing.append, batch_id)
 
-    lines = stream_reader(spark).text(log_files)
-    named = lines.select(F.col("_metadata.file_name"), "value").toDF("source_file", "raw_line")
-    return runtime.for_each_batch(named, land, "log_landing", settings, interval_seconds)
+    upkeep = [followed.progress.compact]
+    return runtime.for_each_batch(
+        runtime.ticks(spark), land, "log_landing", settings, interval_seconds, upkeep=upkeep
+    )
 
 
 def start_log_ingest(
@@ -86,23 +95,29 @@ def start_log_ingest(
     set_aside = unreadable_lines_table(lines.sparkSession, settings)
 
     def ship(batch: DataFrame, _: int) -> None:
-        store.add(batch.dropna(subset="event_time").distinct())
-        set_aside.append_new(batch.where(F.col("event_time").isNull()).distinct(), ["entry_id"])
+        store.add(batch.dropna(subset="event_time"))
+        unreadable = batch.where(F.col("event_time").isNull())
+        if not unreadable.isEmpty():
+            set_aside.append_new(unreadable, ["entry_id"])
 
-    rows = decoded(lines, *STORED_ENTRY.names)
-    return runtime.for_each_batch(rows, ship, "log_ingest", settings, interval_seconds)
+    rows, upkeep = decoded(lines, *STORED_ENTRY.names), [lambda _: store.compact()]
+    return runtime.for_each_batch(
+        rows, ship, "log_ingest", settings, interval_seconds, lambda batch: batch.distinct(), upkeep
+    )
 
 
 def start_log_levels(
     lines: DataFrame, settings: StreamSettings, interval_seconds: float = REFRESH_INTERVAL_SECONDS
 ) -> StreamingQuery:
     """Maintain the number of entries per service, level and five-minute window."""
-    rows = _new_entries(lines, settings, "service", "level")
-    counts = _per_window(rows, ["service", "level"], F.count("*").alias("entry_count"))
-    upsert = runtime.upserting(level_counts_table(lines.sparkSession, settings), settings)
-    return runtime.for_each_batch(
-        counts, upsert, "log_levels", settings, interval_seconds, "update"
-    )
+    table = level_counts_table(lines.sparkSession, settings)
+
+    def add(new: DataFrame, batch_id: int) -> None:
+        counts = new.groupBy("service", "level", _window()).agg(F.count("*").alias("entry_count"))
+        table.upsert(table.totals_with(counts, batch_id), batch_id)
+
+    rows = decoded(lines, "service", "level")
+    return _for_new_entries(rows, add, "log_levels", settings, interval_seconds, [table.compact])
 
 
 def start_log_alerts(
@@ -113,37 +128,45 @@ def start_log_alerts(
     An alert is stored under its rule, service and window, so it is never raised twice. One that
     late entries undo stays in the table, no longer ``is_firing``.
     """
-    table = alerts_table(lines.sparkSession, settings)
+    spark = lines.sparkSession
+    table = alerts_table(spark, settings)
+    totals = KeyedTable(spark, settings.memory("alert_counts"), _WINDOW_COUNTS, _WINDOW_KEY, _day())
+    minute = F.floor(F.pmod(F.unix_seconds("event_time"), F.lit(WINDOW)) / MINUTE)
 
-    def store(windows: DataFrame, batch_id: int) -> None:
-        runtime.compact_if_due(table, batch_id, settings)
-        checks = windows.select("service", F.inline(_rule_checks()))
-        raised_before = table.versions_before(batch_id)
-        undone = lookup(checks.where(~F.col("is_firing")), raised_before, _ALERT_KEY, "left_semi")
-        table.upsert(checks.where("is_firing").unionByName(undone), batch_id)
+    def check(new: DataFrame, batch_id: int) -> None:
+        counts = new.groupBy("service", _window()).agg(
+            F.count("*").alias("entry_count"),
+            F.count_if("is_error").alias("error_count"),
+            F.count_if(F.col("level") == "CRITICAL").alias("critical_count"),
+            *(F.count_if(minute == number).alias(name) for number, name in enumerate(_MINUTES)),
+        )
+        with cached(totals.totals_with(counts, batch_id)) as windows:
+            checks = windows.select("service", F.inline(_rule_checks()))
+            quiet = checks.where(~F.col("is_firing"))
+            undone = lookup(quiet, table.before(batch_id, quiet), _ALERT_KEY, "left_semi")
+            table.upsert(checks.where("is_firing").unionByName(undone), batch_id)
+            totals.upsert(windows, batch_id)
 
-    # One state row per service and window serves all rules: it also counts each of its minutes.
-    minute = F.floor(F.pmod(F.unix_seconds("event_time"), F.lit(WINDOW)) / MINUTE)
-    windows = _per_window(
-        _new_entries(lines, settings, "service", "level", "is_error"),
-        ["service"],
-        (F.count_if("is_error") / F.count("*")).alias("error_ratio"),
-        F.count_if(F.col("level") == "CRITICAL").alias("critical_count"),
-        F.array(*(F.count_if(minute == i) for i in range(WINDOW // MINUTE))).alias("per_minute"),
-    )
-    return runtime.for_each_batch(
-        windows, store, "log_alerts", settings, interval_seconds, "update"
-    )
+    rows, upkeep = decoded(lines, "service", "level", "is_error"), [table.compact, totals.compact]
+    return _for_new_entries(rows, check, "log_alerts", settings, interval_seconds, upkeep)
 
 
-def _new_entries(lines: DataFrame, settings: StreamSettings, *columns: str) -> DataFrame:
-    rows = decoded(lines, *columns).dropna(subset="event_time")
-    return runtime.once_per(rows, "entry_id", "event_time", settings)
+def _for_new_entries(
+    rows: DataFrame,
+    handle: runtime.Handler,
+    job: str,
+    settings: StreamSettings,
+    interval_seconds: float,
+    upkeep: runtime.Upkeep,
+) -> StreamingQuery:
+    ledger = runtime.Ledger(rows.sparkSession, settings.memory(job), "entry_id", "event_time")
+    return runtime.for_first_deliveries(
+        rows.dropna(subset="event_time"), ledger, handle, job, settings, interval_seconds, upkeep
+    )
 
 
-def _per_window(rows: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
-    windows = rows.groupBy(*keys, F.window("event_time", f"{WINDOW} seconds")).agg(*aggregates)
-    return windows.withColumn("window_start", F.col("window.start")).drop("window")
+def _window() -> Column:
+    return window_start(F.col("event_time"), WINDOW).alias("window_start")
 
 
 def _day() -> Column:
@@ -160,10 +183,10 @@ def _rule_checks() -> Column:
         )
 
     return F.array(
-        check("error_ratio", F.col("error_ratio"), ERROR_RATIO_LIMIT),
+        check("error_ratio", F.col("error_count") / F.col("entry_count"), ERROR_RATIO_LIMIT),
         check("critical", F.col("critical_count"), 0),
         *(
-            check("traffic", F.col("per_minute")[i], ENTRIES_PER_MINUTE_LIMIT, minutes_in=i)
-            for i in range(WINDOW // MINUTE)
+            check("traffic", F.col(name), ENTRIES_PER_MINUTE_LIMIT, minutes_in=number)
+            for number, name in enumerate(_MINUTES)
         ),
     )

@@ -13,8 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 from isotherm.operators.nearest import SiteIndex
 from isotherm.plans.polls.records import message_lines
 from isotherm.plans.polls.scoring import score_polls
-from isotherm.plans.polls.store import RECORD_ID, poll_history
+from isotherm.plans.polls.store import RECORD_ID, compact_closed_days, poll_history
 from isotherm.schemas import FLAG, INSTANT, LONG, POLL_VALUES, schema_of
+from isotherm.sources.scratch import cached
 from isotherm.sources.table import ParquetTable
 from isotherm.streaming import runtime
 from isotherm.streaming.runtime import POLL_INTERVAL_SECONDS, StreamSettings
@@ -55,10 +56,12 @@ def start_message_parse(
     messages: DataFrame, settings: StreamSettings, interval_seconds: float = POLL_INTERVAL_SECONDS
 ) -> StreamingQuery:
     """Split the messages into typed records, and mark the lines that cannot be read."""
-    table = message_lines_table(messages.sparkSession, settings)
-    lines = _new_lines(messages, settings).select(*table.schema.names)
-    writer = lines.writeStream.format("parquet").option("path", table.path)
-    return runtime.start(table.spark, writer, "message_parse", settings, interval_seconds)
+    table = runtime.Appender(message_lines_table(messages.sparkSession, settings), RECORD_ID.names)
+
+    def store(new: DataFrame, _: int) -> None:
+        table.append(message_lines(new))
+
+    return _for_new_messages(messages, store, "message_parse", settings, interval_seconds)
 
 
 def start_poll_etl(
@@ -72,19 +75,18 @@ def start_poll_etl(
 
     ``cities`` is built once, before the stream starts. Each batch's counts go to ``report``.
     """
-    history = runtime.Appender(poll_history_table(messages.sparkSession, settings), RECORD_ID.names)
+    table = poll_history_table(messages.sparkSession, settings)
+    history = runtime.Appender(table, RECORD_ID.names)
 
-    def store(records: DataFrame, batch_id: int) -> None:
-        scored = score_polls(records, cities, RECORD_ID.names).persist()
-        try:
-            counts = scored.agg(*_counts()).first()
-            history.append(scored)
-            report(BatchCounts(batch_id, *counts))
-        finally:
-            scored.unpersist()
+    def store(new: DataFrame, batch_id: int) -> None:
+        with cached(score_polls(_records(new), cities, RECORD_ID.names)) as scored:
+            counts = BatchCounts(batch_id, *scored.agg(*_counts()).first())
+            if counts.total_count:
+                history.append(scored)
+                report(counts)
 
-    records = _new_lines(messages, settings).where("is_valid")
-    return runtime.for_each_batch(records, store, "poll_etl", settings, interval_seconds)
+    upkeep = [lambda _: compact_closed_days(table)]
+    return _for_new_messages(messages, store, "poll_etl", settings, interval_seconds, upkeep)
 
 
 def start_round_counts(
@@ -97,15 +99,28 @@ def start_round_counts(
     table = runtime.Appender(round_counts_table(messages.sparkSession, settings), ["message_id"])
     message = ["message_id", "queued_at"]
 
-    def store(records: DataFrame, _: int) -> None:
-        table.append(score_polls(records, cities, message).groupBy(*message).agg(*_counts()))
+    def store(new: DataFrame, _: int) -> None:
+        table.append(score_polls(_records(new), cities, message).groupBy(*message).agg(*_counts()))
+
+    return _for_new_messages(messages, store, "round_counts", settings, interval_seconds)
+
 
-    records = _new_lines(messages, settings).where("is_valid")
-    return runtime.for_each_batch(records, store, "round_counts", settings, interval_seconds)
+def _for_new_messages(
+    messages: DataFrame,
+    handle: runtime.Handler,
+    job: str,
+    settings: StreamSettings,
+    interval_seconds: float,
+    upkeep: runtime.Upkeep = (),
+) -> StreamingQuery:
+    ledger = runtime.Ledger(messages.sparkSession, settings.memory(job), "message_id", "queued_at")
+    return runtime.for_first_deliveries(
+        messages, ledger, handle, job, settings, interval_seconds, upkeep
+    )
 
 
-def _new_lines(messages: DataFrame, settings: StreamSettings) -> DataFrame:
-    return message_lines(runtime.once_per(messages, "message_id", "queued_at", settings))
+def _records(messages: DataFrame) -> DataFrame:
+    return message_lines(messages).where("is_valid")
 
 
 def _counts() -> list[Column]:

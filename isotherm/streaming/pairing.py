@@ -1,19 +1,14 @@
-"""Pairing each logged request with its response or failure.
-
-Two chained jobs: the first parses the lines once and keeps the few columns of requests and
-outcomes, the second joins that narrow stream with itself.
-"""
+"""Pairing each logged request with its response or failure, whichever arrives first."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from isotherm.functions.clock import MINUTE, window_start
+from isotherm.functions.clock import MINUTE, shifted, utc_date, window_start
 from isotherm.plans.logs.entries import decoded
-from isotherm.schemas import FLAG, INSTANT, INT, LONG, NUMBER, TEXT, schema_of
-from isotherm.sources.landed import stream_reader
+from isotherm.schemas import DAY, FLAG, INSTANT, INT, LONG, NUMBER, TEXT, schema_of
 from isotherm.sources.table import ParquetTable
 from isotherm.streaming import runtime
 from isotherm.streaming.runtime import REFRESH_INTERVAL_SECONDS, StreamSettings
@@ -21,92 +16,76 @@ from isotherm.streaming.runtime import REFRESH_INTERVAL_SECONDS, StreamSettings
 MAX_WAIT_SECONDS = MINUTE
 
 _OUTCOME = schema_of(status_code=INT, error_type=TEXT, duration_ms=NUMBER)
-_CALL_EVENT = schema_of(
-    _OUTCOME, entry_id=LONG, event_time=INSTANT, trace_id=TEXT, path=TEXT, is_request=FLAG
-)
-_PAIR = schema_of(_OUTCOME, request_entry_id=LONG, outcome_entry_id=LONG)
+_CALL_EVENT = schema_of(_OUTCOME, event_time=INSTANT, trace_id=TEXT, path=TEXT, is_request=FLAG)
+_PAIR_KEY = ["request_entry_id", "outcome_entry_id"]
+_PAIR = schema_of(_OUTCOME, request_entry_id=LONG, outcome_entry_id=LONG, day=DAY)
 
 
-def start_call_tracking(
+def start_request_pairing(
     lines: DataFrame, settings: StreamSettings, interval_seconds: float = REFRESH_INTERVAL_SECONDS
 ) -> StreamingQuery:
-    """Store each traced request and each traced outcome once."""
-    table = _call_events(lines.sparkSession, settings)
+    """Store each traced request and outcome once, and each pair when its second half arrives."""
+    ledger, table = _call_events(lines.sparkSession, settings), _pairs(lines.sparkSession, settings)
+    pairs = runtime.Appender(table, _PAIR_KEY)
+
+    def pair(new: DataFrame, batch_id: int) -> None:
+        reach = [shifted(F.col("event_time"), sign * MAX_WAIT_SECONDS) for sign in (-1, 1)]
+        days = new.select(F.explode(F.array(*map(utc_date, reach))).alias("day"))
+        nearby = ledger.table.read().where(ledger.table.partitions_of(days))
+        earlier = nearby.where(F.col("batch_id") < batch_id).join(new, "trace_id", "left_semi")
+        earlier = earlier.select(*new.columns)
+        pairs.append(_paired(new, new.union(earlier)).union(_paired(earlier, new)))
+
     events = (
         decoded(lines, "trace_id", "path", "client_ip", *_OUTCOME.names)
         .dropna(subset=["event_time", "trace_id"])
         .dropna(how="all", subset=["client_ip", "status_code", "error_type"])
         .withColumn("is_request", F.col("client_ip").isNotNull())
-        .select(*table.schema.names)
+        .select("entry_id", *_CALL_EVENT.names)
+    )
+    upkeep = [lambda _: table.compact()]
+    return runtime.for_first_deliveries(
+        events, ledger, pair, "request_pairing", settings, interval_seconds, upkeep
     )
-    writer = runtime.once_per(events, "entry_id", "event_time", settings).writeStream
-    writer = writer.format("parquet").option("path", table.path)
-    return runtime.start(table.spark, writer, "call_tracking", settings, interval_seconds)
 
 
-def start_request_pairing(
-    spark: SparkSession,
-    settings: StreamSettings,
-    interval_seconds: float = REFRESH_INTERVAL_SECONDS,
-) -> StreamingQuery:
-    """Join the tracked requests and outcomes, whichever arrives first. Start the tracking first.
+def read_paired_requests(spark: SparkSession, settings: StreamSettings) -> DataFrame:
+    """Every request with each of its outcomes, or with nulls while it has none.
 
-    The join key includes the clock minute, so that a much reused trace id is spread over time
-    and only meets its own neighbourhood.
+    Being unanswered is decided here and not in the stream, since a late outcome can change it.
     """
-    events = stream_reader(spark).schema(_CALL_EVENT).parquet(_call_events(spark, settings).path)
-    minute = F.unix_seconds(window_start(F.col("event_time"), MAX_WAIT_SECONDS))
+    requests = _requests(_call_events(spark, settings).table.read())
+    return requests.join(_pairs(spark, settings).read(), "request_entry_id", "left").select(
+        *_PAIR_KEY, "trace_id", "requested_at", "path", *_OUTCOME.names
+    )
 
-    def side(is_wanted: Column, time: str, *columns: Column | str) -> DataFrame:
-        rows = events.where(is_wanted).select("trace_id", F.col("event_time").alias(time), *columns)
-        return rows.withWatermark(time, settings.lateness) if settings.lateness else rows
 
-    requests = side(
-        F.col("is_request"),
-        "requested_at",
+def _requests(events: DataFrame) -> DataFrame:
+    return events.where("is_request").select(
         F.col("entry_id").alias("request_entry_id"),
-        F.explode(F.array(minute, minute + MAX_WAIT_SECONDS)).alias("minute"),
-    )
-    outcomes = side(
-        ~F.col("is_request"),
-        "answered_at",
-        F.col("entry_id").alias("outcome_entry_id"),
-        minute.alias("minute"),
-        *_OUTCOME.names,
-    )
-    deadline = F.col("requested_at") + F.expr(f"INTERVAL {MAX_WAIT_SECONDS} SECONDS")
-    pairs = requests.join(outcomes, ["trace_id", "minute"]).where(
-        F.col("answered_at").between(F.col("requested_at"), deadline)
+        "trace_id",
+        F.col("event_time").alias("requested_at"),
+        "path",
     )
-    writer = pairs.select(*_PAIR.names).writeStream.format("parquet")
-    writer = writer.option("path", _pairs(spark, settings).path)
-    return runtime.start(spark, writer, "request_pairing", settings, interval_seconds)
 
 
-def read_paired_requests(spark: SparkSession, settings: StreamSettings) -> DataFrame:
-    """Every request with each of its outcomes, or with nulls while it has none.
-
-    Being unanswered is decided here and not in the stream, since a late outcome can change it.
-    """
-    requests = (
-        _call_events(spark, settings)
-        .read()
-        .where("is_request")
-        .select(
-            F.col("entry_id").alias("request_entry_id"),
-            "trace_id",
-            F.col("event_time").alias("requested_at"),
-            "path",
-        )
-    )
-    return requests.join(_pairs(spark, settings).read(), "request_entry_id", "left").select(
-        "request_entry_id", "outcome_entry_id", "trace_id", "requested_at", "path", *_OUTCOME.names
+def _paired(with_requests: DataFrame, with_outcomes: DataFrame) -> DataFrame:
+    """The join key includes the clock minute, so a much reused trace id only meets its neighbours."""
+    asked, answered = F.col("requested_at"), F.col("event_time")
+    deadline = shifted(asked, MAX_WAIT_SECONDS)
+    minutes = F.array(*(window_start(instant, MAX_WAIT_SECONDS) for instant in (asked, deadline)))
+    requests = _requests(with_requests).withColumn("minute", F.explode(minutes))
+    outcomes = with_outcomes.where(~F.col("is_request")).withColumns(
+        {"outcome_entry_id": F.col("entry_id"), "minute": window_start(answered, MAX_WAIT_SECONDS)}
     )
+    pairs = requests.join(outcomes, ["trace_id", "minute"]).where(answered.between(asked, deadline))
+    return pairs.withColumn("day", utc_date(asked)).select(*_PAIR.names)
 
 
-def _call_events(spark: SparkSession, settings: StreamSettings) -> ParquetTable:
-    return ParquetTable(spark, settings.output("call_events"), _CALL_EVENT)
+def _call_events(spark: SparkSession, settings: StreamSettings) -> runtime.Ledger:
+    path = settings.output("call_events")
+    return runtime.Ledger(spark, path, "entry_id", "event_time", _CALL_EVENT)
 
 
 def _pairs(spark: SparkSession, settings: StreamSettings) -> ParquetTable:
-    return ParquetTable(spark, settings.output("call_pairs"), _PAIR)
+    return ParquetTable(spark, settings.output("call_pairs"), _PAIR, ("day",))

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from isotherm.functions.clock import utc_date
+from isotherm.functions.clock import HOUR, utc_date, window_start
 from isotherm.operators.ranking import ascending, first_per_group
 from isotherm.plans.polls.records import (
     POLL,
     POSITION,
     newest_per_location,
+    polled_wind_speed,
     timed_polls,
-    weather_figures,
 )
 from isotherm.schemas import DAY, INSTANT, LONG, NUMBER, TEXT, schema_of
 from isotherm.sources.keyed import KeyedTable
@@ -25,16 +25,22 @@ from isotherm.streaming.runtime import POLL_INTERVAL_SECONDS, StreamSettings
 _LOCATION_BUCKETS = 4
 
 _STEP = ["location_name", "forecast_time"]
-_HOURLY_WEATHER = schema_of(
+_LOCATION_HOUR = ["location_name", "hour_start"]
+
+# Means are stored as sums and counts, so that a later poll can be added to them.
+_HOURLY_TOTALS = schema_of(
     location_name=TEXT,
     hour_start=INSTANT,
     num_measurements=LONG,
-    avg_temp=NUMBER,
     min_temp=NUMBER,
     max_temp=NUMBER,
-    avg_wind=NUMBER,
     max_wind=NUMBER,
-    avg_pressure=NUMBER,
+    sum_temp=NUMBER,
+    num_temp=LONG,
+    sum_wind=NUMBER,
+    num_wind=LONG,
+    sum_pressure=NUMBER,
+    num_pressure=LONG,
 )
 
 
@@ -50,8 +56,21 @@ def newest_polls_table(spark: SparkSession, settings: StreamSettings) -> KeyedTa
 
 
 def hourly_weather_table(spark: SparkSession, settings: StreamSettings) -> KeyedTable:
-    key, day = ["location_name", "hour_start"], utc_date(F.col("hour_start")).alias("day")
-    return KeyedTable(spark, settings.output("hourly_weather"), _HOURLY_WEATHER, key, day)
+    day = utc_date(F.col("hour_start")).alias("day")
+    return KeyedTable(spark, settings.output("hourly_weather"), _HOURLY_TOTALS, _LOCATION_HOUR, day)
+
+
+def read_hourly_weather(spark: SparkSession, settings: StreamSettings) -> DataFrame:
+    """Each location's temperature, wind and pressure figures per hour."""
+
+    def mean(name: str) -> Column:
+        return F.try_divide(f"sum_{name}", f"num_{name}").alias(f"avg_{name}")
+
+    temperature = [mean("temp"), "min_temp", "max_temp"]
+    totals = hourly_weather_table(spark, settings).read()
+    return totals.select(
+        *_LOCATION_HOUR, "num_measurements", *temperature, mean("wind"), "max_wind", mean("pressure")
+    )
 
 
 def start_poll_dedupe(
@@ -64,41 +83,62 @@ def start_poll_dedupe(
     """
     table = forecast_steps_table(polls.sparkSession, settings)
 
-    def store(batch: DataFrame, _: int) -> None:
-        table.append_new(first_per_group(batch, _STEP, ascending("poll_id")), _STEP[::-1])
+    def first_polls(batch: DataFrame) -> DataFrame:
+        return first_per_group(batch, _STEP, ascending("poll_id"))
+
+    def store(firsts: DataFrame, _: int) -> None:
+        table.append_new(firsts, _STEP[::-1])
 
     named = timed_polls(polls, "forecast_time").dropna(subset="location_name")
     steps = named.withColumn("day", utc_date(F.col("forecast_time")))
-    return runtime.for_each_batch(steps, store, "poll_dedupe", settings, interval_seconds)
+    return runtime.for_each_batch(
+        steps, store, "poll_dedupe", settings, interval_seconds, first_polls
+    )
 
 
 def start_current_upsert(
     polls: DataFrame, settings: StreamSettings, interval_seconds: float = POLL_INTERVAL_SECONDS
 ) -> StreamingQuery:
     """Keep each location's newest poll. A late or replayed poll never replaces a newer one."""
-    upsert = runtime.upserting(newest_polls_table(polls.sparkSession, settings), settings)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        upsert(newest_per_location(batch), batch_id)
-
-    timed = timed_polls(polls)
-    return runtime.for_each_batch(timed, store, "current_upsert", settings, interval_seconds)
+    table = newest_polls_table(polls.sparkSession, settings)
+    return runtime.for_each_batch(
+        timed_polls(polls),
+        table.upsert,
+        "current_upsert",
+        settings,
+        interval_seconds,
+        newest_per_location,
+        [table.compact],
+    )
 
 
 def start_hourly_weather(
     polls: DataFrame, settings: StreamSettings, interval_seconds: float = POLL_INTERVAL_SECONDS
 ) -> StreamingQuery:
     """Maintain each location's figures per hour. A late poll updates the hour it belongs to."""
+    spark, job = polls.sparkSession, "hourly_weather"
+    table = hourly_weather_table(spark, settings)
+
+    def add(new: DataFrame, batch_id: int) -> None:
+        extremes = {"min_temp": F.min, "max_temp": F.max, "max_wind": F.max}
+        table.upsert(table.totals_with(_hourly_totals(new), batch_id, **extremes), batch_id)
+
     named = timed_polls(polls).dropna(subset="location_name").drop("forecast_time", *POSITION)
-    figures = [value.alias(name) for name, value in weather_figures().items()]
-    hours = (
-        runtime.once_per(named, "poll_id", "poll_time", settings)
-        .groupBy("location_name", F.window("poll_time", "1 hour"))
-        .agg(F.count("*").alias("num_measurements"), *figures)
-        .withColumn("hour_start", F.col("window.start"))
-        .drop("window")
+    ledger = runtime.Ledger(spark, settings.memory(job), "poll_id", "poll_time")
+    return runtime.for_first_deliveries(
+        named, ledger, add, job, settings, interval_seconds, [table.compact]
     )
-    upsert = runtime.upserting(hourly_weather_table(polls.sparkSession, settings), settings)
-    return runtime.for_each_batch(
-        hours, upsert, "hourly_weather", settings, interval_seconds, "update"
+
+
+def _hourly_totals(polls: DataFrame) -> DataFrame:
+    temperature, wind = F.col("temperature_celsius"), polled_wind_speed()
+    averaged = {"temp": temperature, "wind": wind, "pressure": F.col("pressure")}
+    hour = window_start(F.col("poll_time"), HOUR).alias("hour_start")
+    return polls.groupBy("location_name", hour).agg(
+        F.count("*").alias("num_measurements"),
+        F.min(temperature).alias("min_temp"),
+        F.max(temperature).alias("max_temp"),
+        F.max(wind).alias("max_wind"),
+        *(F.sum(value).alias(f"sum_{name}") for name, value in averaged.items()),
+        *(F.count(value).alias(f"num_{name}") for name, value in averaged.items()),
     )

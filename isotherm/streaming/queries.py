@@ -8,7 +8,17 @@ from isotherm.plans.polls import store
 from isotherm.plans.polls.queries import city_index
 from isotherm.sources.landed import read_table, stream_table
 from isotherm.sources.scratch import Scratch
-from isotherm.streaming import episodes, forecasts, logs, messages, pairing, polls, silence
+from isotherm.streaming import (
+    episodes,
+    forecasts,
+    live,
+    logs,
+    messages,
+    outlook,
+    pairing,
+    polls,
+    silence,
+)
 from isotherm.streaming.runtime import StreamSettings, run_until_stopped
 
 
@@ -20,6 +30,22 @@ def stream_poll_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecasts.read_poll_records(spark, settings)
 
 
+def live_weather_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each location's figures after the forecast answers have passed the whole live chain."""
+    settings, responses = single_run(spark), stream_table(spark, tables_dir, "forecast_responses")
+    places = read_table(spark, tables_dir, "watched_places")
+    live.run_live_weather(responses, places, city_index(spark, tables_dir), settings)
+    return live.read_live_summary(spark, settings)
+
+
+def stream_forecast_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily outlook of every watched place, from the newest forecast of each step."""
+    settings, responses = single_run(spark), stream_table(spark, tables_dir, "forecast_responses")
+    places = read_table(spark, tables_dir, "watched_places")
+    run_until_stopped(outlook.start_forecast_outlook(responses, places, settings))
+    return outlook.outlook_table(spark, settings).read()
+
+
 def stream_message_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The queued messages' lines as typed records, with the unreadable ones marked."""
     settings, queue = single_run(spark), stream_table(spark, tables_dir, "poll_messages")
@@ -73,7 +99,7 @@ def stream_hourly_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly temperature, wind and pressure figures for each location."""
     settings, feed = single_run(spark), stream_table(spark, tables_dir, "weather_polls")
     run_until_stopped(polls.start_hourly_weather(feed, settings))
-    return polls.hourly_weather_table(spark, settings).read()
+    return polls.read_hourly_weather(spark, settings)
 
 
 def stream_anomaly_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,14 +135,13 @@ def stream_silence_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The notices that a service fell silent for two minutes, and that it came back."""
     settings, lines = single_run(spark), stream_table(spark, tables_dir, "service_logs")
     run_until_stopped(silence.start_silence_alert(lines, settings))
-    return silence.silence_notices_table(spark, settings).read()
+    return silence.read_silence_notices(spark, settings)
 
 
 def stream_request_pairing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each logged request with its response or failure, unanswered ones included."""
     settings, lines = single_run(spark), stream_table(spark, tables_dir, "service_logs")
-    run_until_stopped(pairing.start_call_tracking(lines, settings))
-    run_until_stopped(pairing.start_request_pairing(spark, settings))
+    run_until_stopped(pairing.start_request_pairing(lines, settings))
     return pairing.read_paired_requests(spark, settings)
 
 

@@ -1,4 +1,8 @@
-"""What all streaming jobs share: their settings, their sinks, and starting and stopping."""
+"""What all streaming jobs share: their settings, their sinks, and starting and stopping.
+
+No job keeps state in Spark's state store. What it must remember lies in tables that are partitioned
+by day, so a row may be as late as it likes and a batch still reads only the days that it touches.
+"""
 
 from __future__ import annotations
 
@@ -9,11 +13,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from isotherm.operators.copies import thin_copies
-from isotherm.session import overridden, parallelism
-from isotherm.sources.keyed import KeyedTable
+from isotherm.functions.clock import utc_date
+from isotherm.schemas import DAY, LONG, schema_of
+from isotherm.sources.scratch import cached
 from isotherm.sources.table import ParquetTable, no_rows
 
 log = logging.getLogger(__name__)
@@ -22,14 +27,8 @@ POLL_INTERVAL_SECONDS = 60
 REFRESH_INTERVAL_SECONDS = 10
 _CHECK_SECONDS = 1
 
-# State lives on the executors' disks instead of their heaps; only changes are checkpointed.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-}
+Handler = Callable[[DataFrame, int], None]
+Upkeep = Sequence[Callable[[int], None]]
 
 
 @dataclass(frozen=True)
@@ -38,20 +37,12 @@ class StreamSettings:
 
     ``drain`` works off what has landed and then stops, instead of waiting for more.
 
-    ``lateness``, such as ``"3 days"``, is how far behind the newest row another may arrive. Older
-    state is then forgotten and later rows are ignored. Without it no row is ever lost, and the
-    state grows by one key for each row; set it once the feed's worst delay is known.
-
-    ``state_partitions`` is fixed at a job's first start, by default to ``session.parallelism``.
-
-    ``compact_every`` is the number of batches after which superseded rows are cleared out.
+    ``compact_every`` is the number of batches after which a job tidies its tables.
     """
 
     output_dir: str
     checkpoint_dir: str
     drain: bool = False
-    lateness: str | None = None
-    state_partitions: int | None = None
     compact_every: int = 100
 
     def __post_init__(self) -> None:
@@ -59,26 +50,65 @@ class StreamSettings:
             raise ValueError("a stream needs an output folder and a checkpoint folder")
         if self.output_dir.rstrip("/") == self.checkpoint_dir.rstrip("/"):
             raise ValueError("the output folder and the checkpoint folder must differ")
-        if self.state_partitions is not None and self.state_partitions < 1:
-            raise ValueError("state_partitions must be at least 1")
         if self.compact_every < 1:
             raise ValueError("compact_every must be at least 1")
 
     def output(self, name: str) -> str:
         return f"{self.output_dir}/{name}"
 
+    def memory(self, name: str) -> str:
+        """Where a job keeps a table that only it needs."""
+        return self.output(f"memory/{name}")
 
-def once_per(
-    stream: DataFrame, row_id: str, event_time: str, settings: StreamSettings
-) -> DataFrame:
-    """Let only the first delivery of each ``row_id`` through. Copies share an ``event_time``.
 
-    A stream's deduplication sends all copies of a row to one task, so a flood is thinned first.
+class Appender:
+    """Appends a stream's batches to a table exactly once.
+
+    Only the first batch after a start can be a replay, so only that one is checked against the
+    stored keys.
     """
-    stream = thin_copies(stream, row_id)
-    if settings.lateness is None:
-        return stream.dropDuplicates([row_id])
-    return stream.withWatermark(event_time, settings.lateness).dropDuplicates([row_id, event_time])
+
+    def __init__(self, table: ParquetTable, key: Sequence[str]):
+        self._table = table
+        self._key = key
+        self._may_be_replay = True
+
+    def append(self, rows: DataFrame) -> None:
+        if self._may_be_replay:
+            self._table.append_new(rows, self._key)
+        else:
+            self._table.append(rows)
+        self._may_be_replay = False
+
+
+class Ledger:
+    """The rows that a job has handled, by the day of their ``event_time``, which copies share.
+
+    It holds their ``row_id``, the ``batch_id`` that first brought them, and any ``kept`` columns.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        row_id: str,
+        event_time: str,
+        kept: StructType = schema_of(),
+    ):
+        schema = schema_of(kept, **{row_id: LONG}, batch_id=LONG, day=DAY)
+        self.table = ParquetTable(spark, path, schema, ("day",), sort_by=(row_id,))
+        self._key = [row_id]
+        self._day = utc_date(F.col(event_time))
+        self._appender = Appender(self.table, self._key)
+
+    def unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Those of the distinct ``rows`` that no earlier batch brought; the same on a replay."""
+        dated = rows.withColumn("day", self._day)
+        return self.table.unstored(dated, self._key, F.col("batch_id") < batch_id).drop("day")
+
+    def record(self, rows: DataFrame, batch_id: int) -> None:
+        stamps = {"day": self._day, "batch_id": F.lit(batch_id).cast("long")}
+        self._appender.append(rows.withColumns(stamps))
 
 
 def id_in_stream(batch_id: int) -> Column:
@@ -86,88 +116,73 @@ def id_in_stream(batch_id: int) -> Column:
     return F.col("row_no").cast("long") + batch_id * 2**32
 
 
-def start(
-    spark: SparkSession,
-    writer: DataStreamWriter,
-    job: str,
-    settings: StreamSettings,
-    interval_seconds: float,
-) -> StreamingQuery:
-    """Start ``writer`` under the job's own checkpoint."""
-    if interval_seconds <= 0:
-        raise ValueError("the interval must be positive")
-    if settings.drain:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=f"{interval_seconds} seconds")
-    writer = writer.option("checkpointLocation", f"{settings.checkpoint_dir}/{job}")
-    partitions = settings.state_partitions or parallelism(spark)
-    # A query copies the session's settings when it starts, so they can be put back at once.
-    with overridden(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}):
-        return writer.queryName(f"{job} into {settings.output_dir}").start()
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream with one row in every micro-batch, for a job that has to act without input."""
+    return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
 
 
 def for_each_batch(
     stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
+    handle: Handler,
     job: str,
     settings: StreamSettings,
     interval_seconds: float,
-    output_mode: str = "append",
+    reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    upkeep: Upkeep = (),
 ) -> StreamingQuery:
-    """Start a job that calls ``handle`` with every non-empty micro-batch, cached, and its id."""
+    """Start a job that calls ``handle`` with every non-empty micro-batch and its id.
+
+    The batch is first passed through ``reduce`` and cached. Every ``compact_every`` batches, empty
+    or not, the ``upkeep`` steps are called before that with the batch's id.
+    """
+    if interval_seconds <= 0:
+        raise ValueError("the interval must be positive")
     spark = stream.sparkSession
 
     def handle_cached(batch: DataFrame, batch_id: int) -> None:
-        # A stateful stream's own session runs without adaptive execution, which the handlers need
+        if batch_id and batch_id % settings.compact_every == 0:
+            for step in upkeep:
+                step(batch_id)
+        # A stream's own session may run without adaptive execution, which the handlers need
         # against skew. A union belongs to the session of its left side.
-        rows = no_rows(spark, batch.schema).union(batch).persist()
-        try:
+        with cached(reduce(no_rows(spark, batch.schema).union(batch))) as rows:
             if rows.count():
                 handle(rows, batch_id)
             else:
                 log.debug("%s: batch %d is empty", job, batch_id)
-        finally:
-            rows.unpersist()
-
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_cached)
-    return start(spark, writer, job, settings, interval_seconds)
-
-
-def upserting(table: KeyedTable, settings: StreamSettings) -> Callable[[DataFrame, int], None]:
-    """A batch handler that upserts into ``table``. Replaying a batch changes nothing."""
-
-    def upsert(rows: DataFrame, batch_id: int) -> None:
-        compact_if_due(table, batch_id, settings)
-        table.upsert(rows, batch_id)
 
-    return upsert
-
-
-def compact_if_due(table: KeyedTable, batch_id: int, settings: StreamSettings) -> None:
-    """Call this at the start of a batch, before anything is read from ``table``."""
-    if batch_id and batch_id % settings.compact_every == 0:
-        table.compact(batch_id)
+    writer = stream.writeStream.foreachBatch(handle_cached)
+    if settings.drain:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{interval_seconds} seconds")
+    writer = writer.option("checkpointLocation", f"{settings.checkpoint_dir}/{job}")
+    return writer.queryName(f"{job} into {settings.output_dir}").start()
 
 
-class Appender:
-    """Appends a stream's batches to a table exactly once.
+def for_first_deliveries(
+    stream: DataFrame,
+    ledger: Ledger,
+    handle: Handler,
+    job: str,
+    settings: StreamSettings,
+    interval_seconds: float,
+    upkeep: Upkeep = (),
+) -> StreamingQuery:
+    """Like ``for_each_batch``, but ``handle`` gets a redelivered row only once.
 
-    Only the first batch after a start can be a replay, so only that one is checked against the
-    stored keys.
+    Copies are merged inside each task first, so a flood of them is no hot key.
     """
 
-    def __init__(self, table: ParquetTable, key: Sequence[str]):
-        self._table = table
-        self._key = key
-        self._may_be_replay = True
+    def handle_unseen(rows: DataFrame, batch_id: int) -> None:
+        with cached(ledger.unseen(rows, batch_id)) as unseen:
+            handle(unseen, batch_id)
+            ledger.record(unseen, batch_id)
 
-    def append(self, rows: DataFrame) -> None:
-        if self._may_be_replay:
-            self._table.append_new(rows, self._key)
-        else:
-            self._table.append(rows)
-        self._may_be_replay = False
+    upkeep = [*upkeep, lambda _: ledger.table.compact()]
+    return for_each_batch(
+        stream, handle_unseen, job, settings, interval_seconds, lambda rows: rows.distinct(), upkeep
+    )
 
 
 def run_until_stopped(*queries: StreamingQuery, stop: threading.Event | None = None) -> None:

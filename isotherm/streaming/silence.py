@@ -1,36 +1,51 @@
-"""A live alert for a service that has stopped logging, cleared when its lines return."""
+"""A live alert for a service that has stopped logging, cleared when its lines return.
+
+The job stores when each service was active, and derives the silences from that. A live alert cannot
+foresee late lines, so one that they undo is withdrawn: the standing notices depend only on which
+lines have arrived, not on their order or on how they were batched.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import time
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from isotherm.functions.clock import MICROS, shifted
+from isotherm.functions.clock import MICROS, shifted, utc_date, window_start
+from isotherm.operators.joins import lookup
 from isotherm.plans.logs.entries import decoded
 from isotherm.plans.logs.metrics import SILENCE_LIMIT
-from isotherm.schemas import INSTANT, LONG, TEXT, schema_of
-from isotherm.session import ship_with_tasks
+from isotherm.schemas import DAY, FLAG, INSTANT, TEXT, schema_of
+from isotherm.sources import files
+from isotherm.sources.keyed import KeyedTable
+from isotherm.sources.scratch import cached
 from isotherm.sources.table import ParquetTable
 from isotherm.streaming import runtime
 from isotherm.streaming.runtime import REFRESH_INTERVAL_SECONDS, StreamSettings
 
-ship_with_tasks(__name__)
-
 RAISED, CLEARED = "raised", "cleared"
 
-_NOTICE = schema_of(service=TEXT, notice=TEXT, noticed_at=INSTANT, silent_from=INSTANT)
+_KEY = ["service", "silent_from"]
+_SILENCE = schema_of(service=TEXT, silent_from=INSTANT, raised_at=INSTANT, cleared_at=INSTANT)
+
+# A service's first and last line within one clock window, in which no silence can hide.
+_SPAN = schema_of(service=TEXT, first=INSTANT, last=INSTANT, day=DAY)
+
 
-# A stretch of activity, in epoch microseconds.
-_SPAN = schema_of(service=TEXT, first=LONG, last=LONG)
+def silences_table(spark: SparkSession, settings: StreamSettings) -> KeyedTable:
+    """Every alert ever raised. One that late lines have undone is no longer ``is_standing``."""
+    schema, day = schema_of(_SILENCE, is_standing=FLAG), utc_date(F.col("silent_from")).alias("day")
+    return KeyedTable(spark, settings.output("silences"), schema, _KEY, day)
 
 
-def silence_notices_table(spark: SparkSession, settings: StreamSettings) -> ParquetTable:
-    return ParquetTable(spark, settings.output("silence_notices"), _NOTICE)
+def read_silence_notices(spark: SparkSession, settings: StreamSettings) -> DataFrame:
+    """For each standing alert the ``notice`` that it was raised and, if so, that it was cleared."""
+    notices = F.create_map(F.lit(RAISED), "raised_at", F.lit(CLEARED), "cleared_at")
+    standing = silences_table(spark, settings).read().where("is_standing")
+    listed = standing.select("service", F.explode(notices).alias("notice", "noticed_at"), _KEY[1])
+    return listed.dropna(subset="noticed_at")
 
 
 def start_silence_alert(
@@ -39,87 +54,58 @@ def start_silence_alert(
     interval_seconds: float = REFRESH_INTERVAL_SECONDS,
     limit_seconds: int = SILENCE_LIMIT,
 ) -> StreamingQuery:
-    """Append a notice when a service has been silent for over ``limit_seconds``, and when it ends.
+    """Raise an alert when a service has been silent for over ``limit_seconds``, and clear it after.
 
-    Time is that of the newest entry. While running live it is also the wall clock, so the alert
-    comes even if all services stop at once. A line that is itself later than the limit says
-    nothing about the present and is ignored. The state is one row for each service.
+    While running live, the present is the wall clock, so the alert comes even if all services stop
+    at once. For a backlog that is drained, it is the time of the newest entry.
     """
     spark, limit = lines.sparkSession, limit_seconds * MICROS
-
-    def activity_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        yield _thinned(batches, limit)
-
-    def watch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
-        spans = sorted(_thinned(batches, limit)[["first", "last"]].to_numpy().tolist())
-        if key[0] is not None:
-            notices = [(key[0], *notice) for notice in _advance(state, spans, limit)]
-            yield pd.DataFrame(notices, columns=_NOTICE.names)
-
-    seen = decoded(lines, "service").dropna()
+    activity = ParquetTable(spark, settings.memory("activity"), _SPAN, ("day",))
+    table, clock_note = silences_table(spark, settings), settings.memory("silences_checked_until")
+
+    def as_spans(rows: DataFrame) -> DataFrame:
+        windows = rows.groupBy("service", window_start(F.col("event_time"), limit_seconds))
+        spans = windows.agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
+        return spans.select("service", "first", "last", utc_date(F.col("first")).alias("day"))
+
+    def check(spans: DataFrame, batch_id: int) -> None:
+        extent = spans.agg(F.unix_micros(F.min("first")), F.unix_micros(F.max("last"))).first()
+        known = [int(x) for x in (*extent, files.read_note(spark, clock_note)) if x not in (None, "")]
+        present = max(known) if settings.drain else time.time_ns() // 1000
+        if extent[0] is not None:
+            activity.append(spans.dropna())
+        # Nothing before this window can change, except for silences that reach beyond its start.
+        horizon = (min(present, *known or [present]) // limit - 2) * limit
+        with cached(_changes(activity.read(), table.read(), horizon, present, limit_seconds)) as rows:
+            if rows.count():
+                table.upsert(rows, batch_id)
+        files.write_note(spark, clock_note, str(present))
+
+    seen = decoded(lines, "service").dropna().drop("entry_id")
     if not settings.drain:
-        # One line from a clock that runs far ahead would make all others count as late.
-        seen = seen.where(F.col("event_time") <= shifted(F.current_timestamp(), limit_seconds))
-    spans = _as_spans(seen, "event_time").mapInPandas(activity_spans, _SPAN)
-    if not settings.drain:
-        ticks = spark.readStream.format("rate").options(rowsPerSecond=1, numPartitions=1).load()
-        unnamed = ticks.withColumn("service", F.lit(None).cast(TEXT))
-        spans = spans.union(_as_spans(unnamed, "timestamp"))
-
-    notices = (
-        spans.withColumn("event_time", F.timestamp_micros("last"))
-        .withWatermark("event_time", f"{limit_seconds} seconds")
-        .groupBy("service")
-        .applyInPandasWithState(
-            watch,
-            "service string, notice string, noticed_at long, silent_from long",
-            "last_seen long, is_raised boolean",
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-        .withColumns({name: F.timestamp_micros(name) for name in ("noticed_at", "silent_from")})
+        seen = seen.unionByName(runtime.ticks(spark).select(), allowMissingColumns=True)
+    upkeep = [table.compact, lambda _: activity.compact()]
+    return runtime.for_each_batch(
+        seen, check, "silence_alert", settings, interval_seconds, as_spans, upkeep
     )
-    writer = notices.writeStream.format("parquet")
-    writer = writer.option("path", silence_notices_table(spark, settings).path)
-    return runtime.start(spark, writer, "silence_alert", settings, interval_seconds)
-
-
-def _as_spans(rows: DataFrame, instant: str) -> DataFrame:
-    return rows.select("service", F.unix_micros(instant), F.unix_micros(instant)).toDF(*_SPAN.names)
 
 
-def _thinned(batches: Iterator[pd.DataFrame], limit: int) -> pd.DataFrame:
-    """One span per service and clock window of length ``limit``, in which no silence can hide.
-
-    Done before the shuffle and again after it, this makes the work on a busy service grow with
-    the time covered instead of with its traffic.
-    """
-    spans = pd.DataFrame(columns=_SPAN.names).astype({"first": "int64", "last": "int64"})
-    for batch in batches:
-        spans = pd.concat([spans, batch[_SPAN.names]], ignore_index=True)
-        windows = spans.groupby(["service", (spans["first"] // limit).rename("window")])
-        spans = windows.agg({"first": "min", "last": "max"}).reset_index("service")
-    return spans
-
-
-def _advance(state: GroupState, spans: list[list[int]], limit: int) -> list[tuple[str, int, int]]:
-    """Move one service past its new spans of activity, or past its timeout; return the notices."""
-    last_seen, is_raised = state.get if state.exists else (spans[0][0], False)
-    notices = []
-    if state.hasTimedOut:
-        notices.append((RAISED, last_seen + limit, last_seen))
-        is_raised = True
-    for first, last in spans:
-        if last <= last_seen:
-            continue
-        if not is_raised and first - last_seen > limit:
-            notices.append((RAISED, last_seen + limit, last_seen))
-            is_raised = True
-        if is_raised:
-            notices.append((CLEARED, max(first, last_seen + limit), last_seen))
-        last_seen, is_raised = last, False
-    state.update((last_seen, is_raised))
-    if not is_raised:
-        # The watermark trails the present by the limit, so it passes last_seen right on time.
-        state.setTimeoutTimestamp(max(last_seen // 1000, state.getCurrentWatermarkMs(), 1))
-    return notices
+def _changes(
+    activity: DataFrame, stored: DataFrame, horizon: int, present: int, limit_seconds: int
+) -> DataFrame:
+    """The silences from ``horizon`` to ``present``, in epoch microseconds, that are new or undone."""
+    since, now = F.timestamp_micros(F.lit(horizon)), F.timestamp_micros(F.lit(present))
+    reaches_on = F.col("cleared_at").isNull() | (F.col("cleared_at") >= since)
+    before = stored.where(F.col("is_standing") & reaches_on).select(*_SILENCE.names)
+    recent = activity.where((F.col("day") >= utc_date(since)) & F.col("first").between(since, now))
+    spans = recent.drop("day").union(before.select("service", "silent_from", "silent_from"))
+    in_order = Window.partitionBy("service").orderBy("first", "last")
+    gaps = spans.select(
+        "service",
+        F.max("last").over(in_order).alias("silent_from"),
+        shifted(F.max("last").over(in_order), limit_seconds).alias("raised_at"),
+        F.lead("first").over(in_order).alias("cleared_at"),
+    )
+    after = gaps.where(F.coalesce("cleared_at", now) > F.col("raised_at"))
+    undone = lookup(before, after, _KEY, "left_anti").withColumn("is_standing", F.lit(False))
+    return after.subtract(before).withColumn("is_standing", F.lit(True)).union(undone)

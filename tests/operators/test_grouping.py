@@ -1,13 +1,11 @@
-"""Clipping, regions, runs and copies."""
+"""Clipping, regions and runs."""
 
 import random
 import statistics
 
-import pytest
 from pyspark.sql import functions as F
 
 from isotherm.operators.clipping import sigma_clip
-from isotherm.operators.copies import thin_copies
 from isotherm.operators.regions import connected_cells
 from isotherm.operators.spans import group_runs
 from tests.support import assert_same
@@ -24,8 +22,7 @@ def clipped_by_hand(values):
         kept, passes = inside, passes + 1
 
 
-@pytest.mark.parametrize("small_group_rows", [1000, 20], ids=["in memory", "in passes"])
-def test_clipping_goes_on_until_nothing_is_removed(spark, small_group_rows):
+def test_clipping_goes_on_until_nothing_is_removed(spark):
     luck = random.Random(5)
     groups = {
         "bell": [luck.gauss(0, 1) for _ in range(300)],
@@ -36,7 +33,7 @@ def test_clipping_goes_on_until_nothing_is_removed(spark, small_group_rows):
     }
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     values = spark.createDataFrame(rows, "key string, x double")
-    found = sigma_clip(values, ["key"], "x", small_group_rows=small_group_rows)
+    found = sigma_clip(values, ["key"], "x")
     assert_same(found, [(key, *clipped_by_hand(values)) for key, values in groups.items()])
 
 
@@ -59,10 +56,3 @@ def test_a_long_span_bridges_the_short_ones_inside_it(spark):
     runs = group_runs(rows, ["key"], F.col("first"), F.col("last"), max_gap=2)
     found = runs.agg(F.min("first"), F.max("last")).drop("run")
     assert_same(found, [("a", 0, 53), ("a", 56, 56), ("b", 54, 55)])
-
-
-def test_a_flood_of_copies_is_thinned_and_no_row_is_lost(spark):
-    rows = spark.range(9000, numPartitions=3).selectExpr("if(id % 3 = 0, 0, id) AS id")
-    thinned = thin_copies(rows, "id")
-    assert thinned.where("id = 0").count() == 3
-    assert_same(thinned.distinct(), rows.distinct())

@@ -1,9 +1,12 @@
+import re
 from datetime import timedelta
 
 import pytest
 
 from isotherm.plans.polls import queries, store
+from isotherm.session import overridden
 from tests.odd_rows import START
+from tests.support import assert_same, data_files, executed_plan, tuples
 
 
 def test_period_includes_both_ends_and_redeliveries_count_once(spark, odd_dir):
@@ -22,3 +25,39 @@ def test_missing_stores_give_empty_answers(spark, tmp_path):
     stored = store.read_poll_history(spark, str(tmp_path / "absent"))
     assert all(ask(stored).isEmpty() for ask in [store.newest_records, store.trends, store.series])
     assert queries.poll_history_latest(spark, str(tmp_path)).isEmpty()
+
+
+@pytest.fixture
+def history(spark, tmp_path):
+    """Three batches, each with a record on each of five days and one without a time."""
+    table = store.poll_history(spark, str(tmp_path))
+    times = [*(START + timedelta(days=day) for day in range(5)), None]
+    for batch in range(3):
+        known = {"message_id": batch, "country": "Aland", "location_name": "Port", "temperature": 1.0}
+        records = [
+            known | {"line_no": line, "poll_time": time, "poll_date": time and time.date()}
+            for line, time in enumerate(times)
+        ]
+        table.append(spark.createDataFrame(records, table.schema))
+    return table
+
+
+def test_questions_about_the_newest_records_read_only_their_days(history):
+    last_day, newest = store.trends(history.read()), store.newest_records(history.read(), limit=4)
+    assert last_day.first().num_measurements == 6
+    assert_same(newest.select("message_id", "line_no"), [(2, 4), (1, 4), (0, 4), (2, 3)])
+    for answer, first_day in [(last_day, "2025-05-01"), (newest, "2025-04-29")]:
+        with overridden(history.spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+            scans = re.findall(r"PartitionFilters: \[(.*?)\]", executed_plan(answer.select("*")))
+        assert scans and all(f">= {first_day}" in filters for filters in scans)
+
+
+def test_compaction_merges_closed_days_once_and_changes_no_row(history, tmp_path):
+    rows, before = tuples(history.read()), data_files(tmp_path)
+    report = store.compact_and_report(history).select("is_closed", "files_before", "files_after")
+    assert_same(report, [(False, 3, 3), *[(True, 3, 1)] * 5])
+    assert_same(history.read(), rows)
+    compacted = data_files(tmp_path)
+    assert {file.parent.name for file in before & compacted} == {"poll_date=2025-05-02"}
+    store.compact_closed_days(history)
+    assert data_files(tmp_path) == compacted

@@ -28,9 +28,12 @@ def test_missing_table_is_empty_with_its_schema(spark, tmp_path):
 
 def test_replace_leaves_nothing_behind_and_keeps_awkward_partition_values(table):
     names = ["007", "7", "a/b=c", "50%25", "tail ", "Tail ", 'Ü, "x"', "_x", "..", "null", None]
+    names += ["x" * 300, "é" * 300, "__HIVE_DEFAULT_PARTITION__", "", "~", "a\x00b", "line\n"]
     awkward = [(i, name, "new") for i, name in enumerate(names)]
     table.replace(rows(table, *awkward))
     assert_same(table.read(), awkward)
+    table.append_new(rows(table, *awkward), ["id"])
+    assert_same(table.read(), awkward)
 
 
 def test_replace_refuses_a_folder_that_holds_something_else(table, tmp_path):
@@ -52,12 +55,33 @@ def test_recover_finishes_a_rewrite_that_stopped_with_its_partition_gone(table,
             file.unlink()
         raise InterruptedError
 
-    with patch.object(ParquetTable, "replace_partitions", stop_half_way):
+    with patch.object(ParquetTable, "_overwrite", stop_half_way):
         with pytest.raises(InterruptedError):
             table.rewrite(table.read().where("id = 2"))
 
-    table.recover()
     assert_same(table.read(), FIRST_ROWS[1:])
+    table.recover()
+    assert_same(table.spark.read.parquet(table.path).select(*SCHEMA.names), FIRST_ROWS[1:])
     recovered = data_files(tmp_path)
     table.recover()
     assert data_files(tmp_path) == recovered
+
+
+def test_a_failed_replacement_leaves_the_earlier_content(table):
+    with pytest.raises(Exception, match="failing on purpose"):
+        broken = "if(id = 6, raise_error('failing on purpose'), value) AS value"
+        table.replace(rows(table, (5, "a", "new"), (6, "c", "new")).selectExpr("id", "part", broken))
+    assert_same(table.read(), FIRST_ROWS)
+
+
+def test_a_replacement_that_stopped_while_swapping_reads_as_done(table, tmp_path):
+    def stop_half_way(*_):
+        for file in data_files(tmp_path):
+            file.unlink()
+        raise InterruptedError
+
+    with patch.object(ParquetTable, "_overwrite", stop_half_way), pytest.raises(InterruptedError):
+        table.replace(rows(table, (5, "c", "new")))
+    assert_same(table.read(), [(5, "c", "new")])
+    table.append(rows(table, (6, "c", "later")))
+    assert_same(table.read(), [(5, "c", "new"), (6, "c", "later")])

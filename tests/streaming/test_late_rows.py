@@ -2,11 +2,13 @@
 
 from datetime import timedelta
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from isotherm.plans.polls.queries import city_index
 from isotherm.sources.landed import stream_table
-from isotherm.streaming import episodes, logs, pairing, queries, silence
+from isotherm.streaming import episodes, logs, pairing, silence
 from isotherm.streaming.runtime import run_until_stopped
 from tests.odd_rows import START, log_line, poll
 from tests.streaming.support import draining
@@ -48,51 +50,72 @@ def test_late_entries_undo_an_alert(spark, tmp_path, deliver):
     assert logs.read_alerts(spark, settings).isEmpty()
 
 
-def test_lateness_bounds_the_state_and_keeps_rows_within_it(spark, tmp_path, deliver):
-    settings = draining(tmp_path, lateness="1 hour")
+def test_a_row_two_days_late_counts_once_and_no_state_is_kept(spark, tmp_path, deliver):
+    settings, later = draining(tmp_path), 2 * 86_400
     job = logs.start_log_levels, settings
-    deliver("service_logs", [*(log_line(i, i) for i in range(50)), log_line(50, 9000)], *job)
-    query = deliver("service_logs", [log_line(0, 0), log_line(51, 6000), log_line(50, 9000)], *job)
+    deliver("service_logs", [*(log_line(i, i) for i in range(50)), log_line(50, later)], *job)
+    query = deliver("service_logs", [log_line(0, 0), *[log_line(51, 1)] * 3000], *job)
 
     counts = logs.level_counts_table(spark, settings).read().select("window_start", "entry_count")
-    assert_same(counts, [(at(0), 50), (at(6000), 1), (at(9000), 1)])
-    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [2, 2]
+    assert_same(counts, [(at(0), 51), (at(later), 1)])
+    assert not query.lastProgress.stateOperators
 
 
-def test_pairing_forgets_calls_beyond_the_lateness(spark, tmp_path, deliver):
-    settings = draining(tmp_path, lateness="1 hour")
-    lines = []
-    for seconds in [*range(20), 9000]:
-        lines.append(log_line(len(lines), seconds, trace_id=f"t{seconds}", client_ip="192.0.2.1"))
-        lines.append(log_line(len(lines), seconds + 1, trace_id=f"t{seconds}", status_code=200))
-    deliver("service_logs", lines, pairing.start_call_tracking, settings)
-    query = pairing.start_request_pairing(spark, settings)
-    run_until_stopped(query)
+def test_tables_are_compacted_also_if_the_due_batch_is_empty(spark, tmp_path, deliver):
+    settings = draining(tmp_path, compact_every=2)
+    for rows in [[log_line(0, 0)], [log_line(1, 1)], []]:
+        deliver("service_logs", rows, logs.start_log_levels, settings)
+    assert_same(spark.read.parquet(settings.output("level_counts")).select("entry_count"), [(2,)])
 
-    assert pairing.read_paired_requests(spark, settings).where("status_code = 200").count() == 21
-    first, *_, last = (batch.stateOperators[0].numRowsTotal for batch in query.recentProgress)
-    assert last < first / 10
+
+def test_a_request_that_comes_after_its_outcome_is_paired_across_midnight(spark, tmp_path, deliver):
+    job = pairing.start_request_pairing, draining(tmp_path)
+    outcomes = [log_line(i, 20 + 10 * i, trace_id="t", status_code=200) for i in range(3)]
+    deliver("service_logs", outcomes, *job)
+    query = deliver("service_logs", [log_line(9, -30, trace_id="t", client_ip="192.0.2.1")], *job)
+    pairs = pairing.read_paired_requests(spark, job[1]).select("request_entry_id", "outcome_entry_id")
+    assert_same(pairs, [(9, 0), (9, 1)])
+    assert not query.lastProgress.stateOperators
+
+
+def test_a_service_with_a_very_long_name_is_stored_like_any_other(spark, tmp_path, deliver):
+    settings = draining(tmp_path)
+    deliver("service_logs", [log_line(0, 0, service="s" * 300)], logs.start_log_ingest, settings)
+    assert_same(logs.log_store(spark, settings).read().select("service"), [("s" * 300,)])
 
 
 def test_silence_is_raised_while_it_lasts_and_cleared_once(spark, tmp_path, deliver):
     settings = draining(tmp_path)
-    notices = silence.silence_notices_table(spark, settings)
     steady = [log_line(i, 60 * i, service="steady") for i in range(1, 9)]
     raised = ("quiet", "raised", at(130), at(10))
 
     lines = [log_line(0, 10, service="quiet"), *steady[:3]]
     deliver("service_logs", lines, silence.start_silence_alert, settings)
-    assert_same(notices.read(), [raised])
+    assert_same(silence.read_silence_notices(spark, settings), [raised])
 
     lines = [*steady[3:], log_line(9, 400, service="quiet"), log_line(10, 410, service="quiet")]
     deliver("service_logs", lines, silence.start_silence_alert, settings)
-    assert_same(notices.read(), [raised, ("quiet", "cleared", at(400), at(10))])
+    assert_same(silence.read_silence_notices(spark, settings), [raised, ("quiet", "cleared", at(400), at(10))])
 
 
-def test_silence_notices_for_a_backlog_equal_the_silences_found_afterwards(spark, tables_dir):
+@pytest.mark.parametrize("batching", ["one file", "in arrival order", "interleaved", "newest first"])
+def test_standing_silence_notices_do_not_depend_on_batching(spark, tables_dir, tmp_path, batching):
     expected = []
     for service, start, end, _, is_open in tuples(plain_sql("log_silences", tables_dir)):
         expected.append((service, "raised", start + timedelta(minutes=2), start))
         if not is_open:
             expected.append((service, "cleared", end, start))
-    assert_same(queries.stream_silence_alert(spark, tables_dir), expected)
+    lines = pq.read_table(f"{tables_dir}/service_logs.parquet")
+    rows = np.arange(len(lines))
+    files = {
+        "one file": [rows],
+        "in arrival order": np.array_split(rows, 8),
+        "interleaved": [rows[::2], rows[1::2]],
+        "newest first": np.array_split(rows, 3)[::-1],
+    }
+    for file in files[batching]:
+        land(tmp_path, "service_logs", lines.take(file))
+    settings = draining(tmp_path, compact_every=5)
+    stream = stream_table(spark, str(tmp_path), "service_logs", files_per_batch=1)
+    run_until_stopped(silence.start_silence_alert(stream, settings))
+    assert_same(silence.read_silence_notices(spark, settings), expected)

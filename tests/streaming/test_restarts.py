@@ -10,18 +10,13 @@ import pytest
 
 from isotherm.plans.polls.queries import city_index
 from isotherm.sources.landed import read_table, stream_table
-from isotherm.streaming import episodes, forecasts, logs, messages, pairing, polls
+from isotherm.streaming import episodes, forecasts, logs, messages, outlook, pairing, polls
 from isotherm.streaming.runtime import run_until_stopped
 from tests import odd_rows
 from tests.streaming.support import draining, forget_last_commit
 from tests.support import assert_same, land, plain_sql, tuples
 
 
-def start_both_pairing_jobs(lines, settings):
-    run_until_stopped(pairing.start_call_tracking(lines, settings))
-    return pairing.start_request_pairing(lines.sparkSession, settings)
-
-
 def reading(table):
     return lambda spark, settings: table(spark, settings).read().drop("day")
 
@@ -34,6 +29,12 @@ JOBS = {
         ["places"],
         forecasts.read_poll_records,
     ),
+    "stream_forecast_outlook": (
+        "forecast_responses",
+        outlook.start_forecast_outlook,
+        ["places"],
+        reading(outlook.outlook_table),
+    ),
     "stream_message_parse": (
         "poll_messages",
         messages.start_message_parse,
@@ -68,7 +69,7 @@ JOBS = {
         "weather_polls",
         polls.start_hourly_weather,
         [],
-        reading(polls.hourly_weather_table),
+        polls.read_hourly_weather,
     ),
     "stream_anomaly_episodes": (
         "weather_polls",
@@ -86,15 +87,15 @@ JOBS = {
     "stream_log_alerts": ("service_logs", logs.start_log_alerts, [], logs.read_alerts),
     "stream_request_pairing": (
         "service_logs",
-        start_both_pairing_jobs,
+        pairing.start_request_pairing,
         [],
         pairing.read_paired_requests,
     ),
 }
 
 
-@pytest.fixture(scope="module", params=[None, "30 days"], ids=["any lateness", "watermarked"])
-def runs(request, spark, odd_dir, tmp_path_factory):
+@pytest.fixture(scope="module")
+def runs(spark, odd_dir, tmp_path_factory):
     """For each job, the future settings under which it has worked off everything."""
     inputs = {
         "places": read_table(spark, odd_dir, "watched_places"),
@@ -103,7 +104,7 @@ def runs(request, spark, odd_dir, tmp_path_factory):
 
     def run(name, folder):
         table, start, needs, _ = JOBS[name]
-        settings = draining(folder, lateness=request.param, state_partitions=2, compact_every=2)
+        settings = draining(folder, compact_every=2)
         rows = odd_rows.tables()[table]
         random.Random(11).shuffle(rows)
 

@@ -3,6 +3,7 @@
 import time
 from dataclasses import replace
 from datetime import datetime, timezone
+from functools import partial
 from unittest.mock import Mock
 
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from isotherm.plans.polls.queries import city_index
 from isotherm.sources.defaults import PLACES, default_places
 from isotherm.sources.landed import read_table, stream_table
-from isotherm.streaming import forecasts, messages, silence
+from isotherm.streaming import forecasts, live, messages, silence
 from isotherm.streaming.runtime import StreamSettings, run_until_stopped
 from tests import odd_rows
 from tests.streaming.support import draining, forget_last_commit
@@ -73,18 +74,49 @@ def test_each_fetch_reaches_the_poll_history_once(spark, odd_dir, tmp_path):
     assert_same(scored.groupBy("location_name").count(), [(name, cycles) for name, *_ in PLACES])
 
 
+def test_a_place_added_meanwhile_reaches_every_table_of_the_live_chain(spark, odd_dir, tmp_path):
+    def watch(number, name):
+        place = {"place_id": number, "place_name": name, "lat": 32.0, "lon": 91.0}
+        land(tmp_path, "watched_places", [place])
+
+    def wait_until_fetched(number):
+        deadline = time.monotonic() + 120
+        while landed().where(f"place_id = {number}").isEmpty() and time.monotonic() < deadline:
+            fetching.awaitTermination(0.5)
+
+    settings, body = draining(tmp_path), odd_rows.forecast_body(temp_surface=[333.15])
+    places = partial(read_table, spark, str(tmp_path), "watched_places")
+    landed = partial(read_table, spark, settings.output_dir, "forecast_responses", missing_ok=True)
+    watch(1, "Old")
+    running = replace(settings, drain=False)
+    fetching = forecasts.start_forecast_fetch(places, lambda lat, lon: (200, body), running, 0.5)
+    try:
+        wait_until_fetched(1)
+        watch(2, "New")
+        wait_until_fetched(2)
+    finally:
+        fetching.stop()
+
+    responses = stream_table(spark, settings.output_dir, "forecast_responses")
+    live.run_live_weather(responses, places, city_index(spark, odd_dir), settings)
+    summary = live.read_live_summary(spark, settings)
+    assert summary.groupBy().sum("num_anomalies").first()[0] == landed().count()
+    figures = summary.select("location_name", "num_steps", "num_episodes", "max_hourly_temp")
+    assert_same(figures, [("Old", 1, 1, 60.0), ("New", 1, 1, 60.0)])
+
+
 def test_live_silence_alert_needs_no_further_line(spark, tmp_path):
     now = (datetime.now(timezone.utc) - odd_rows.START).total_seconds()
     far_ahead = odd_rows.log_line(2, now + 10**7, service="wrong clock")
     land(tmp_path, "service_logs", [odd_rows.log_line(1, now), far_ahead])
     settings = replace(draining(tmp_path), drain=False)
-    notices = silence.silence_notices_table(spark, settings)
+    notices = partial(silence.read_silence_notices, spark, settings)
     lines = stream_table(spark, str(tmp_path), "service_logs")
     query = silence.start_silence_alert(lines, settings, interval_seconds=0.5, limit_seconds=2)
     try:
         deadline = time.monotonic() + 60
-        while notices.read().isEmpty() and time.monotonic() < deadline:
+        while notices().isEmpty() and time.monotonic() < deadline:
             query.awaitTermination(1)
     finally:
         query.stop()
-    assert_same(notices.read().select("service", "notice"), [("query-api", "raised")])
+    assert_same(notices().select("service", "notice"), [("query-api", "raised")])

@@ -40,10 +40,12 @@ def land(folder: Path, table: str, rows: Iterable[Mapping] | pa.Table) -> None:
     files.mkdir(parents=True, exist_ok=True)
     content = rows if isinstance(rows, pa.Table) else arrow_rows(table, rows)
     number = len(list(files.iterdir()))
-    file = files / f"part-{number:03}.parquet"
+    # A running stream must not see the file before it is complete.
+    file = files / "_unfinished"
     pq.write_table(content, file)
     # Streams take files in the order of their times, which must therefore differ.
     os.utime(file, (time.time() + number,) * 2)
+    file.rename(files / f"part-{number:03}.parquet")
 
 
 def plain_sql(name: str, tables_dir: str | Path) -> pa.Table:
@@ -96,7 +98,7 @@ def evaluate(spark: SparkSession, function: Callable, kinds: str, inputs: Iterab
 
 def data_files(folder: Path) -> set[Path]:
     """A stored table's Parquet files. Spark names them anew whenever it writes."""
-    return {file for file in folder.rglob("*.parquet") if "_staged" not in file.parts}
+    return set(folder.rglob("*.parquet"))
 
 
 def _in_utc(value):

@@ -10,7 +10,7 @@ import pytest
 
 from isotherm.cli import main
 from tests import odd_rows
-from tests.support import assert_same, plain_sql
+from tests.support import assert_same, land, plain_sql
 
 
 @pytest.fixture
@@ -42,6 +42,15 @@ def test_batch_from_csv_then_questions(spark, run, odd_dir, tmp_path):
         assert_same(spark.read.parquet(f"{tmp_path}/answers/{name}"), plain_sql(result, odd_dir))
 
 
+def test_a_role_also_caps_an_answer_without_row_numbers(run, tmp_path):
+    places = [(f"City {number:02}", "Aland", "1N", "1E") for number in range(60)]
+    readings = [row for place in places for row in odd_rows.series(place, [2000], lambda y, m: 1)]
+    land(tmp_path, "city_temperatures", readings)
+    run(f"revise --output {tmp_path}/out --start-from {tmp_path}/city_temperatures.parquet")
+    rows = run(f"history stats --store {tmp_path}/out/history --role BASIC")
+    assert [row["city"] for row in rows] == [city for city, *_ in places[:50]]
+
+
 def test_revise_then_ask(run, odd_dir, tmp_path):
     run(f"revise --output {tmp_path}", status=2)
     run(
@@ -71,6 +80,7 @@ def test_log_files_to_store_to_retention(run, tmp_path):
     assert [(row["level"], row["entry_count"]) for row in volume] == [("INFO", 2)]
     report = run(f"retention {store}")
     assert [(row["kept_entries"], row["expired_entries"]) for row in report] == [(0, 1), (2, 0)]
+    assert (report[0]["removed_entries"], report[0]["hidden_entries"]) == (0, 1)
     assert run(f"logs find {store} --end 2025-05-01") == []
 
 

@@ -3,6 +3,8 @@ from unittest.mock import Mock
 import pytest
 
 from isotherm.session import RUNTIME_SETTINGS, parallelism, tune
+from isotherm.sources.landed import read_table
+from tests.support import executed_plan
 
 
 @pytest.mark.parametrize(
@@ -19,3 +21,10 @@ def test_tuning_keeps_the_choices_of_the_sessions_owner(spark):
     session.conf.set(*next(iter(chosen.items())))
     tune(session)
     assert {name: session.conf.get(name) for name in RUNTIME_SETTINGS} == RUNTIME_SETTINGS | chosen
+
+
+def test_reading_changes_no_setting_and_adds_no_shuffle(spark, odd_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    assert "Exchange" not in executed_plan(read_table(session, odd_dir, "service_logs"))
+    assert session.conf.getAll == before
