@@ -67,7 +67,7 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def blocks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in blocks of about ``limit`` bytes of ``text``, which bounds a task's memory."""
+    """The same rows in blocks of about ``limit`` bytes of ``text``, to bound memory."""
     for batch in batches:
         for rows in portions(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[rows]

@@ -63,7 +63,8 @@ def join_blocks(left: Block, right: Block, threshold: float, epsilon: float) ->
     ids = np.append(left.ids[:shift], right.ids)
     links, labels = np.zeros(len(ids), np.int64), np.arange(len(ids))
     for a, b in _near_leaves(left.whole, right.whole, epsilon):
-        is_near = left.rough_units[a.rows] @ right.rough_units[b.rows].T >= threshold - _SCREEN_MARGIN
+        rough_cosines = left.rough_units[a.rows] @ right.rough_units[b.rows].T
+        is_near = rough_cosines >= threshold - _SCREEN_MARGIN
         if a is b:
             is_near = np.triu(is_near, 1)
         if not is_near.any():
@@ -76,7 +77,8 @@ def join_blocks(left: Block, right: Block, threshold: float, epsilon: float) ->
         links[j + shift] += left.copies[i] @ is_linked
         new_i, new_j = np.nonzero(is_linked & (labels[i, None] != labels[j + shift]))
         labels = united(labels, i[new_i], j[new_j] + shift)
-    return pa.record_batch({"vec_id": ids, "links": links, "reached": ids[labels]}).filter(links > 0)
+    found = pa.record_batch({"vec_id": ids, "links": links, "reached": ids[labels]})
+    return found.filter(links > 0)
 
 
 def _near_leaves(a: Interval, b: Interval, epsilon: float) -> Iterator[tuple[Interval, Interval]]:

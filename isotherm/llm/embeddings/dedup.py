@@ -1,9 +1,9 @@
 """An exact cosine self-join by epsilon grid order, after Böhm et al. (2001).
 
-Unit vectors with a cosine of at least ``t`` lie within ``epsilon = sqrt(2 - 2t)`` of each other, and
-no closer than their projections onto orthonormal axes. The vectors are sorted by their cell in a
-grid of that width on the leading principal axes. The sequence is then joined with itself interval
-by interval, and two intervals are dropped as soon as their bounding boxes are further apart.
+Unit vectors with a cosine of at least ``t`` lie within ``epsilon = sqrt(2 - 2t)`` of each other,
+and so do their projections onto orthonormal axes. The vectors are sorted by their cell in a grid of
+that width on the leading principal axes. The sequence is then joined with itself interval by
+interval, and two intervals are dropped as soon as their bounding boxes are further apart.
 
 How much that drops depends on the data. If no axis spreads the vectors by much more than epsilon,
 nearly all blocks are compared and the work is quadratic, though still evenly distributed.
@@ -55,7 +55,7 @@ def near_vector_groups(rows: DataFrame, threshold: float = 0.95, grid: Grid = Gr
 
     Two vectors are linked if the cosine of their ``embedding`` is at least ``threshold`` in double
     precision. A component is named after its least id, and that vector is kept. Vectors of unequal
-    length are not linked, and one that is null, empty or zero, or has a null or non-finite component,
+    length are not linked. One that is null, empty or zero, or has a null or non-finite component,
     is linked with nothing. Equal vectors are joined as one. Ids are treated as in ``one_per_id``.
     """
     if not 0 < threshold <= 1:
@@ -105,8 +105,10 @@ def _self_join(scratch: Scratch, vectors: DataFrame, threshold: float, grid: Gri
     member = F.struct("row_no", "vec_id", "copies", "embedding", "point")
     blocks = in_order.groupBy("length", "block").agg(F.sort_array(F.collect_list(member)))
     for side in ("a", "b"):
-        pairs = lookup(pairs, blocks.toDF("length", side, f"{side}_members"), ["length", side], "inner")
-    return pairs.mapInArrow(partial(_joined, threshold, epsilon), "vec_id long, links long, reached long")
+        named = blocks.toDF("length", side, f"{side}_members")
+        pairs = lookup(pairs, named, ["length", side], "inner")
+    joined = partial(_joined, threshold, epsilon)
+    return pairs.mapInArrow(joined, "vec_id long, links long, reached long")
 
 
 def near_blocks(boxes: DataFrame, epsilon: float, grid: Grid) -> DataFrame:
@@ -118,8 +120,8 @@ def near_blocks(boxes: DataFrame, epsilon: float, grid: Grid) -> DataFrame:
     while width <= last_block:
         width *= grid.fan_out
     pairs = boxes.where("block = 0").selectExpr("length", "block AS a", "block AS b")
-    gaps = (f"greatest(a_low[{i}] - b_high[{i}], b_low[{i}] - a_high[{i}], 0)" for i in range(grid.axes))
-    is_near = F.expr(" + ".join(f"pow({gap}, 2)" for gap in gaps)) <= epsilon * epsilon
+    gap = "pow(greatest(a_low[{0}] - b_high[{0}], b_low[{0}] - a_high[{0}], 0), 2)"
+    is_near = F.expr(" + ".join(map(gap.format, range(grid.axes)))) <= epsilon * epsilon
     while width := width // grid.fan_out:
         intervals = _boxes(boxes, F.expr(f"block DIV {width}"), grid)
         for side in ("a", "b"):
@@ -143,7 +145,8 @@ def _principal_axes(vectors: DataFrame, grid: Grid) -> np.ndarray:
     """Orthonormal columns, the one with the most variance first; zero where there are no more."""
     stride = vectors.count() // grid.sample_size + 1
     chosen = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(stride)) == 0).limit(grid.sample_size)
-    sample = [unit_vectors(matrix(rows["embedding"])) for rows in _by_length(chosen.toArrow().to_batches())]
+    batches = chosen.toArrow().to_batches()
+    sample = [unit_vectors(matrix(rows["embedding"])) for rows in _by_length(batches)]
     width = min(max((units.shape[1] for units in sample), default=0), _MAX_FITTED_COMPONENTS)
     width = max(width, grid.axes)
     units = np.vstack([np.zeros((1, width)), *(_resized(part, width) for part in sample)])

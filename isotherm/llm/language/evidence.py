@@ -1,4 +1,4 @@
-"""What is known about an item's language: its ``id``, ``text``, ``declared`` language and ``host``."""
+"""The evidence for an item's language: its ``id``, ``text``, ``declared`` language and ``host``."""
 
 from __future__ import annotations
 

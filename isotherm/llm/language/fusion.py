@@ -3,9 +3,9 @@
     P(language | item)  ~  P(text | language) * P(declared | language) * P(language | host)
 
 The host's prior is learned from the items themselves. The verdicts of their texts are summed by
-host, by domain and by suffix, and each level is smoothed towards the one above it: a new host starts
-from its domain, a new domain from its suffix, and a suffix from the whole corpus and the language of
-its country. An item's own text is left out of its prior, so that it does not count twice.
+host, by domain and by suffix, and each level is smoothed towards the one above it: a new host
+starts from its domain, a new domain from its suffix, and a suffix from the whole corpus and the
+language of its country. An item's own text is left out of these sums, so it does not count twice.
 """
 
 from __future__ import annotations
@@ -113,7 +113,7 @@ def keep_languages(
 
 
 def _text_verdicts(evidence: DataFrame, model: TextModel) -> DataFrame:
-    """``votes`` are the probabilities of the classes given the text alone; zeros without letters."""
+    """``votes`` are the classes' probabilities given the text alone; zeros without letters."""
     has_letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letters")
     rows = model.with_likelihoods(evidence.select("id", "declared", "host", has_letters, "text"))
     rows = with_costly_columns(rows, {"best": F.array_max("log_likelihoods")})

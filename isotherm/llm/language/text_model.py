@@ -98,4 +98,5 @@ def _counted(batches):
             counts[language.as_py()] += np.bincount(buckets, minlength=_BUCKETS)
     for language, totals in counts.items():
         seen = np.flatnonzero(totals)
-        yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "bucket": seen, "n": totals[seen]})
+        labels = pa.repeat(language, len(seen))
+        yield pa.record_batch({"lang": labels, "bucket": seen, "n": totals[seen]})

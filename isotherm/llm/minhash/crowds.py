@@ -52,7 +52,8 @@ def bridging_pairs(prefixes: DataFrame) -> DataFrame:
     )
     can_match = "component != target AND other_size <= least(size, reach) AND size <= other_reach"
     wanted = lookup(prefixes, components, ["shingle"], "inner").where(can_match)
-    pairs = lookup(wanted.drop("other_size", "other_reach"), members, ["shingle", "target"], "inner")
+    wanted = wanted.drop("other_size", "other_reach")
+    pairs = lookup(wanted, members, ["shingle", "target"], "inner")
     return pairs.where(can_match).select(
         F.greatest("doc_id", "other").alias("doc_id"), F.least("doc_id", "other").alias("other")
     )

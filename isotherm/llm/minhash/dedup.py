@@ -95,7 +95,8 @@ def _components(
     bridging = crowds.bridging_pairs(scratch.stage("prefixes", prefixes))
     pairs = _with_component(tallies, first, "doc_id").withColumnRenamed("component", "own")
     apart = _with_component(pairs, first, "other").where("own != component")
-    remaining = scratch.stage("remaining", apart.select("doc_id", "other").union(bridging).distinct())
+    remaining = apart.select("doc_id", "other").union(bridging).distinct()
+    remaining = scratch.stage("remaining", remaining)
     return connected_components(first.union(_confirmed(remaining, sets, similarity)))
 
 

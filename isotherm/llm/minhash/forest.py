@@ -105,7 +105,7 @@ class Forest:
     def _leaf_depths(self, shared: np.ndarray) -> np.ndarray:
         """For each entry, the least depth at which its region is small.
 
-        A region at either end of the stretch may go on in the next one, so it never counts as small.
+        A region at either end of the stretch may go on beyond it, so it never counts as small.
         """
         depth = np.full(len(shared), ROOT_DEPTH)
         for level in range(ROOT_DEPTH, ROOT_DEPTH + BRANCH_DEPTH + 1):

@@ -131,7 +131,8 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_pieces(docs: DataFrame) -> DataFrame:
     """The documents as pieces that are ready to be packed, each with its ids and their checksum."""
-    return _with_checksum(packing.cut_into_pieces(docs, tokenizer_path(WORD_TOKENIZER), WORD_END_ID))
+    pieces = packing.cut_into_pieces(docs, tokenizer_path(WORD_TOKENIZER), WORD_END_ID)
+    return _with_checksum(pieces)
 
 
 def _with_checksum(rows: DataFrame) -> DataFrame:

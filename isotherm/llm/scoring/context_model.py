@@ -30,6 +30,7 @@ GRAMS_PER_SHARD = 100_000
 
 _SLOTS_PER_GRAM = 16
 _SLICES = 64
+_SLICE = pa.schema({"slice": pa.int32(), "counts": pa.binary()})
 _GRAMS_PER_STEP = 256
 _GRAMS_AT_ONCE = 2048
 _CACHED_GRAMS_BITS = 22
@@ -121,7 +122,7 @@ def _table(grams: DataFrame, size: int) -> np.ndarray:
 
     def as_rows(slices) -> pa.RecordBatch:
         rows = [{"slice": number, "counts": counts.tobytes()} for number, counts in slices]
-        return pa.RecordBatch.from_pylist(rows, pa.schema({"slice": pa.int32(), "counts": pa.binary()}))
+        return pa.RecordBatch.from_pylist(rows, _SLICE)
 
     def count(batches):
         table = np.zeros((size, 2))
@@ -146,7 +147,7 @@ def _table(grams: DataFrame, size: int) -> np.ndarray:
 
 
 def _mixer_parameters(grams: DataFrame, table: np.ndarray, shards: int) -> np.ndarray:
-    """A gram's hash gives its shard and its turn there, so the layout of the input has no effect."""
+    """A gram's hash gives its shard and its turn there, so the input's layout has no effect."""
     shared = grams.sparkSession.sparkContext.broadcast(table)
 
     def learn(shard):

@@ -78,8 +78,8 @@ class Mixer:
 
     def __init__(self, parameters: np.ndarray | None = None):
         if parameters is None:
-            longer_counts_more = 0.5 ** np.arange(PREDICTORS, 0, -1)
-            parameters = np.append(np.repeat(longer_counts_more, _GATES), np.zeros(256 * _MAP_KNOTS))
+            longer_counts_more = np.repeat(0.5 ** np.arange(PREDICTORS, 0, -1), _GATES)
+            parameters = np.append(longer_counts_more, np.zeros(256 * _MAP_KNOTS))
         self.parameters = parameters.astype(np.float32)
         self._weights = self.parameters[: PREDICTORS * _GATES].reshape(PREDICTORS, _GATES)
         self._map = self.parameters[PREDICTORS * _GATES :]
@@ -113,7 +113,7 @@ class Mixer:
         self.parameters -= _LEARNING_RATE * gradient / np.sqrt(self._squared_gradients)
 
     def _predict(self, seen: np.ndarray, decisions: Decisions) -> tuple[np.ndarray, ...]:
-        """The log odds of a one, followed by what ``learn`` needs to know of how they came about."""
+        """The log odds of a one, followed by the intermediate values that ``learn`` needs."""
         zeros, ones = seen[..., 0], seen[..., 1]
         inputs = np.log((ones + _PRIOR) / (zeros + _PRIOR))
         # The gate is how often the longest context was seen, and how one-sided it has been.

@@ -36,7 +36,8 @@ class UnigramModel:
     @classmethod
     def train(cls, docs: DataFrame) -> UnigramModel:
         """Count the tokens of all rows. A null or empty text has just its end."""
-        partial = docs.select(utf8_bytes().alias("text")).mapInArrow(_counted, "token binary, n long")
+        texts = docs.select(utf8_bytes().alias("text"))
+        partial = texts.mapInArrow(_counted, "token binary, n long")
         counts = partial.groupBy("token").agg(F.sum("n").alias("count"))
         counts = Scratch(docs.sparkSession, "unigrams").stage("counts", counts)
         n_tokens, n_distinct = counts.agg(F.sum("count"), F.count("*")).first()
@@ -45,8 +46,8 @@ class UnigramModel:
     def score(self, docs: DataFrame, frequent_tokens: int = FREQUENT_TOKENS) -> DataFrame:
         """Per document: ``doc_id``, ``n_tokens``, ``n_known`` and the log10 probability ``score``.
 
-        Frequent tokens are looked up where the text is. Only the others meet their counts in a join,
-        which is therefore small and has no hot key. Ids are treated as in ``one_per_id``.
+        Frequent tokens are looked up where the text is. Only the others meet their counts in a
+        join, which is therefore small and has no hot key. Ids are treated as in ``one_per_id``.
         """
         spark = docs.sparkSession
         # No more than frequent_tokens tokens can each exceed this share of all.

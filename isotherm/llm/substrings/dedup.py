@@ -31,6 +31,7 @@ from isotherm.sources.scratch import Scratch
 LENGTH = 100
 
 _BYTES_PER_SORT = 48 * 1024
+_RUNS = "anchor long, doc_id long, at long, weight long"
 _SPANS = "array<struct<start: long, end: long>>"
 
 Batches = Iterable[pa.RecordBatch]
@@ -64,7 +65,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, crowd: int | None = No
     )
     runs = F.arrays_zip(F.col("runs.start").alias("start"), F.col("runs.windows").alias("windows"))
     both = suspects.select("doc_id", runs.alias("runs")).join(originals, "doc_id", "left")
-    return scratch.conclude(both.mapInArrow(partial(_spans, length), f"doc_id long, spans {_SPANS}"))
+    spans = both.mapInArrow(partial(_spans, length), f"doc_id long, spans {_SPANS}")
+    return scratch.conclude(spans)
 
 
 def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -97,7 +99,7 @@ def drop_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 def _suspects(texts: DataFrame, length: int, crowd: int) -> DataFrame:
     """Per document, the ``runs`` whose anchor is selected more than once in the corpus."""
     # Finding the runs a second time is cheaper than storing them.
-    runs = texts.mapInArrow(partial(_runs, length), "anchor long, doc_id long, at long, weight long")
+    runs = texts.mapInArrow(partial(_runs, length), _RUNS)
     repeated = (
         runs.groupBy("anchor")
         .agg(F.sum("weight").alias("total"))
@@ -143,8 +145,8 @@ def _segments(length: int, batches: Batches) -> Iterator[pa.RecordBatch]:
             "text": _slices(data, offsets[document] + start, windows + length - 1),
             "is_crowded": runs["is_crowded"],
         }
-        in_order = pa.record_batch(columns).sort_by([("doc_id", "ascending"), ("start", "ascending")])
-        segments = _first_copies(in_order)
+        corpus_order = [("doc_id", "ascending"), ("start", "ascending")]
+        segments = _first_copies(pa.record_batch(columns).sort_by(corpus_order))
         is_crowded, segments = segments["is_crowded"], segments.drop_columns("is_crowded")
         yield segments.filter(pc.invert(is_crowded))
         for crowded in arrays.blocks([segments.filter(is_crowded)], 8 * arrays.MEGABYTE // length):
@@ -195,8 +197,8 @@ def _original_runs(length: int, batches: Batches) -> Iterator[pa.RecordBatch]:
         firsts = [np.empty(0, np.int64)]
         for part in arrays.portions(np.diff(offsets[groups]), _BYTES_PER_SORT):
             bounds = offsets[groups[part.start] : groups[part.stop] + 1]
-            text = data[bounds[0] : bounds[-1]]
-            firsts.append(bounds[0] + suffix_sort.first_occurrences(text, bounds - bounds[0], length))
+            base, text = bounds[0], data[bounds[0] : bounds[-1]]
+            firsts.append(base + suffix_sort.first_occurrences(text, bounds - base, length))
         positions = np.concatenate(firsts)
         heads = np.flatnonzero(arrays.opens_run(positions - np.arange(len(positions))))
         row = np.searchsorted(offsets, positions[heads], "right") - 1

@@ -17,11 +17,11 @@ def bucket_pointers(data: np.ndarray, room: np.ndarray, depth: int) -> np.ndarra
     """For each suffix, where its bucket starts in the suffix array sorted on ``depth`` bytes.
 
     ``room`` gives the bytes from each position to the end of its own string. The pointers of
-    suffixes with enough room compare exactly as their first ``depth`` bytes do; others mean nothing.
+    suffixes with enough room compare as their first ``depth`` bytes do; others mean nothing.
 
     Suffixes start out in buckets by their first few bytes. A bucket that is sorted on ``known``
-    bytes is then split by the pointers of the suffixes that start ``known`` bytes later, and further
-    on. Each step reads the pointers that the last one refined, so the depth multiplies.
+    bytes is then split by the pointers of the suffixes that start ``known`` bytes later, and
+    further on. Each step reads the pointers that the last one refined, so the depth multiplies.
     """
     if len(data) > MAX_BYTES:
         raise ValueError(f"at most {MAX_BYTES} bytes can be sorted at once")

@@ -31,7 +31,7 @@ from isotherm.llm.rows import identified, valid_text
 from isotherm.llm.tokens.encoding import ID_TYPE, shared_encoder
 from isotherm.llm.tokens.words import BLOCK_BYTES
 from isotherm.session import parallelism
-from isotherm.sources import files
+from isotherm.sources.files import in_arrow, names, qualified
 
 _MANIFEST = "file string, n_documents long, n_tokens long"
 
@@ -61,9 +61,9 @@ def write_token_files(
     manifest is committed last, so a retried task or a lost executor leaves the corpus whole.
     """
     spark = docs.sparkSession
-    if files.names(spark, folder):
+    if names(spark, folder):
         raise ValueError(f"{folder} is not empty")
-    encoder, target = shared_encoder(spark, tokenizer_file, end_id), _qualified(spark, folder)
+    encoder, target = shared_encoder(spark, tokenizer_file, end_id), qualified(spark, folder)
 
     def write(batches):
         id_type = np.uint16 if encoder.get().greatest_id < 1 << 16 else np.uint32
@@ -92,7 +92,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
     ``ids`` are little-endian unsigned 32-bit integers. Padding does not count towards ``start``.
     """
-    source = _qualified(spark, folder)
+    source = qualified(spark, folder)
 
     def read(batches):
         for listed in chain.from_iterable(batch.to_pylist() for batch in batches):
@@ -107,7 +107,7 @@ class TokenFile:
     """Random access to one file. A local file is mapped into memory, so ids are never copied."""
 
     def __init__(self, location: str):
-        system, path = _opened(location)
+        system, path = in_arrow(location)
         is_local = isinstance(system, fs.LocalFileSystem)
         self._source = pa.memory_map(path) if is_local else system.open_input_file(path)
         self._reader = pa.ipc.open_file(self._source)
@@ -156,7 +156,7 @@ class TokenFile:
 
 def _write_file(location: str, encoded: Iterable[tuple], id_type, layout: Layout) -> dict[str, int]:
     """Write blocks of documents until the file is full or they run out; give its sizes."""
-    system, path = _opened(location)
+    system, path = in_arrow(location)
     folder = os.path.dirname(path)
     system.create_dir(folder)
     draft = f"{folder}/.{uuid.uuid4().hex}.partial"
@@ -215,15 +215,3 @@ class _PendingTokens:
         self._ids, self._doc_ids = self._ids[real:], self._doc_ids[begun:]
         self._starts = self._starts[begun:] - real
         return pa.record_batch(columns, schema=self.schema)
-
-
-def _qualified(spark: SparkSession, folder: str) -> str:
-    """The folder with its scheme, so that Arrow and Spark mean the same place by it."""
-    system, path = files.resolve(spark, folder)
-    return system.makeQualified(path).toString()
-
-
-def _opened(location: str) -> tuple[fs.FileSystem, str]:
-    if "://" in location and not location.startswith("file:"):
-        return fs.FileSystem.from_uri(location)
-    return fs.LocalFileSystem(), os.path.abspath(location.removeprefix("file:"))

@@ -58,7 +58,7 @@ class OpenWindows:
 
 
 def plan_best_fit(counts: Mapping[int, int], capacity: int) -> Iterator[Placement]:
-    """Place ``counts[length]`` items of each length, longest first, into windows numbered from 0."""
+    """Place ``counts[length]`` items of each length, longest first, into windows from 0 on."""
     if not all(1 <= length <= capacity for length in counts):
         raise ValueError(f"lengths must be from 1 to {capacity}")
     open_windows, opened = OpenWindows(capacity), 0

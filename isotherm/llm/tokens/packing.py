@@ -83,7 +83,7 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
-    """One row per ``sequence_id``: ``n_tokens``, the ``doc_ids`` and ``offsets`` in it, and ``ids``.
+    """One row per ``sequence_id``: ``n_tokens``, ``doc_ids``, their ``offsets`` and ``ids``.
 
     The ids are padded to the window, unless their number is a power of two.
     """

@@ -33,7 +33,7 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> Da
 def judge_urls(
     rows: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_bytes: int = 4
 ) -> DataFrame:
-    """Add ``host``, ``path``, the deciding ``rule`` and the ``verdict`` to rows that have a ``url``.
+    """Add ``host``, ``path``, the deciding ``rule`` and the ``verdict`` to rows with a ``url``.
 
     ``rules`` has the columns ``verdict``, ``host`` and ``path``. A rule fits its host and all its
     subdomains if the URL's path starts with its own. The longest rule wins; of equally long ones

@@ -23,9 +23,8 @@ DOCUMENTS = pa.schema(
 )
 
 # Names that the operators use for columns of their own.
-CLASHING = (
-    "at count cut_id id ids kept node rejected_id row row_no seed size spans start tokens a.b".split()
-)
+CLASHING = "at count cut_id id ids kept node rejected_id row row_no seed size spans start".split()
+CLASHING += ["tokens", "word", "bits", "a.b"]
 
 
 def prose(seed: int, words: int) -> str:
@@ -54,8 +53,8 @@ def odd_texts() -> dict[int, str | None]:
 
 def awkward_rows(texts: Mapping[int, str | None]) -> list[tuple]:
     """The texts as rows, and further rows that must make no difference."""
-    some_id, some_text = next((key, text) for key, text in texts.items() if text)
-    return [*texts.items(), (some_id, some_text), (some_id, some_text + " later"), (None, some_text)]
+    key, text = next(row for row in texts.items() if row[1])
+    return [*texts.items(), (key, text), (key, text + " later"), (None, text)]
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple] | Mapping) -> DataFrame:

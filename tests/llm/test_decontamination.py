@@ -72,7 +72,8 @@ def test_sample_documents_equal_brute_force(session, small_dir, sample_texts):
     items = [tuple(row.values()) for row in table_rows(small_dir, "benchmark")]
     leaks = brute_force(sample_texts, items)
     expected = {key: sorted({leak[1] for leak in leaks if leak[0] == key}) for key in sample_texts}
-    assert leaks and by_id(queries.benchmark_contamination(session, small_dir), "item_ids") == expected
+    found = by_id(queries.benchmark_contamination(session, small_dir), "item_ids")
+    assert leaks and found == expected
 
 
 def test_odd_rows_are_clean_and_the_end_of_a_long_text_is_searched(session):

@@ -14,7 +14,7 @@ UNUSABLE = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
 
 def table(rows, kind=pa.float32()):
     ids, vectors = zip(*rows)
-    return pa.table({"vec_id": pa.array(ids, pa.int64()), "embedding": pa.array(vectors, pa.list_(kind))})
+    return pa.table({"vec_id": ids, "embedding": pa.array(vectors, pa.list_(kind))})
 
 
 def brute_force(vectors, threshold=0.95):
@@ -58,7 +58,7 @@ def test_skipping_distant_intervals_loses_no_link(session, grid):
 
 def test_only_neighbouring_blocks_are_paired(session):
     rows = [(8, block, [float(block)], [block + 0.9]) for block in range(9)]
-    boxes = session.createDataFrame(rows, "length int, block long, low array<double>, high array<double>")
+    boxes = session.createDataFrame(rows, ["length", "block", "low", "high"])
     pairs = near_blocks(boxes, 0.3, Grid(axes=1, fan_out=3)).select("a", "b").collect()
     assert sorted(map(tuple, pairs)) == [(a, b) for a in range(9) for b in (a, a + 1) if b < 9]
 

@@ -56,7 +56,7 @@ def test_other_evidence_settles_a_doubtful_text_but_not_a_clear_one(session, twi
 
 
 def test_the_posterior_worked_out_by_hand(session, twins):
-    rows = [(1, "same " * 20, "fr", "host"), (2, "aaaa " * 20, None, "host"), (None, "", None, None)]
+    rows = [(1, "same " * 20, "fr", "h"), (2, "aaaa " * 20, None, "h"), (None, "", None, None)]
     found = language.identify_languages(session.createDataFrame(rows, EVIDENCE), twins)
     # The corpus has 1.5 and 0.5 votes, each class one more; the host's other item is German.
     german = (1 + 10 * 2.5 / 5) * (0.2 / 3)
@@ -68,12 +68,13 @@ def test_the_posterior_worked_out_by_hand(session, twins):
 
 def test_a_tie_goes_to_the_first_language_and_repeated_rows_stay(session, twins):
     rows = session.createDataFrame([(1, "same " * 20, None, None)] * 2, EVIDENCE)
-    assert [row.language for row in language.identify_languages(rows, twins).collect()] == ["de"] * 2
+    found = language.identify_languages(rows, twins).collect()
+    assert [row.language for row in found] == ["de", "de"]
 
 
 def test_pages_give_their_prose_declaration_and_host(session):
     pages = [
-        (1, "https://me@WWW.A.de:80/x", "<HTML class=a LANG='DE-at'><nav>menu</nav>eins&amp;<b>zwei"),
+        (1, "https://me@WWW.A.de:80/x", "<HTML id=a LANG='DE-at'><nav>menu</nav>eins&amp;<b>zwei"),
         (2, "a.de", '<meta http-equiv="Content-Language" content="fr"><!-- x -->un<script>"</p>"'),
         (3, None, None),
         (4, "http://b.org", "<script>" * 20_000),

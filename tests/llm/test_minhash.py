@@ -79,7 +79,7 @@ def test_the_exact_search_proposes_just_the_links_between_components(session):
     texts = around_boilerplate()
     hashed = [part.view(np.int64).tolist() for part in shingle_sets(pa.array(texts.values()), 5)]
     rows = [(key, key % 7, len(part), part) for key, part in zip(texts, hashed)]
-    sets = session.createDataFrame(rows, "doc_id long, component long, size long, shingles array<long>")
+    sets = session.createDataFrame(rows, ["doc_id", "component", "size", "shingles"])
     pairs = crowds.bridging_pairs(crowds.rare_prefixes(sets, Similarity()))
     links = links_of({key: shingles(text) for key, text in texts.items()})
     assert set(map(tuple, pairs.collect())) == {(b, a) for a, b in links if a % 7 != b % 7}

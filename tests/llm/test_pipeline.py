@@ -71,7 +71,7 @@ def test_later_stages_keep_null_and_empty_texts_once_each(session, small_dir, na
 
 
 def test_the_whole_run_packs_most_sample_documents(spark, small_dir, sample_texts):
-    packed = {row.doc_id for row in corpus_pipeline.run(spark, small_dir).select("doc_id").collect()}
+    packed = {row.doc_id for row in corpus_pipeline.run(spark, small_dir).collect()}
     assert 0.7 * len(sample_texts) < len(packed) == len({sample_texts[key] for key in packed})
 
 

@@ -117,7 +117,8 @@ def test_any_sequence_is_read_in_place_with_its_mask(session, tmp_path):
             allocated = pa.total_allocated_bytes()
             sequences = [file.sequence(index) for index in reversed(range(len(file)))][::-1]
             assert pa.total_allocated_bytes() - allocated < 1024
-            assert all(len(ids) == len(mask) == 8 and not ids.flags.owndata for ids, mask in sequences)
+            assert all(len(ids) == len(mask) == 8 for ids, mask in sequences)
+            assert not any(ids.flags.owndata for ids, _ in sequences)
             assert all(mask.false_count == 0 for _, mask in sequences[:-1])
             stream += [x for ids, mask in sequences for x in ids[: mask.true_count].tolist()]
     expected = {key: ids_of(BYTES, text) + [0] for key, text in texts.items()}
@@ -166,7 +167,8 @@ def test_pieces_hold_each_id_once_and_fill_sequences_without_gaps(session, folde
         ids = ids_of(WORDS, text) + [2]
         parts = {start: ids[start : start + 4096] for start in range(0, len(ids), 4096)}
         expected += [(key, at, len(part), checksum(part), len(ids)) for at, part in parts.items()]
-    assert_same([(p.doc_id, p.start, p.length, p.ids_crc32, p.doc_tokens) for p in pieces], expected)
+    found = [(p.doc_id, p.start, p.length, p.ids_crc32, p.doc_tokens) for p in pieces]
+    assert_same(found, expected)
     used = defaultdict(int)
     for piece in pieces:
         assert piece.offset == used[piece.sequence_id]
@@ -179,7 +181,8 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(session):
     placed = packing.place_pieces(packing.cut_into_pieces(docs, WORDS, 2, window=6), window=6)
     sequences = by_id(packing.assemble_sequences(placed, pad_id=1, window=6), "doc_ids", "ids")
     a, b, c = ids_of(WORDS, "a b c")
-    assert {n: (held, np.frombuffer(ids, "<u4").tolist()) for n, (held, ids) in sequences.items()} == {
+    found = {n: (held, np.frombuffer(ids, "<u4").tolist()) for n, (held, ids) in sequences.items()}
+    assert found == {
         0: ([1], [a] * 6),
         1: ([2, 4], [b, b, b, b, 2, 2]),
         2: ([3], [c, c, c, c, 2, 1]),

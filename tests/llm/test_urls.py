@@ -12,7 +12,7 @@ from tests.support import assert_same
 
 CASES = {
     "https://Example.COM/en/a?x=/b#c": ("example.com", "/en/a", "example.com/en/", "block"),
-    "http://a.b.www.example.com/en/": ("a.b.www.example.com", "/en/", "www.example.com/en/", "allow"),
+    "http://a.www.example.com/en/": ("a.www.example.com", "/en/", "www.example.com/en/", "allow"),
     "http://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
     "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
     "http://example.com/en": ("example.com", "/en", "com/", "allow"),
