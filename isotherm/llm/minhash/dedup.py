@@ -22,7 +22,7 @@ from isotherm.llm.components import connected_components
 from isotherm.llm.minhash import crowds
 from isotherm.llm.minhash.forest import CROWDED, UNDER_ELDEST, Forest
 from isotherm.llm.minhash.shingles import Similarity, shingle_sets
-from isotherm.llm.rows import identified, one_per_id, utf8_bytes, without
+from isotherm.llm.rows import identified, one_per_id, only, sieved, utf8_bytes, without
 from isotherm.operators.joins import lookup
 from isotherm.operators.ranking import top_per_group
 from isotherm.sources.scratch import Scratch
@@ -47,7 +47,8 @@ def near_copy_groups(
     schema = "doc_id long, size long, fingerprint binary, labels array<long>"
     signed = scratch.stage("signed", texts.mapInArrow(partial(_signed, similarity, forest), schema))
     copies = scratch.stage("copies", _equal_sets(signed))
-    distinct = signed.where("size > 0").join(copies, "doc_id", "left_anti")
+    doubtful, distinct = sieved(signed.where("size > 0"), copies)
+    distinct = distinct.union(doubtful.join(copies, "doc_id", "left_anti"))
     links = _components(scratch, texts, forest.scan(distinct, similarity), similarity)
 
     members = signed.select("doc_id", "size").join(copies, "doc_id", "left")
@@ -80,8 +81,7 @@ def _components(
     )
     # A pair that shares two roots and was not proposed is crowded in both.
     tallies = scratch.stage("tallies", tallies.where("doc_id != other OR crowded_trees > 1"))
-    involved = tallies.select(F.explode(F.array("doc_id", "other")).alias("doc_id")).distinct()
-    sets = texts.join(involved, "doc_id", "left_semi").mapInArrow(
+    sets = only(texts, _ends(tallies)).mapInArrow(
         partial(_sets, similarity), "doc_id long, size long, shingles array<long>"
     )
     sets = scratch.stage("sets", sets)
@@ -90,14 +90,19 @@ def _components(
     likeliest = top_per_group(tallies.where("votes > 0"), ["doc_id"], order, _FIRST_CHECKS)
     first = connected_components(_confirmed(likeliest, sets, similarity))
 
-    crowded = sets.join(tallies.where("doc_id = other").select("doc_id"), "doc_id", "left_semi")
+    crowded = only(sets, tallies.where("doc_id = other"))
     prefixes = crowds.rare_prefixes(_with_component(crowded, first, "doc_id"), similarity)
     bridging = crowds.bridging_pairs(scratch.stage("prefixes", prefixes))
     pairs = _with_component(tallies, first, "doc_id").withColumnRenamed("component", "own")
     apart = _with_component(pairs, first, "other").where("own != component")
     remaining = apart.select("doc_id", "other").union(bridging).distinct()
     remaining = scratch.stage("remaining", remaining)
-    return connected_components(first.union(_confirmed(remaining, sets, similarity)))
+    needed, _ = sieved(sets, _ends(remaining))
+    return connected_components(first.union(_confirmed(remaining, needed, similarity)))
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("doc_id", "other")).alias("doc_id"))
 
 
 def _equal_sets(signed: DataFrame) -> DataFrame:

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A sieve has at most so many rows of 64 bits, which bounds its broadcast at about 50 MB.
+_SIEVE_WORDS = 1 << 20
+
 
 def one_per_id(rows: DataFrame, row_id: str = "doc_id", content: str = "text") -> DataFrame:
     """The rows that have an id. Of those that share one, the row with the least ``content`` stays.
@@ -33,6 +36,33 @@ def identified(docs: DataFrame, text: Column) -> DataFrame:
     return one_per_id(docs.select(F.col("doc_id").cast("long"), text.alias("text")))
 
 
+def sieved(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``docs`` into those whose ``doc_id`` may occur in ``ids``, and those where it does not.
+
+    The ids are broadcast as a Bloom filter of bounded size, so that only the first part needs to be
+    shuffled for an exact join. The more ids there are, the more documents fall in that part: with
+    hundreds of millions, nearly all.
+    """
+
+    def place(doc_id: Column) -> tuple[Column, Column]:
+        # Neighbouring ids share a word, which keeps the filter of densely numbered rows small.
+        doc_id = doc_id.cast("long")
+        hashed = F.xxhash64(F.shiftright(doc_id, 6))
+        bit = doc_id.bitwiseXOR(F.shiftright(hashed, 32)).bitwiseAND(63).cast("int")
+        return F.pmod(hashed, F.lit(_SIEVE_WORDS)), bit
+
+    places = ids.select(*place(F.col("doc_id"))).toDF("word", "bit")
+    sieve = places.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+    word, bit = place(docs["doc_id"])
+    passes = (word == sieve["word"]) & (F.getbit(sieve["bits"], bit) == 1)
+    return tuple(docs.join(F.broadcast(sieve), passes, how) for how in ("left_semi", "left_anti"))
+
+
+def only(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` occurs in ``ids``."""
+    return sieved(docs, ids)[0].join(ids.select("doc_id").distinct(), "doc_id", "left_semi")
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` with all their columns, less those whose ``doc_id`` occurs in ``rejected``."""
     ids = rejected.select(F.col("doc_id").alias("rejected_id"))
