@@ -47,8 +47,7 @@ def near_copy_groups(
     schema = "doc_id long, size long, fingerprint binary, labels array<long>"
     signed = scratch.stage("signed", texts.mapInArrow(partial(_signed, similarity, forest), schema))
     copies = scratch.stage("copies", _equal_sets(signed))
-    doubtful, distinct = sieved(signed.where("size > 0"), copies)
-    distinct = distinct.union(doubtful.join(copies, "doc_id", "left_anti"))
+    distinct = without(signed.where("size > 0"), copies)
     links = _components(scratch, texts, forest.scan(distinct, similarity), similarity)
 
     members = signed.select("doc_id", "size").join(copies, "doc_id", "left")

@@ -65,5 +65,6 @@ def only(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` with all their columns, less those whose ``doc_id`` occurs in ``rejected``."""
+    doubtful, others = sieved(docs, rejected)
     ids = rejected.select(F.col("doc_id").alias("rejected_id"))
-    return docs.join(ids, docs["doc_id"] == ids["rejected_id"], "left_anti")
+    return others.union(doubtful.join(ids, doubtful["doc_id"] == ids["rejected_id"], "left_anti"))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.llm import arrays
-from isotherm.llm.rows import identified, one_per_id, utf8_bytes
+from isotherm.llm.rows import identified, one_per_id, sieved, utf8_bytes
 from isotherm.llm.substrings import anchors, suffix_sort
 from isotherm.operators.joins import lookup
 from isotherm.sources.scratch import Scratch
@@ -88,12 +88,14 @@ def drop_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     that is all repeat stays, with an empty text, and a null text stays null.
     """
     docs = one_per_id(docs)
-    cuts = repeated_spans(docs, length).select(F.col("doc_id").alias("cut_id"), "spans")
+    cuts = repeated_spans(docs, length)
+    docs, untouched = sieved(docs, cuts)
+    cuts = cuts.selectExpr("doc_id AS cut_id", "spans AS spans")
     data = docs["text"].cast("binary")
     kept = _outside(data, F.transform(cuts["spans"], lambda span: _whole_characters(data, span)))
     text = F.when(cuts["spans"].isNull(), docs["text"]).otherwise(kept.cast("string"))
     joined = docs.join(cuts, docs["doc_id"] == cuts["cut_id"], "left")
-    return joined.withColumn("text", text).drop(cuts["cut_id"], cuts["spans"])
+    return joined.withColumn("text", text).drop(cuts["cut_id"], cuts["spans"]).union(untouched)
 
 
 def _suspects(texts: DataFrame, length: int, crowd: int) -> DataFrame:

@@ -3,7 +3,7 @@ import random
 import pytest
 
 from isotherm.llm.components import connected_components
-from isotherm.llm.rows import one_per_id
+from isotherm.llm.rows import one_per_id, only, sieved, without
 from tests.llm.support import CLASHING, DOCUMENTS, by_id, documents, least_reachable
 
 
@@ -22,3 +22,12 @@ def test_each_id_keeps_its_row_with_the_least_text(session):
     kept = one_per_id(documents(session, rows))
     assert kept.columns == [*DOCUMENTS.names, *CLASHING]
     assert by_id(kept, "text", "lang") == {1: ("a", "en"), 2: (None, None)}
+
+
+def test_a_full_sieve_lets_more_through_but_changes_no_result(session, monkeypatch):
+    monkeypatch.setattr("isotherm.llm.rows._SIEVE_WORDS", 2)
+    docs = documents(session, dict.fromkeys(range(-500, 500)))
+    ids = session.range(-500, 600, 13).toDF("doc_id")
+    assert 77 < sieved(docs, ids)[0].count() < 1000
+    assert by_id(only(docs, ids), "text").keys() == set(range(-500, 500, 13))
+    assert by_id(without(docs, ids), "text").keys() == {n for n in range(-500, 500) if n % 13 != 7}
