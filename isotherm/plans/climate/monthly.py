@@ -90,7 +90,7 @@ def monthly_anomalies(monthly: DataFrame, threshold: float = stats.ANOMALY_THRES
 
 
 def temperature_records(monthly: DataFrame) -> DataFrame:
-    """Per country and year, the months that beat all earlier ones of their place and calendar month.
+    """Per country and year, the months that beat the same month of their place in all earlier years.
 
     In a stable climate the n-th value is the highest so far once in n times, which gives
     ``expected_records``.

@@ -50,7 +50,7 @@ class Retention(NamedTuple):
     """The counts per day and service, and the folders that hold nothing but expired entries.
 
     ``expired_entries`` could be read until this run. ``removed_entries`` are those whose space it
-    has freed, and ``hidden_entries`` those that have expired, now or earlier, but are still on disk.
+    has freed, and ``hidden_entries`` those that expired, now or earlier, but are still on disk.
     """
 
     report: DataFrame
@@ -137,7 +137,7 @@ class LogStore:
             if discard:
                 discard(path)
             else:
-                log.warning("only expired entries are left in %s; delete it to free its space", path)
+                log.warning("%s holds only expired entries; delete it to free its space", path)
 
         is_hidden = F.col("is_spent") & F.lit(discard is None)
         fates = folders.select(

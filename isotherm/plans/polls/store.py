@@ -49,7 +49,8 @@ def compact_and_report(history: ParquetTable) -> DataFrame:
         F.avg("temperature").alias("avg_temperature"),
         files.alias("files_after"),
     )
-    return lookup(after, before, _PARTITION).select(*after.columns[:-1], "files_before", "files_after")
+    both = lookup(after, before, _PARTITION)
+    return both.select(*after.columns[:-1], "files_before", "files_after")
 
 
 def newest_records(stored: DataFrame, text: str | None = None, limit: int = 100) -> DataFrame:

@@ -64,7 +64,7 @@ class KeyedTable:
         return self.newest(lookup(nearby, rows.select(*on).distinct(), on, "left_semi"))
 
     def totals_with(self, rows: DataFrame, version: int, **combine: Callable) -> DataFrame:
-        """``rows`` added to what was stored for their keys. Columns not in ``combine`` are summed."""
+        """``rows`` added to what is stored for their keys, by ``combine`` or else by summing."""
         both = self.before(version, rows).unionByName(rows).groupBy(*self._key)
         values = [name for name in self._columns if name not in self._key]
         return both.agg(*(combine.get(name, F.sum)(name).alias(name) for name in values))

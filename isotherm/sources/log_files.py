@@ -48,8 +48,8 @@ class LogFiles:
         self._spark = spark
         self._pattern = pattern
         self._slice_bytes = slice_bytes
-        whole = F.lit(0).alias("part")
-        self.progress = KeyedTable(spark, progress_path, _PROGRESS, ["path"], whole, ["file_no", "size"])
+        whole, furthest = F.lit(0).alias("part"), ["file_no", "size"]
+        self.progress = KeyedTable(spark, progress_path, _PROGRESS, ["path"], whole, furthest)
 
     def read_on(self, deliver: Callable[[DataFrame], None], version: int) -> None:
         """Hand the new lines to ``deliver``, and only then record that they were read."""
@@ -60,12 +60,11 @@ class LogFiles:
         slices = grown.withColumn("start", F.explode(starts))
         slices = slices.withColumn("stop", F.least(F.col("start") + self._slice_bytes, "size"))
         schema = "file_no long, start long, number long, end long, line binary"
-        with cached(slices.repartition(parallelism(self._spark)).mapInArrow(_read, schema)) as lines:
-            counts = lines.groupBy("file_no", "start").agg(
-                F.count("*").alias("new"), F.max("end").alias("end")
-            )
+        spread, end = slices.repartition(parallelism(self._spark)), F.max("end").alias("end")
+        with cached(spread.mapInArrow(_read, schema)) as lines:
+            counts = lines.groupBy("file_no", "start").agg(F.count("*").alias("new"), end)
             deliver(_identified(lines, counts.join(grown, "file_no")))
-            read = counts.groupBy("file_no").agg(F.sum("new").alias("new"), F.max("end").alias("end"))
+            read = counts.groupBy("file_no").agg(F.sum("new").alias("new"), end)
             advanced = {
                 "position": F.coalesce("end", "position"),
                 "lines": F.col("lines") + F.coalesce("new", F.lit(0)),

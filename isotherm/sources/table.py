@@ -119,7 +119,9 @@ class ParquetTable:
         """Append the ``unstored`` rows, so that a repeat adds nothing."""
         self.append(self.unstored(rows, key))
 
-    def unstored(self, rows: DataFrame, key: Sequence[str], among: Column | bool = True) -> DataFrame:
+    def unstored(
+        self, rows: DataFrame, key: Sequence[str], among: Column | bool = True
+    ) -> DataFrame:
         """The rows whose ``key`` does not occur ``among`` the stored rows.
 
         Rows with equal keys must fall in the same partition. Only those partitions are searched,
@@ -138,7 +140,8 @@ class ParquetTable:
         nearby = self._stored().where(F.lit(among) & self._among(touched))
         if 0 < len(touched) < _MAX_PRUNED_PARTITIONS:
             ends = F.lit(min(row[-2] for row in touched)), F.lit(max(row[-1] for row in touched))
-            nearby = nearby.where(first.between(*(map(F.timestamp_micros, ends) if is_instant else ends)))
+            least, greatest = map(F.timestamp_micros, ends) if is_instant else ends
+            nearby = nearby.where(first.between(least, greatest))
         # Probing with the batch first keeps the large stored side out of the anti join.
         repeats = lookup(nearby.select(*key), rows.select(*key).distinct(), key, "left_semi")
         return lookup(rows, repeats, key, "left_anti")

@@ -128,8 +128,9 @@ def poll_records_as_messages(spark: SparkSession, settings: StreamSettings) -> D
 
 
 def poll_records_as_polls(spark: SparkSession, settings: StreamSettings) -> DataFrame:
-    """The emitted records as a stream in the form of ``weather_polls``, to feed the jobs on polls."""
-    records = _record_lines(spark, settings).select(F.inline(F.array(F.from_json("value", _EMITTED))))
+    """The emitted records as a stream in the form of ``weather_polls``, for the jobs on polls."""
+    fields = F.inline(F.array(F.from_json("value", _EMITTED)))
+    records = _record_lines(spark, settings).select(fields)
     return records.selectExpr(
         "response_id AS poll_id", "timestamp AS forecast_time", "poll_time", *POLL_VALUES.names
     )

@@ -70,7 +70,7 @@ def _requests(events: DataFrame) -> DataFrame:
 
 
 def _paired(with_requests: DataFrame, with_outcomes: DataFrame) -> DataFrame:
-    """The join key includes the clock minute, so a much reused trace id only meets its neighbours."""
+    """The clock minute is part of the join key, so a much reused trace id is spread over time."""
     asked, answered = F.col("requested_at"), F.col("event_time")
     deadline = shifted(asked, MAX_WAIT_SECONDS)
     minutes = F.array(*(window_start(instant, MAX_WAIT_SECONDS) for instant in (asked, deadline)))

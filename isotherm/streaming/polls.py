@@ -66,11 +66,9 @@ def read_hourly_weather(spark: SparkSession, settings: StreamSettings) -> DataFr
     def mean(name: str) -> Column:
         return F.try_divide(f"sum_{name}", f"num_{name}").alias(f"avg_{name}")
 
-    temperature = [mean("temp"), "min_temp", "max_temp"]
+    figures = [mean("temp"), "min_temp", "max_temp", mean("wind"), "max_wind", mean("pressure")]
     totals = hourly_weather_table(spark, settings).read()
-    return totals.select(
-        *_LOCATION_HOUR, "num_measurements", *temperature, mean("wind"), "max_wind", mean("pressure")
-    )
+    return totals.select(*_LOCATION_HOUR, "num_measurements", *figures)
 
 
 def start_poll_dedupe(

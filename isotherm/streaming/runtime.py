@@ -118,7 +118,7 @@ def id_in_stream(batch_id: int) -> Column:
 
 def ticks(spark: SparkSession) -> DataFrame:
     """A stream with one row in every micro-batch, for a job that has to act without input."""
-    return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
 
 
 def for_each_batch(

@@ -70,15 +70,17 @@ def start_silence_alert(
 
     def check(spans: DataFrame, batch_id: int) -> None:
         extent = spans.agg(F.unix_micros(F.min("first")), F.unix_micros(F.max("last"))).first()
-        known = [int(x) for x in (*extent, files.read_note(spark, clock_note)) if x not in (None, "")]
+        checked_until = files.read_note(spark, clock_note) or None
+        known = [int(micros) for micros in (*extent, checked_until) if micros is not None]
         present = max(known) if settings.drain else time.time_ns() // 1000
         if extent[0] is not None:
             activity.append(spans.dropna())
         # Nothing before this window can change, except for silences that reach beyond its start.
-        horizon = (min(present, *known or [present]) // limit - 2) * limit
-        with cached(_changes(activity.read(), table.read(), horizon, present, limit_seconds)) as rows:
-            if rows.count():
-                table.upsert(rows, batch_id)
+        horizon = (min([present, *known]) // limit - 2) * limit
+        changes = _changes(activity.read(), table.read(), horizon, present, limit_seconds)
+        with cached(changes):
+            if changes.count():
+                table.upsert(changes, batch_id)
         files.write_note(spark, clock_note, str(present))
 
     seen = decoded(lines, "service").dropna().drop("entry_id")
@@ -93,7 +95,7 @@ def start_silence_alert(
 def _changes(
     activity: DataFrame, stored: DataFrame, horizon: int, present: int, limit_seconds: int
 ) -> DataFrame:
-    """The silences from ``horizon`` to ``present``, in epoch microseconds, that are new or undone."""
+    """The new and the undone silences from ``horizon`` to ``present``, in epoch microseconds."""
     since, now = F.timestamp_micros(F.lit(horizon)), F.timestamp_micros(F.lit(present))
     reaches_on = F.col("cleared_at").isNull() | (F.col("cleared_at") >= since)
     before = stored.where(F.col("is_standing") & reaches_on).select(*_SILENCE.names)

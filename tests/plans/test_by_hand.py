@@ -43,12 +43,13 @@ def test_day_over_day(spark):
 def test_sliding_rate_of_matching_messages(spark):
     lines = logged(spark, (0, {"message": "a Request"}), (1, {}), (70, {"message": "Request"}))
     found = metrics.sliding_rate(lines, minutes=2, matching="Req.est").drop("service", "level")
-    windows = [(at(-1), 1, 1 / 120, 0.5, 1), (at(0), 2, 1 / 60, 1.0, 2), (at(1), 1, 1 / 120, 0.5, 1)]
-    assert_same(found, windows)
+    one, two = (1, 1 / 120, 0.5, 1), (2, 1 / 60, 1.0, 2)
+    assert_same(found, [(at(-1), *one), (at(0), *two), (at(1), *one)])
 
 
 def test_top_errors(spark):
-    lines = logged(spark, *[(0, {"level": "ERROR", "message": text}) for text in "cbbbaadd"], (0, {}))
+    errors = [(0, {"level": "ERROR", "message": text}) for text in "cbbbaadd"]
+    lines = logged(spark, *errors, (0, {}))
     found = metrics.top_errors(lines, limit=3).select("row_no", "message", "error_count")
     assert_same(found, [(1, "b", 3), (2, "a", 2), (3, "d", 2)])
 
@@ -60,7 +61,8 @@ def test_series_count(spark):
 
 def test_coverage_gaps(spark, with_readings):
     months = ["2000-01-01", "2000-02-01", "2000-11-01", "2002-02-01"]
-    folder = with_readings([reading(SOUTH, dt, 1) for dt in months], [reading(SOUTH, "2000-05-01", "x")])
+    invalid = reading(SOUTH, "2000-05-01", "x")
+    folder = with_readings([reading(SOUTH, dt, 1) for dt in months], [invalid])
     found = climate.coverage_gaps(spark, folder).select("gap_start", "gap_end", "missing_months")
     gaps = [(date(2000, 3, 1), date(2000, 10, 1), 8), (date(2000, 12, 1), date(2002, 1, 1), 14)]
     assert_same(found, gaps)
@@ -76,7 +78,7 @@ def test_a_straight_trend_is_projected_without_doubt(spark, with_readings):
 def test_the_global_curve_counts_cells_by_area_and_not_places(spark, with_readings):
     rises = {SOUTH: 2, NEXT_DOOR: 6, NORTH: 10}
     folder = with_readings(
-        *(series(place, [2000, 2001], lambda y, m: rise * (y - 2000)) for place, rise in rises.items())
+        *(series(place, [2000, 2001], lambda y, m: by * (y - 2000)) for place, by in rises.items())
     )
     south, north = math.cos(math.radians(2.5)), math.cos(math.radians(62.5))
     departure = (2 * south + 5 * north) / (south + north)

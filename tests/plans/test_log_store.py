@@ -69,7 +69,8 @@ def test_retention_spares_later_days_and_a_rerun_completes_a_stopped_one(spark,
 def test_retention_deletes_no_folder_on_its_own(spark, odd_dir, tmp_path):
     store = loaded(spark, odd_dir, tmp_path)
     report, expired_folders = store.enforce_retention()
-    assert_same(report.drop("removed_entries", "hidden_entries"), plain_sql("log_retention", odd_dir))
+    expected = plain_sql("log_retention", odd_dir)
+    assert_same(report.select(*expected.column_names), expected)
     kept, expired, removed, hidden = report.groupBy().sum().first()
     assert hidden and expired == removed + hidden
     assert spark.read.parquet(str(tmp_path)).count() == kept + hidden

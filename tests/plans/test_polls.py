@@ -33,7 +33,7 @@ def history(spark, tmp_path):
     table = store.poll_history(spark, str(tmp_path))
     times = [*(START + timedelta(days=day) for day in range(5)), None]
     for batch in range(3):
-        known = {"message_id": batch, "country": "Aland", "location_name": "Port", "temperature": 1.0}
+        known = {"message_id": batch, "country": "Aland", "location_name": "A", "temperature": 1.0}
         records = [
             known | {"line_no": line, "poll_time": time, "poll_date": time and time.date()}
             for line, time in enumerate(times)

@@ -14,13 +14,14 @@ def test_lines_land_once_and_in_file_order_across_growth_stops_and_truncation(sp
             if stop:
                 raise InterruptedError
 
-        LogFiles(spark, str(folder), str(tmp_path / "progress"), slice_bytes=8).read_on(deliver, version)
+        followed = LogFiles(spark, str(folder), str(tmp_path / "progress"), slice_bytes=8)
+        followed.read_on(deliver, version)
         return [(row.source_file, row.line_no, row.raw_line) for row in delivered.get(version, [])]
 
     delivered, folder = {}, tmp_path / "logs"
     folder.mkdir()
-    (folder / "b.log").write_bytes(b"z first\nm second, over several slices\r\n\na th")
-    first = [("b.log", 1, "z first"), ("b.log", 2, "m second, over several slices"), ("b.log", 3, "")]
+    (folder / "b.log").write_bytes(b"z first\nm second, over many slices\r\n\na th")
+    first = [("b.log", 1, "z first"), ("b.log", 2, "m second, over many slices"), ("b.log", 3, "")]
     with pytest.raises(InterruptedError):
         read_on(0, stop=True)
     before_the_stop = delivered[0]

@@ -27,7 +27,7 @@ def test_csv_without_a_needed_column_is_refused(spark, tmp_path):
 
 
 @pytest.mark.parametrize("multi_line, valid", [(False, ["Whole"]), (True, ["Two\nLines", "Whole"])])
-def test_a_row_with_the_wrong_number_of_cells_is_no_valid_reading(spark, tmp_path, multi_line, valid):
+def test_a_row_with_the_wrong_number_of_cells_is_invalid(spark, tmp_path, multi_line, valid):
     file = tmp_path / "readings.csv"
     file.write_text(
         "dt,AverageTemperature,City,Country,Latitude,Longitude\n"

@@ -70,7 +70,8 @@ def test_recover_finishes_a_rewrite_that_stopped_with_its_partition_gone(table,
 def test_a_failed_replacement_leaves_the_earlier_content(table):
     with pytest.raises(Exception, match="failing on purpose"):
         broken = "if(id = 6, raise_error('failing on purpose'), value) AS value"
-        table.replace(rows(table, (5, "a", "new"), (6, "c", "new")).selectExpr("id", "part", broken))
+        new = rows(table, (5, "a", "new"), (6, "c", "new"))
+        table.replace(new.selectExpr("id", "part", broken))
     assert_same(table.read(), FIRST_ROWS)
 
 

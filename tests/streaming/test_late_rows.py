@@ -73,8 +73,8 @@ def test_a_request_that_comes_after_its_outcome_is_paired_across_midnight(spark,
     outcomes = [log_line(i, 20 + 10 * i, trace_id="t", status_code=200) for i in range(3)]
     deliver("service_logs", outcomes, *job)
     query = deliver("service_logs", [log_line(9, -30, trace_id="t", client_ip="192.0.2.1")], *job)
-    pairs = pairing.read_paired_requests(spark, job[1]).select("request_entry_id", "outcome_entry_id")
-    assert_same(pairs, [(9, 0), (9, 1)])
+    pairs = pairing.read_paired_requests(spark, job[1])
+    assert_same(pairs.select("request_entry_id", "outcome_entry_id"), [(9, 0), (9, 1)])
     assert not query.lastProgress.stateOperators
 
 
@@ -95,10 +95,11 @@ def test_silence_is_raised_while_it_lasts_and_cleared_once(spark, tmp_path, deli
 
     lines = [*steady[3:], log_line(9, 400, service="quiet"), log_line(10, 410, service="quiet")]
     deliver("service_logs", lines, silence.start_silence_alert, settings)
-    assert_same(silence.read_silence_notices(spark, settings), [raised, ("quiet", "cleared", at(400), at(10))])
+    cleared = ("quiet", "cleared", at(400), at(10))
+    assert_same(silence.read_silence_notices(spark, settings), [raised, cleared])
 
 
-@pytest.mark.parametrize("batching", ["one file", "in arrival order", "interleaved", "newest first"])
+@pytest.mark.parametrize("batching", ["one file", "as they came", "interleaved", "newest first"])
 def test_standing_silence_notices_do_not_depend_on_batching(spark, tables_dir, tmp_path, batching):
     expected = []
     for service, start, end, _, is_open in tuples(plain_sql("log_silences", tables_dir)):
@@ -109,7 +110,7 @@ def test_standing_silence_notices_do_not_depend_on_batching(spark, tables_dir, t
     rows = np.arange(len(lines))
     files = {
         "one file": [rows],
-        "in arrival order": np.array_split(rows, 8),
+        "as they came": np.array_split(rows, 8),
         "interleaved": [rows[::2], rows[1::2]],
         "newest first": np.array_split(rows, 3)[::-1],
     }
