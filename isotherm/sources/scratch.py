@@ -18,6 +18,8 @@ _WHILE_STAGING = {
     # Nothing reads a query's shuffle files again once its result is written.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A batch on its way to Python is held several times over, outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "15m",
 }
 
 
