@@ -71,6 +71,8 @@ def blocks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordB
     for batch in batches:
         for rows in portions(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[rows]
+    # The worker lives on, and would otherwise keep the peak of every job that it has served.
+    pa.default_memory_pool().release_unused()
 
 
 def eight_bytes(data: np.ndarray, byte_order: str = "<") -> np.ndarray:

@@ -90,7 +90,8 @@ def model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
     unigrams = UnigramModel.train(docs.where(~held_out))
     baseline = unigrams.score(docs).withColumnRenamed("score", "base_score")
-    return baseline.join(ContextModel.train(docs.where(~held_out)).score(docs), "doc_id").select(
+    scores = ContextModel.train(docs.where(~held_out)).score(docs)
+    return baseline.join(Scratch(spark, "scores").conclude(scores), "doc_id").select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

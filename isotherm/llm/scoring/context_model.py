@@ -33,7 +33,7 @@ _SLICES = 64
 _SLICE = pa.schema({"slice": pa.int32(), "counts": pa.binary()})
 _GRAMS_PER_STEP = 256
 _GRAMS_AT_ONCE = 2048
-_CACHED_GRAMS_BITS = 22
+_CACHED_GRAMS_BITS = 21
 
 
 @dataclass(frozen=True)
