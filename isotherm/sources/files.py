@@ -24,6 +24,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    system, located = resolve(spark, pattern)
+    return bool(system.globStatus(located))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme, so that Arrow and Spark mean the same place by it."""
     system, located = resolve(spark, path)

@@ -142,6 +142,8 @@ class ParquetTable:
             ends = F.lit(min(row[-2] for row in touched)), F.lit(max(row[-1] for row in touched))
             least, greatest = map(F.timestamp_micros, ends) if is_instant else ends
             nearby = nearby.where(first.between(least, greatest))
+        if nearby.isEmpty():
+            return rows
         # Probing with the batch first keeps the large stored side out of the anti join.
         repeats = lookup(nearby.select(*key), rows.select(*key).distinct(), key, "left_semi")
         return lookup(rows, repeats, key, "left_anti")
@@ -175,6 +177,9 @@ class ParquetTable:
         if with_files:
             rows = rows.withColumn("file", F.col("_metadata.file_path"))
         for name, exact_name in exact.items():
+            above = "*/" * self.partition_by.index(name)
+            if not files.any_match(self.spark, f"{self.path}/{above}{name}={_STAND_IN}*"):
+                continue
             # In two branches, a filter on the column still prunes the folders with plain names.
             stands_in = F.col(name).startswith(_STAND_IN)
             restored = rows.where(stands_in).withColumn(name, F.col(exact_name))
