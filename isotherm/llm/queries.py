@@ -91,7 +91,7 @@ def model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     unigrams = UnigramModel.train(docs.where(~held_out))
     baseline = unigrams.score(docs).withColumnRenamed("score", "base_score")
     scores = ContextModel.train(docs.where(~held_out)).score(docs)
-    return baseline.join(Scratch(spark, "scores").conclude(scores), "doc_id").select(
+    return baseline.join(scores, "doc_id").select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -4,109 +4,129 @@ A compressor learns while it reads one long stream. Here the predictors' counts,
 on order, are summed over all training text first. The mixer then learns online in many bounded
 shards at once, and their parameters are averaged. Scoring leaves the model as it is, so a
 document's score does not depend on which others are scored, or in what order.
+
+The counts grow with the corpus and stay in a table. Grams are sharded by the three bytes before
+their last, so a shard holds every count of its contexts of three bytes or more. Only the predictors
+of shorter contexts are shared, and the alphabet bounds their size.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from dataclasses import dataclass
-from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from isotherm.llm import arrays
-from isotherm.llm.rows import utf8_bytes
-from isotherm.llm.scoring.mixing import Mixer, add_counts, grams_of
+from isotherm.llm.rows import identified, utf8_bytes
+from isotherm.llm.scoring.mixing import ORDER, PREDICTORS, Mixer, Predictor, grams_of
 from isotherm.llm.scoring.tokens import token_bytes
 from isotherm.llm.workers import PerWorker
+from isotherm.operators.joins import lookup
 from isotherm.sources.scratch import Scratch
 
-MAX_SLOTS = 1 << 22
 GRAMS_PER_SHARD = 100_000
 
-_SLOTS_PER_GRAM = 16
-_SLICES = 64
-_SLICE = pa.schema({"slice": pa.int32(), "counts": pa.binary()})
+# The prices of at most so many grams are broadcast, at twelve bytes each.
+FREQUENT_GRAMS = 1 << 20
+
+_SHARDED_FROM_ORDER = 3
 _GRAMS_PER_STEP = 256
 _GRAMS_AT_ONCE = 2048
-_CACHED_GRAMS_BITS = 21
+_HINT_BITS = 22
 
 
 @dataclass(frozen=True)
 class ContextModel:
-    """The predictors' ``table`` of zero and one counts, and the mixer's ``parameters``."""
+    """The count ``n`` of each of the ``grams``, the ``short`` predictors, and mixer parameters."""
 
-    table: np.ndarray
+    grams: DataFrame
+    short: Broadcast
     parameters: np.ndarray
+    grams_per_shard: int
 
     @classmethod
-    def train(
-        cls, docs: DataFrame, max_slots: int = MAX_SLOTS, grams_per_shard: int = GRAMS_PER_SHARD
-    ) -> ContextModel:
-        """Learn from every byte of every row. Without rows, each bit is as likely as not.
-
-        The table grows with the distinct grams up to ``max_slots``, a power of two. At eight bytes
-        a slot, that bounds what is collected and broadcast; more contexts then share a slot.
-        """
-        if max_slots < 1024 or max_slots.bit_count() != 1:
-            raise ValueError("max_slots must be a power of two and at least 1024")
-        scratch = Scratch(docs.sparkSession, "context-model")
+    def train(cls, docs: DataFrame, grams_per_shard: int = GRAMS_PER_SHARD) -> ContextModel:
+        """Learn from every byte of every row. Without rows, each bit is as likely as not."""
+        if grams_per_shard < 1:
+            raise ValueError("grams_per_shard must be positive")
+        spark = docs.sparkSession
         counted = docs.select(utf8_bytes().alias("text")).mapInArrow(_counted, "gram long, n long")
-        grams = scratch.stage("grams", counted.groupBy("gram").agg(F.sum("n").alias("n")))
-        n_grams = grams.count()
-        table = _table(grams, min(max_slots, 1 << (_SLOTS_PER_GRAM * n_grams + 512).bit_length()))
-        parameters = _mixer_parameters(grams, table, n_grams // grams_per_shard + 1)
-        scratch.discard(scratch.path("grams"))
-        return cls(table, parameters)
+        grams = Scratch(spark, "context-model").stage("grams", _summed(counted))
+        short = spark.sparkContext.broadcast(_short_predictors(grams))
+        parameters = _mixer_parameters(_sharded(grams, grams_per_shard), short)
+        return cls(grams, short, parameters, grams_per_shard)
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, the log10 probability ``score`` of its text, and ``bits_per_byte``.
+    def score(self, docs: DataFrame, frequent_grams: int = FREQUENT_GRAMS) -> DataFrame:
+        """Per document: ``doc_id``, its text's log10 probability ``score``, and ``bits_per_byte``.
 
         Both are of the text in the form of ``token_bytes``, so a null or empty text costs its end.
-        Every row gives one row, also with a null or repeated id. Nothing is shuffled.
+        At most ``frequent_grams`` are priced where the text is, and all others in a join; the
+        result is the same either way. Ids are treated as in ``one_per_id``.
         """
-        coder = PerWorker(docs.sparkSession, _Coder, self.table, self.parameters)
-
-        def scored(batches):
-            for block in arrays.blocks(batches, arrays.MEGABYTE):
-                data, offsets = token_bytes(block["text"])
-                bits = arrays.sums(coder.get().bits(grams_of(data, offsets)), offsets)
-                columns = {
-                    "doc_id": block["doc_id"],
-                    "score": -bits * math.log10(2),
-                    "bits_per_byte": bits / np.diff(offsets),
-                }
-                yield pa.record_batch(columns)
-
-        texts = docs.select(F.col("doc_id").cast("long"), utf8_bytes().alias("text"))
-        return texts.mapInArrow(scored, "doc_id long, score double, bits_per_byte double")
-
-
-class _Coder:
-    """The model behind a direct-mapped cache of the grams that it has priced lately."""
-
-    def __init__(self, table: np.ndarray, parameters: np.ndarray):
-        self._price = partial(Mixer(parameters).bits, table)
-        self._grams = np.full(1 << _CACHED_GRAMS_BITS, np.iinfo(np.uint64).max, np.uint64)
-        self._bits = np.zeros(len(self._grams), np.float32)
-
-    def bits(self, grams: np.ndarray) -> np.ndarray:
-        places = self._places(grams)
-        bits, missed = self._bits.take(places), np.flatnonzero(self._grams.take(places) != grams)
-        new, which = np.unique(grams[missed], return_inverse=True)
-        parts = np.array_split(new, len(new) // _GRAMS_AT_ONCE + 1)
-        priced = np.concatenate([self._price(part) for part in parts if len(part)] or [bits[:0]])
-        places, first = np.unique(self._places(new), return_index=True)
-        self._grams[places], self._bits[places] = new[first], priced[first]
-        bits[missed] = priced[which]
-        return bits
+        spark = docs.sparkSession
+        scratch = Scratch(spark, "context-scores")
+        listed = self._priced(_most_frequent(self.grams, frequent_grams)).toArrow()
+        prices = PerWorker(spark, _PriceList, _grams(listed), listed["bits"].to_numpy())
+        partly = identified(docs, utf8_bytes()).mapInArrow(
+            lambda batches: _scored_in_part(prices.get(), batches),
+            "doc_id long, n_bytes long, bits double, others array<long>",
+        )
+        partly = scratch.stage("partly", partly)
+
+        others = partly.select("doc_id", F.explode("others").alias("gram"))
+        wanted = scratch.stage("wanted", others.select("gram").distinct())
+        rare = lookup(others, scratch.stage("rare", self._priced(wanted)), ["gram"], "inner")
+        parts = partly.drop("others").union(rare.select("doc_id", F.lit(0), "bits"))
+        scores = parts.groupBy("doc_id").agg(
+            (-F.sum("bits") * math.log10(2)).alias("score"),
+            (F.sum("bits") / F.sum("n_bytes")).alias("bits_per_byte"),
+        )
+        return scratch.conclude(scores)
+
+    def _priced(self, wanted: DataFrame) -> DataFrame:
+        """The ``bits`` of each distinct ``gram``, which goes to its shard with a count of 0."""
+        short, parameters = self.short, self.parameters
+
+        def price(shard):
+            predictors, mixer = _predictors(short.value, shard), Mixer(parameters)
+            grams = _grams(shard)[shard["n"].to_numpy() == 0]
+            bits = np.empty(len(grams), np.float32)
+            for at in range(0, len(grams), _GRAMS_AT_ONCE):
+                part = slice(at, at + _GRAMS_AT_ONCE)
+                bits[part] = mixer.bits(predictors, grams[part])
+            return pa.table({"gram": grams.view(np.int64), "bits": bits})
+
+        both = self.grams.union(wanted.select("gram", F.lit(0)))
+        return _sharded(both, self.grams_per_shard).applyInArrow(price, "gram long, bits float")
+
+
+class _PriceList:
+    """Sorted grams with their bits. A hashed hint finds most of them without a search."""
+
+    def __init__(self, grams: np.ndarray, bits: np.ndarray):
+        order = np.argsort(grams)
+        self._grams = np.append(grams[order], np.uint64(np.iinfo(np.uint64).max))
+        self._bits = np.append(bits[order], np.float32(0))
+        self._hints = np.zeros(1 << _HINT_BITS, np.int32)
+        self._hints[self._places(self._grams)] = np.arange(len(self._grams))
+
+    def bits(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What each gram costs, and the positions of the unlisted ones, which are given 0."""
+        at = self._hints.take(self._places(grams))
+        missed = np.flatnonzero(self._grams.take(at) != grams)
+        at[missed] = np.searchsorted(self._grams, grams[missed])
+        unlisted = missed[self._grams[at[missed]] != grams[missed]]
+        at[unlisted] = -1
+        return self._bits.take(at), unlisted
 
     def _places(self, grams: np.ndarray) -> np.ndarray:
-        return (grams * np.uint64(0x9E3779B97F4A7C15) >> 64 - _CACHED_GRAMS_BITS).view(np.int64)
+        return (grams * np.uint64(0x9E3779B97F4A7C15) >> 64 - _HINT_BITS).view(np.int64)
 
 
 def _counted(batches):
@@ -117,51 +137,75 @@ def _counted(batches):
         yield pa.record_batch({"gram": grams[first], "n": np.diff(first, append=len(grams))})
 
 
-def _table(grams: DataFrame, size: int) -> np.ndarray:
-    """Each task counts into a table of its own. These are added up slice by slice."""
+def _scored_in_part(prices: _PriceList, batches):
+    """``bits`` is what the listed grams cost; ``others`` holds the rest."""
+    for block in arrays.blocks(batches, arrays.MEGABYTE):
+        data, offsets = token_bytes(block["text"])
+        grams = grams_of(data, offsets)
+        bits, unlisted = prices.bits(grams)
+        bounds = np.searchsorted(unlisted, offsets).astype(np.int32)
+        columns = {
+            "doc_id": block["doc_id"],
+            "n_bytes": np.diff(offsets).astype(np.int64),
+            "bits": arrays.sums(bits, offsets),
+            "others": pa.ListArray.from_arrays(bounds, grams[unlisted].view(np.int64)),
+        }
+        yield pa.record_batch(columns)
+
+
+def _summed(grams: DataFrame) -> DataFrame:
+    return grams.groupBy("gram").agg(F.sum("n").alias("n"))
+
+
+def _most_frequent(grams: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` grams, cut off by a histogram of their counts that has 256 bins at most."""
+    level = F.floor(4 * F.log2("n"))
+    histogram = sorted(grams.groupBy(level).count().collect(), reverse=True)
+    totals = accumulate(count for _, count in histogram)
+    too_rare = next((row[0] for row, total in zip(histogram, totals) if total > limit), -1)
+    return grams.where(level > too_rare)
+
+
+def _sharded(grams: DataFrame, grams_per_shard: int) -> GroupedData:
+    """However frequent a context of three bytes is, it has no more than 2**24 distinct grams."""
+    context = F.shiftright("gram", 8 * (ORDER - _SHARDED_FROM_ORDER)) % 256**_SHARDED_FROM_ORDER
+    shards = grams.count() // grams_per_shard + 1
+    return grams.withColumn("shard", F.pmod(F.xxhash64(context), F.lit(shards))).groupBy("shard")
+
+
+def _grams(rows: pa.Table) -> np.ndarray:
+    return rows["gram"].to_numpy().view(np.uint64)
+
+
+def _short_predictors(grams: DataFrame) -> list[tuple]:
+    """They need only the last three bytes of each gram, so at most 2**24 counts are collected."""
+    ends = F.col("gram").bitwiseAND(-(256 ** (PREDICTORS - _SHARDED_FROM_ORDER)))
+    totals = _summed(grams.withColumn("gram", ends)).toArrow()
+    return [tuple(each) for each in _counting(totals, range(_SHARDED_FROM_ORDER))]
 
-    def as_rows(slices) -> pa.RecordBatch:
-        rows = [{"slice": number, "counts": counts.tobytes()} for number, counts in slices]
-        return pa.RecordBatch.from_pylist(rows, _SLICE)
 
-    def count(batches):
-        table = np.zeros((size, 2))
-        for batch in batches:
-            add_counts(table, batch["gram"].to_numpy().view(np.uint64), batch["n"].to_numpy())
-        for part in enumerate(np.split(table, _SLICES)):
-            yield as_rows([part])
+def _predictors(short: list[tuple], shard: pa.Table) -> list[Predictor]:
+    """The predictors of all orders, for the grams of one shard."""
+    return [*map(Predictor._make, short), *_counting(shard, range(len(short), PREDICTORS))]
 
-    def add_up(batches):
-        totals = defaultdict(float)
-        for batch in batches:
-            for number, counts in zip(batch["slice"].to_pylist(), batch["counts"]):
-                totals[number] += np.frombuffer(counts.as_buffer())
-        yield as_rows((number, counts.astype(np.float32)) for number, counts in totals.items())
 
-    schema = "slice int, counts binary"
-    summed = grams.mapInArrow(count, schema).repartition("slice").mapInArrow(add_up, schema)
-    table = np.zeros((_SLICES, 2 * size // _SLICES), np.float32)
-    for number, counts in summed.collect():
-        table[number] = np.frombuffer(counts, np.float32)
-    return table.reshape(size, 2)
+def _counting(rows: pa.Table, orders: range) -> list[Predictor]:
+    return [Predictor.of(order, _grams(rows), rows["n"].to_numpy()) for order in orders]
 
 
-def _mixer_parameters(grams: DataFrame, table: np.ndarray, shards: int) -> np.ndarray:
-    """A gram's hash gives its shard and its turn there, so the input's layout has no effect."""
-    shared = grams.sparkSession.sparkContext.broadcast(table)
+def _mixer_parameters(shards: GroupedData, short: Broadcast) -> np.ndarray:
+    """A gram's hashes give its shard and its turn there, so the input's layout has no effect."""
 
     def learn(shard):
-        gram, counts = (shard[name].to_numpy() for name in ("gram", "n"))
-        gram, mixer = gram.view(np.uint64), Mixer()
-        turns = np.argsort(arrays.scrambled(gram))
+        predictors, mixer = _predictors(short.value, shard), Mixer()
+        grams, counts = _grams(shard), shard["n"].to_numpy()
+        turns = np.argsort(arrays.scrambled(grams))
         for step in np.array_split(turns, len(turns) // _GRAMS_PER_STEP + 1):
-            mixer.learn(shared.value, gram[step], counts[step])
+            mixer.learn(predictors, grams[step], counts[step])
         return pa.table({"number": np.arange(len(mixer.parameters)), "value": mixer.parameters})
 
-    sharded = grams.withColumn("shard", F.pmod(F.xxhash64("gram"), F.lit(shards)))
-    learned = sharded.groupBy("shard").applyInArrow(learn, "number long, value float")
+    learned = shards.applyInArrow(learn, "number long, value float")
     means = learned.groupBy("number").agg(F.avg("value").alias("value")).toArrow()
-    shared.unpersist()
     parameters = Mixer().parameters
     parameters[means["number"].to_numpy()] = means["value"].to_numpy()
     return parameters

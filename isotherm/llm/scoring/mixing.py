@@ -1,8 +1,8 @@
 """Logistic context mixing, after Mahoney, "Adaptive Weighing of Context Models" (2005).
 
-A byte is coded as eight bits. One predictor for each context length counts, in a hashed table, the
-zeros and ones that followed its context. Their log odds are added up with weights that a gate
-selects, and an adaptive map then refines the sum. Weights and map are learned online.
+A byte is coded as eight bits. One predictor for each context length counts the zeros and ones that
+followed each hashed context. Their log odds are added up with weights that a gate selects, and an
+adaptive map then refines the sum. Weights and map are learned online.
 
 Everything depends only on a gram: a byte with the ``ORDER`` bytes before it, packed in one integer
 with the byte on top. A gram that occurs a million times is therefore worked on once.
@@ -10,6 +10,7 @@ with the byte on top. A gram that occurs a million times is therefore worked on
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -41,36 +42,60 @@ def grams_of(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class Decisions(NamedTuple):
-    """The eight binary decisions of each gram, as arrays whose last two axes are bit and gram.
+    """The eight binary decisions of each gram, as arrays whose axes are bit and gram.
 
-    ``node`` is a one followed by the byte's earlier bits. ``slots`` has a first axis for the
-    predictors and says where in their shared table each of them counts.
+    ``node`` is a one followed by the byte's earlier bits, and ``slot`` a one followed by the
+    earlier bits of the same half byte.
     """
 
     bit: np.ndarray
     node: np.ndarray
-    slots: np.ndarray
+    slot: np.ndarray
 
     @classmethod
-    def of(cls, grams: np.ndarray, table_size: int) -> Decisions:
+    def of(cls, grams: np.ndarray) -> Decisions:
         byte = (grams >> 8 * ORDER).astype(np.int32)
         node = (byte | 256) >> 8 - _BITS
-        history = grams & np.uint64(256**ORDER - 1)
-        # Each half byte has its own stretch of 16 slots, so that its counts lie close together.
-        half = np.stack([np.zeros_like(grams), grams >> 8 * ORDER + 4 | 16])[:, None]
-        within = (node & (1 << _BITS % 4) - 1 | 1 << _BITS % 4).reshape(2, 4, -1)
-        slots = np.empty((PREDICTORS, 2, 4, len(grams)), np.int32)
-        for order in range(PREDICTORS):
-            hashed = scrambled((history >> 8 * (ORDER - order)) << 16 | order + 1 << 8 | half)
-            slots[order] = (hashed & np.uint64(table_size - 1)).astype(np.int32) ^ within
-        return cls(byte >> 7 - _BITS & 1, node, slots.reshape(PREDICTORS, 8, -1))
+        return cls(byte >> 7 - _BITS & 1, node, node & (1 << _BITS % 4) - 1 | 1 << _BITS % 4)
 
 
-def add_counts(table: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> None:
-    """Count the decisions of ``grams`` in a table with a row of zeros and ones for each slot."""
-    decisions = Decisions.of(grams, len(table))
-    cells = 2 * decisions.slots + decisions.bit
-    np.add.at(table.ravel(), cells.ravel(), np.tile(counts.astype(table.dtype), 8 * PREDICTORS))
+class Predictor(NamedTuple):
+    """The zeros and ones that followed the contexts of ``order`` bytes.
+
+    Each half byte has a context of its own. For each of the sorted 64-bit hashes in ``contexts``,
+    ``table`` has 16 slots with two counts. The last context stands for all that were never seen.
+    """
+
+    order: int
+    contexts: np.ndarray
+    table: np.ndarray
+
+    @classmethod
+    def of(cls, order: int, grams: np.ndarray, counts: np.ndarray) -> Predictor:
+        """Count which half bytes followed each context, and from that the bits in each slot."""
+        contexts, rows = np.unique(_contexts(grams, order).ravel(), return_inverse=True)
+        contexts = np.append(contexts, np.uint64(np.iinfo(np.uint64).max))
+        byte = (grams >> 8 * ORDER).astype(np.int32)
+        cells = 16 * rows + np.append(byte >> 4, byte & 15)
+        halves = np.bincount(cells, np.tile(counts, 2), 16 * len(contexts)).astype(np.float32)
+        table = np.zeros((len(contexts), 16, 2), np.float32)
+        for width in (8, 4, 2, 1):
+            table[:, width : 2 * width] = halves.reshape(-1, width, 2)
+            halves = halves[0::2] + halves[1::2]
+        return cls(order, contexts, table.reshape(-1, 2))
+
+    def seen(self, grams: np.ndarray, decisions: Decisions) -> np.ndarray:
+        """The two counts for each bit of each gram."""
+        hashed = _contexts(grams, self.order)
+        rows = np.searchsorted(self.contexts, hashed)
+        rows[self.contexts[rows] != hashed] = len(self.contexts) - 1
+        return self.table.take(16 * rows.repeat(4, axis=0) + decisions.slot, axis=0)
+
+
+def _contexts(grams: np.ndarray, order: int) -> np.ndarray:
+    """The hashed contexts of the last byte's two halves. That of the second includes the first."""
+    history = (grams & np.uint64(256**ORDER - 1)) >> 8 * (ORDER - order)
+    return scrambled(history << 8 | np.stack([np.zeros_like(grams), grams >> 8 * ORDER + 4 | 16]))
 
 
 class Mixer:
@@ -85,21 +110,22 @@ class Mixer:
         self._map = self.parameters[PREDICTORS * _GATES :]
         self._squared_gradients = np.ones(len(parameters))
 
-    def bits(self, table: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    def bits(self, predictors: Sequence[Predictor], grams: np.ndarray) -> np.ndarray:
         """What the last byte of each gram costs."""
-        decisions = Decisions.of(grams, len(table))
-        log_odds = self._predict(table.take(decisions.slots, axis=0), decisions)[0]
+        decisions = Decisions.of(grams)
+        seen = np.stack([predictor.seen(grams, decisions) for predictor in predictors])
+        log_odds = self._predict(seen, decisions)[0]
         return np.log2(1 + np.exp(np.where(decisions.bit, -log_odds, log_odds))).sum(axis=0)
 
-    def learn(self, table: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> None:
+    def learn(self, predictors: Sequence[Predictor], grams: np.ndarray, counts: np.ndarray) -> None:
         """Predict some training grams, and take one AdaGrad step against the errors.
 
         The occurrence being predicted is first taken out of the counts. Otherwise a context that
         was seen only there would look infallible.
         """
-        decisions = Decisions.of(grams, len(table))
+        decisions = Decisions.of(grams)
         own = np.stack([1 - decisions.bit, decisions.bit], axis=-1).astype(np.float32)
-        seen = table.take(decisions.slots, axis=0) - own
+        seen = np.stack([predictor.seen(grams, decisions) for predictor in predictors]) - own
         log_odds, inputs, gate, knot, share = self._predict(seen, decisions)
         error = (1 / (1 + np.exp(-log_odds)) - decisions.bit) * counts
 

@@ -1,6 +1,7 @@
 import math
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from tests.llm.support import (
     documents,
     odd_texts,
     plain_words,
+    prose,
 )
 from tests.support import assert_same
 
@@ -58,6 +60,13 @@ def model(session, training):
     return ContextModel.train(documents(session, training), grams_per_shard=40_000)
 
 
+@pytest.fixture(scope="module")
+def predictors(training):
+    """Those of all training text in one piece, without shards."""
+    counted = np.unique(grams(training.values()), return_counts=True)
+    return [mixing.Predictor.of(order, *counted) for order in range(mixing.PREDICTORS)]
+
+
 def test_scores_of_sample_and_odd_rows(session, sample_texts, tmp_path):
     texts = sample_texts | odd_texts()
     folder = corpus_folder(tmp_path, documents=document_table(awkward_rows(texts)))
@@ -74,31 +83,51 @@ def test_rare_tokens_score_the_same_through_the_join(session, sample_texts, trai
     assert_same(scores, baseline(sample_texts, training.values())[0])
 
 
-def test_the_table_holds_every_bit_of_the_training_text(model, training):
-    expected, all_grams = np.zeros_like(model.table), grams(training.values())
-    mixing.add_counts(expected, *np.unique(all_grams, return_counts=True))
-    assert np.array_equal(model.table, expected)
-    assert model.table.sum(dtype=np.float64) == 8 * mixing.PREDICTORS * len(all_grams)
+def test_the_model_holds_every_gram_of_the_training_text(model, training):
+    assert dict(model.grams.collect()) == Counter(grams(training.values()).tolist())
+
+
+@pytest.mark.parametrize("order", range(mixing.PREDICTORS))
+def test_a_predictor_counts_every_bit_after_its_context(order):
+    def steps(gram):
+        *history, byte = int(gram).to_bytes(mixing.PREDICTORS, "little")
+        context, bits = bytes(history[mixing.ORDER - order :]), f"{byte:08b}"
+        return [(context, bits[:at], bits[at]) for at in range(8)]
+
+    known, asked = grams([prose(1, 200), "é\x00"]), grams([prose(2, 40), "é\x00 ü"])
+    counts = Counter(step for gram in known for step in steps(gram))
+    expected = [[[counts[*step[:2], bit] for bit in "01"] for step in steps(g)] for g in asked]
+    predictor = mixing.Predictor.of(order, *np.unique(known, return_counts=True))
+    assert predictor.seen(asked, mixing.Decisions.of(asked)).swapaxes(0, 1).tolist() == expected
+
+
+@pytest.mark.parametrize("frequent_grams", [0, 5000])
+def test_shards_and_the_join_change_no_score(session, model, predictors, unseen, frequent_grams):
+    texts, mixer = dict(enumerate(unseen)) | odd_texts(), mixing.Mixer(model.parameters)
+    in_small_shards = replace(model, grams_per_shard=3000)
+    scores = in_small_shards.score(documents(session, awkward_rows(texts)), frequent_grams)
+    expected = {key: mixer.bits(predictors, grams([x or ""])).mean() for key, x in texts.items()}
+    assert by_id(scores, "bits_per_byte") == pytest.approx(expected, rel=1e-5)
 
 
-def test_the_probabilities_of_all_next_bytes_add_up_to_one(model):
+def test_the_probabilities_of_all_next_bytes_add_up_to_one(model, predictors):
     for history in [b" the ", b"\n\n\n\n\n", b"zq\x00\xff!"]:
         following = np.uint64([int.from_bytes(history + bytes([b]), "little") for b in range(256)])
-        bits = mixing.Mixer(model.parameters).bits(model.table, following)
+        bits = mixing.Mixer(model.parameters).bits(predictors, following)
         assert (2.0**-bits).sum() == pytest.approx(1, abs=1e-4)
 
 
-def test_learning_the_mixer_pays_on_held_out_text(model, unseen):
-    learned = mixing.Mixer(model.parameters).bits(model.table, grams(unseen)).mean()
-    assert learned < mixing.Mixer().bits(model.table, grams(unseen)).mean() - 0.05
+def test_learning_the_mixer_pays_on_held_out_text(model, predictors, unseen):
+    learned = mixing.Mixer(model.parameters).bits(predictors, grams(unseen)).mean()
+    assert learned < mixing.Mixer().bits(predictors, grams(unseen)).mean() - 0.05
     assert learned < 2.4
 
 
-def test_scores_depend_on_nothing_but_the_words_of_their_own_text(session, model, unseen):
+def test_scores_depend_only_on_the_words_of_their_own_text(session, model, predictors, unseen):
     text = unseen[0].encode().lower().decode()
     texts = [text, text[::-1], f" \n{text.encode().upper().decode()}\t", None, "", *unseen]
     scores = by_id(model.score(documents(session, enumerate(texts))), "score")
-    alone = mixing.Mixer(model.parameters).bits(model.table, grams([text])).sum(dtype=np.float64)
+    alone = mixing.Mixer(model.parameters).bits(predictors, grams([text])).sum(dtype=np.float64)
     assert scores[0] == pytest.approx(scores[2]) == pytest.approx(-alone * math.log10(2))
     assert scores[1] < 2 * scores[0] and scores[3] == pytest.approx(scores[4])
 
