@@ -2,7 +2,7 @@
 
 A spaced seed hashes the tokens under the ones of a mask and ignores those under its zeros. The
 seeds of documents and benchmark items meet in an equi-join, and the tokens around each hit are
-then compared. Everything is plain DataFrame code, and the documents are never shuffled.
+then compared. Everything is plain DataFrame code, and whole documents are never shuffled.
 """
 
 from __future__ import annotations
@@ -21,7 +21,12 @@ from isotherm.operators.columns import with_costly_columns
 from isotherm.sources.scratch import Scratch
 
 # A seed row has a fixed width of about 250 bytes, so this bounds a broadcast at about 64 MB.
-SEEDS_PER_PASS = 250_000
+BROADCAST_SEEDS = 250_000
+
+# A Bloom filter of so many 64-bit words is a broadcast of about 50 MB. Filled with the seeds of one
+# pass, it lets fewer than one in a hundred other seeds through.
+_FILTER_WORDS = 1 << 20
+SEEDS_PER_PASS = 4 * _FILTER_WORDS
 
 
 def _ones(mask: str) -> list[int]:
@@ -70,6 +75,7 @@ def benchmark_overlaps(
     benchmark: DataFrame,
     rule: OverlapRule = OverlapRule(),
     seeds_per_pass: int = SEEDS_PER_PASS,
+    broadcast_seeds: int = BROADCAST_SEEDS,
 ) -> DataFrame:
     """Every overlap, as ``doc_id``, ``item_id``, ``first_token`` and the fewest ``substitutions``.
 
@@ -78,17 +84,22 @@ def benchmark_overlaps(
     the first mask, or null, would match by chance or not at all, and is not searched for. Repeated
     items count once, and items without an id count as one item.
 
-    The benchmark's seeds are counted and broadcast in portions of about ``seeds_per_pass``, each
-    of which takes one scan of the documents.
+    The benchmark's seeds are counted, and broadcast if there are at most ``broadcast_seeds``. More
+    are joined in a shuffle, with one scan of the documents for every ``seeds_per_pass`` of them.
+    The overlaps are the same either way.
     """
     scratch = Scratch(docs.sparkSession, "decontamination")
     item_seeds = scratch.stage("seeds", _item_seeds(benchmark, rule))
-    passes = max(1, math.ceil(item_seeds.count() / seeds_per_pass))
-    portion = F.pmod(F.xxhash64(*item_seeds.columns), F.lit(passes))
-    doc_seeds = _seeds(docs.select("doc_id", "text"), rule)
+    n_seeds = item_seeds.count()
+    passes = max(1, math.ceil(n_seeds / seeds_per_pass))
+    doc_seeds = _seeds(docs.select("doc_id", "text"), rule).withColumn("seed_token", F.col("at"))
     found = []
     for number in range(passes):
-        hits = doc_seeds.join(F.broadcast(item_seeds.where(portion == number)), "seed")
+        portion = item_seeds.where(F.pmod(F.xxhash64("seed"), F.lit(passes)) == number)
+        if n_seeds <= broadcast_seeds:
+            hits = doc_seeds.join(F.broadcast(portion), "seed")
+        else:
+            hits = _likely_hits(doc_seeds, portion, rule).join(portion.hint("merge"), "seed")
         found.append(scratch.stage(f"overlaps-{number}", _fewest(_verified(hits, rule))))
     return _fewest(reduce(DataFrame.union, found))
 
@@ -161,6 +172,22 @@ def _item_seeds(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     ).distinct()
 
 
+def _likely_hits(doc_seeds: DataFrame, item_seeds: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The seeds that pass a Bloom filter of the items' seeds, with just the tokens around them."""
+    word = F.col("seed").bitwiseAND(_FILTER_WORDS - 1)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(seed >> {at} & 63))" for at in (32, 38, 44, 50)))
+    words = item_seeds.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    is_likely = (word == F.col("word")) & (bits.bitwiseAND(F.col("bits")) == bits)
+    skipped = F.greatest(F.col("at") - rule.reach, F.lit(0))
+    return doc_seeds.join(F.broadcast(words), is_likely, "left_semi").select(
+        "doc_id",
+        "seed",
+        "seed_token",
+        F.slice("tokens", skipped + 1, rule.reach + rule.window).alias("tokens"),
+        (F.col("at") - skipped).alias("at"),
+    )
+
+
 def _verified(hits: DataFrame, rule: OverlapRule) -> DataFrame:
     """The windows around each hit that lie inside both texts and differ in few enough tokens."""
     agreements = [
@@ -186,7 +213,7 @@ def _verified(hits: DataFrame, rule: OverlapRule) -> DataFrame:
     return overlaps.select(
         "doc_id",
         "item_id",
-        (F.col("at") + F.col("place") - rule.reach).alias("first_token"),
+        (F.col("seed_token") + F.col("place") - rule.reach).alias("first_token"),
         substitutions.alias("substitutions"),
     )
 

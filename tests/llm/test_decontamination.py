@@ -47,8 +47,9 @@ def brute_force(texts, items):
     return sorted((*key, min(counts)) for key, counts in found.items())
 
 
+@pytest.mark.parametrize("limits", [{}, {"broadcast_seeds": 0}])
 @pytest.mark.parametrize("seeds_per_pass", [60, 250_000])
-def test_overlaps_equal_brute_force_wherever_words_are_changed(session, seeds_per_pass):
+def test_overlaps_equal_brute_force_wherever_words_are_changed(session, seeds_per_pass, limits):
     places = [*combinations(range(13), 2), *combinations(range(0, 13, 2), 3)]
     texts = [f"{prose(n, n % 3)} {changed(ITEMS[0][1], at)}" for n, at in enumerate(places)]
     texts += [
@@ -62,8 +63,8 @@ def test_overlaps_equal_brute_force_wherever_words_are_changed(session, seeds_pe
         "ab " * 50,
     ]
     texts = dict(enumerate(texts))
-    docs = documents(session, texts)
-    found = benchmark_overlaps(docs, benchmark(session), seeds_per_pass=seeds_per_pass).collect()
+    docs, items = documents(session, texts), benchmark(session)
+    found = benchmark_overlaps(docs, items, seeds_per_pass=seeds_per_pass, **limits).collect()
     assert sorted(map(tuple, found)) == brute_force(texts, ITEMS)
     assert {row.doc_id for row in found} >= set(range(78))
 
