@@ -9,12 +9,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from isotherm.functions.clock import utc_date
 from isotherm.operators.nearest import SiteIndex
 from isotherm.plans.polls.records import message_lines
 from isotherm.plans.polls.scoring import score_polls
 from isotherm.plans.polls.store import RECORD_ID, compact_closed_days, poll_history
-from isotherm.schemas import FLAG, INSTANT, LONG, POLL_VALUES, schema_of
+from isotherm.schemas import DAY, FLAG, INSTANT, LONG, POLL_VALUES, schema_of
 from isotherm.sources.scratch import cached
 from isotherm.sources.table import ParquetTable
 from isotherm.streaming import runtime
@@ -37,7 +39,7 @@ class BatchCounts(NamedTuple):
 
 
 def message_lines_table(spark: SparkSession, settings: StreamSettings) -> ParquetTable:
-    return ParquetTable(spark, settings.output("message_lines"), _MESSAGE_LINE)
+    return _by_queue_day(spark, settings.output("message_lines"), _MESSAGE_LINE)
 
 
 def poll_history_table(spark: SparkSession, settings: StreamSettings) -> ParquetTable:
@@ -45,7 +47,7 @@ def poll_history_table(spark: SparkSession, settings: StreamSettings) -> Parquet
 
 
 def round_counts_table(spark: SparkSession, settings: StreamSettings) -> ParquetTable:
-    return ParquetTable(spark, settings.output("round_counts"), _MESSAGE_COUNTS)
+    return _by_queue_day(spark, settings.output("round_counts"), _MESSAGE_COUNTS)
 
 
 def log_counts(counts: BatchCounts) -> None:
@@ -56,12 +58,14 @@ def start_message_parse(
     messages: DataFrame, settings: StreamSettings, interval_seconds: float = POLL_INTERVAL_SECONDS
 ) -> StreamingQuery:
     """Split the messages into typed records, and mark the lines that cannot be read."""
-    table = runtime.Appender(message_lines_table(messages.sparkSession, settings), RECORD_ID.names)
+    table = message_lines_table(messages.sparkSession, settings)
+    lines = runtime.Appender(table, RECORD_ID.names)
 
     def store(new: DataFrame, _: int) -> None:
-        table.append(message_lines(new))
+        lines.append(_with_queue_day(message_lines(new)))
 
-    return _for_new_messages(messages, store, "message_parse", settings, interval_seconds)
+    upkeep = [lambda _: table.compact()]
+    return _for_new_messages(messages, store, "message_parse", settings, interval_seconds, upkeep)
 
 
 def start_poll_etl(
@@ -96,13 +100,16 @@ def start_round_counts(
     interval_seconds: float = POLL_INTERVAL_SECONDS,
 ) -> StreamingQuery:
     """Count each poll round's records and anomalies. A message never spans two batches."""
-    table = runtime.Appender(round_counts_table(messages.sparkSession, settings), ["message_id"])
+    table = round_counts_table(messages.sparkSession, settings)
+    rounds = runtime.Appender(table, ["message_id"])
     message = ["message_id", "queued_at"]
 
     def store(new: DataFrame, _: int) -> None:
-        table.append(score_polls(_records(new), cities, message).groupBy(*message).agg(*_counts()))
+        scored = score_polls(_records(new), cities, message)
+        rounds.append(_with_queue_day(scored.groupBy(*message).agg(*_counts())))
 
-    return _for_new_messages(messages, store, "round_counts", settings, interval_seconds)
+    upkeep = [lambda _: table.compact()]
+    return _for_new_messages(messages, store, "round_counts", settings, interval_seconds, upkeep)
 
 
 def _for_new_messages(
@@ -111,7 +118,7 @@ def _for_new_messages(
     job: str,
     settings: StreamSettings,
     interval_seconds: float,
-    upkeep: runtime.Upkeep = (),
+    upkeep: runtime.Upkeep,
 ) -> StreamingQuery:
     ledger = runtime.Ledger(messages.sparkSession, settings.memory(job), "message_id", "queued_at")
     return runtime.for_first_deliveries(
@@ -119,6 +126,14 @@ def _for_new_messages(
     )
 
 
+def _by_queue_day(spark: SparkSession, path: str, schema: StructType) -> ParquetTable:
+    return ParquetTable(spark, path, schema_of(schema, day=DAY), ("day",), sort_by=("message_id",))
+
+
+def _with_queue_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("day", utc_date(F.col("queued_at")))
+
+
 def _records(messages: DataFrame) -> DataFrame:
     return message_lines(messages).where("is_valid")
 

@@ -89,8 +89,9 @@ def start_poll_dedupe(
 
     named = timed_polls(polls, "forecast_time").dropna(subset="location_name")
     steps = named.withColumn("day", utc_date(F.col("forecast_time")))
+    upkeep = [lambda _: table.compact()]
     return runtime.for_each_batch(
-        steps, store, "poll_dedupe", settings, interval_seconds, first_polls
+        steps, store, "poll_dedupe", settings, interval_seconds, first_polls, upkeep
     )
 
 

@@ -50,7 +50,7 @@ def stream_message_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The queued messages' lines as typed records, with the unreadable ones marked."""
     settings, queue = single_run(spark), stream_table(spark, tables_dir, "poll_messages")
     run_until_stopped(messages.start_message_parse(queue, settings))
-    return messages.message_lines_table(spark, settings).read()
+    return messages.message_lines_table(spark, settings).read().drop("day")
 
 
 def stream_poll_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def stream_round_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every poll round, how many of its records were anomalies."""
     settings, queue = single_run(spark), stream_table(spark, tables_dir, "poll_messages")
     run_until_stopped(messages.start_round_counts(queue, city_index(spark, tables_dir), settings))
-    return messages.round_counts_table(spark, settings).read()
+    return messages.round_counts_table(spark, settings).read().drop("day")
 
 
 def stream_poll_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
