@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +23,7 @@ from pyspark.sql import functions as F
 
 from isotherm.llm import arrays
 from isotherm.llm.rows import identified, utf8_bytes
+from isotherm.llm.scoring.frequent import most_frequent
 from isotherm.llm.scoring.mixing import ORDER, PREDICTORS, Mixer, Predictor, grams_of
 from isotherm.llm.scoring.tokens import token_bytes
 from isotherm.llm.workers import PerWorker
@@ -71,7 +71,8 @@ class ContextModel:
         """
         spark = docs.sparkSession
         scratch = Scratch(spark, "context-scores")
-        listed = self._priced(_most_frequent(self.grams, frequent_grams)).toArrow()
+        frequent = self.grams.where(most_frequent(self.grams, "n", frequent_grams))
+        listed = self._priced(frequent).toArrow()
         prices = PerWorker(spark, _PriceList, _grams(listed), listed["bits"].to_numpy())
         partly = identified(docs, utf8_bytes()).mapInArrow(
             lambda batches: _scored_in_part(prices.get(), batches),
@@ -157,15 +158,6 @@ def _summed(grams: DataFrame) -> DataFrame:
     return grams.groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def _most_frequent(grams: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` grams, cut off by a histogram of their counts that has 256 bins at most."""
-    level = F.floor(4 * F.log2("n"))
-    histogram = sorted(grams.groupBy(level).count().collect(), reverse=True)
-    totals = accumulate(count for _, count in histogram)
-    too_rare = next((row[0] for row, total in zip(histogram, totals) if total > limit), -1)
-    return grams.where(level > too_rare)
-
-
 def _sharded(grams: DataFrame, grams_per_shard: int) -> GroupedData:
     """However frequent a context of three bytes is, it has no more than 2**24 distinct grams."""
     context = F.shiftright("gram", 8 * (ORDER - _SHARDED_FROM_ORDER)) % 256**_SHARDED_FROM_ORDER

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from isotherm.llm.arrays import MEGABYTE, blocks, sums
 from isotherm.llm.rows import identified, utf8_bytes
+from isotherm.llm.scoring.frequent import most_frequent
 from isotherm.llm.scoring.tokens import split_tokens, token_bytes
 from isotherm.operators.joins import lookup
 from isotherm.sources.scratch import Scratch
@@ -50,8 +51,7 @@ class UnigramModel:
         join, which is therefore small and has no hot key. Ids are treated as in ``one_per_id``.
         """
         spark = docs.sparkSession
-        # No more than frequent_tokens tokens can each exceed this share of all.
-        is_frequent = F.col("count") > self.n_tokens // frequent_tokens
+        is_frequent = most_frequent(self.counts, "count", frequent_tokens)
         is_frequent &= F.length("token") <= _FREQUENT_TOKEN_BYTES
         frequent = spark.sparkContext.broadcast(self.counts.where(is_frequent).toArrow())
         partly = identified(docs, utf8_bytes()).mapInArrow(

@@ -10,6 +10,7 @@ import pytest
 from isotherm.llm import queries
 from isotherm.llm.scoring import mixing
 from isotherm.llm.scoring.context_model import ContextModel
+from isotherm.llm.scoring.frequent import most_frequent
 from isotherm.llm.scoring.tokens import token_bytes
 from isotherm.llm.scoring.unigram import UnigramModel
 from tests.llm.support import (
@@ -83,6 +84,13 @@ def test_rare_tokens_score_the_same_through_the_join(session, sample_texts, trai
     assert_same(scores, baseline(sample_texts, training.values())[0])
 
 
+@pytest.mark.parametrize("limit, kept", [(0, 0), (2, 1), (3, 3), (4, 4), (9, 4)])
+def test_the_most_frequent_rows_never_exceed_their_limit(session, limit, kept):
+    counts = [(2**62,), (7,), (7,), (1,)]
+    rows = session.createDataFrame(counts, "n long")
+    assert_same(rows.where(most_frequent(rows, "n", limit)), counts[:kept])
+
+
 def test_the_model_holds_every_gram_of_the_training_text(model, training):
     assert dict(model.grams.collect()) == Counter(grams(training.values()).tolist())
 
