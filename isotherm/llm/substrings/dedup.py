@@ -52,7 +52,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, crowd: int | None = No
     fitting = (suffix_sort.MAX_BYTES - _BYTES_PER_SORT) // (anchors.JOINED_WINDOWS + 2 * length)
     scratch, texts = Scratch(docs.sparkSession, "substrings"), identified(docs, utf8_bytes())
     suspects = scratch.stage("suspects", _suspects(texts, length, min(crowd or fitting, fitting)))
-    segments = texts.join(suspects, "doc_id").mapInArrow(
+    suspected, _ = sieved(texts, suspects)
+    segments = suspected.join(suspects, "doc_id").mapInArrow(
         partial(_segments, length),
         "key long, doc_id long, start long, is_periodic boolean, text binary",
     )
@@ -71,9 +72,11 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, crowd: int | None = No
 
 def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Per document: ``doc_id``, ``n_bytes``, the removed ``spans`` and the bytes ``kept``."""
-    texts = identified(docs, utf8_bytes())
+    cuts = repeated_spans(docs, length)
+    touched, untouched = sieved(identified(docs, utf8_bytes()), cuts)
+    texts = touched.join(cuts, "doc_id", "left").unionByName(untouched, allowMissingColumns=True)
     spans = F.coalesce("spans", F.array().cast(_SPANS))
-    return texts.join(repeated_spans(docs, length), "doc_id", "left").select(
+    return texts.select(
         "doc_id",
         F.length("text").cast("long").alias("n_bytes"),
         spans.alias("spans"),
