@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from isotherm.sources.scratch import Scratch
+
 # A sieve has at most so many rows of 64 bits, which bounds its broadcast at about 50 MB.
 _SIEVE_WORDS = 1 << 20
 
@@ -12,13 +14,18 @@ _SIEVE_WORDS = 1 << 20
 def one_per_id(rows: DataFrame, row_id: str = "doc_id", content: str = "text") -> DataFrame:
     """The rows that have an id. Of those that share one, the row with the least ``content`` stays.
 
-    The ids are checked on their own first, so a table that is in order is not shuffled.
+    A tie goes to the row whose other columns are least as JSON text, so a retried task picks the
+    same one. The ids are checked on their own first, and only rows that may share one are shuffled.
     """
     rows = rows.where(F.col(row_id).isNotNull())
-    if rows.groupBy(row_id).count().where("count > 1").isEmpty():
+    repeated = rows.groupBy(row_id).count().where("count > 1")
+    if repeated.isEmpty():
         return rows
-    least = F.min_by(F.struct("*"), F.struct(content))
-    return rows.groupBy(row_id).agg(least.alias("row")).select("row.*")
+    repeated = Scratch(rows.sparkSession, "ids").stage("repeated", repeated)
+    doubtful, single = sieved(rows, repeated, row_id)
+    row = F.struct("*")
+    least = F.min_by(row, F.struct(content, F.to_json(row.dropFields(content))))
+    return single.union(doubtful.groupBy(row_id).agg(least.alias("row")).select("row.*"))
 
 
 def utf8_bytes(text: str = "text") -> Column:
@@ -36,8 +43,8 @@ def identified(docs: DataFrame, text: Column) -> DataFrame:
     return one_per_id(docs.select(F.col("doc_id").cast("long"), text.alias("text")))
 
 
-def sieved(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split ``docs`` into those whose ``doc_id`` may occur in ``ids``, and those where it does not.
+def sieved(docs: DataFrame, ids: DataFrame, row_id: str = "doc_id") -> tuple[DataFrame, DataFrame]:
+    """Split ``docs`` into those whose ``row_id`` may occur in ``ids``, and those where it does not.
 
     The ids are broadcast as a Bloom filter of bounded size, so that only the first part needs to be
     shuffled for an exact join. The more ids there are, the more documents fall in that part: with
@@ -51,9 +58,9 @@ def sieved(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
         bit = doc_id.bitwiseXOR(F.shiftright(hashed, 32)).bitwiseAND(63).cast("int")
         return F.pmod(hashed, F.lit(_SIEVE_WORDS)), bit
 
-    places = ids.select(*place(F.col("doc_id"))).toDF("word", "bit")
+    places = ids.select(*place(F.col(row_id))).toDF("word", "bit")
     sieve = places.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
-    word, bit = place(docs["doc_id"])
+    word, bit = place(docs[row_id])
     passes = (word == sieve["word"]) & (F.getbit(sieve["bits"], bit) == 1)
     return tuple(docs.join(F.broadcast(sieve), passes, how) for how in ("left_semi", "left_anti"))
 

@@ -24,6 +24,13 @@ def test_each_id_keeps_its_row_with_the_least_text(session):
     assert by_id(kept, "text", "lang") == {1: ("a", "en"), 2: (None, None)}
 
 
+@pytest.mark.parametrize("languages", [("de", "en", "fr"), ("fr", "en", "de")])
+def test_a_tie_on_the_text_is_settled_whatever_the_order_of_rows(session, languages):
+    rows = [(1, "same", {"lang": language}) for language in languages] + [(2, "alone", None)]
+    docs = session.createDataFrame(rows, "doc_id long, text string, tags map<string, string>")
+    assert by_id(one_per_id(docs.coalesce(1)), "tags") == {1: {"lang": "de"}, 2: None}
+
+
 def test_a_full_sieve_lets_more_through_but_changes_no_result(session, monkeypatch):
     monkeypatch.setattr("isotherm.llm.rows._SIEVE_WORDS", 2)
     docs = documents(session, dict.fromkeys(range(-500, 500)))
