@@ -16,6 +16,8 @@ from isotherm.functions.parsing import (
 )
 from isotherm.operators.columns import with_costly_columns
 from isotherm.schemas import RAW_READINGS
+from isotherm.session import spread_over, tasks_for
+from isotherm.sources.scratch import materialize
 
 CITY = ["city", "country"]
 COORDINATES = ["latitude_numeric", "longitude_numeric"]
@@ -23,6 +25,9 @@ PLACE = [*CITY, *COORDINATES]
 
 REJECT_REASONS = ("missing_temperature", "bad_temperature", "bad_date")
 
+# A reading takes about 4 bytes in Parquet and 200 in a task, so tasks are sized by rows, not bytes.
+READINGS_PER_TASK = 1_000_000
+
 
 def typed_readings(raw: DataFrame) -> DataFrame:
     """Every raw row with its values read; whatever is malformed becomes null."""
@@ -80,7 +85,11 @@ def rejected_readings(raw: DataFrame) -> DataFrame:
 
 
 def quality_audit(raw: DataFrame) -> DataFrame:
-    """Per country, how many rows are rejected for each reason, valid, unlocated or repeated."""
+    """Per country, how many rows are rejected for each reason, valid, unlocated or repeated.
+
+    To find repeats, a task holds every distinct row that it gets. The counts are therefore computed
+    at once, in tasks that are small enough to do so without spilling.
+    """
     distinct_rows = (
         _without_empty_text(raw)
         .groupBy(*RAW_READINGS.names)
@@ -95,13 +104,15 @@ def quality_audit(raw: DataFrame) -> DataFrame:
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("copies")).otherwise(0))
 
-    return distinct_rows.groupBy("country").agg(
+    counts = distinct_rows.groupBy("country").agg(
         F.sum("copies").alias("total_rows"),
         *(rows_where(F.col("reason") == reason).alias(reason) for reason in REJECT_REASONS),
         rows_where(is_valid).alias("valid_rows"),
         rows_where(is_valid & is_unlocated).alias("unlocated_rows"),
         F.sum(F.col("copies") - 1).alias("repeated_rows"),
     )
+    with spread_over(raw.sparkSession, tasks_for(raw, READINGS_PER_TASK)):
+        return materialize(counts)
 
 
 def _without_empty_text(rows: DataFrame, names: Sequence[str] = RAW_READINGS.names) -> DataFrame:

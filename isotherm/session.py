@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import sys
 import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings of the sessions that this package starts itself.
 STARTUP_SETTINGS = {
@@ -77,6 +78,27 @@ def parallelism(spark: SparkSession) -> int:
     return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def tasks_for(rows: DataFrame, rows_per_task: int) -> int:
+    """How many tasks keep each one's share of ``rows`` at ``rows_per_task`` and no core idle.
+
+    The rows are counted at once, for which a Parquet table reads none of its columns.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(rows.count() / rows_per_task))
+
+
+def spread_over(spark: SparkSession, tasks: int) -> AbstractContextManager[None]:
+    """Deal the scans and shuffles that run in a ``with`` block to about ``tasks`` tasks or more."""
+    partitions = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    settings = {
+        "spark.sql.files.minPartitionNum": str(tasks),
+        "spark.sql.shuffle.partitions": str(partitions),
+        # Spark merges partitions by their compressed size, a fraction of what they take in memory.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    }
+    return overridden(spark, settings)
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a ``with`` block, one thread at a time."""
