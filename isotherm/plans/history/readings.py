@@ -44,7 +44,8 @@ def totals_per_place(
     The readings are totalled under the place as it is spelled, so coordinates are parsed once
     per group instead of once per reading. Only those totals, a row for each period and spelling,
     are then brought together by place. Later aggregates per place need no shuffle of their own;
-    with ``for_windows``, that holds for windows over ``each_place`` instead.
+    with ``for_windows``, that holds for windows over ``each_place`` instead. A window sorts
+    all that its task holds, so the readings are then counted to give each task a fixed share.
     """
     spelled = (
         _with_measurement(raw)
@@ -54,7 +55,7 @@ def totals_per_place(
     )
     placed = with_costly_columns(_without_empty_text(spelled, CITY), _coordinates())
     if for_windows:
-        hashed = placed.withColumn("place_hash", F.xxhash64(*PLACE)).repartition("place_hash")
+        hashed = _by_place_hash(placed, tasks_for(raw, READINGS_PER_TASK))
         groups = hashed.groupBy("place_hash", *PLACE, *periods)
     else:
         groups = placed.repartition(*PLACE).groupBy(*PLACE, *periods)
@@ -115,6 +116,14 @@ def quality_audit(raw: DataFrame) -> DataFrame:
         return materialize(counts)
 
 
+def _by_place_hash(rows: DataFrame, tasks: int) -> DataFrame:
+    hashed = rows.withColumn("place_hash", F.xxhash64(*PLACE))
+    if tasks > rows.sparkSession.sparkContext.defaultParallelism:
+        return hashed.repartition(tasks, "place_hash")
+    # Left to itself, Spark makes a task for each core, or fewer where there is little to do.
+    return hashed.repartition("place_hash")
+
+
 def _without_empty_text(rows: DataFrame, names: Sequence[str] = RAW_READINGS.names) -> DataFrame:
     return rows.withColumns({name: empty_as_null(F.col(name)) for name in names})
 

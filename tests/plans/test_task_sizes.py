@@ -46,3 +46,15 @@ def test_audit_looks_for_repeats_in_bounded_tasks(spark, folder):
     assert_same(audit, [(None, total, 0, 0, 0, total, total, 0)])
     assert max(tasks) == PLACES
     assert spark.conf.getAll == settings
+
+
+def test_missing_months_are_estimated_in_bounded_tasks(spark, folder):
+    estimates, tasks = with_task_counts(spark, "missing_month_estimates", folder)
+    found = [(row.year, row.month, row.predicted_temperature) for row in estimates]
+    assert_same(found, [(*MISSING, 6.0)] * PLACES)
+    assert max(tasks) == PLACES
+
+
+@pytest.mark.parametrize("name", ["monthly_anomalies", "coverage_gaps", "temperature_records"])
+def test_other_windows_over_places_run_in_bounded_tasks(spark, folder, name):
+    assert max(with_task_counts(spark, name, folder)[1]) == PLACES
