@@ -58,3 +58,11 @@ def test_missing_months_are_estimated_in_bounded_tasks(spark, folder):
 @pytest.mark.parametrize("name", ["monthly_anomalies", "coverage_gaps", "temperature_records"])
 def test_other_windows_over_places_run_in_bounded_tasks(spark, folder, name):
     assert max(with_task_counts(spark, name, folder)[1]) == PLACES
+
+
+def test_held_out_months_are_estimated_in_bounded_tasks(spark, folder):
+    estimates, tasks = with_task_counts(spark, "monthly_temperature_model", folder)
+    hidden = [(y, m) for y in YEARS for m in MONTHS if (12 * y + m) % 7 == 0]
+    found = [(row.year, row.month, row.predicted_temperature) for row in estimates]
+    assert_same(found, [(year, month, float(month)) for year, month in hidden] * PLACES)
+    assert max(tasks) == PLACES
