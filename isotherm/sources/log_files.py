@@ -94,7 +94,8 @@ def _identified(lines: DataFrame, slices: DataFrame) -> DataFrame:
     through = F.sum("new").over(Window.partitionBy("file_no").orderBy("start"))
     before = F.col("file_no") * _LINES_PER_FILE + F.col("lines") + through - F.col("new")
     slices = slices.select("file_no", "start", "path", before.alias("before"))
-    return lines.join(slices, ["file_no", "start"]).select(
+    # There is one short row for each slice. Spark cannot foresee that, and would shuffle the lines.
+    return lines.join(F.broadcast(slices), ["file_no", "start"]).select(
         (F.col("before") + F.col("number")).alias("entry_id"),
         F.substring_index("path", "/", -1).alias("source_file"),
         F.make_valid_utf8(F.col("line").cast("string")).alias("raw_line"),

@@ -146,7 +146,8 @@ class ParquetTable:
             return rows
         # Probing with the batch first keeps the large stored side out of the anti join.
         repeats = lookup(nearby.select(*key), rows.select(*key).distinct(), key, "left_semi")
-        return lookup(rows, repeats, key, "left_anti")
+        # The anti join shuffles whole rows, so it is spared where the keys show that all are new.
+        return rows if repeats.isEmpty() else lookup(rows, repeats, key, "left_anti")
 
     def compact(self, only: Column | bool = True) -> None:
         """Merge the small files of the partitions that pass ``only``. A rerun rewrites nothing."""

@@ -100,9 +100,14 @@ def start_log_ingest(
         if not unreadable.isEmpty():
             set_aside.append_new(unreadable, ["entry_id"])
 
-    rows, upkeep = decoded(lines, *STORED_ENTRY.names), [lambda _: store.compact()]
+    def decoded_once(batch: DataFrame) -> DataFrame:
+        """Copies are merged first, so that the shuffle carries no fields beside their line."""
+        return decoded(batch.distinct(), *STORED_ENTRY.names)
+
+    rows = lines.select(*(name for name in STORED_ENTRY.names if name in lines.columns))
+    upkeep = [lambda _: store.compact()]
     return runtime.for_each_batch(
-        rows, ship, "log_ingest", settings, interval_seconds, lambda batch: batch.distinct(), upkeep
+        rows, ship, "log_ingest", settings, interval_seconds, decoded_once, upkeep
     )
 
 
