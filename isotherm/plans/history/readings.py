@@ -44,8 +44,9 @@ def totals_per_place(
     The readings are totalled under the place as it is spelled, so coordinates are parsed once
     per group instead of once per reading. Only those totals, a row for each period and spelling,
     are then brought together by place. Later aggregates per place need no shuffle of their own;
-    with ``for_windows``, that holds for windows over ``each_place`` instead. A window sorts
-    all that its task holds, so the readings are then counted to give each task a fixed share.
+    with ``for_windows``, that holds for windows over ``each_place`` instead. A task holds all the
+    totals that it sums or sorts, so the readings are then counted to give each task a fixed share.
+    Where that takes more tasks than there are cores, the readings are totalled at once.
     """
     spelled = (
         _with_measurement(raw)
@@ -119,7 +120,9 @@ def quality_audit(raw: DataFrame) -> DataFrame:
 def _by_place_hash(rows: DataFrame, tasks: int) -> DataFrame:
     hashed = rows.withColumn("place_hash", F.xxhash64(*PLACE))
     if tasks > rows.sparkSession.sparkContext.defaultParallelism:
-        return hashed.repartition(tasks, "place_hash")
+        # Scans and aggregates take their number of tasks from the settings in force as they run.
+        with spread_over(rows.sparkSession, tasks):
+            return materialize(hashed).repartition(tasks, "place_hash")
     # Left to itself, Spark makes a task for each core, or fewer where there is little to do.
     return hashed.repartition("place_hash")
 

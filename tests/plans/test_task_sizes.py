@@ -6,6 +6,8 @@ import pytest
 
 from isotherm.plans.history import readings
 from isotherm.results import standalone_results
+from isotherm.session import overridden
+from isotherm.sources.landed import read_table
 from tests.support import assert_same, land
 
 RESULTS = standalone_results()
@@ -66,3 +68,25 @@ def test_held_out_months_are_estimated_in_bounded_tasks(spark, folder):
     found = [(row.year, row.month, row.predicted_temperature) for row in estimates]
     assert_same(found, [(year, month, float(month)) for year, month in hidden] * PLACES)
     assert max(tasks) == PLACES
+
+
+@pytest.mark.parametrize("name", ["monthly_temperature_model", "coverage_gaps"])
+def test_monthly_totals_are_summed_and_merged_in_bounded_tasks(spark, folder, name):
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        settings = spark.conf.getAll
+        tasks = with_task_counts(spark, name, folder)[1]
+        assert spark.conf.getAll == settings
+    # Counting the readings takes two stages and a fit ends in one. None of them holds any rows.
+    holding_nothing = 3 if name == "monthly_temperature_model" else 2
+    assert sum(count < PLACES for count in tasks) == holding_nothing
+
+
+@pytest.mark.parametrize(
+    "name", ["monthly_temperature_model", "climate_zones", "poll_seasonal_anomalies"]
+)
+def test_results_do_not_depend_on_the_size_of_tasks(spark, odd_dir, monkeypatch, name):
+    expected = RESULTS[name](spark, odd_dir).toArrow()
+    total = read_table(spark, odd_dir, "city_temperatures").count()
+    monkeypatch.setattr(readings, "READINGS_PER_TASK", total // 10)
+    assert expected.num_rows > 0
+    assert_same(RESULTS[name](spark, odd_dir), expected)
